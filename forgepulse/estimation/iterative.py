@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from forgepulse.estimation.population import SAMPLE_TYPE, Population
 from forgepulse.estimation.tolerance import DEFAULT_PILOT_SIZE, check_pilot_size, size_to_achieve
-from forgepulse.sources.scratch import checkpoint
 
 MAX_DRAWS = 10
 
@@ -39,7 +38,7 @@ def estimate_mean_iteratively(
         expected_size = F.when(going, size if draw_no < max_draws else everything)
         drawn = population.with_sample(groups, "sample", expected_size, draw_no)
         samples = F.array_compact(F.concat("samples", F.array("sample")))
-        groups = checkpoint(drawn.withColumn("samples", samples).drop("sample"))
+        groups = drawn.withColumn("samples", samples).drop("sample")
         if groups.where(going).isEmpty():
             break
         size = F.coalesce(size_to_achieve(tolerance, last), everything)

@@ -1,7 +1,7 @@
 """The values whose mean is wanted, and the drawing of samples from all their groups at once."""
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from forgepulse.estimation.sampling import chance_for, draw_by_group
 from forgepulse.functions.columns import ColumnOrName, as_column, or_zero
 from forgepulse.functions.draws import DEFAULT_SEED, ticket, uniform
 from forgepulse.functions.precision import achieved_tolerance, moments
-from forgepulse.operators.joins import broadcast_if_small, join_on
+from forgepulse.operators.joins import broadcast_if_small, fits_broadcast, join_on
 from forgepulse.sources.scratch import checkpoint, stage
 
 SAMPLE_TYPE = "struct<size: bigint, mean: double, tol: double, chance: double>"
@@ -63,6 +63,10 @@ class Population:
         """One row for each group, with the exact size, mean and tol in the struct ``population``."""
         return checkpoint(_summarise(self._rows, self.groups, "population"))
 
+    @cached_property
+    def _few_groups(self) -> bool:
+        return not self.groups or fits_broadcast(self.totals)
+
     def with_sample(
         self,
         cases: DataFrame,
@@ -73,42 +77,46 @@ class Population:
     ) -> DataFrame:
         """Draw a sample for every case, all in one scan, and describe it in the struct ``name``.
 
-        A case is a row of ``totals``, with any further columns. If a group has several cases, the
+        A case is a stored row of ``totals`` with any further columns. If a group has several, the
         columns named in ``settings`` tell them apart. The struct holds the sample's size, mean and
         tol and the chance that each row had. It is null where ``expected_size`` is. A sample that
         covers its whole group is answered from the totals; if all are, nothing is scanned.
         """
         chance = F.col("chance")
         wanted = F.when(expected_size.isNotNull(), chance_for(expected_size, "population.size"))
-        cases = checkpoint(cases.withColumn("chance", wanted))
-        sample = F.col("population")
-        if not cases.where(chance < 1).isEmpty():
-            key = [*self.groups, *settings]
-            drawn = _summarise(self._draw_for_cases(cases, draw_no, settings), key, "_drawn")
-            cases = join_on(cases, drawn, key, "left")
-            sample = F.when(chance < 1, F.col("_drawn")).otherwise(sample)
-        described = F.struct(
-            or_zero(sample["size"]).alias("size"),
-            sample["mean"].alias("mean"),
-            sample["tol"].alias("tol"),
-            chance,
-        )
-        return cases.withColumn(name, F.when(chance.isNotNull(), described)).drop("chance", "_drawn")
+        cases = cases.withColumn("chance", wanted)
+
+        def described(cases: DataFrame, sample: Column) -> DataFrame:
+            parts = F.struct(or_zero(sample["size"]), sample["mean"], sample["tol"], chance)
+            description = F.when(chance.isNotNull(), parts.cast(SAMPLE_TYPE))
+            return cases.withColumn(name, description).drop("chance", "_drawn")
+
+        if cases.where(chance < 1).isEmpty():
+            return described(cases, F.col("population"))
+        key = [*self.groups, *settings]
+        drawn = _summarise(self._draw_for_cases(cases, draw_no, settings), key, "_drawn")
+        if self._few_groups and not settings:
+            drawn = F.broadcast(drawn)
+        sample = F.when(chance < 1, F.col("_drawn")).otherwise(F.col("population"))
+        return checkpoint(described(join_on(cases, drawn, key, "left"), sample))
 
     def rows_of(self, samples: DataFrame) -> DataFrame:
-        """The rows behind one sample of each group, with all their columns and those of ``samples``.
+        """The rows behind one sample of each group, with their columns and those of ``samples``.
 
         ``samples`` gives each group's ``group_size``, and the ``chance`` and ``draw_no`` it used.
         """
         values = self._rows.where(F.col("_value").isNotNull())
-        samples = checkpoint(samples)
-        drawn = None
+        parts = []
         for (draw_no,) in samples.select("draw_no").distinct().collect() or [(0,)]:
-            chances = samples.withColumn("chance", F.when(F.col("draw_no") == draw_no, F.col("chance")))
-            part = draw_by_group(values, chances, self.groups, uniform("_ticket", draw_no))
-            drawn = part if drawn is None else drawn.union(part)
+            chance = F.when(F.col("draw_no") == draw_no, F.col("chance"))
+            draw = uniform("_ticket", draw_no)
+            parts.append(self._draw(values, samples.withColumn("chance", chance), draw))
+        drawn = reduce(DataFrame.union, parts)
         return drawn.drop("_value", "_ticket", "group_size", "chance", "draw_no")
 
+    def _draw(self, values: DataFrame, chances: DataFrame, draw: Column) -> DataFrame:
+        return draw_by_group(values, chances, self.groups, draw, self._few_groups)
+
     def _draw_for_cases(self, cases: DataFrame, draw_no: int, settings: Sequence[str]) -> DataFrame:
         values = self._rows.where(F.col("_value").isNotNull())
         values = values.select(*self.groups, "_value", uniform("_ticket", draw_no).alias("_draw"))
@@ -119,11 +127,11 @@ class Population:
             F.when(F.col("chance") < 1, F.col("chance")).alias("chance"),
         )
         if not settings:
-            return draw_by_group(values, chances, self.groups, F.col("_draw"))
+            return self._draw(values, chances, F.col("_draw"))
         widest = chances.groupBy(*self.groups).agg(
             F.max("group_size").alias("group_size"), F.max("chance").alias("chance")
         )
-        candidates = draw_by_group(values, widest, self.groups, F.col("_draw")).select(values.columns)
+        candidates = self._draw(values, widest, F.col("_draw")).select(values.columns)
         return _share_draws(candidates, chances.dropna(subset="chance"), self.groups)
 
 
@@ -145,7 +153,5 @@ def _share_draws(candidates: DataFrame, chances: DataFrame, groups: Sequence[str
 
 def _summarise(values: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     summary = F.struct("size", "mean", achieved_tolerance().alias("tol"))
-    keyed = values.groupBy(*(F.col(part).alias(f"_key_{part}") for part in key))
-    return keyed.agg(*moments(F.col("_value").cast("double"))).select(
-        *(F.col(f"_key_{part}").alias(part) for part in key), summary.alias(name)
-    )
+    by_key = values.groupBy(*key).agg(*moments(F.col("_value").cast("double")))
+    return by_key.select(*key, summary.alias(name))

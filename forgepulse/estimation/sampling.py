@@ -13,7 +13,7 @@ from forgepulse import schema
 from forgepulse.functions.columns import ColumnOrName, or_zero
 from forgepulse.functions.draws import DEFAULT_SEED, ticket, uniform
 from forgepulse.functions.precision import Z_95
-from forgepulse.operators.joins import HOT_KEYS, hottest, join_on
+from forgepulse.operators.joins import fits_broadcast, hottest, join_on
 from forgepulse.sources.scratch import checkpoint
 
 COUNTED_TYPES = (schema.PUSH, schema.FORK, schema.ISSUE, *schema.PULL_REQUEST_FAMILY)
@@ -35,22 +35,21 @@ def sample_to_size(
 
 
 def draw_by_group(
-    rows: DataFrame,
-    chances: DataFrame,
-    groups: Sequence[str],
-    draw: Column,
-    hot_keys: int = HOT_KEYS,
+    rows: DataFrame, chances: DataFrame, groups: Sequence[str], draw: Column, few_groups: bool
 ) -> DataFrame:
     """The rows whose ``draw`` is below their group's ``chance``, joined with that group's columns.
 
     ``chances`` has one stored row for every group, with its ``group_size`` and ``chance``; a null
-    chance draws nothing. The largest groups are thinned where they lie, through a broadcast of
-    bounded length, so the join that follows shuffles only small groups and samples of large ones.
+    chance draws nothing. ``few_groups`` says that it was measured to fit a broadcast, in which case
+    no row is shuffled. Otherwise the largest groups are thinned where they lie, through a broadcast
+    of bounded length, and only small groups and the samples of large ones are shuffled.
     """
-    if groups:
-        caps = chances.select(*groups, F.col("group_size").alias("_size"), or_zero("chance").alias("_cap"))
-        capped = join_on(rows, hottest(caps, groups, "_size", hot_keys), groups, "left")
-        rows = capped.where(draw < F.coalesce("_cap", F.lit(1.0))).drop("_size", "_cap")
+    if few_groups:
+        chances = F.broadcast(chances)
+    else:
+        caps = chances.select(*groups, "group_size", or_zero("chance").alias("chance"))
+        capped = join_on(rows, hottest(caps, groups, "group_size"), groups, "left")
+        rows = capped.where(draw < F.coalesce("chance", F.lit(1.0))).drop("group_size", "chance")
     return join_on(rows, chances, groups).where(draw < F.col("chance"))
 
 
@@ -70,7 +69,8 @@ def stratified_sample(
     size = F.col("group_size")
     sizes = rows.groupBy(*groups).agg(F.count("*").alias("group_size"))
     chances = checkpoint(sizes.withColumn("chance", chance_for(rows_per_group, size)))
-    drawn = draw_by_group(rows, chances, groups, uniform(ticket(seed, *row_key)))
+    draw = uniform(ticket(seed, *row_key))
+    drawn = draw_by_group(rows, chances, groups, draw, fits_broadcast(chances))
     return drawn.withColumn("weight", size / F.least(size, F.lit(rows_per_group))).drop("chance")
 
 

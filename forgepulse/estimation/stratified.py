@@ -9,7 +9,7 @@ from forgepulse.estimation.sampling import chance_for, draw_by_group
 from forgepulse.functions.columns import ColumnOrName, or_zero
 from forgepulse.functions.draws import DEFAULT_SEED, ticket, uniform
 from forgepulse.functions.precision import moments
-from forgepulse.operators.joins import join_on
+from forgepulse.operators.joins import fits_broadcast, join_on
 from forgepulse.sources.scratch import checkpoint
 
 
@@ -35,7 +35,7 @@ def stratified_mean(
     chance = F.greatest(F.lit(fraction), chance_for(least_rows, "group_size"))
     strata = values.groupBy("stratum").agg(F.count("*").alias("group_size"), F.sum("value").alias("total"))
     strata = checkpoint(strata.withColumn("chance", chance))
-    drawn = draw_by_group(values, strata, ["stratum"], F.col("draw"))
+    drawn = draw_by_group(values, strata, ["stratum"], F.col("draw"), fits_broadcast(strata))
     samples = drawn.groupBy("stratum").agg(*moments("value"))
 
     stratum_size, population_size = F.col("group_size"), F.sum("group_size")

@@ -27,9 +27,7 @@ def store_tiers(
     """Store the rows divided by tier unless the table is finished, and say whether it was written."""
     draw = uniform(ticket(seed, *row_key))
     tier = F.coalesce(*(F.when(draw < 1 / one_in, one_in) for one_in in TIERS))
-    # Gathering each tier keeps the small ones from being spread over a tiny file for every task.
-    tiered = rows.withColumn("tier", tier).hint("rebalance", "tier")
-    return table.materialize(lambda: tiered, partition_by="tier")
+    return table.materialize(lambda: rows.withColumn("tier", tier), partition_by="tier")
 
 
 def read_tier(table: Table, one_in: int) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.estimation.population import Population
 from forgepulse.operators.joins import join_on
+from forgepulse.sources.scratch import checkpoint
 
 DEFAULT_TOLERANCE = 0.2
 DEFAULT_PILOT_SIZE = 60
@@ -136,7 +137,7 @@ def sweep_tolerances(
 def estimate_for_settings(population: Population, settings: DataFrame) -> DataFrame:
     """One estimate for each distinct row of groups and ``SETTINGS``, with all columns of ``decide``."""
     distinct = settings.select(*population.groups, *SETTINGS).distinct()
-    cases = join_on(distinct, population.totals, population.groups, "left")
+    cases = checkpoint(join_on(distinct, population.totals, population.groups, "left"))
     no_values = F.struct(F.lit(0), F.lit(None), F.lit(None)).cast(cases.schema["population"].dataType)
     return decide(population, cases.withColumn("population", F.coalesce("population", no_values)), SETTINGS)
 

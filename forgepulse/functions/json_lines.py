@@ -12,11 +12,7 @@ from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
 
 from forgepulse.functions.columns import ColumnOrName, as_column
 
-_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "flawed",
-}
+STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_blank(line: ColumnOrName) -> Column:
@@ -24,6 +20,11 @@ def is_blank(line: ColumnOrName) -> Column:
     return F.ltrim(line) == ""
 
 
+def opens_object(line: ColumnOrName) -> Column:
+    """The line starts as a JSON object does."""
+    return as_column(line).startswith("{") | as_column(line).rlike(r"\A\s+\{")
+
+
 def parse_enveloped(line: ColumnOrName, schema: StructType) -> Column:
     """Parse a line; hand the result to ``holds_object`` and ``enveloped_object``."""
     envelope = (
@@ -33,7 +34,7 @@ def parse_enveloped(line: ColumnOrName, schema: StructType) -> Column:
         .add("flawed", StringType())
     )
     text = F.concat(F.lit('{"values":['), line, F.lit('],"closed":true}'))
-    return F.from_json(text, envelope, _OPTIONS)
+    return F.from_json(text, envelope, {**STRICT_SYNTAX, "columnNameOfCorruptRecord": "flawed"})
 
 
 def holds_object(line: ColumnOrName, envelope: Column) -> Column:
@@ -44,7 +45,7 @@ def holds_object(line: ColumnOrName, envelope: Column) -> Column:
     """
     sound = envelope["flawed"].isNull() | F.try_parse_json(envelope["flawed"]).isNotNull()
     single = envelope["closed"] & (F.array_size(envelope["values"]) == 1)
-    return F.coalesce(as_column(line).rlike(r"\A\s*\{") & single & sound, F.lit(False))
+    return F.coalesce(opens_object(line) & single & sound, F.lit(False))
 
 
 def enveloped_object(envelope: Column) -> Column:

@@ -3,6 +3,8 @@
 Days and hours are worked out from epoch seconds, so the session's time zone never matters.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,8 +35,10 @@ def event_time(created_at: ColumnOrName = "created_at") -> Column:
         return F.when(found == "", default).otherwise(found)
 
     completed = F.concat(F.regexp_extract(text, _ANY_FORM, 1), part(2, ":00"), part(3, "Z"))
-    checked = F.when(text.rlike(_USUAL_FORM), text).when(text.rlike(_ANY_FORM), completed)
-    return checked.try_cast("timestamp")
+    # Looking up a zone is most of a cast's cost, so the usual form is read as a plain clock time.
+    clock_time = F.substring(text, 1, 19).try_cast("timestamp_ntz")
+    usual = F.when(text.rlike(_USUAL_FORM), F.timestamp_seconds(F.unix_timestamp(clock_time)))
+    return usual.when(text.rlike(_ANY_FORM), completed.try_cast("timestamp"))
 
 
 def file_hour(file_name: ColumnOrName) -> Column:
@@ -45,6 +49,11 @@ def file_hour(file_name: ColumnOrName) -> Column:
     return F.when(day != "", text).try_cast("timestamp")
 
 
+def shifted(instant: ColumnOrName, by: timedelta) -> Column:
+    """The instant that lies a fixed time later, whatever daylight saving does in between."""
+    return F.timestamp_micros(F.unix_micros(instant) + by // timedelta(microseconds=1))
+
+
 def period_number(instant: ColumnOrName, seconds: int) -> Column:
     """How many whole periods of this length lie between the epoch and the instant."""
     return F.floor(F.unix_seconds(as_column(instant)) / seconds)

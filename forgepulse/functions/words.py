@@ -19,8 +19,15 @@ def word_count(message: ColumnOrName) -> Column:
     An empty message therefore counts 1, a double space adds a word, and newlines and tabs separate
     nothing. Counting bytes takes linear time and builds no list of words.
     """
-    stripped = F.btrim(as_column(message), F.lit(WHITE_SPACE))
-    return F.octet_length(stripped) - F.octet_length(F.replace(stripped, F.lit(" "))) + 1
+    message, white_space = as_column(message), F.lit(WHITE_SPACE)
+
+    def spaces(text: Column) -> Column:
+        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+
+    # Stripping costs several times as much as counting, and few messages need it.
+    first, last = F.substring(message, 1, 1), F.substring(message, -1, 1)
+    is_padded = white_space.contains(first) | white_space.contains(last)
+    return F.when(is_padded, spaces(F.btrim(message, white_space))).otherwise(spaces(message)) + 1
 
 
 def mean_word_count(messages: ColumnOrName) -> Column:

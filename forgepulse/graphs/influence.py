@@ -6,9 +6,9 @@ makes use of that: each pass over the links cuts the error to 0.44 of what it wa
 iteration reaches only 0.85.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.graphs.people import people_links
@@ -22,7 +22,7 @@ MAX_PASSES = 200
 def repo_influence(
     events: DataFrame,
     jump: float = JUMP_CHANCE,
-    relative_error: float = 0.008,
+    relative_error: float = 0.01,
     links_per_slice: int = HARMLESS_ROWS,
 ) -> DataFrame:
     """Each linked repository's number of ``actors`` and its long-run share of the walk.
@@ -31,64 +31,81 @@ def repo_influence(
     the repository's people and on to one of that person's repositories. Every share is proven to be
     within ``relative_error`` of its true value: the true scores are what a residual of ``jump``
     everywhere adds up to, so a residual of some fraction of it is off by at most that fraction.
+
+    The links of a much-linked node are split into slices that different tasks join.
     """
     if not (0 < jump < 1 and relative_error > 0):
         raise ValueError("The jump chance must lie between 0 and 1, and the error above 0")
     with temporary_stages(events.sparkSession) as keep:
         links = keep(people_links(events))
-        repositories = keep(links.groupBy("repository").agg(F.count("*").alias("actors")))
-        logins = keep(links.groupBy("login").agg(F.count("*").alias("repositories")))
-        links = look_up(links, repositories, "repository", "actors", links_per_slice)
-        links = look_up(links, logins, "login", "repositories", links_per_slice)
-        count, mean_actors = repositories.agg(F.count("*"), F.avg("actors")).first()
-
-        first_guess = jump + (1 - jump) * F.col("actors") / F.lit(mean_actors)
-        scores = repositories.withColumns({"score": first_guess, "move": F.lit(0.0)})
-        slices = _Slices(links_per_slice)
-        with (
-            cached(slices.lay_out(links, "repository", "actors", "login")) as outbound,
-            cached(slices.lay_out(links, "login", "repositories", "repository")) as inbound,
-        ):
-            for momentum, gain in _chebyshev_weights(jump):
-                walked = _with_inflow(scores, outbound, inbound, slices)
-                residual = jump + (1 - jump) * F.col("inflow") - F.col("score")
-                scores = keep(walked.withColumn("residual", residual).drop("inflow"))
-                if scores.where(F.abs("residual") > relative_error * jump).isEmpty():
-                    share = (F.col("score") + F.col("residual")) / count
-                    return stage(scores.select("repository", "actors", share.alias("influence")))
-                move = momentum * F.col("move") + gain * F.col("residual")
-                scores = scores.withColumns({"score": F.col("score") + move, "move": move})
-    raise ArithmeticError(f"The scores did not reach an error of {relative_error} in {MAX_PASSES} passes")
-
-
-class _Slices:
-    """Splits the links of a much-linked node into slices that different tasks join."""
-
-    def __init__(self, links_per_slice: int) -> None:
-        self._links_per_slice = links_per_slice
-
-    def lay_out(self, links: DataFrame, node: str, degree: str, other_end: str) -> DataFrame:
-        """Links partitioned and sorted by node and slice, so that no pass has to shuffle them."""
-        sliced = links.withColumn("slice", F.pmod(F.xxhash64(other_end), self._count(degree)))
-        return sliced.drop(degree).repartition(node, "slice").sortWithinPartitions(node, "slice")
-
-    def offer(self, nodes: DataFrame, node: str, degree: str, amount: str) -> DataFrame:
-        """For each slice of each node, the even ``part`` of its amount that goes down every link."""
-        each_slice = F.explode(F.sequence(F.lit(0), self._count(degree) - 1))
-        return nodes.select(node, each_slice.alias("slice"), (F.col(amount) / F.col(degree)).alias("part"))
-
-    def _count(self, degree: str) -> Column:
-        return F.ceil(F.col(degree) / self._links_per_slice)
-
-
-def _with_inflow(scores: DataFrame, outbound: DataFrame, inbound: DataFrame, slices: _Slices) -> DataFrame:
-    """Add what each repository receives when all scores flow to people and back."""
-    sent = outbound.join(slices.offer(scores, "repository", "actors", "score"), ["repository", "slice"])
-    people = sent.groupBy("login", "repositories").agg(F.sum("part").alias("held"))
-    returned = inbound.join(slices.offer(people, "login", "repositories", "held"), ["login", "slice"])
-    together = returned.select("repository", "actors", "part").unionByName(scores, allowMissingColumns=True)
-    return together.groupBy("repository", "actors").agg(
-        F.max("score").alias("score"), F.max("move").alias("move"), F.sum("part").alias("inflow")
+        repositories = keep(_nodes(links, "repository", links_per_slice))
+        logins = keep(_nodes(links, "login", links_per_slice))
+        links = look_up(links, repositories, "repository", "repository_links", links_per_slice)
+        links = look_up(links, logins, "login", "login_links", links_per_slice)
+        links = keep(links.drop("repository", "login"))
+
+        count, mean_links = repositories.agg(F.count("*"), F.avg("repository_links")).first()
+        first_guess = jump + (1 - jump) * F.col("repository_links") / F.lit(mean_links)
+        start = repositories.drop("repository").withColumn("score", first_guess)
+        scores = _solve(start, links, jump, relative_error, keep)
+        shares = scores.select("repository_no", (F.col("score") / count).alias("influence"))
+        named = repositories.join(shares, "repository_no")
+        return stage(named.select("repository", F.col("repository_links").alias("actors"), "influence"))
+
+
+def _nodes(links: DataFrame, side: str, links_per_slice: int) -> DataFrame:
+    """The nodes of one side, each with a number that is cheaper to shuffle than its name."""
+    degree = F.count("*")
+    nodes = links.groupBy(side).agg(
+        degree.alias(f"{side}_links"), F.ceil(degree / links_per_slice).alias(f"{side}_slices")
+    )
+    return nodes.withColumn(f"{side}_no", F.monotonically_increasing_id())
+
+
+def _solve(
+    start: DataFrame,
+    links: DataFrame,
+    jump: float,
+    relative_error: float,
+    keep: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    score, residual = F.col("score"), F.col("residual")
+    scores = start.withColumn("move", F.lit(0.0))
+    with (
+        cached(_laid_out(links, "repository", "login")) as outbound,
+        cached(_laid_out(links, "login", "repository")) as inbound,
+    ):
+        for momentum, gain in _chebyshev_weights(jump):
+            people = _flow(scores, outbound, "repository", "login")
+            walked = _flow(people, inbound, "login", "repository")
+            due = walked.select("repository_no", (jump + (1 - jump) * score).alias("due"))
+            compared = scores.join(due, "repository_no")
+            scores = keep(compared.withColumn("residual", F.col("due") - score).drop("due"))
+            if scores.where(F.abs(residual) > relative_error * jump).isEmpty():
+                return scores.withColumn("score", score + residual)
+            move = momentum * F.col("move") + gain * residual
+            scores = scores.withColumns({"score": score + move, "move": move})
+    raise ArithmeticError(f"The error is still above {relative_error} after {MAX_PASSES} passes")
+
+
+def _laid_out(links: DataFrame, source: str, target: str) -> DataFrame:
+    """Links partitioned and sorted by source and slice, so that no pass has to shuffle them."""
+    own_slice = F.pmod(F.xxhash64(f"{target}_no"), F.col(f"{source}_slices")).alias("slice")
+    sliced = links.select(f"{source}_no", own_slice, f"{target}_no", f"{target}_slices")
+    return sliced.repartition(f"{source}_no", "slice").sortWithinPartitions(f"{source}_no", "slice")
+
+
+def _flow(nodes: DataFrame, links: DataFrame, source: str, target: str) -> DataFrame:
+    """The nodes of the other side, once every score has been shared out evenly over its links."""
+    offers = nodes.select(
+        f"{source}_no",
+        F.explode(F.sequence(F.lit(0), F.col(f"{source}_slices") - 1)).alias("slice"),
+        (F.col("score") / F.col(f"{source}_links")).alias("part"),
+    )
+    return links.join(offers, [f"{source}_no", "slice"]).groupBy(f"{target}_no").agg(
+        F.sum("part").alias("score"),
+        F.count("*").alias(f"{target}_links"),
+        F.max(f"{target}_slices").alias(f"{target}_slices"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import ColumnOrName, computed_once, or_zero
@@ -42,18 +42,27 @@ def commit_wordcounts(
     return scored_pushes(events, carry).where(F.col(WORDCOUNT) < below)
 
 
-def repository_hour() -> list[Column]:
-    """The key of the hourly commit table, ``name`` and ``date_hour``, as columns of an event."""
-    return [F.col(REPOSITORY).alias("name"), clock_hour(event_time()).alias("date_hour")]
+def push_commit_counts(events: DataFrame, carry: Sequence[ColumnOrName] = ()) -> DataFrame:
+    """Each event, taken to be a push, as a row of the hourly commit table."""
+    return events.select(
+        *carry,
+        F.col(REPOSITORY).alias("name"),
+        clock_hour(event_time()).alias("date_hour"),
+        F.col(PUSH_SIZE).alias("commit_count"),
+    )
+
+
+def merge_commit_counts(counts: DataFrame) -> DataFrame:
+    """Add up the rows of each repository-hour. The sum is null if no size is known."""
+    return counts.groupBy(HOURLY_KEY).agg(F.sum("commit_count").alias("commit_count"))
 
 
 def hourly_commit_counts(events: DataFrame) -> DataFrame:
-    """The hourly commit table: summed push sizes by repository and UTC hour, as a table or stream.
+    """The hourly commit table: summed push sizes by repository and UTC hour.
 
     Hours without pushes have no row. A missing name or an unreadable time is a null in the key.
     """
-    pushes = events.where(is_push()).select(*repository_hour(), F.col(PUSH_SIZE).alias("size"))
-    return pushes.groupBy(HOURLY_KEY).agg(F.sum("size").alias("commit_count"))
+    return merge_commit_counts(push_commit_counts(events.where(is_push())))
 
 
 def wordcount_histogram(events: DataFrame, last_bucket: int = WORDY) -> DataFrame:

@@ -54,15 +54,19 @@ def look_up(
     return rows.join(hot, key).unionByName(cold_rows.join(per_key, key))
 
 
+def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure stored or cached rows, and say whether every executor can be sent a copy."""
+    widths = [or_zero(F.octet_length(top_level(name).cast("string"))) for name in rows.columns]
+    row_bytes = reduce(add, widths) + _BYTES_PER_FIELD * len(widths)
+    return rows.agg(or_zero(F.sum(row_bytes))).first()[0] <= max_bytes
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure stored or cached rows and mark them for broadcast if they fit.
+    """Mark stored or cached rows for broadcast if they are measured to fit.
 
     Larger ones are left to a shuffle join, whose skewed partitions adaptive execution splits.
     """
-    widths = [or_zero(F.octet_length(top_level(name).cast("string"))) for name in rows.columns]
-    row_bytes = reduce(add, widths) + _BYTES_PER_FIELD * len(widths)
-    total_bytes = rows.agg(or_zero(F.sum(row_bytes))).first()[0]
-    return F.broadcast(rows) if total_bytes <= max_bytes else rows
+    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
 
 
 def _with_summary(rows: DataFrame, summary: DataFrame, how: str) -> DataFrame:

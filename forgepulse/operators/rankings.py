@@ -40,16 +40,21 @@ def _always() -> Column:
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate of one field; without a field, the number of events."""
+    """The sum or maximum of one field; without a field, the number of events."""
 
     name: str
-    aggregate: Callable[[Column], Column] = F.count
+    aggregate: Callable[[Column], Column] = F.sum
     field: str | None = None
 
+    def of_event(self, condition: Column) -> Column:
+        """What one event contributes, given whether it is among those measured."""
+        if self.field is None:
+            return F.when(condition, 1).otherwise(0).cast("long")
+        return F.when(condition, F.col(self.field))
+
     def over(self, condition: Column) -> Column:
         """The aggregate over the events that meet the condition."""
-        value = F.col(self.field) if self.field else F.lit(1)
-        return self.aggregate(F.when(condition, value)).alias(self.name)
+        return self.aggregate(self.of_event(condition)).alias(self.name)
 
 
 @dataclass(frozen=True)
@@ -154,7 +159,26 @@ _SCORECARD = (
 )
 
 
+def single_event_scorecards(events: DataFrame) -> DataFrame:
+    """Each event as the scorecard that its repository would have if it were the only one."""
+    measures = [
+        measure.of_event(report.uses()).alias(measure.name)
+        for report in _SCORECARD
+        for measure in report.measures
+    ]
+    return events.select(F.col(REPOSITORY).alias("repository"), *measures)
+
+
+def merge_scorecards(scorecards: DataFrame) -> DataFrame:
+    """Combine scorecards over disjoint events into one for each repository."""
+    measures = [
+        measure.aggregate(F.col(measure.name)).alias(measure.name)
+        for report in _SCORECARD
+        for measure in report.measures
+    ]
+    return scorecards.groupBy("repository").agg(*measures)
+
+
 def repo_scorecard(events: DataFrame) -> DataFrame:
-    """The measures of all repository rankings for every repository, from a table or a stream."""
-    measures = [measure.over(report.uses()) for report in _SCORECARD for measure in report.measures]
-    return events.groupBy(F.col(REPOSITORY).alias("repository")).agg(*measures)
+    """The measures of all repository rankings side by side, for every repository."""
+    return merge_scorecards(single_event_scorecards(events))

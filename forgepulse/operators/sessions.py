@@ -41,7 +41,8 @@ def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     slots = _combine(sessions, period_number("session_start", int(gap.total_seconds())))
     in_order = Window.partitionBy(WORKER).orderBy("session_start")
     reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = slots.withColumn("opens", ~within_gap(reach, F.col("session_start"), gap))
+    pause = F.unix_micros("session_start") - F.unix_micros(reach)
+    marked = slots.withColumn("opens", pause > gap // timedelta(microseconds=1))
     return _combine(marked, F.count_if("opens").over(in_order))
 
 
@@ -50,11 +51,6 @@ def push_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     return merge_sessions(single_push_sessions(events), gap)
 
 
-def within_gap(end: Column, start: Column, gap: timedelta) -> Column:
-    """Whether ``start`` comes no more than ``gap`` after ``end``."""
-    return F.unix_micros(start) - F.unix_micros(end) <= gap // timedelta(microseconds=1)
-
-
 def _combine(sessions: DataFrame, part: Column) -> DataFrame:
     combined = sessions.withColumn("part", part).groupBy(*WORKER, "part").agg(
         F.min("session_start").alias("session_start"),

@@ -16,12 +16,13 @@ from forgepulse.operators.commits import (
     WORDCOUNT,
     WORDY,
     commit_wordcounts,
-    repository_hour,
+    merge_commit_counts,
+    push_commit_counts,
 )
 from forgepulse.operators.joins import broadcast_if_small, join_on
 from forgepulse.operators.versions import count_copies, latest_versions
 from forgepulse.plans.upsert import gathered, upsert
-from forgepulse.schema import MESSAGES, PUSH_SIZE
+from forgepulse.schema import MESSAGES
 from forgepulse.sources import files
 from forgepulse.sources.scratch import cached
 from forgepulse.sources.tables import Table
@@ -62,7 +63,7 @@ def merge_deliveries(table: Table, deliveries: DataFrame) -> list[str | None]:
 
 def start_hourly_table(events: DataFrame, table: Table) -> bool:
     """Store the hourly commit table of the events, each id counted once, unless it is there."""
-    return _start(table, _sum_by_hour(_sizes(events.where(is_push())).distinct()))
+    return _start(table, _sum_by_hour(_pushes(events).distinct()))
 
 
 def update_hourly_table(table: Table, events: DataFrame, deliveries: DataFrame) -> list[str | None]:
@@ -71,8 +72,9 @@ def update_hourly_table(table: Table, events: DataFrame, deliveries: DataFrame)
     Every repository-hour that some version of a delivered id falls into is summed afresh, not
     adjusted, so running the update again cannot count anything twice. One without pushes is deleted.
     """
-    delivered = _with_earlier_deliveries(table, _sizes(deliveries, "delivered_at", "type"))
-    original = _sizes(events.where(is_push()))
+    arrived = push_commit_counts(deliveries, carry=["id", "delivered_at", "type"])
+    delivered = _with_earlier_deliveries(table, arrived)
+    original = _pushes(events)
     versions = original.unionByName(delivered.where(is_push()).select(original.columns))
     touched = versions.join(broadcast_if_small(deliveries.select("id")), "id", "left_semi")
 
@@ -111,13 +113,12 @@ def _start(table: Table, rows: DataFrame) -> bool:
     return table.materialize(lambda: gathered(rows, DAY), partition_by=DAY)
 
 
-def _sizes(events: DataFrame, *carry: str) -> DataFrame:
-    return events.select("id", *carry, *repository_hour(), F.col(PUSH_SIZE).alias("size"))
+def _pushes(events: DataFrame) -> DataFrame:
+    return push_commit_counts(events.where(is_push()), carry=["id"])
 
 
-def _sum_by_hour(sizes: DataFrame) -> DataFrame:
-    sums = sizes.groupBy(HOURLY_KEY).agg(F.sum("size").alias("commit_count"))
-    return sums.withColumn(DAY, utc_date("date_hour"))
+def _sum_by_hour(pushes: DataFrame) -> DataFrame:
+    return merge_commit_counts(pushes).withColumn(DAY, utc_date("date_hour"))
 
 
 def _with_earlier_deliveries(table: Table, versions: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Changing some rows of a partitioned table by rewriting only the partitions that hold them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.functions.columns import ColumnOrName, as_column
 from forgepulse.operators.joins import broadcast_if_small, join_on
-from forgepulse.sources.tables import Notes, Table
+from forgepulse.sources.tables import Notes, PartitionValue, Table
 
 
 def gathered(rows: DataFrame, partition_by: str) -> DataFrame:
@@ -14,6 +15,12 @@ def gathered(rows: DataFrame, partition_by: str) -> DataFrame:
     return rows.hint("rebalance", partition_by)
 
 
+def partitions_of(rows: DataFrame, partition: ColumnOrName) -> list[str | None]:
+    """The distinct values of a partition column, such as the days that some rows fall on."""
+    values = rows.select(as_column(partition).alias("value")).distinct()
+    return [value for (value,) in values.select(F.col("value").cast("string")).collect()]
+
+
 def upsert(
     table: Table,
     rows: DataFrame,
@@ -28,11 +35,25 @@ def upsert(
     stored or cached. Null keys match each other. The change is published as a whole or not at all.
     """
     partition_by = table.partition_column()
-    places = [*key, F.col(partition_by).cast("string").alias("_partition")]
-    outgoing = rows.select(places) if remove is None else rows.select(places).union(remove.select(places))
-    touched = [row["_partition"] for row in outgoing.select("_partition").distinct().collect()]
+    outgoing = rows.select(*key, partition_by)
+    if remove is not None:
+        outgoing = outgoing.union(remove.select(outgoing.columns))
+    touched = partitions_of(outgoing, partition_by)
     if touched:
         stored = table.read_partitions(touched)
         kept = join_on(stored, broadcast_if_small(outgoing.select(*key)), key, "left_anti")
         table.replace_partitions(touched, gathered(kept.unionByName(rows), partition_by), notes)
     return touched
+
+
+def fold_into(
+    table: Table,
+    additions: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+    partitions: Sequence[PartitionValue],
+    notes: Notes | None = None,
+) -> None:
+    """Upsert partial aggregates: ``merge`` them with the stored rows of the partitions they reach."""
+    if partitions:
+        merged = merge(table.read_partitions(partitions).unionByName(additions))
+        table.replace_partitions(partitions, gathered(merged, table.partition_column()), notes)

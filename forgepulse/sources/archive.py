@@ -6,14 +6,16 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, LongType, StringType, StructType
 
 from forgepulse.errors import MissingSourceError
 from forgepulse.functions.columns import computed_once
 from forgepulse.functions.json_lines import (
+    STRICT_SYNTAX,
     enveloped_object,
     holds_object,
     is_blank,
+    opens_object,
     parse_enveloped,
 )
 from forgepulse.schema import EVENT_SCHEMA
@@ -71,18 +73,14 @@ def with_event(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def infer_schema(lines: DataFrame) -> StructType:
     """The merged schema of all lines that are JSON objects; other lines add nothing to it."""
-    spark = lines.sparkSession
-    line = F.col("line")
-    objects = with_event(lines, StructType([EVENT_SCHEMA["type"]])).where("event IS NOT NULL")
-    # Spark's inference takes an empty string for a null, which would hide that a field holds text.
-    padded = F.when(line.contains('""'), F.regexp_replace(line, r'(?<!\\)""(?!\s*:)', '" "'))
-    text = objects.select(padded.otherwise(line))
-    # The Python reader takes lines only as an RDD; the JVM reader takes them as they are.
-    strings = getattr(text._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    with temporary_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        inferred = DataFrame(spark._jsparkSession.read().json(strings), spark).schema
+    envelope = _infer_enveloped(lines)
+    if envelope.names not in ([], ["line"]):
+        # Some line continued past its object as if it were part of the envelope.
+        checked = with_event(lines, StructType([EVENT_SCHEMA["type"]]))
+        envelope = _infer_enveloped(checked.where(F.col("event").isNotNull()))
+    found = envelope["line"].dataType if envelope.names else StructType()
     # A key that one object repeats is inferred twice; merging folds it into one field.
-    return evolution.merge(StructType(), inferred, evolution.widest)
+    return evolution.merge(StructType(), found, evolution.widest)
 
 
 def discover_schema(lines: DataFrame, known: StructType = EVENT_SCHEMA) -> StructType:
@@ -138,6 +136,24 @@ def describe_archive(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(described, "path string, data_type string")
 
 
+def _infer_enveloped(lines: DataFrame) -> StructType:
+    """Infer the schema of ``{"line": ...}`` from deep inside lists, where any tail breaks it."""
+    spark, line = lines.sparkSession, F.col("line")
+    # Spark's inference takes an empty string for a null, which would hide that a field holds text.
+    padded = F.when(line.contains('""'), F.regexp_replace(line, r'(?<!\\)""(?!\s*:)', '" "'))
+    enveloped = F.concat(F.lit('{"lists":[[[[{"line":'), padded.otherwise(line), F.lit("}]]]]}"))
+    text = lines.where(opens_object(line)).select(enveloped)
+    # The Python reader takes lines only as an RDD; the JVM reader takes them as they are.
+    strings = getattr(text._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    reader = spark.read.options(**STRICT_SYNTAX)._jreader
+    with temporary_settings(spark, {"spark.sql.caseSensitive": "true"}):
+        outer = DataFrame(reader.json(strings), spark).schema
+    inner = outer["lists"].dataType if "lists" in outer.names else StructType()
+    while isinstance(inner, ArrayType):
+        inner = inner.elementType
+    return inner
+
+
 def _flattened(parsed: DataFrame, schema: StructType, on_malformed: OnMalformed) -> DataFrame:
     event = F.col("event")
     if on_malformed == "drop":

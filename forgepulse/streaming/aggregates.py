@@ -1,34 +1,44 @@
-"""Streams that keep aggregates current. They aggregate with the same code as the batch jobs."""
+"""Streams that keep aggregates current, with the same code as the batch jobs.
 
-from collections.abc import Sequence
+Without a watermark, a streaming aggregation would hold every key in Spark's state store for ever,
+as a second copy of the table. Instead the table itself is the state: each batch is aggregated by
+itself and merged with the stored rows of the partitions that it reaches.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from forgepulse.estimation.tolerance import DEFAULT_TOLERANCE
+from forgepulse.functions.events import is_push
 from forgepulse.functions.precision import achieved_tolerance, moments
 from forgepulse.functions.times import event_time, hour_of_day, utc_date
-from forgepulse.operators.commits import HOURLY_KEY, WORDCOUNT, commit_wordcounts, hourly_commit_counts
-from forgepulse.operators.ordering import ranking_order, top_per_group
-from forgepulse.operators.rankings import REPORT_LENGTH, repo_scorecard
+from forgepulse.operators.commits import (
+    WORDCOUNT,
+    commit_wordcounts,
+    merge_commit_counts,
+    push_commit_counts,
+)
+from forgepulse.operators.rankings import merge_scorecards, single_event_scorecards
 from forgepulse.operators.statistics import pool_moments
-from forgepulse.operators.timing import timed_by_repository
-from forgepulse.plans.upsert import upsert
+from forgepulse.plans.upsert import fold_into, partitions_of
+from forgepulse.sources.scratch import cached
 from forgepulse.sources.tables import Notes, Table
 from forgepulse.streaming.runner import RunOptions, apply_batches, has_batch
 
-_TRENDING_COLUMNS = "window_start timestamp, position bigint, repository string, number_of_events bigint"
-_PRECISION_COLUMNS = "hour int, size bigint, mean double, std double, tol double, meets_tolerance boolean"
+_FIGURES = "hour int, size bigint, mean double, std double, tol double, meets_tolerance boolean"
 
 
 def maintain_hourly_commits(
     events: DataFrame, table: Table, options: RunOptions = RunOptions()
 ) -> StreamingQuery:
-    """Keep the hourly commit table current. A batch rewrites only the days that it has pushes for."""
-    hourly = hourly_commit_counts(events).withColumn("event_date", utc_date("date_hour"))
-    return _upsert_changes(hourly, table, HOURLY_KEY, "event_date", options)
+    """Keep the hourly commit table current. A batch rewrites only the days it has pushes for."""
+    pushes = push_commit_counts(events.where(is_push()))
+    day = utc_date("date_hour").alias("event_date")
+    return _maintain(pushes, merge_commit_counts, day, table, options)
 
 
 def maintain_scorecard(
@@ -38,39 +48,8 @@ def maintain_scorecard(
 
     The number of buckets must stay the same for the life of the table.
     """
-    bucket = F.pmod(F.xxhash64("repository"), F.lit(buckets))
-    return _upsert_changes(repo_scorecard(events).withColumn("bucket", bucket), table, ["repository"], "bucket", options)
-
-
-def maintain_trending(
-    events: DataFrame,
-    table: Table,
-    options: RunOptions = RunOptions(),
-    length: str = "24 hours",
-    slide: str = "6 hours",
-    limit: int = REPORT_LENGTH,
-) -> StreamingQuery:
-    """Keep the busiest repositories of every sliding window.
-
-    Counts only grow, so a repository can enter a ranking only in a batch that changes its count.
-    The new ranking thus follows from the old one and the changed counts; the rest stay in state.
-    """
-    windows = timed_by_repository(events).groupBy(F.window("event_time", length, slide), "repository")
-    counts = windows.count().select(
-        F.col("window.start").alias("window_start"), "repository", F.col("count").alias("number_of_events")
-    )
-    order = ranking_order("number_of_events", "repository")
-    table.create(StructType.fromDDL(_TRENDING_COLUMNS))
-
-    def rank_again(changed: DataFrame, notes: Notes) -> None:
-        stored = table.read()
-        contenders = stored.unionByName(top_per_group(changed, "window_start", order, limit))
-        current = contenders.groupBy("window_start", "repository").agg(
-            F.max("number_of_events").alias("number_of_events")
-        )
-        table.write(top_per_group(current, "window_start", order, limit).select(stored.columns), notes=notes)
-
-    return apply_batches(counts, table, rank_again, options)
+    bucket = F.pmod(F.xxhash64("repository"), F.lit(buckets)).alias("bucket")
+    return _maintain(single_event_scorecards(events), merge_scorecards, bucket, table, options)
 
 
 def maintain_wordcount_precision(
@@ -86,21 +65,38 @@ def maintain_wordcount_precision(
     """
     pushes = commit_wordcounts(events, carry=["id", hour_of_day(event_time()).alias("hour")])
     wordcounts.create(pushes.schema)
-    figures.create(StructType.fromDDL(_PRECISION_COLUMNS))
+    figures.create(StructType.fromDDL(_FIGURES))
+    precision = {
+        "tol": achieved_tolerance(),
+        "meets_tolerance": F.coalesce(achieved_tolerance() <= tolerance, F.lit(False)),
+    }
 
     def extend(batch: DataFrame, notes: Notes) -> None:
-        if not has_batch(wordcounts, notes):
-            wordcounts.append(batch, notes)
-        added = batch.groupBy("hour").agg(*moments(WORDCOUNT))
-        pooled = pool_moments(figures.read().select(added.columns).union(added), ["hour"])
-        meets = F.coalesce(achieved_tolerance() <= tolerance, F.lit(False))
-        figures.write(pooled.withColumns({"tol": achieved_tolerance(), "meets_tolerance": meets}), notes=notes)
+        with cached(batch):
+            if not has_batch(wordcounts, notes):
+                wordcounts.append(batch, notes)
+            added = batch.groupBy("hour").agg(*moments(WORDCOUNT))
+            pooled = pool_moments(figures.read().select(added.columns).union(added), ["hour"])
+            figures.write(pooled.withColumns(precision), notes=notes)
 
     return apply_batches(pushes, figures, extend, options)
 
 
-def _upsert_changes(
-    rows: DataFrame, table: Table, key: Sequence[str], partition_by: str, options: RunOptions
+def _maintain(
+    parts: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+    partition: Column,
+    table: Table,
+    options: RunOptions,
 ) -> StreamingQuery:
-    table.create(rows.schema, partition_by)
-    return apply_batches(rows, table, lambda changed, notes: upsert(table, changed, key, notes=notes), options)
+    stored_schema = parts.select("*", partition).schema
+    table.create(stored_schema, partition_by=stored_schema.names[-1])
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return merge(rows).select("*", partition)
+
+    def add(batch: DataFrame, notes: Notes) -> None:
+        with cached(merged(batch)) as additions:
+            fold_into(table, additions, merged, partitions_of(additions, partition), notes)
+
+    return apply_batches(parts, table, add, options)

@@ -1,5 +1,9 @@
 """Streams that append whole events to a table."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,4 +24,19 @@ def append_first_copies(events: DataFrame, table: Table, options: RunOptions = R
 
     A copy may come at any later time, so no id is ever forgotten. The state holds only the ids.
     """
-    return append_to_files(events.dropDuplicates(["id"]), table, options)
+    return append_to_files(_thinned(events).dropDuplicates(["id"]), table, options)
+
+
+def _thinned(events: DataFrame) -> DataFrame:
+    """Drop the copies that lie within one Arrow batch, before anything is shuffled.
+
+    Unlike its batch form, a streaming ``dropDuplicates`` does not combine inside the map tasks, so
+    an event that is resent endlessly would otherwise send all its copies to one task.
+    """
+
+    def first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("id")
+            yield batch.take(pc.index_in(pc.unique(ids), ids))
+
+    return events.mapInArrow(first_of_each_id, events.schema)

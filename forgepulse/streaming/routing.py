@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgepulse.functions.times import event_time
+from forgepulse.sources.scratch import cached
 from forgepulse.sources.tables import Notes, Table
 from forgepulse.streaming.runner import RunOptions, apply_batches, has_batch
 
@@ -38,14 +39,15 @@ def route_late_events(
         table.create(_routed(rows, {}).schema)
 
     def route(batch: DataFrame, notes: Notes) -> None:
-        latest = batch.groupBy(F.unix_micros("delivered_at")).agg(F.unix_micros(F.max("event_time")))
-        arrived = dict(latest.collect())
-        marks = dict(timely.notes().get("marks", ()))
-        marks |= {delivery: _latest(mark, marks.get(delivery)) for delivery, mark in arrived.items()}
-        routed = _routed(batch, {delivery: _cutoff(marks, delivery, grace) for delivery in arrived})
-        if not has_batch(side, notes):
-            side.append(routed.where(F.col("route") != "on_time"), notes)
-        timely.append(routed.where(F.col("route") == "on_time"), {**notes, "marks": list(marks.items())})
+        with cached(batch):
+            arrived = _marks_of(batch)
+            marks = dict(timely.notes().get("marks", ()))
+            marks |= {at: _latest(mark, marks.get(at)) for at, mark in arrived.items()}
+            routed = _routed(batch, {at: _cutoff(marks, at, grace) for at in arrived})
+            on_time = F.col("route") == "on_time"
+            if not has_batch(side, notes):
+                side.append(routed.where(~on_time), notes)
+            timely.append(routed.where(on_time), {**notes, "marks": list(marks.items())})
 
     return apply_batches(rows, timely, route, options)
 
@@ -57,6 +59,11 @@ def routing_summary(timely: Table, side: Table) -> DataFrame:
     return stored.groupBy("delivered_at").agg(F.max("cutoff").alias("cutoff"), *counts)
 
 
+def _marks_of(rows: DataFrame) -> Marks:
+    by_delivery = rows.groupBy(F.unix_micros("delivered_at"))
+    return dict(by_delivery.agg(F.unix_micros(F.max("event_time"))).collect())
+
+
 def _latest(*times: int | None) -> int | None:
     return max((time for time in times if time is not None), default=None)
 

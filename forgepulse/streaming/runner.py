@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 from forgepulse.schema import EVENT_SCHEMA
 from forgepulse.session import temporary_settings
 from forgepulse.sources import archive, files
-from forgepulse.sources.scratch import cached
 from forgepulse.sources.tables import Notes, Table
 
 # A backlog is worked off in batches of about this much input.
@@ -22,6 +21,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -71,7 +71,7 @@ def append_to_files(rows: DataFrame, table: Table, options: RunOptions) -> Strea
 def apply_batches(
     rows: DataFrame, table: Table, apply: Callable[[DataFrame, Notes], None], options: RunOptions
 ) -> StreamingQuery:
-    """Call ``apply`` with the cached new or changed rows of each batch that the table lacks.
+    """Call ``apply`` with each batch of a stateless stream that the table does not have yet.
 
     Its last step must write to ``table`` with the notes that it is given. They are published with
     the rows, which is how a batch that Spark repeats after a stop is recognised.
@@ -79,14 +79,10 @@ def apply_batches(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         notes = {"batch": batch_id}
-        if has_batch(table, notes):
-            # The batch still has to run, or the state behind it would not move on.
-            batch.write.format("noop").mode("append").save()
-        else:
-            with cached(batch):
-                apply(batch, notes)
-
-    return _start(rows.writeStream.outputMode("update").foreachBatch(apply_once), table, options)
+        if not has_batch(table, notes):
+            apply(batch, notes)
+
+    return _start(rows.writeStream.foreachBatch(apply_once), table, options)
 
 
 def has_batch(table: Table, notes: Notes) -> bool:

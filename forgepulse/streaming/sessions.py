@@ -10,32 +10,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forgepulse.functions.times import utc_date
-from forgepulse.operators.sessions import (
-    SESSION_GAP,
-    WORKER,
-    merge_sessions,
-    single_push_sessions,
-    within_gap,
-)
-from forgepulse.plans.upsert import upsert
+from forgepulse.functions.times import shifted, utc_date
+from forgepulse.operators.sessions import SESSION_GAP, merge_sessions, single_push_sessions
+from forgepulse.plans.upsert import fold_into, partitions_of
 from forgepulse.sources.scratch import cached
 from forgepulse.sources.tables import Notes, Table
 from forgepulse.streaming.runner import RunOptions, apply_batches
 
 
 def maintain_push_sessions(
-    events: DataFrame, table: Table, options: RunOptions = RunOptions(), gap: timedelta = SESSION_GAP
+    events: DataFrame,
+    table: Table,
+    options: RunOptions = RunOptions(),
+    gap: timedelta = SESSION_GAP,
 ) -> StreamingQuery:
     """Keep a table of all sessions, open ones included, divided by the day on which they end."""
-    pushes = single_push_sessions(events)
-    table.create(_with_end_date(pushes).schema, "end_date")
+    pushes = _with_end_date(single_push_sessions(events))
+    table.create(pushes.schema, partition_by="end_date")
+
+    def merged(sessions: DataFrame) -> DataFrame:
+        return _with_end_date(merge_sessions(sessions, gap))
 
     def absorb(batch: DataFrame, notes: Notes) -> None:
-        with cached(_within_reach(table.read(), batch, gap)) as reached:
-            merged = merge_sessions(reached.drop("end_date").unionByName(batch), gap)
-            with cached(_with_end_date(merged)) as sessions:
-                upsert(table, sessions, [*WORKER, "session_start"], remove=reached, notes=notes)
+        with cached(batch):
+            days = partitions_of(batch, "end_date")
+            reached = partitions_of(_within_reach(table.read(), days, gap), "end_date")
+            fold_into(table, batch, merged, [*days, *reached], notes)
 
     return apply_batches(pushes, table, absorb, options)
 
@@ -44,10 +44,10 @@ def _with_end_date(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("end_date", utc_date("session_end"))
 
 
-def _within_reach(stored: DataFrame, pushes: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored sessions that the pushes may join. Days that end before all of them are not read."""
-    spans = pushes.groupBy(WORKER).agg(F.min("session_start").alias("first"), F.max("session_end").alias("last"))
-    first_day = pushes.agg(utc_date(F.min("session_start") - gap).cast("string")).first()[0]
-    recent = stored.where(F.col("end_date") >= F.lit(first_day).cast("date"))
-    near = within_gap(F.col("session_end"), F.col("first"), gap) & within_gap(F.col("last"), F.col("session_start"), gap)
-    return recent.join(spans, WORKER).where(near).select(stored.columns)
+def _within_reach(sessions: DataFrame, days: list[str], gap: timedelta) -> DataFrame:
+    """The sessions that a push on one of the days could join. Older partitions are not read."""
+    dates = F.lit(days).cast("array<date>")
+    first_day = utc_date(shifted("session_start", -gap))
+    last_day = utc_date(shifted("session_end", gap))
+    recent = sessions.where(F.col("end_date") >= F.date_sub(F.array_min(dates), gap.days + 1))
+    return recent.where(F.exists(dates, lambda day: day.between(first_day, last_day)))
