@@ -33,6 +33,8 @@ class Population:
         row_key: Columns that tell the rows apart. The same keys and seed always give the same
             samples. Without a key, the rows are numbered and copied to the shared folder.
         seed: Picks the samples.
+        max_groups: For a preview, estimate only this many groups, those with the least keys.
+        max_rows: For a preview, take only this many rows, picked at random, for the whole table.
     """
 
     def __init__(
@@ -42,6 +44,8 @@ class Population:
         by: Mapping[str, ColumnOrName] | None = None,
         row_key: Sequence[ColumnOrName] = (),
         seed: int = DEFAULT_SEED,
+        max_groups: int | None = None,
+        max_rows: int | None = None,
     ) -> None:
         added = {name: as_column(group) for name, group in (by or {}).items()}
         self.groups = list(added)
@@ -56,12 +60,18 @@ class Population:
         value_type = ticketed.schema["_value"].dataType
         if not isinstance(value_type, NumericType):
             raise TypeError(f"A mean needs numbers, not {value_type.simpleString()}")
-        self._rows = ticketed if row_key else stage(ticketed)
+        if max_rows is not None:
+            ticketed = ticketed.orderBy("_ticket").limit(max_rows)
+        self._rows = ticketed if row_key and max_rows is None else stage(ticketed)
+        self._max_groups = max_groups
 
     @cached_property
     def totals(self) -> DataFrame:
         """One row for each group, with the exact size, mean and tol in the struct ``population``."""
-        return checkpoint(_summarise(self._rows, self.groups, "population"))
+        totals = _summarise(self._rows, self.groups, "population")
+        if self.groups and self._max_groups is not None:
+            totals = totals.orderBy(*map(F.asc_nulls_last, self.groups)).limit(self._max_groups)
+        return checkpoint(totals)
 
     @cached_property
     def _few_groups(self) -> bool:

@@ -38,7 +38,8 @@ def cluster_repositories(events: DataFrame, clusters: int = 8, seed: int = DEFAU
     """
     counts = stage(activity_counts(events))
     points = stage(counts.groupBy(ACTIVITIES).count())
-    if points.isEmpty():
+    if points.offset(1).isEmpty():
+        # MLlib needs at least two distinct points.
         return counts.withColumns({"cluster_id": F.lit(0), "squared_distance": F.lit(0.0)})
 
     point = [F.log1p(name) for name in ACTIVITIES]

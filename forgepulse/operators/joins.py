@@ -31,9 +31,9 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def hottest(per_key: DataFrame, keys: Sequence[str], size: str, count: int = HOT_KEYS) -> DataFrame:
-    """The rows of the ``count`` largest keys, marked for broadcast. Ties break the same way always."""
-    return F.broadcast(per_key.orderBy(F.desc(size), *keys).limit(count))
+def hottest(per_key: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """The rows of the largest keys, marked for broadcast. Ties always break the same way."""
+    return F.broadcast(per_key.orderBy(F.desc(size), *keys).limit(HOT_KEYS))
 
 
 def look_up(
@@ -54,19 +54,19 @@ def look_up(
     return rows.join(hot, key).unionByName(cold_rows.join(per_key, key))
 
 
-def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Measure stored or cached rows, and say whether every executor can be sent a copy."""
     widths = [or_zero(F.octet_length(top_level(name).cast("string"))) for name in rows.columns]
     row_bytes = reduce(add, widths) + _BYTES_PER_FIELD * len(widths)
-    return rows.agg(or_zero(F.sum(row_bytes))).first()[0] <= max_bytes
+    return rows.agg(or_zero(F.sum(row_bytes))).first()[0] <= BROADCAST_BYTES
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark stored or cached rows for broadcast if they are measured to fit.
 
     Larger ones are left to a shuffle join, whose skewed partitions adaptive execution splits.
     """
-    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def _with_summary(rows: DataFrame, summary: DataFrame, how: str) -> DataFrame:

@@ -45,11 +45,11 @@ def merge_deliveries(table: Table, deliveries: DataFrame) -> list[str | None]:
     """Upsert deliveries into the event table by id, and return the days rewritten.
 
     The winning version replaces the whole event. ``status`` is 'kept' for an event that was never
-    delivered, 'inserted' for one that was only delivered, and otherwise 'replaced'.
+    delivered, 'inserted' for one that was only delivered, and otherwise 'replaced'. Fields that
+    only the table or only the deliveries have are kept, and are null in the other rows.
     """
-    stored = table.read()
     with cached(latest_versions(deliveries)) as latest:
-        previous = stored.join(broadcast_if_small(latest.select("id")), "id", "left_semi")
+        previous = table.read().join(broadcast_if_small(latest.select("id")), "id", "left_semi")
         previous = previous.select("id", F.struct("delivered_at", "status", DAY).alias("previous"))
         is_newer = F.coalesce(F.col("delivered_at") > F.col("previous.delivered_at"), F.lit(True))
         was_at_start = F.col("previous.status") != "inserted"
@@ -58,7 +58,7 @@ def merge_deliveries(table: Table, deliveries: DataFrame) -> list[str | None]:
         )
         with cached(changes):
             old_places = changes.where(F.col("previous").isNotNull()).select("id", f"previous.{DAY}")
-            return upsert(table, changes.select(stored.columns), ["id"], remove=old_places)
+            return upsert(table, changes.drop("previous"), ["id"], remove=old_places)
 
 
 def start_hourly_table(events: DataFrame, table: Table) -> bool:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import ColumnOrName, as_column
 from forgepulse.operators.joins import broadcast_if_small, join_on
+from forgepulse.sources.evolution import union_widened
 from forgepulse.sources.tables import Notes, PartitionValue, Table
 
 
@@ -42,7 +43,7 @@ def upsert(
     if touched:
         stored = table.read_partitions(touched)
         kept = join_on(stored, broadcast_if_small(outgoing.select(*key)), key, "left_anti")
-        table.replace_partitions(touched, gathered(kept.unionByName(rows), partition_by), notes)
+        table.replace_partitions(touched, gathered(union_widened(kept, rows), partition_by), notes)
     return touched
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -16,6 +16,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from forgepulse.functions.columns import top_level
+
 ConflictRule = Callable[[DataType, DataType], DataType]
 
 
@@ -51,23 +53,16 @@ def only_adds_fields(old: StructType, new: StructType) -> bool:
     return merge(old, new, keep_first) == merge(old, new, lambda _old, changed: changed)
 
 
-def convert(value: Column, source: DataType, target: DataType) -> Column:
-    """Bring a value to a wider type. New fields are null; a struct or list becomes JSON text."""
-    if source == target:
-        return value
-    if isinstance(source, StructType) and isinstance(target, StructType):
-        fields = [
-            convert(value[field.name], source[field.name].dataType, field.dataType)
-            if field.name in source.names
-            else F.lit(None).cast(field.dataType)
-            for field in target
-        ]
-        return F.when(value.isNotNull(), F.struct(*fields).cast(target))
-    if isinstance(source, ArrayType) and isinstance(target, ArrayType):
-        return F.transform(value, lambda item: convert(item, source.elementType, target.elementType))
-    if isinstance(source, (StructType, ArrayType)):
-        return F.to_json(value)
-    return value.cast(target)
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Bring rows to a schema that is at least as wide as their own."""
+    source, target = rows.schema.toNullable(), schema.toNullable()
+    return rows.select(_converted_fields(top_level, source, target))
+
+
+def union_widened(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The rows of both, by name, under a schema that holds the fields and types of both."""
+    schema = merge(first.schema, second.schema, widest)
+    return conform(first, schema).union(conform(second, schema))
 
 
 def with_distinct_names(data_type: DataType, reserved: Iterable[str] = ()) -> DataType:
@@ -100,3 +95,29 @@ def leaves(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType
             yield from leaves(data_type, path + ".")
         else:
             yield path, data_type
+
+
+def _converted_fields(
+    field_named: Callable[[str], Column], source: StructType, target: StructType
+) -> list[Column]:
+    def converted(name: str, data_type: DataType) -> Column:
+        if name not in source.names:
+            return F.lit(None).cast(data_type)
+        return _converted(field_named(name), source[name].dataType, data_type)
+
+    return [converted(field.name, field.dataType).alias(field.name) for field in target]
+
+
+def _converted(value: Column, source: DataType, target: DataType) -> Column:
+    """New fields are null, and a struct or list that has to become text becomes JSON."""
+    if source == target:
+        return value
+    if isinstance(source, StructType) and isinstance(target, StructType):
+        fields = _converted_fields(value.getField, source, target)
+        return F.when(value.isNotNull(), F.struct(fields))
+    if isinstance(source, ArrayType) and isinstance(target, ArrayType):
+        item_types = source.elementType, target.elementType
+        return F.transform(value, lambda item: _converted(item, *item_types))
+    if isinstance(source, (StructType, ArrayType)):
+        return F.to_json(value)
+    return value.cast(target)

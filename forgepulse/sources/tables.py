@@ -123,15 +123,7 @@ class Table:
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows, creating the table if need be. Its schema widens to hold old and new rows."""
-        base = self._manifest_to_change()
-        stored = StructType.fromJson(base.schema) if base.schema else rows.schema
-        widened = evolution.merge(stored, rows.schema, evolution.widest)
-        if not evolution.only_adds_fields(stored, widened):
-            earlier = {"schema": base.schema, "folders": base.folders}
-            base = replace(base, folders=[], retyped=[*base.retyped, earlier])
-        if not evolution.only_adds_fields(rows.schema, widened):
-            rows = _converted(rows, widened)
-        self._add(base, rows, widened, notes)
+        self._extend(self._manifest_to_change(), rows, notes)
 
     def replace_partitions(
         self, values: Sequence[PartitionValue], rows: DataFrame, notes: Notes | None = None
@@ -139,8 +131,12 @@ class Table:
         """Swap whole partitions for ``rows``, all at once. One that gets no rows disappears."""
         base, column = self._manifest_to_change(), self.partition_column()
         names = {f"{column}={_NULL_PARTITION if value is None else value}" for value in values}
-        kept = [folder for folder in base.folders if folder.rpartition("/")[2] not in names]
-        self._add(replace(base, folders=kept), rows, StructType.fromJson(base.schema), notes)
+
+        def kept(folders: list[str]) -> list[str]:
+            return [folder for folder in folders if folder.rpartition("/")[2] not in names]
+
+        retyped = [{**part, "folders": kept(part["folders"])} for part in base.retyped]
+        self._extend(replace(base, folders=kept(base.folders), retyped=retyped), rows, notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and stopped writes, for a retention policy to clear away.
@@ -180,6 +176,16 @@ class Table:
         found = files.entries(self.spark, files.child(self.location, folder))
         return [files.child(folder, entry.name) for entry in found if entry.is_folder]
 
+    def _extend(self, base: _Manifest, rows: DataFrame, notes: Notes | None) -> None:
+        stored = StructType.fromJson(base.schema) if base.schema else rows.schema
+        widened = evolution.merge(stored, rows.schema, evolution.widest)
+        if not evolution.only_adds_fields(stored, widened):
+            earlier = {"schema": base.schema, "folders": base.folders}
+            base = replace(base, folders=[], retyped=[*base.retyped, earlier])
+        if not evolution.only_adds_fields(rows.schema, widened):
+            rows = evolution.conform(rows, widened)
+        self._add(base, rows, widened, notes)
+
     def _add(self, base: _Manifest, rows: DataFrame, schema: StructType, notes: Notes | None) -> None:
         """Write rows to a new folder, then publish it together with the folders of ``base``."""
         version = base.version + 1
@@ -203,7 +209,7 @@ class Table:
 
     def _read_version(self, manifest: _Manifest) -> DataFrame:
         current = self._read_folders(manifest.schema, manifest.folders)
-        earlier = [_converted(self._read_folders(**part), current.schema) for part in manifest.retyped]
+        earlier = [evolution.conform(self._read_folders(**part), current.schema) for part in manifest.retyped]
         return _recoded(reduce(DataFrame.union, earlier, current), manifest.partition_by, _unescape)
 
     def _read_folders(self, schema: dict, folders: list[str]) -> DataFrame:
@@ -215,12 +221,6 @@ class Table:
         return rows.select(*map(top_level, declared.names))
 
 
-def _converted(rows: DataFrame, schema: StructType) -> DataFrame:
-    whole = F.struct(*map(top_level, rows.columns))
-    converted = evolution.convert(whole, rows.schema.toNullable(), schema.toNullable())
-    return rows.select(converted.alias("row")).select("row.*")
-
-
 def _recoded(rows: DataFrame, name: str | None, recode: Callable[[Column], Column]) -> DataFrame:
     if name is None or rows.schema[name].dataType != StringType():
         return rows
