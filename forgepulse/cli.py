@@ -130,6 +130,13 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Rewrote {len(deliveries.merge_deliveries(table, delivered.read()))} days")
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite a table as few large files, and print the folders that it no longer uses."""
+    table = Table(spark, options.table, options.format)
+    table.compact()
+    print(*table.unused_folders(), sep="\n")
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep tables in a target folder current from the files that land in a source folder."""
 
@@ -171,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_prepare, "source", "warehouse").add_argument("--refresh", action="store_true")
     add(_ingest, "source", "table")
     add(_describe, "source")
+    add(_compact, "table")
     add(_merge, "events", "deliveries", "table")
     add(_sql, "table", "statement").add_argument("--view", default="events")
     add(_run, "data_dir", job=sorted(dataset_queries()))

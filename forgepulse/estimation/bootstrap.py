@@ -28,33 +28,43 @@ def bootstrap_means(
     if resamples < 2 or not 0 < confidence < 1:
         raise ValueError("A bootstrap needs two or more resamples and a confidence between 0 and 1")
     number, count, weight = F.col("_value"), F.col("_count"), F.col("_weight")
-    values = rows.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_value"))
-    counts = values.groupBy(*groups, number).agg(F.count("*").alias("_count"))
-
-    single_rows = F.array_repeat(F.lit(1).cast("long"), F.least(count, F.lit(COMMON_VALUE)).cast("int"))
-    pieces = F.when(count < COMMON_VALUE, single_rows).otherwise(F.array(count))
-    units = counts.select(*groups, number, F.posexplode(pieces).alias("_piece", "_count"))
-    units = units.withColumn("_ticket", ticket(seed, *groups, number, "_piece"))
-
-    resample = F.col("_resample")
-    drawn = units.withColumn("_resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-    drawn = drawn.withColumn("_draw", uniform("_ticket", resample))
-    poisson = F.when(count == 1, unit_poisson(F.col("_draw"))).otherwise(
-        large_poisson(count, F.col("_draw"), uniform("_ticket", -resample))
-    )
-    resampled_mean = F.try_divide(F.sum(weight * number), F.sum(weight))
-    means = drawn.withColumn("_weight", poisson).groupBy(*groups, resample).agg(
+    weighted = _with_weights(_units(rows, value, groups, seed), resamples)
+    means = weighted.groupBy(*groups, "_resample").agg(
         F.sum(count).alias("size"),
         (F.sum(count * number) / F.sum(count)).alias("mean"),
-        resampled_mean.alias("_resampled"),
+        F.try_divide(F.sum(weight * number), F.sum(weight)).alias("_resampled_mean"),
     )
-
     tail = (1 - confidence) / 2
-    bounds = F.percentile("_resampled", [tail, 1 - tail])
+    bounds = F.percentile("_resampled_mean", [tail, 1 - tail])
     return means.groupBy(*groups).agg(
         F.max("size").alias("size"),
         F.max("mean").alias("mean"),
-        F.stddev_samp("_resampled").alias("standard_error"),
+        F.stddev_samp("_resampled_mean").alias("standard_error"),
         bounds[0].alias("lower_bound"),
         bounds[1].alias("upper_bound"),
     )
+
+
+def _units(rows: DataFrame, value: str, groups: Sequence[str], seed: int) -> DataFrame:
+    """What gets a weight: all rows of a common value together, and each row of a rare one."""
+    counts = (
+        rows.where(F.col(value).isNotNull())
+        .groupBy(*groups, F.col(value).cast("double").alias("_value"))
+        .agg(F.count("*").alias("_count"))
+    )
+    count = F.col("_count")
+    single_rows = F.array_repeat(F.lit(1), count.try_cast("int"))
+    sizes = F.when(count < COMMON_VALUE, single_rows).otherwise(F.array(count))
+    units = counts.select(*groups, "_value", F.posexplode(sizes).alias("_unit", "_count"))
+    return units.withColumn("_ticket", ticket(seed, *groups, "_value", "_unit"))
+
+
+def _with_weights(units: DataFrame, resamples: int) -> DataFrame:
+    """Each unit once for every resample, with how often its rows are taken in that resample."""
+    count, resample, draw = F.col("_count"), F.col("_resample"), F.col("_draw")
+    weight_of_many = large_poisson(count, draw, uniform("_ticket", -resample))
+    return (
+        units.withColumn("_resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+        .withColumn("_draw", uniform("_ticket", resample))
+        .withColumn("_weight", F.when(count == 1, unit_poisson(draw)).otherwise(weight_of_many))
+    )

@@ -1,9 +1,10 @@
 """A mean to a relative tolerance, by resampling until it is met or the data runs out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.estimation.population import SAMPLE_TYPE, Population
+from forgepulse.estimation.population import DRAW_NO, SAMPLE_TYPE, Population
+from forgepulse.estimation.sampling import CHANCE, GROUP_SIZE
 from forgepulse.estimation.tolerance import DEFAULT_PILOT_SIZE, check_pilot_size, size_to_achieve
 
 MAX_DRAWS = 10
@@ -21,37 +22,66 @@ def estimate_mean_iteratively(
     ``max_draws`` allows takes all values. One scan draws for all groups that are still going, and
     a group that has stopped keeps its result. ``sample_sizes`` lists the size of each draw.
     """
+    last, previous = _sample(-1), _sample(-2)
+    return _draw_until_done(population, tolerance, first_size, max_draws).select(
+        *population.groups,
+        F.col("population.size").alias("population_size"),
+        F.array_size("samples").alias("rounds"),
+        last["size"].alias("sample_size"),
+        last["mean"].alias("sample_mean"),
+        last["tol"].alias("theoretical_tol"),
+        previous["size"].alias("previous_size"),
+        previous["tol"].alias("previous_tol"),
+        _is_whole(last).alias("used_all_data"),
+        F.col("samples.size").alias("sample_sizes"),
+    )
+
+
+def rows_used_iteratively(
+    population: Population,
+    tolerance: float,
+    first_size: int = DEFAULT_PILOT_SIZE,
+    max_draws: int = MAX_DRAWS,
+) -> DataFrame:
+    """The rows, with all their columns, on which ``estimate_mean_iteratively`` ends."""
+    samples = _draw_until_done(population, tolerance, first_size, max_draws).select(
+        *population.groups,
+        F.col("population.size").alias(GROUP_SIZE),
+        _sample(-1)["chance"].alias(CHANCE),
+        F.array_size("samples").alias(DRAW_NO),
+    )
+    return population.rows_of(samples)
+
+
+def _draw_until_done(
+    population: Population, tolerance: float, first_size: int, max_draws: int
+) -> DataFrame:
+    """The population's totals, with the list of each group's ``samples``."""
     if not 0 < tolerance < 1:
         raise ValueError(f"The tolerance must lie strictly between 0 and 1, not {tolerance}")
     if max_draws < 1:
         raise ValueError(f"At least one draw is needed, not {max_draws}")
     check_pilot_size(first_size)
 
-    everything = F.col("population.size")
-    last, previous = (F.try_element_at("samples", F.lit(place)) for place in (-1, -2))
-    used_all_data = last["size"] == everything
-    going = ~F.coalesce(used_all_data | (last["tol"] <= tolerance), F.lit(False))
+    last, everything = _sample(-1), F.col("population.size")
+    going = ~F.coalesce(_is_whole(last) | (last["tol"] <= tolerance), F.lit(False))
+    with_newest = F.array_compact(F.array_append("samples", F.col("newest")))
 
     groups = population.totals.withColumn("samples", F.array().cast(f"array<{SAMPLE_TYPE}>"))
     size = F.lit(first_size)
     for draw_no in range(1, max_draws + 1):
         expected_size = F.when(going, size if draw_no < max_draws else everything)
-        drawn = population.with_sample(groups, "sample", expected_size, draw_no)
-        samples = F.array_compact(F.concat("samples", F.array("sample")))
-        groups = drawn.withColumn("samples", samples).drop("sample")
+        groups = population.with_sample(groups, "newest", expected_size, draw_no)
+        groups = groups.withColumn("samples", with_newest).drop("newest")
         if groups.where(going).isEmpty():
             break
         size = F.coalesce(size_to_achieve(tolerance, last), everything)
+    return groups
 
-    return groups.select(
-        *population.groups,
-        everything.alias("population_size"),
-        F.array_size("samples").alias("rounds"),
-        last["size"].alias("sample_size"),
-        last["mean"].alias("sample_mean"),
-        last["tol"].alias("theoretical_tol"),
-        previous["size"].alias("previous_size"),
-        previous["tol"].alias("previous_tol"),
-        used_all_data.alias("used_all_data"),
-        F.col("samples.size").alias("sample_sizes"),
-    )
+
+def _sample(place: int) -> Column:
+    return F.try_element_at("samples", F.lit(place))
+
+
+def _is_whole(sample: Column) -> Column:
+    return sample["size"] == F.col("population.size")

@@ -48,7 +48,7 @@ def wordcount_population(table: Table, seed: int = DEFAULT_SEED) -> Population:
 
 
 def hourly_population(table: Table, seed: int = DEFAULT_SEED) -> Population:
-    """The commits of all active repository-hours in the stored table, by UTC ``hour`` of the day."""
+    """The commits of all repository-hours in the stored table, by UTC ``hour`` of the day."""
     rows, value, row_key = hourly_source(table)
     return Population(rows, value, {"hour": hour_of_day("date_hour")}, row_key, seed)
 
@@ -62,7 +62,7 @@ def accuracy_panel(population: Population, tolerance: float = DEFAULT_TOLERANCE)
 
 
 def as_metric_rows(panel: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """A panel's figures as ``metric`` and ``value`` rows, the shape that tiles and bar charts take."""
+    """A panel's figures as ``metric`` and ``value`` rows, for tiles and bar charts."""
     figures = panel.select(*groups, *(F.col(name).cast("double") for name in PANEL_METRICS))
     return figures.unpivot(list(groups), PANEL_METRICS, "metric", "value")
 

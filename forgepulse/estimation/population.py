@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from forgepulse.errors import MissingColumnError
-from forgepulse.estimation.sampling import chance_for, draw_by_group
+from forgepulse.estimation.sampling import CHANCE, GROUP_SIZE, chance_for, draw_by_group
 from forgepulse.functions.columns import ColumnOrName, as_column, or_zero
 from forgepulse.functions.draws import DEFAULT_SEED, ticket, uniform
 from forgepulse.functions.precision import achieved_tolerance, moments
 from forgepulse.operators.joins import broadcast_if_small, fits_broadcast, join_on
 from forgepulse.sources.scratch import checkpoint, stage
 
+# How a sample is described: its size, mean and achieved tolerance, and the chance of each row.
 SAMPLE_TYPE = "struct<size: bigint, mean: double, tol: double, chance: double>"
 
+DRAW_NO = "_draw_no"
+
 # Draws are multiples of 2^-53, so halving [0, 1) this often leaves only 0 in the lowest band.
 _LOWEST_BAND = 54
 
@@ -47,36 +50,26 @@ class Population:
         max_groups: int | None = None,
         max_rows: int | None = None,
     ) -> None:
-        added = {name: as_column(group) for name, group in (by or {}).items()}
-        self.groups = list(added)
-        added["_value"] = as_column(value)
-        added["_ticket"] = ticket(seed, *(row_key or [F.monotonically_increasing_id()]))
-        try:
-            ticketed = rows.withColumns(added)
-        except AnalysisException as error:
-            if error.getCondition().startswith(("UNRESOLVED_COLUMN", "FIELD_NOT_FOUND")):
-                raise MissingColumnError(error.getMessage()) from error
-            raise
-        value_type = ticketed.schema["_value"].dataType
+        self.groups = list(by or {})
+        self._max_groups = max_groups
+
+        row_ticket = ticket(seed, *(row_key or [F.monotonically_increasing_id()]))
+        rows = _with_columns(rows, {**(by or {}), "_value": value, "_ticket": row_ticket})
+        value_type = rows.schema["_value"].dataType
         if not isinstance(value_type, NumericType):
             raise TypeError(f"A mean needs numbers, not {value_type.simpleString()}")
         if max_rows is not None:
-            ticketed = ticketed.orderBy("_ticket").limit(max_rows)
-        self._rows = ticketed if row_key and max_rows is None else stage(ticketed)
-        self._max_groups = max_groups
+            rows = rows.orderBy("_ticket").limit(max_rows)
+        self._rows = rows if row_key and max_rows is None else stage(rows)
 
     @cached_property
     def totals(self) -> DataFrame:
-        """One row for each group, with the exact size, mean and tol in the struct ``population``."""
-        totals = _summarise(self._rows, self.groups, "population")
+        """One row for each group, with all its values described as the sample ``population``."""
+        totals = _describe(self._rows.withColumn(CHANCE, F.lit(1.0)), self.groups, "population")
         if self.groups and self._max_groups is not None:
             totals = totals.orderBy(*map(F.asc_nulls_last, self.groups)).limit(self._max_groups)
         return checkpoint(totals)
 
-    @cached_property
-    def _few_groups(self) -> bool:
-        return not self.groups or fits_broadcast(self.totals)
-
     def with_sample(
         self,
         cases: DataFrame,
@@ -85,64 +78,84 @@ class Population:
         draw_no: int,
         settings: Sequence[str] = (),
     ) -> DataFrame:
-        """Draw a sample for every case, all in one scan, and describe it in the struct ``name``.
+        """Draw a sample for every case, all in one scan, and describe it in the column ``name``.
 
         A case is a stored row of ``totals`` with any further columns. If a group has several, the
-        columns named in ``settings`` tell them apart. The struct holds the sample's size, mean and
-        tol and the chance that each row had. It is null where ``expected_size`` is. A sample that
-        covers its whole group is answered from the totals; if all are, nothing is scanned.
+        columns named in ``settings`` tell them apart. A case whose ``expected_size`` is null gets
+        no sample. A sample that covers its whole group is answered from the totals; if all do,
+        nothing is scanned.
         """
-        chance = F.col("chance")
         wanted = F.when(expected_size.isNotNull(), chance_for(expected_size, "population.size"))
-        cases = cases.withColumn("chance", wanted)
+        cases = cases.withColumn(CHANCE, wanted)
+        is_partial = F.col(CHANCE) < 1
+        whole = F.when(~is_partial, F.col("population"))
+        if cases.where(is_partial).isEmpty():
+            return cases.withColumn(name, whole).drop(CHANCE)
 
-        def described(cases: DataFrame, sample: Column) -> DataFrame:
-            parts = F.struct(or_zero(sample["size"]), sample["mean"], sample["tol"], chance)
-            description = F.when(chance.isNotNull(), parts.cast(SAMPLE_TYPE))
-            return cases.withColumn(name, description).drop("chance", "_drawn")
-
-        if cases.where(chance < 1).isEmpty():
-            return described(cases, F.col("population"))
         key = [*self.groups, *settings]
-        drawn = _summarise(self._draw_for_cases(cases, draw_no, settings), key, "_drawn")
+        chances = cases.select(
+            *key,
+            F.col("population.size").alias(GROUP_SIZE),
+            F.when(is_partial, F.col(CHANCE)).alias(CHANCE),
+        )
+        samples = _describe(self._draw_for_cases(chances, draw_no, settings), key, name)
         if self._few_groups and not settings:
-            drawn = F.broadcast(drawn)
-        sample = F.when(chance < 1, F.col("_drawn")).otherwise(F.col("population"))
-        return checkpoint(described(join_on(cases, drawn, key, "left"), sample))
+            samples = F.broadcast(samples)
+        partial = F.when(is_partial, F.coalesce(name, empty_sample(F.col(CHANCE))))
+        described = join_on(cases, samples, key, "left")
+        return checkpoint(described.withColumn(name, F.coalesce(whole, partial)).drop(CHANCE))
 
     def rows_of(self, samples: DataFrame) -> DataFrame:
         """The rows behind one sample of each group, with their columns and those of ``samples``.
 
-        ``samples`` gives each group's ``group_size``, and the ``chance`` and ``draw_no`` it used.
+        ``samples`` gives each group's ``GROUP_SIZE``, and the ``CHANCE`` and ``DRAW_NO`` it used.
         """
-        values = self._rows.where(F.col("_value").isNotNull())
         parts = []
-        for (draw_no,) in samples.select("draw_no").distinct().collect() or [(0,)]:
-            chance = F.when(F.col("draw_no") == draw_no, F.col("chance"))
-            draw = uniform("_ticket", draw_no)
-            parts.append(self._draw(values, samples.withColumn("chance", chance), draw))
+        for (draw_no,) in samples.select(DRAW_NO).distinct().collect() or [(0,)]:
+            chance = F.when(F.col(DRAW_NO) == draw_no, F.col(CHANCE))
+            parts.append(self._draw(samples.withColumn(CHANCE, chance), draw_no))
         drawn = reduce(DataFrame.union, parts)
-        return drawn.drop("_value", "_ticket", "group_size", "chance", "draw_no")
+        return drawn.drop("_value", "_ticket", "_draw", GROUP_SIZE, CHANCE, DRAW_NO)
 
-    def _draw(self, values: DataFrame, chances: DataFrame, draw: Column) -> DataFrame:
-        return draw_by_group(values, chances, self.groups, draw, self._few_groups)
+    @cached_property
+    def _few_groups(self) -> bool:
+        return bool(self.groups) and fits_broadcast(self.totals)
 
-    def _draw_for_cases(self, cases: DataFrame, draw_no: int, settings: Sequence[str]) -> DataFrame:
+    def _draw(self, chances: DataFrame, draw_no: int) -> DataFrame:
         values = self._rows.where(F.col("_value").isNotNull())
-        values = values.select(*self.groups, "_value", uniform("_ticket", draw_no).alias("_draw"))
-        chances = cases.select(
-            *self.groups,
-            *settings,
-            F.col("population.size").alias("group_size"),
-            F.when(F.col("chance") < 1, F.col("chance")).alias("chance"),
-        )
+        values = values.withColumn("_draw", uniform("_ticket", draw_no))
+        return draw_by_group(values, chances, self.groups, F.col("_draw"), self._few_groups)
+
+    def _draw_for_cases(
+        self, chances: DataFrame, draw_no: int, settings: Sequence[str]
+    ) -> DataFrame:
         if not settings:
-            return self._draw(values, chances, F.col("_draw"))
-        widest = chances.groupBy(*self.groups).agg(
-            F.max("group_size").alias("group_size"), F.max("chance").alias("chance")
+            return self._draw(chances, draw_no)
+        highest = chances.groupBy(*self.groups).agg(
+            F.max(GROUP_SIZE).alias(GROUP_SIZE), F.max(CHANCE).alias(CHANCE)
         )
-        candidates = self._draw(values, widest, F.col("_draw")).select(values.columns)
-        return _share_draws(candidates, chances.dropna(subset="chance"), self.groups)
+        candidates = self._draw(highest, draw_no).select(*self.groups, "_value", "_draw")
+        return _share_draws(candidates, chances.dropna(subset=CHANCE), self.groups)
+
+
+def empty_sample(chance: Column) -> Column:
+    """The description of a sample without values."""
+    return F.struct(F.lit(0), F.lit(None), F.lit(None), chance).cast(SAMPLE_TYPE)
+
+
+def _with_columns(rows: DataFrame, columns: Mapping[str, ColumnOrName]) -> DataFrame:
+    try:
+        return rows.withColumns({name: as_column(column) for name, column in columns.items()})
+    except AnalysisException as error:
+        if (error.getCondition() or "").startswith(("UNRESOLVED_COLUMN", "FIELD_NOT_FOUND")):
+            raise MissingColumnError(error.getMessage()) from error
+        raise
+
+
+def _describe(drawn: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    size, mean, std = moments(F.col("_value").cast("double"))
+    sample = F.struct(size, mean, achieved_tolerance(size, mean, std), or_zero(F.max(CHANCE)))
+    return drawn.groupBy(*key).agg(sample.cast(SAMPLE_TYPE).alias(name))
 
 
 def _share_draws(candidates: DataFrame, chances: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -155,13 +168,7 @@ def _share_draws(candidates: DataFrame, chances: DataFrame, groups: Sequence[str
     def band(number: str) -> Column:
         return F.least(F.floor(-F.log2(number)), F.lit(_LOWEST_BAND))
 
-    bands = chances.withColumn("_band", F.explode(F.sequence(band("chance"), F.lit(_LOWEST_BAND))))
+    bands = chances.withColumn("_band", F.explode(F.sequence(band(CHANCE), F.lit(_LOWEST_BAND))))
     banded = candidates.withColumn("_band", band("_draw"))
     paired = join_on(banded, broadcast_if_small(bands), [*groups, "_band"])
-    return paired.where(F.col("_draw") < F.col("chance"))
-
-
-def _summarise(values: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    summary = F.struct("size", "mean", achieved_tolerance().alias("tol"))
-    by_key = values.groupBy(*key).agg(*moments(F.col("_value").cast("double")))
-    return by_key.select(*key, summary.alias(name))
+    return paired.where(F.col("_draw") < F.col(CHANCE))

@@ -25,7 +25,7 @@ class Source(NamedTuple):
 def answer_requests(
     requests: DataFrame, sources: Mapping[str, Source], seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """One row for each request: its ``status`` and, if that is 'ok', an estimate to its own settings.
+    """For each request: its ``status`` and, if that is 'ok', an estimate to its own settings.
 
     A request is refused as 'bad_column', 'bad_tolerance' or 'bad_pilot' without stopping the
     others. Equal settings are worked out once, and all requests share the same three scans.
@@ -51,7 +51,8 @@ def answer_requests(
         F.when(status == "ok", target).alias("target_tolerance"),
         F.coalesce("init_sample_size", F.lit(DEFAULT_PILOT_SIZE)).alias("expected_pilot_size"),
     )
-    estimates = estimate_for_settings(_stacked(sources, seed), checked.where(F.col("status") == "ok"))
+    valid = checked.where(F.col("status") == "ok")
+    estimates = estimate_for_settings(_stacked(sources, seed), valid)
     return checked.join(estimates, ["source_table", *SETTINGS], "left").select(
         "request_id",
         "status",

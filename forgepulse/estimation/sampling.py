@@ -16,6 +16,10 @@ from forgepulse.functions.precision import Z_95
 from forgepulse.operators.joins import fits_broadcast, hottest, join_on
 from forgepulse.sources.scratch import checkpoint
 
+# Working columns that describe a group. The underscore keeps them clear of a caller's columns.
+CHANCE = "_chance"
+GROUP_SIZE = "_group_size"
+
 COUNTED_TYPES = (schema.PUSH, schema.FORK, schema.ISSUE, *schema.PULL_REQUEST_FAMILY)
 
 
@@ -25,32 +29,40 @@ def chance_for(expected_size: Column | float, population_size: ColumnOrName) ->
 
 
 def sample_to_size(
-    rows: DataFrame, expected_size: float, row_key: Sequence[ColumnOrName], seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    expected_size: float,
+    row_key: Sequence[ColumnOrName] = (),
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """A sample without replacement of about ``expected_size`` rows. Nothing is shuffled."""
+    """A sample without replacement of about ``expected_size`` rows. Nothing is shuffled.
+
+    Without a key, the sample is repeatable only as long as partitioning and row order are the same.
+    """
     if not expected_size >= 0:
         raise ValueError(f"The expected size cannot be {expected_size}")
-    chance = rows.agg(chance_for(expected_size, F.count("*"))).scalar()
+    chance = min(1.0, expected_size / max(rows.count(), 1))
+    if not row_key:
+        return rows.sample(chance, seed)
     return rows.where(uniform(ticket(seed, *row_key)) < chance)
 
 
 def draw_by_group(
     rows: DataFrame, chances: DataFrame, groups: Sequence[str], draw: Column, few_groups: bool
 ) -> DataFrame:
-    """The rows whose ``draw`` is below their group's ``chance``, joined with that group's columns.
+    """The rows whose ``draw`` is below their group's chance, joined with that group's columns.
 
-    ``chances`` has one stored row for every group, with its ``group_size`` and ``chance``; a null
+    ``chances`` has one stored row for every group, with its ``GROUP_SIZE`` and ``CHANCE``; a null
     chance draws nothing. ``few_groups`` says that it was measured to fit a broadcast, in which case
     no row is shuffled. Otherwise the largest groups are thinned where they lie, through a broadcast
     of bounded length, and only small groups and the samples of large ones are shuffled.
     """
-    if few_groups:
+    if groups and few_groups:
         chances = F.broadcast(chances)
-    else:
-        caps = chances.select(*groups, "group_size", or_zero("chance").alias("chance"))
-        capped = join_on(rows, hottest(caps, groups, "group_size"), groups, "left")
-        rows = capped.where(draw < F.coalesce("chance", F.lit(1.0))).drop("group_size", "chance")
-    return join_on(rows, chances, groups).where(draw < F.col("chance"))
+    elif groups:
+        caps = chances.select(*groups, GROUP_SIZE, or_zero(CHANCE).alias(CHANCE))
+        capped = join_on(rows, hottest(caps, groups, GROUP_SIZE), groups, "left")
+        rows = capped.where(draw < F.coalesce(CHANCE, F.lit(1.0))).drop(GROUP_SIZE, CHANCE)
+    return join_on(rows, chances, groups).where(draw < F.col(CHANCE))
 
 
 def stratified_sample(
@@ -66,24 +78,28 @@ def stratified_sample(
     """
     if not rows_per_group > 0:
         raise ValueError(f"The rows per group must be above 0, not {rows_per_group}")
-    size = F.col("group_size")
-    sizes = rows.groupBy(*groups).agg(F.count("*").alias("group_size"))
-    chances = checkpoint(sizes.withColumn("chance", chance_for(rows_per_group, size)))
+    size = F.col(GROUP_SIZE)
+    sizes = rows.groupBy(*groups).agg(F.count("*").alias(GROUP_SIZE))
+    chances = checkpoint(sizes.withColumn(CHANCE, chance_for(rows_per_group, size)))
+
     draw = uniform(ticket(seed, *row_key))
     drawn = draw_by_group(rows, chances, groups, draw, fits_broadcast(chances))
-    return drawn.withColumn("weight", size / F.least(size, F.lit(rows_per_group))).drop("chance")
+    weight = size / F.least(size, F.lit(rows_per_group))
+    return drawn.withColumns({"group_size": size, "weight": weight}).drop(GROUP_SIZE, CHANCE)
 
 
 def sampled_type_counts(events: DataFrame, one_in: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """Counts of the main event types and of all 'other' ones from a sample, with 95% margins."""
-    drawn = events.where(uniform(ticket(seed, "id")) < 1 / one_in)
-    event_type = F.when(F.col("type").isin(*COUNTED_TYPES), F.col("type")).otherwise("other")
-    counts = [
-        F.struct(F.lit(name).alias("event_type"), F.count_if(F.col("kind") == name).alias("sampled_events"))
-        for name in (*COUNTED_TYPES, "other")
-    ]
-    counted = drawn.select(event_type.alias("kind")).agg(F.array(*counts).alias("counts"))
+    kind = F.when(F.col("type").isin(*COUNTED_TYPES), F.col("type")).otherwise("other")
+    drawn = events.where(uniform(ticket(seed, "id")) < 1 / one_in).select(kind.alias("kind"))
+
+    # Counting into columns and turning them into rows also gives a row to a type never drawn.
+    kinds = [*COUNTED_TYPES, "other"]
+    counts = drawn.agg(*(F.count_if(F.col("kind") == name).alias(name) for name in kinds))
     sampled = F.col("sampled_events")
-    return counted.select(F.inline("counts")).withColumns(
-        {"estimated_events": sampled * one_in, "margin": Z_95 * F.sqrt(sampled * one_in * (one_in - 1))}
+    return counts.unpivot([], kinds, "event_type", "sampled_events").withColumns(
+        {
+            "estimated_events": sampled * one_in,
+            "margin": Z_95 * F.sqrt(sampled * one_in * (one_in - 1)),
+        }
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.estimation.sampling import chance_for, draw_by_group
+from forgepulse.estimation.sampling import CHANCE, GROUP_SIZE, chance_for, draw_by_group
 from forgepulse.functions.columns import ColumnOrName, or_zero
 from forgepulse.functions.draws import DEFAULT_SEED, ticket, uniform
 from forgepulse.functions.precision import moments
@@ -32,13 +32,15 @@ def stratified_mean(
         F.col(value).alias("value"),
         uniform(ticket(seed, *row_key)).alias("draw"),
     )
-    chance = F.greatest(F.lit(fraction), chance_for(least_rows, "group_size"))
-    strata = values.groupBy("stratum").agg(F.count("*").alias("group_size"), F.sum("value").alias("total"))
-    strata = checkpoint(strata.withColumn("chance", chance))
+    chance = F.greatest(F.lit(fraction), chance_for(least_rows, GROUP_SIZE))
+    strata = values.groupBy("stratum").agg(
+        F.count("*").alias(GROUP_SIZE), F.sum("value").alias("total")
+    )
+    strata = checkpoint(strata.withColumn(CHANCE, chance))
     drawn = draw_by_group(values, strata, ["stratum"], F.col("draw"), fits_broadcast(strata))
     samples = drawn.groupBy("stratum").agg(*moments("value"))
 
-    stratum_size, population_size = F.col("group_size"), F.sum("group_size")
+    stratum_size, population_size = F.col(GROUP_SIZE), F.sum(GROUP_SIZE)
     variance_of_total = F.sum(F.pow(or_zero("std") * stratum_size, 2) / F.col("size"))
     return join_on(strata, samples, ["stratum"], "left").agg(
         F.count("*").cast("int").alias("strata"),

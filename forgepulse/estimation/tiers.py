@@ -24,7 +24,7 @@ TIERS = (1000, 100, 10, 1)
 def store_tiers(
     table: Table, rows: DataFrame, row_key: Sequence[ColumnOrName], seed: int = DEFAULT_SEED
 ) -> bool:
-    """Store the rows divided by tier unless the table is finished, and say whether it was written."""
+    """Store the rows divided by tier unless the table is finished, and say whether it wrote."""
     draw = uniform(ticket(seed, *row_key))
     tier = F.coalesce(*(F.when(draw < 1 / one_in, one_in) for one_in in TIERS))
     return table.materialize(lambda: rows.withColumn("tier", tier), partition_by="tier")
@@ -54,7 +54,9 @@ def summarise_tiers(table: Table, value: str) -> DataFrame:
     return join_on(tiers, whole, [], "left").select("one_in", "population_size", *tiers.columns[1:])
 
 
-def estimate_from_tiers(table: Table, value: str, tolerance: float, least_rows: int = 30) -> DataFrame:
+def estimate_from_tiers(
+    table: Table, value: str, tolerance: float, least_rows: int = 30
+) -> DataFrame:
     """The summary of the smallest tier that achieves the tolerance, or else of the whole table.
 
     Each tier is ten times the one before, so the tiers that fall short add a ninth to the reading.

@@ -20,7 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.estimation.population import Population
+from forgepulse.estimation.population import DRAW_NO, Population, empty_sample
+from forgepulse.estimation.sampling import CHANCE, GROUP_SIZE
 from forgepulse.operators.joins import join_on
 from forgepulse.sources.scratch import checkpoint
 
@@ -65,9 +66,9 @@ def rows_used(
     """The very rows behind ``estimate_mean``, with all their columns and the estimate's figures."""
     samples = _decide_alike(population, tolerance, pilot_size, use_all_data).select(
         *population.groups,
-        F.col("population_size").alias("group_size"),
-        "chance",
-        "draw_no",
+        F.col("population_size").alias(GROUP_SIZE),
+        CHANCE,
+        DRAW_NO,
         "outcome",
         "sample_size",
         "sample_mean",
@@ -135,11 +136,11 @@ def sweep_tolerances(
 
 
 def estimate_for_settings(population: Population, settings: DataFrame) -> DataFrame:
-    """One estimate for each distinct row of groups and ``SETTINGS``, with all columns of ``decide``."""
+    """One row of ``decide`` for each distinct combination of group and ``SETTINGS``."""
     distinct = settings.select(*population.groups, *SETTINGS).distinct()
-    cases = checkpoint(join_on(distinct, population.totals, population.groups, "left"))
-    no_values = F.struct(F.lit(0), F.lit(None), F.lit(None)).cast(cases.schema["population"].dataType)
-    return decide(population, cases.withColumn("population", F.coalesce("population", no_values)), SETTINGS)
+    cases = join_on(distinct, population.totals, population.groups, "left")
+    cases = cases.withColumn("population", F.coalesce("population", empty_sample(F.lit(1.0))))
+    return decide(population, checkpoint(cases), SETTINGS)
 
 
 def decide(population: Population, cases: DataFrame, settings: Sequence[str] = ()) -> DataFrame:
@@ -162,7 +163,7 @@ def decide(population: Population, cases: DataFrame, settings: Sequence[str] = (
         .otherwise("exact_miss")
     )
     from_pilot, from_resample = F.col("outcome") == "pilot", F.col("outcome") == "resample"
-    exact = whole.withField("tol", F.lit(0.0)).withField("chance", F.lit(1.0))
+    exact = whole.withField("tol", F.lit(0.0))
     accepted = F.when(from_pilot, pilot).when(from_resample, resample).otherwise(exact)
     decided = cases.withColumn("outcome", outcome).withColumn("accepted", accepted)
     mean = F.col("accepted.mean")
@@ -177,8 +178,8 @@ def decide(population: Population, cases: DataFrame, settings: Sequence[str] = (
         "theoretical_tol": F.col("accepted.tol"),
         "error": F.try_divide(F.abs(whole["mean"] - mean), F.abs(whole["mean"])),
         "used_all_data": ~(from_pilot | from_resample),
-        "chance": F.col("accepted.chance"),
-        "draw_no": F.when(from_resample, _RESAMPLE_DRAW).otherwise(_PILOT_DRAW),
+        CHANCE: F.col("accepted.chance"),
+        DRAW_NO: F.when(from_resample, _RESAMPLE_DRAW).otherwise(_PILOT_DRAW),
     }
     return decided.withColumns(figures).drop("population", "pilot", "resample", "accepted")
 

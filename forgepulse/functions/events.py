@@ -1,4 +1,4 @@
-"""Predicates that pick kinds of events. Text is compared exactly, case and spaces included."""
+"""Fields and kinds of events. Text is compared exactly, case and spaces included."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,16 @@ from forgepulse import schema
 AUTOMATED_LOGIN_SUFFIX = "[bot]"
 
 
+def repository() -> Column:
+    """The name of the event's repository, as the column ``repository``."""
+    return F.col(schema.REPOSITORY).alias("repository")
+
+
+def language() -> Column:
+    """The language of a pull request's target repository, as the column ``language``."""
+    return F.col(schema.LANGUAGE).alias("language")
+
+
 def is_push() -> Column:
     """Commits were pushed."""
     return F.col("type") == schema.PUSH

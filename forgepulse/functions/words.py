@@ -13,31 +13,20 @@ WHITE_SPACE = (
 )
 
 
-def word_count(message: ColumnOrName) -> Column:
-    """One more than the number of spaces in the stripped message.
+def mean_word_count(messages: ColumnOrName) -> Column:
+    """Mean words per message of a list: 0.0 if it is empty, null if it or any message is null.
 
-    An empty message therefore counts 1, a double space adds a word, and newlines and tabs separate
-    nothing. Counting bytes takes linear time and builds no list of words.
+    A message has one word more than it has spaces once its ends are stripped. An empty message
+    therefore counts 1, a double space adds a word, and newlines and tabs separate nothing.
     """
-    message, white_space = as_column(message), F.lit(WHITE_SPACE)
-
-    def spaces(text: Column) -> Column:
-        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
 
-    # Stripping costs several times as much as counting, and few messages need it.
-    first, last = F.substring(message, 1, 1), F.substring(message, -1, 1)
-    is_padded = white_space.contains(first) | white_space.contains(last)
-    return F.when(is_padded, spaces(F.btrim(message, white_space))).otherwise(spaces(message)) + 1
+    def plus_words(total: Column, message: Column) -> Column:
+        spaces = F.octet_length(message) - F.octet_length(F.replace(message, F.lit(" ")))
+        return total + spaces + 1
 
-
-def mean_word_count(messages: ColumnOrName) -> Column:
-    """Mean words per message of a list: 0.0 if it is empty, null if it or any message is null."""
-    return F.aggregate(
-        messages,
-        F.lit(0).cast("long"),
-        lambda total, message: total + word_count(message),
-        lambda total: total / F.greatest(F.array_size(messages), F.lit(1)),
-    )
+    stripped = F.transform(messages, lambda message: F.btrim(message, F.lit(WHITE_SPACE)))
+    words = F.aggregate(stripped, F.lit(0).cast("long"), plus_words)
+    return words / F.greatest(F.array_size(messages), F.lit(1))
 
 
 def terms(messages: ColumnOrName) -> Column:

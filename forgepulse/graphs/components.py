@@ -17,8 +17,7 @@ def connected_components(
     logarithmic number of passes leaves each component a star around its least node (after Liu and
     Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components", 2019).
     """
-    ends = links.dropna(subset=[first, second])
-    edges = ends.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
+    edges = _edges(links.dropna(subset=[first, second]), F.col(first), F.col(second))
     with temporary_stages(links.sparkSession) as keep:
         while True:
             edges = keep(edges.distinct())
@@ -28,8 +27,12 @@ def connected_components(
             edges = _moved_down(edges, nodes, harmless_rows)
 
 
+def _edges(rows: DataFrame, one: Column, other: Column) -> DataFrame:
+    return rows.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+
+
 def _nodes(edges: DataFrame) -> DataFrame:
-    """Each node's parent and degree, and whether it is a star's centre or tip as far as it sees."""
+    """Each node's parent and degree, and whether it could be the centre or a tip of a star."""
 
     def seen_from(node: str, neighbour: str) -> Column:
         return F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
@@ -45,13 +48,13 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 
 def _moved_down(edges: DataFrame, nodes: DataFrame, harmless_rows: int) -> DataFrame:
-    """The edge to a node's parent goes to its grandparent; any other joins the parents of its ends."""
+    """A node's edge to its parent goes to its grandparent; any other joins its ends' parents."""
+    parents = nodes.select("node", "parent", "degree")
     for end in ("high", "low"):
-        parents = nodes.select("node", "parent", "degree").toDF(end, f"{end}_parent", f"{end}_degree")
-        edges = look_up(edges, parents, end, f"{end}_degree", harmless_rows)
+        of_end = parents.toDF(end, f"{end}_parent", f"{end}_degree")
+        edges = look_up(edges, of_end, end, f"{end}_degree", harmless_rows)
     to_parent = F.col("low") == F.col("high_parent")
-    one, other = F.when(to_parent, F.col("high")).otherwise(F.col("high_parent")), F.col("low_parent")
+    one = F.when(to_parent, F.col("high")).otherwise(F.col("high_parent"))
+    other = F.col("low_parent")
     # A node that is linked only to itself is its own parent, so its loop stays and keeps it listed.
-    return edges.where(to_parent | (one != other)).select(
-        F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
-    )
+    return _edges(edges.where(to_parent | (one != other)), one, other)

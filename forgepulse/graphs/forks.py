@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import or_zero
-from forgepulse.functions.events import is_fork
+from forgepulse.functions.events import is_fork, repository
 from forgepulse.graphs.components import connected_components
 from forgepulse.operators.joins import look_up
-from forgepulse.schema import REPOSITORY
 from forgepulse.sources.scratch import stage
 
 
 def fork_networks(events: DataFrame) -> DataFrame:
     """Every forked or forking repository, with its network's least name, size and event count."""
-    repository = F.col(REPOSITORY).alias("repository")
-    links = events.where(is_fork()).select(repository, F.col("payload.forkee.full_name").alias("fork"))
+    forkee = F.col("payload.forkee.full_name").alias("fork")
+    links = events.where(is_fork()).select(repository(), forkee)
     members = connected_components(links, "repository", "fork").toDF("repository", "network")
-    activity = members.join(events.groupBy(repository).count(), "repository", "left")
+    activity = members.join(events.groupBy(repository()).count(), "repository", "left")
     networks = activity.groupBy("network").agg(
         F.count("*").alias("network_size"), or_zero(F.sum("count")).alias("network_events")
     )

@@ -17,6 +17,7 @@ from forgepulse.sources.scratch import cached, stage, temporary_stages
 
 JUMP_CHANCE = 0.15
 MAX_PASSES = 200
+LINKS_PER_TASK = 2_000_000
 
 
 def repo_influence(
@@ -48,9 +49,13 @@ def repo_influence(
         first_guess = jump + (1 - jump) * F.col("repository_links") / F.lit(mean_links)
         start = repositories.drop("repository").withColumn("score", first_guess)
         scores = _solve(start, links, jump, relative_error, keep)
-        shares = scores.select("repository_no", (F.col("score") / count).alias("influence"))
-        named = repositories.join(shares, "repository_no")
-        return stage(named.select("repository", F.col("repository_links").alias("actors"), "influence"))
+        return stage(
+            scores.join(repositories.select("repository_no", "repository"), "repository_no").select(
+                "repository",
+                F.col("repository_links").alias("actors"),
+                (F.col("score") / count).alias("influence"),
+            )
+        )
 
 
 def _nodes(links: DataFrame, side: str, links_per_slice: int) -> DataFrame:
@@ -69,6 +74,7 @@ def _solve(
     relative_error: float,
     keep: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
+    """Improve the scores pass by pass, storing each, until every residual is small enough."""
     score, residual = F.col("score"), F.col("residual")
     scores = start.withColumn("move", F.lit(0.0))
     with (
@@ -92,7 +98,10 @@ def _laid_out(links: DataFrame, source: str, target: str) -> DataFrame:
     """Links partitioned and sorted by source and slice, so that no pass has to shuffle them."""
     own_slice = F.pmod(F.xxhash64(f"{target}_no"), F.col(f"{source}_slices")).alias("slice")
     sliced = links.select(f"{source}_no", own_slice, f"{target}_no", f"{target}_slices")
-    return sliced.repartition(f"{source}_no", "slice").sortWithinPartitions(f"{source}_no", "slice")
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, links.count() // LINKS_PER_TASK)
+    key = [f"{source}_no", "slice"]
+    return sliced.repartition(tasks, *key).sortWithinPartitions(key)
 
 
 def _flow(nodes: DataFrame, links: DataFrame, source: str, target: str) -> DataFrame:

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.events import is_automated
-from forgepulse.operators.joins import look_up
+from forgepulse.functions.events import is_automated, repository
+from forgepulse.operators.joins import broadcast_if_small
 from forgepulse.operators.ordering import ranking_order, top_per_group
 from forgepulse.operators.rankings import REPORT_LENGTH
-from forgepulse.schema import LOGIN, REPOSITORY
+from forgepulse.schema import LOGIN
 from forgepulse.sources.scratch import checkpoint, stage
 
 
 def people_links(events: DataFrame) -> DataFrame:
     """Each pair of ``repository`` and ``login`` once, without automated accounts."""
-    by_people = events.where(F.col(REPOSITORY).isNotNull() & ~is_automated())
-    return by_people.select(F.col(REPOSITORY).alias("repository"), F.col(LOGIN).alias("login")).distinct()
+    by_people = events.where(repository().isNotNull() & ~is_automated())
+    return by_people.select(repository(), LOGIN).distinct()
 
 
 def related_repos(events: DataFrame, popular: int = REPORT_LENGTH, related: int = 10) -> DataFrame:
@@ -24,25 +24,29 @@ def related_repos(events: DataFrame, popular: int = REPORT_LENGTH, related: int
     person's repositories, so the work stays linear in the number of links.
     """
     links = stage(people_links(events))
-    people = links.groupBy("repository").agg(F.count("*").alias("people"))
-    leaders = F.broadcast(checkpoint(people.orderBy(*ranking_order("people", "repository")).limit(popular)))
-
-    leader = F.when(F.col("people").isNotNull(), F.col("repository"))
-    logins = links.join(leaders, "repository", "left").groupBy("login").agg(
-        F.count("*").alias("links"), F.collect_list(leader).alias("leaders")
+    most_people = _people(links).orderBy(*ranking_order("people", "repository")).limit(popular)
+    leaders = F.broadcast(checkpoint(most_people.toDF("leader", "leader_people")))
+    followers = checkpoint(links.toDF("leader", "login").join(leaders, "leader"))
+
+    shared = (
+        links.join(broadcast_if_small(followers), "login")
+        .where(F.col("leader") != F.col("repository"))
+        .groupBy("leader", "leader_people", "repository")
+        .agg(F.count("*").alias("shared_actors"))
     )
-    reached = look_up(links, stage(logins.where(F.array_size("leaders") > 0)), "login", "links")
-    pairs = reached.select(F.explode("leaders").alias("leader"), "repository")
-    shared = pairs.where(F.col("leader") != F.col("repository")).groupBy("leader", "repository").count()
-    closest = top_per_group(shared, "leader", ranking_order("count", "repository"), related)
-
-    sized = people.join(F.broadcast(closest), "repository")
-    sized = sized.join(leaders.toDF("leader", "leader_people"), "leader")
-    in_either = F.col("people") + F.col("leader_people") - F.col("count")
-    return sized.select(
+    order = ranking_order("shared_actors", "repository")
+    closest = F.broadcast(checkpoint(top_per_group(shared, "leader", order, related)))
+
+    sizes = _people(links.join(closest, "repository", "left_semi"))
+    in_either = F.col("people") + F.col("leader_people") - F.col("shared_actors")
+    return sizes.join(closest, "repository").select(
         F.col("leader").alias("repository"),
         "position",
         F.col("repository").alias("related_repository"),
-        F.col("count").alias("shared_actors"),
-        (F.col("count") / in_either).alias("jaccard"),
+        "shared_actors",
+        (F.col("shared_actors") / in_either).alias("jaccard"),
     )
+
+
+def _people(links: DataFrame) -> DataFrame:
+    return links.groupBy("repository").agg(F.count("*").alias("people"))

@@ -1,4 +1,4 @@
-"""Two classifiers that learn from the events before a point in time and score those from then on."""
+"""Two classifiers that learn from the events before a point in time and score the later ones."""
 
 from datetime import datetime
 
@@ -28,8 +28,10 @@ HASHED_FEATURES = 2**16
 MAX_ITERATIONS = 25
 
 
-def score_automated_pushes(events: DataFrame, split_at: datetime, features: int = HASHED_FEATURES) -> DataFrame:
-    """For each push from ``split_at`` on: whether it ``is_bot``, and the model's ``score`` for that.
+def score_automated_pushes(
+    events: DataFrame, split_at: datetime, features: int = HASHED_FEATURES
+) -> DataFrame:
+    """For each push from ``split_at`` on: whether it ``is_bot``, and the model's ``score``.
 
     The model sees only the payload: the words of the messages, whether they hold version numbers,
     the kind of branch and the size. So it can also spot automation behind an ordinary login.
@@ -45,10 +47,13 @@ def score_automated_pushes(events: DataFrame, split_at: datetime, features: int
     pushes = events.where(is_push() & F.col(LOGIN).isNotNull())
     pushes = timed(pushes, "id", is_automated().alias("is_bot"), tokens.alias("tokens")).distinct()
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True)
-    return _learn_and_score(hasher.transform(stage(pushes)), "is_bot", "score", split_at, prior_variance=0.1)
+    examples = stage(hasher.transform(pushes).drop("tokens"))
+    return _learn_and_score(examples, "is_bot", "score", split_at, prior_variance=0.1)
 
 
-def score_pull_request_merges(events: DataFrame, split_at: datetime, features: int = HASHED_FEATURES) -> DataFrame:
+def score_pull_request_merges(
+    events: DataFrame, split_at: datetime, features: int = HASHED_FEATURES
+) -> DataFrame:
     """For each closing from ``split_at`` on: whether it ``merged``, and the ``merge_probability``.
 
     The model sees the size of the change, the repository's counters, and the repository and its
@@ -74,7 +79,7 @@ def score_pull_request_merges(events: DataFrame, split_at: datetime, features: i
     named_inputs = [value.alias(name) for name, value in inputs.items()]
     closings = timed(closings, "id", merged.alias("merged"), *named_inputs).distinct()
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=features)
-    examples = hasher.transform(stage(closings))
+    examples = stage(hasher.transform(closings).drop(*inputs))
     return _learn_and_score(examples, "merged", "merge_probability", split_at, prior_variance=0.5)
 
 
@@ -93,13 +98,16 @@ def _learn_and_score(
     if split_at.tzinfo is None:
         raise ValueError("The time at which to split needs a time zone")
     is_earlier = F.col("event_time") < F.lit(split_at)
-    training = examples.where(is_earlier).select("features", F.col(label).cast("double").alias("label"))
-    size, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    training = examples.where(is_earlier).withColumn("label", F.col(label).cast("double"))
+    size, positives = training.agg(F.count("*"), F.count_if(label)).first()
     later = examples.where(~is_earlier)
     if positives in (0, size):
         return later.select("id", label, F.lit((positives + 1) / (size + 2)).alias(score))
     learner = LogisticRegression(
-        regParam=1 / (size * prior_variance), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+        regParam=1 / (size * prior_variance),
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=1e-4,
     )
     scored = learner.fit(training).transform(later)
     return scored.select("id", label, vector_to_array(F.col("probability"))[1].alias(score))

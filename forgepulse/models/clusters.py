@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forgepulse import schema
 from forgepulse.functions.draws import DEFAULT_SEED
+from forgepulse.functions.events import repository
 from forgepulse.sources.scratch import stage
 
 COUNTED_TYPES = {
@@ -22,15 +23,16 @@ ACTIVITIES = [*COUNTED_TYPES, "other_events"]
 
 def activity_counts(events: DataFrame) -> DataFrame:
     """Each named repository's number of distinct events of each of the ``ACTIVITIES``."""
-    kinds = [F.when(F.col("type") == name, index) for index, name in enumerate(COUNTED_TYPES.values())]
-    repository = F.col(schema.REPOSITORY)
-    kind = F.coalesce(*kinds, F.lit(len(kinds))).alias("kind")
-    once = events.where(repository.isNotNull()).select("id", repository.alias("repository"), kind).distinct()
-    counts = [F.count_if(F.col("kind") == index).alias(name) for index, name in enumerate(ACTIVITIES)]
-    return once.groupBy("repository").agg(*counts)
+    named = events.where(repository().isNotNull())
+    once = named.select("id", repository(), "type").distinct()
+    counts = [F.count_if(F.col("type") == kind) for kind in COUNTED_TYPES.values()]
+    others = F.count("*") - sum(counts)
+    return once.groupBy("repository").agg(*counts, others).toDF("repository", *ACTIVITIES)
 
 
-def cluster_repositories(events: DataFrame, clusters: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
+def cluster_repositories(
+    events: DataFrame, clusters: int = 8, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Each repository's activity counts, its k-means cluster and its squared distance to the mean.
 
     A repository's point is ln(1 + count) of each activity. Most repositories share their point with
@@ -49,9 +51,12 @@ def cluster_repositories(events: DataFrame, clusters: int = 8, seed: int = DEFAU
 
     mean = F.array(*(F.sum(axis * F.col("count")) / F.sum("count") for axis in point))
     means = model.transform(points).groupBy("cluster_id").agg(mean.alias("mean"))
-    assigned = model.transform(counts.withColumn("features", features)).join(F.broadcast(means), "cluster_id")
     distance = _squared_distance(point, F.col("mean"))
-    return assigned.select(*counts.columns, "cluster_id", distance.alias("squared_distance"))
+    return (
+        model.transform(counts.withColumn("features", features))
+        .join(F.broadcast(means), "cluster_id")
+        .select(*counts.columns, "cluster_id", distance.alias("squared_distance"))
+    )
 
 
 def _squared_distance(point: Sequence[Column], other: Column) -> Column:

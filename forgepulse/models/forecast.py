@@ -31,24 +31,33 @@ def forecast_commits(hourly: DataFrame, day: date, training_days: int = 7) -> Da
     named = dated(hourly.where(F.col("name").isNotNull()))
     commits = F.greatest(F.sum("commit_count"), F.lit(0)).alias("commits")
     daily = stage(named.groupBy("name", utc_date("date_hour").alias("day")).agg(commits))
-    examples = stage(_examples(daily, [day - timedelta(days=back) for back in range(training_days + 1)]))
-
-    usual, weekend = F.col("usual"), (F.weekday("target") >= _SATURDAY).cast("double")
-    signals = [usual, F.col("recent"), F.col("active"), F.sqrt(usual)]
-    features = F.array(*signals, weekend, weekend * usual, weekend * F.col("active"))
-    examples = examples.withColumns({"features": array_to_vector(features), "label": F.log1p("actual_commits")})
+    targets = [day - timedelta(days=back) for back in range(training_days + 1)]
+    examples = stage(_examples(daily, targets)).withColumns(
+        {"features": _features(), "label": F.log1p("actual_commits")}
+    )
 
-    training, wanted = examples.where(F.col("target") < day), examples.where(F.col("target") == day)
+    training = examples.where(F.col("target") < day)
+    wanted = examples.where(F.col("target") == day)
     if training.isEmpty():
-        predicted = wanted.withColumn("prediction", usual)
+        predicted = wanted.withColumn("prediction", F.col("usual"))
     else:
         predicted = LinearRegression(solver="normal", regParam=1e-3).fit(training).transform(wanted)
     bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LARGEST_LOG))
-    return predicted.select("name", "previous_commits", "actual_commits", F.expm1(bounded).alias("predicted_commits"))
+    return predicted.select(
+        "name", "previous_commits", "actual_commits", F.expm1(bounded).alias("predicted_commits")
+    )
+
+
+def _features() -> Column:
+    """The mean levels and the share of ``active`` days, each of which a weekend may scale."""
+    usual, recent, active = F.col("usual"), F.col("recent"), F.col("active")
+    weekend = (F.weekday("target") >= _SATURDAY).cast("double")
+    signals = [usual, F.sqrt(usual), recent, active, weekend, weekend * usual, weekend * active]
+    return array_to_vector(F.array(*signals))
 
 
 def _examples(daily: DataFrame, targets: list[date]) -> DataFrame:
-    """For each repository and ``target`` day after its first: what was known before, and the outcome."""
+    """For each repository and ``target`` day after its first: what was known, and the outcome."""
     age = F.datediff("target", "day")
     seen_from_targets = daily.withColumn("target", F.explode(F.lit(targets))).where(age >= 0)
 
@@ -60,7 +69,9 @@ def _examples(daily: DataFrame, targets: list[date]) -> DataFrame:
 
     # A mean is taken over the days that the log covers, whether or not the repository was active.
     calendar = seen_from_targets.select("target", "day").distinct().groupBy("target")
-    calendar = calendar.agg(*(faded(F.lit(1), memory).alias(f"{memory}_days") for memory in HALF_LIVES))
+    calendar = calendar.agg(
+        *(faded(F.lit(1), memory).alias(f"{memory}_days") for memory in HALF_LIVES)
+    )
     sums = seen_from_targets.groupBy("name", "target").agg(
         commits_at(1).alias("previous_commits"),
         commits_at(0).alias("actual_commits"),

@@ -1,7 +1,7 @@
 """Topics of commit messages, and each repository's mix of them."""
 
 import numpy as np
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgepulse.functions.draws import DEFAULT_SEED
-from forgepulse.functions.events import is_push
+from forgepulse.functions.events import is_push, repository
 from forgepulse.functions.words import terms
 from forgepulse.operators.ordering import ranking_order
-from forgepulse.schema import MESSAGES, REPOSITORY
+from forgepulse.schema import MESSAGES
 from forgepulse.sources.scratch import stage
 
 TRAINING_STEPS = 20
@@ -40,45 +40,64 @@ def repository_topics(
     if not words:
         return events.sparkSession.createDataFrame([], _COLUMNS)
 
-    vocabulary = common.select("word", (F.row_number().over(Window.orderBy(*order)) - 1).alias("index"))
-    entry = F.struct("index", (1 + F.log("uses")).alias("weight"))
-    bags = counts.join(F.broadcast(vocabulary), "word").groupBy("repository")
-    bags = bags.agg(F.sort_array(F.collect_list(entry)).alias("bag"))
-    documents = bags.select("repository", _sparse_vector(F.col("bag"), len(words)).alias("features"))
-    documents = stage(documents)
-
-    rate = min(1.0, max(1 / TRAINING_STEPS, DOCUMENTS_PER_STEP / documents.count()))
-    model = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=TRAINING_STEPS,
-        subsamplingRate=rate,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(documents)
+    index = F.row_number().over(Window.orderBy(*order)) - 1
+    vocabulary = common.select("word", index.alias("index"))
+    documents = stage(_documents(counts.join(F.broadcast(vocabulary), "word"), len(words)))
+    model = _fit(documents, topics, seed)
 
-    labels = _labels(model.topicsMatrix().toArray(), words)
+    labels = F.lit(_labels(model.topicsMatrix().toArray(), words))
     shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_id", "share")
-    mixes = model.transform(documents).select("repository", shares)
-    return mixes.select("repository", "topic_id", F.get(F.lit(labels), "topic_id").alias("top_words"), "share")
+    return (
+        model.transform(documents)
+        .select("repository", shares)
+        .select("repository", "topic_id", F.get(labels, "topic_id").alias("top_words"), "share")
+    )
 
 
 def _word_counts(events: DataFrame) -> DataFrame:
     """How often each repository's distinct pushes use each word, stop words aside."""
-    repository = F.col(REPOSITORY)
-    pushes = events.where(is_push() & repository.isNotNull())
-    pushes = pushes.select("id", repository.alias("repository"), F.col(MESSAGES).alias("messages")).distinct()
-    words = pushes.select("repository", F.explode(terms("messages")).alias("word"))
-    telling = words.where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
-    return telling.groupBy("repository", "word").agg(F.count("*").alias("uses"))
+    return (
+        events.where(is_push() & repository().isNotNull())
+        .select("id", repository(), F.col(MESSAGES).alias("messages"))
+        .distinct()
+        .select("repository", F.explode(terms("messages")).alias("word"))
+        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
+        .groupBy("repository", "word")
+        .agg(F.count("*").alias("uses"))
+    )
+
+
+def _documents(indexed_counts: DataFrame, vocabulary_size: int) -> DataFrame:
+    entry = F.struct("index", (1 + F.log("uses")).alias("weight"))
+    bag = F.sort_array(F.collect_list(entry)).alias("bag")
+    features = _sparse_vector(F.col("bag"), vocabulary_size).alias("features")
+    return indexed_counts.groupBy("repository").agg(bag).select("repository", features)
 
 
 def _sparse_vector(bag: Column, size: int) -> Column:
     """Spark has no function that builds a sparse vector, but its JSON reader can fill one."""
     parts = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), bag["index"].alias("indices"), bag["weight"].alias("values")
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        bag["index"].alias("indices"),
+        bag["weight"].alias("values"),
+    )
+    as_json = F.to_json(F.struct(parts.alias("vector")))
+    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _fit(documents: DataFrame, topics: int, seed: int) -> LDAModel:
+    """Online learning in steps that add up to at least one pass over the documents."""
+    share_per_step = max(1 / TRAINING_STEPS, DOCUMENTS_PER_STEP / documents.count())
+    learner = LDA(
+        k=topics,
+        seed=seed,
+        maxIter=TRAINING_STEPS,
+        subsamplingRate=min(share_per_step, 1.0),
+        learningOffset=1.0,
+        optimizeDocConcentration=False,
     )
-    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+    return learner.fit(documents)
 
 
 def _labels(word_weights: np.ndarray, words: list[str]) -> list[str]:

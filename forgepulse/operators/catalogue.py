@@ -54,7 +54,9 @@ def run_catalogue(events: DataFrame, first: int | None = None) -> DataFrame:
     longest = max(report.length(first) or 0 for report in REPORTS)
     top = top_per_group(reduce(DataFrame.union, shared), "report_no", order, longest)
     parts = [top.where(F.col("position") <= F.col("length"))]
-    parts += [with_running_total(rows, "position", F.lit(1), ["report_no"], order) for rows in unlimited]
+    parts += [
+        with_running_total(rows, "position", F.lit(1), ["report_no"], order) for rows in unlimited
+    ]
     return reduce(DataFrame.union, [part.select(_COLUMNS) for part in parts])
 
 
@@ -67,7 +69,8 @@ def _shared_entries(
         used = f"used_by_{number}"
         aggregates.append(F.bool_or(report.uses()).alias(used))
         aggregates += [measure.over(report.uses()) for measure in report.measures]
-        entries.append(F.when(F.col(used) & report.keeps(), _entry(number, report, F.col("label"), first)))
+        entry = _entry(number, report, F.col("label"), first)
+        entries.append(F.when(F.col(used) & report.keeps(), entry))
     needed = events.where(reduce(or_, [report.uses() for report in reports.values()]))
     groups = needed.groupBy(F.col(field).alias("label")).agg(*aggregates)
     return groups.select(F.inline(F.array(*entries))).where(F.col("report_no").isNotNull())

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.functions.columns import ColumnOrName, computed_once, or_zero
-from forgepulse.functions.events import in_pull_request_family, is_push
+from forgepulse.functions.columns import ColumnOrName, computed_once
+from forgepulse.functions.events import in_pull_request_family, is_push, language, repository
 from forgepulse.functions.precision import achieved_tolerance, moments
 from forgepulse.functions.times import clock_hour, event_time
 from forgepulse.functions.words import mean_word_count
 from forgepulse.operators.statistics import pool_moments
-from forgepulse.schema import LANGUAGE, MESSAGES, PUSH_SIZE, REPOSITORY
+from forgepulse.schema import MESSAGES, PUSH_SIZE, REPOSITORY
 
 WORDCOUNT = "avg_commit_wordcount"
 HOURLY_KEY = ["name", "date_hour"]
@@ -66,11 +66,11 @@ def hourly_commit_counts(events: DataFrame) -> DataFrame:
 
 
 def wordcount_histogram(events: DataFrame, last_bucket: int = WORDY) -> DataFrame:
-    """Pushes by whole words per message. The last bucket holds all that the word-count cut drops."""
+    """Pushes by whole words per message. The last bucket holds all that the cut drops."""
     bucket = F.least(F.floor(WORDCOUNT), F.lit(last_bucket)).alias("bucket")
     counts = scored_pushes(events, carry=()).groupBy(bucket).agg(F.count("*").alias("pushes"))
     buckets = events.sparkSession.range(last_bucket + 1, numPartitions=1).toDF("bucket")
-    filled = buckets.join(F.broadcast(counts), "bucket", "left").withColumn("pushes", or_zero("pushes"))
+    filled = buckets.join(F.broadcast(counts), "bucket", "left").fillna(0)
 
     total = F.sum("pushes").over(Window.partitionBy())
     up_to_here = F.sum("pushes").over(Window.orderBy("bucket"))
@@ -84,12 +84,9 @@ def wordcount_histogram(events: DataFrame, last_bucket: int = WORDY) -> DataFram
 
 def repository_languages(events: DataFrame) -> DataFrame:
     """Each ``repository``'s latest known ``language``. Unreadable times count as the oldest."""
-    readings = events.where(
-        in_pull_request_family() & F.col(REPOSITORY).isNotNull() & F.col(LANGUAGE).isNotNull()
-    ).select(
-        F.col(REPOSITORY).alias("repository"),
-        F.struct(event_time().alias("at"), "id", F.col(LANGUAGE).alias("language")).alias("reading"),
-    )
+    has_both = repository().isNotNull() & language().isNotNull()
+    reading = F.struct(event_time().alias("at"), "id", language()).alias("reading")
+    readings = events.where(in_pull_request_family() & has_both).select(repository(), reading)
     return readings.groupBy("repository").agg(F.max("reading")["language"].alias("language"))
 
 
@@ -98,7 +95,7 @@ def wordcount_by_language(events: DataFrame) -> DataFrame:
 
     Pushes are summarised by repository before the join, so a busy repository joins as one row.
     """
-    pushes = commit_wordcounts(events, carry=[F.col(REPOSITORY).alias("repository")])
+    pushes = commit_wordcounts(events, carry=[repository()])
     by_repository = pushes.groupBy("repository").agg(*moments(WORDCOUNT))
     labelled = by_repository.join(repository_languages(events), "repository", "left")
     return pool_moments(labelled, ["language"]).select(

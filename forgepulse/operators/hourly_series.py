@@ -39,8 +39,8 @@ def commits_by_weekday_hour(hourly: DataFrame) -> DataFrame:
 
 def with_trailing_day(hourly: DataFrame) -> DataFrame:
     """Add each repository's totals over the last 24 clock hours and the gap since its last push."""
+    series = dated(hourly.dropna(subset="name")).withColumn("_hour", hour_number("date_hour"))
     hour = F.col("_hour")
-    series = dated(hourly.where(F.col("name").isNotNull())).withColumn("_hour", hour_number("date_hour"))
     in_order = Window.partitionBy("name").orderBy(hour)
     last_day = in_order.rangeBetween(-23, 0)
     return series.select(
@@ -55,12 +55,8 @@ def outlier_hours(hourly: DataFrame) -> DataFrame:
     """The hours in which a repository's commits lie above the upper fence of its own box plot."""
     series = dated(hourly.dropna(subset=["name", "commit_count"]))
     repository = Window.partitionBy("name")
-    boxed = series.withColumns(
-        {
-            "box": F.percentile("commit_count", [QUARTILES["q1"], QUARTILES["q3"]]).over(repository),
-            "active_hours": F.count("*").over(repository),
-        }
-    )
+    box = F.percentile("commit_count", [QUARTILES["q1"], QUARTILES["q3"]]).over(repository)
+    boxed = series.withColumns({"box": box, "active_hours": F.count("*").over(repository)})
     _, upper_fence = fences(F.col("box")[0], F.col("box")[1])
     return boxed.where(F.col("commit_count") > upper_fence).select(
         *hourly.columns, upper_fence.alias("upper_fence"), "active_hours"

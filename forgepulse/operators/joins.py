@@ -19,7 +19,9 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner, left, semi or anti join in which null keys match each other.
 
     Without keys, ``right`` must be a summary of at most one row, which joins as a scalar subquery.

@@ -4,26 +4,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import or_zero
-from forgepulse.functions.events import is_pull_request
+from forgepulse.functions.events import is_pull_request, language, repository
 from forgepulse.functions.times import utc_date
 from forgepulse.operators.joins import broadcast_if_small
 from forgepulse.operators.ordering import ranking_order, top_per_group
 from forgepulse.operators.rankings import REPORT_LENGTH
 from forgepulse.operators.timing import timed, timed_by_repository
-from forgepulse.schema import LANGUAGE, LOGIN, REPOSITORY
+from forgepulse.schema import LOGIN
 from forgepulse.sources.scratch import checkpoint
 
 
 def daily_top_repos(events: DataFrame, limit: int = REPORT_LENGTH) -> DataFrame:
-    """Each day's busiest repositories, with their position and count on the day before.
+    """Each day's busiest repositories, with their position and count on the day before."""
+    counts = checkpoint(
+        timed_by_repository(events)
+        .groupBy(utc_date("event_time").alias("event_date"), "repository")
+        .agg(F.count("*").alias("number_of_events"))
+    )
+    order = ranking_order("number_of_events", "repository")
+    leaders = checkpoint(top_per_group(counts, "event_date", order, limit))
+    previous = _previous_standings(leaders, counts)
+    return leaders.join(previous, ["event_date", "repository"], "left").select(
+        "event_date",
+        "position",
+        "repository",
+        "number_of_events",
+        "previous_position",
+        or_zero("previous_events").alias("previous_events"),
+    )
+
 
-    A previous position may lie far down the list. It is found by counting the repositories that
-    were not behind each of the few leaders, which spares sorting a whole day.
+def _previous_standings(leaders: DataFrame, counts: DataFrame) -> DataFrame:
+    """Where each leader stood on the day before, if it had events then.
+
+    That may be far down the list. It is found by counting the repositories that were not behind the
+    leader, which spares sorting or shuffling a whole day.
     """
-    day = utc_date("event_time").alias("event_date")
-    counts = timed_by_repository(events).groupBy(day, "repository")
-    counts = checkpoint(counts.agg(F.count("*").alias("number_of_events")))
-    top = top_per_group(counts, "event_date", ranking_order("number_of_events", "repository"), limit)
 
     def day_before(name: str, count: str) -> DataFrame:
         return counts.select(
@@ -33,32 +49,36 @@ def daily_top_repos(events: DataFrame, limit: int = REPORT_LENGTH) -> DataFrame:
         )
 
     key = ["event_date", "repository"]
-    leaders = checkpoint(top.join(day_before("repository", "previous_events"), key, "left"))
-    rivals = day_before("rival", "rival_events").join(broadcast_if_small(leaders), "event_date")
+    wanted = broadcast_if_small(leaders.select(key))
+    previous = checkpoint(day_before("repository", "previous_events").join(wanted, key))
+
     lead = F.col("rival_events") - F.col("previous_events")
-    not_behind = rivals.where((lead > 0) | ((lead == 0) & (F.col("rival") <= F.col("repository"))))
-    positions = not_behind.groupBy(*key).agg(F.count("*").alias("previous_position"))
-    return leaders.join(positions, key, "left").select(
-        "event_date",
-        "position",
-        "repository",
-        "number_of_events",
-        "previous_position",
-        or_zero("previous_events").alias("previous_events"),
+    not_behind = (lead > 0) | ((lead == 0) & (F.col("rival") <= F.col("repository")))
+    return (
+        day_before("rival", "rival_events")
+        .join(broadcast_if_small(previous), "event_date")
+        .where(not_behind)
+        .groupBy(*key, "previous_events")
+        .agg(F.count("*").alias("previous_position"))
     )
 
 
 def top_repos_per_language(events: DataFrame, limit: int = REPORT_LENGTH) -> DataFrame:
     """Each language's repositories by pull request events, with their share of the language."""
-    pairs = events.where(is_pull_request()).select(
-        F.col(LANGUAGE).alias("language"), F.col(REPOSITORY).alias("repository")
+    counts = (
+        events.where(is_pull_request() & language().isNotNull() & repository().isNotNull())
+        .groupBy(language(), repository())
+        .agg(F.count("*").alias("number_of_PRs"))
     )
-    named = pairs.where(F.col("language").isNotNull() & F.col("repository").isNotNull())
-    counts = named.groupBy("language", "repository").agg(F.count("*").alias("number_of_PRs"))
     totals = counts.groupBy("language").agg(F.sum("number_of_PRs").alias("total"))
     top = top_per_group(counts, "language", ranking_order("number_of_PRs", "repository"), limit)
-    share = (F.col("number_of_PRs") / F.col("total")).alias("share")
-    return top.join(totals, "language").select("language", "position", "repository", "number_of_PRs", share)
+    return top.join(totals, "language").select(
+        "language",
+        "position",
+        "repository",
+        "number_of_PRs",
+        (F.col("number_of_PRs") / F.col("total")).alias("share"),
+    )
 
 
 def language_daily_share(events: DataFrame) -> DataFrame:
@@ -66,22 +86,23 @@ def language_daily_share(events: DataFrame) -> DataFrame:
 
     That is 0 if the day before saw only other languages, and null if it saw none.
     """
-    language = F.col(LANGUAGE)
-    pull_requests = timed(events.where(is_pull_request() & language.isNotNull()), language.alias("language"))
-    counts = pull_requests.groupBy(utc_date("event_time").alias("event_date"), "language")
-    counts = checkpoint(counts.agg(F.count("*").alias("number_of_PR_events")))
-    totals = counts.groupBy("event_date").agg(F.sum("number_of_PR_events").alias("total"))
+    counts = checkpoint(
+        timed(events.where(is_pull_request() & language().isNotNull()), language())
+        .groupBy(utc_date("event_time").alias("event_date"), "language")
+        .agg(F.count("*").alias("number_of_PR_events"))
+    )
+    count = F.col("number_of_PR_events")
+    totals = counts.groupBy("event_date").agg(F.sum(count).alias("total"))
 
     next_day = F.date_add("event_date", 1).alias("event_date")
-    previous_counts = counts.select(next_day, "language", F.col("number_of_PR_events").alias("previous"))
+    previous_counts = counts.select(next_day, "language", count.alias("previous"))
     previous_totals = totals.select(next_day, F.col("total").alias("previous_total"))
-    days = totals.join(previous_totals, "event_date", "left")
     return (
         counts.join(previous_counts, ["event_date", "language"], "left")
-        .join(days, "event_date")
+        .join(totals.join(previous_totals, "event_date", "left"), "event_date")
         .select(
             *counts.columns,
-            (F.col("number_of_PR_events") / F.col("total")).alias("share"),
+            (count / F.col("total")).alias("share"),
             (or_zero("previous") / F.col("previous_total")).alias("previous_share"),
         )
     )
@@ -92,21 +113,24 @@ def top_owners(events: DataFrame, limit: int = REPORT_LENGTH) -> DataFrame:
 
     Distinct actors, the costly measure, are counted only for the owners that make the cut.
     """
-    repository = F.col(REPOSITORY)
-    owned = events.where(repository.isNotNull()).select(
-        F.substring_index(repository, "/", 1).alias("owner"),
-        repository.alias("repository"),
-        F.col(LOGIN).alias("login"),
-    )
-    busiest = F.min(F.struct(-F.col("count"), "repository"))["repository"]
-    owners = owned.groupBy("owner", "repository").count().groupBy("owner").agg(
+    named = events.where(repository().isNotNull()).select(repository(), LOGIN)
+    owner = F.substring_index("repository", "/", 1).alias("owner")
+    order = ranking_order("total_number_of_events", "owner")
+
+    by_repository = named.groupBy("repository").count()
+    owners = by_repository.groupBy(owner).agg(
         F.sum("count").alias("total_number_of_events"),
         F.count("*").alias("repositories"),
-        busiest.alias("top_repository"),
+        F.min(F.struct(-F.col("count"), "repository"))["repository"].alias("top_repository"),
     )
-    order = ranking_order("total_number_of_events", "owner")
     top = F.broadcast(checkpoint(owners.orderBy(*order).limit(limit)))
-    actors = owned.join(top, "owner", "left_semi").groupBy("owner")
-    actors = actors.agg(F.count_distinct("login").alias("actors"))
-    columns = ["owner", "total_number_of_events", "repositories", "actors", "top_repository"]
-    return actors.join(top, "owner").select(columns).orderBy(*order).limit(limit)
+    return (
+        named.select(owner, "login")
+        .join(top, "owner", "left_semi")
+        .groupBy("owner")
+        .agg(F.count_distinct("login").alias("actors"))
+        .join(top, "owner")
+        .select("owner", "total_number_of_events", "repositories", "actors", "top_repository")
+        .orderBy(*order)
+        .limit(limit)
+    )

@@ -78,9 +78,10 @@ def counter_growth(events: DataFrame) -> DataFrame:
         "id",
         *(F.col(path).alias(name) for name, path in counters.items()),
     ).distinct()
-    readings = snapshots.unpivot(["repository", "event_time", "id"], list(counters), "counter", "value")
+    event = ["repository", "event_time", "id"]
+    readings = snapshots.unpivot(event, list(counters), "counter", "value").dropna(subset="value")
     in_order = F.struct("event_time", "id", "value")
-    folded = readings.where(F.col("value").isNotNull()).groupBy("repository", "counter").agg(
+    folded = readings.groupBy("repository", "counter").agg(
         F.count("*").alias("readings"),
         F.min(in_order)["value"].alias("first_count"),
         F.max(in_order)["value"].alias("latest_count"),

@@ -38,8 +38,12 @@ def audit_hours(lines: DataFrame) -> DataFrame:
 
     An hour without a file shows as all zeros. Files that are not named for an hour are ignored.
     """
-    in_hourly_files = lines.select(hour_number(file_hour("file_name")).alias("hour"), "line").dropna()
-    parsed = with_event(in_hourly_files, StructType([EVENT_SCHEMA["id"], EVENT_SCHEMA["created_at"]]))
+    in_hourly_files = lines.select(
+        hour_number(file_hour("file_name")).alias("hour"), "line"
+    ).dropna()
+    parsed = with_event(
+        in_hourly_files, StructType([EVENT_SCHEMA["id"], EVENT_SCHEMA["created_at"]])
+    )
     # Two aggregations follow, so what they need is stored to parse each line only once.
     facts = stage(
         parsed.select(

@@ -49,6 +49,8 @@ def with_running_total(
     through_piece = F.sum("_total").over(Window.partitionBy(*groups).orderBy("_range"))
     offsets = piece_totals.select(*piece, (through_piece - F.col("_total")).alias("_offset"))
 
-    within_piece = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within_piece = (
+        Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    )
     summed = join_on(ranged.withColumn(name, F.sum("_weight").over(within_piece)), offsets, piece)
     return summed.withColumn(name, F.col(name) + F.col("_offset")).select(*rows.columns, name)

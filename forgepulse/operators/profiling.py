@@ -31,7 +31,9 @@ def field_profile(events: DataFrame) -> DataFrame:
         "with_open_issues_count": F.col(OPEN_ISSUES_COUNT),
     }
     # One bit for each field keeps the shuffle by id, which is as long as the table, narrow.
-    filled = sum(field.isNotNull().cast("int") * 2**bit for bit, field in enumerate(fields.values()))
+    filled = sum(
+        field.isNotNull().cast("int") * 2**bit for bit, field in enumerate(fields.values())
+    )
     patterns = events.select("id", F.col("type").alias("event_type"), filled.alias("filled"))
     by_id = patterns.groupBy("id", "event_type", "filled").agg(F.count("*").alias("copies"))
     return by_id.groupBy("event_type").agg(
@@ -66,4 +68,6 @@ def type_action_rollup(events: DataFrame) -> DataFrame:
         F.lit("all").alias("level"), *(F.lit(0).alias(name) for name in measures)
     )
     cells = cube.unionByName(nothing, allowMissingColumns=True)
-    return cells.groupBy("level", "event_type", "action").agg(*(F.sum(name).alias(name) for name in measures))
+    return cells.groupBy("level", "event_type", "action").agg(
+        *(F.sum(name).alias(name) for name in measures)
+    )

@@ -81,7 +81,9 @@ class Report:
     def groups(self, events: DataFrame) -> DataFrame:
         """Every group that takes part in the ranking, in no order."""
         grouped = events.where(self.uses()).groupBy(F.col(self.field).alias(self.label))
-        return grouped.agg(*(measure.over(_always()) for measure in self.measures)).where(self.keeps())
+        return grouped.agg(
+            *(measure.over(_always()) for measure in self.measures)
+        ).where(self.keeps())
 
     def run(self, events: DataFrame, first: int | None = None) -> DataFrame:
         """The report's rows in order, or only the ``first`` of them."""

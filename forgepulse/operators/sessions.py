@@ -20,7 +20,8 @@ def single_push_sessions(events: DataFrame) -> DataFrame:
     """Each push with a repository, an actor and a readable time, as a session of its own."""
     login = F.col(LOGIN)
     pushes = events.where(is_push() & login.isNotNull())
-    return timed_by_repository(pushes, login.alias("actor_login"), F.col(PUSH_SIZE).alias("size")).select(
+    carry = [login.alias("actor_login"), F.col(PUSH_SIZE).alias("size")]
+    return timed_by_repository(pushes, *carry).select(
         *WORKER,
         F.col("event_time").alias("session_start"),
         F.col("event_time").alias("session_end"),
@@ -47,7 +48,7 @@ def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
 
 
 def push_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """All working sessions, with their first and last push and their numbers of pushes and commits."""
+    """All working sessions, with their first and last push and their pushes and commits."""
     return merge_sessions(single_push_sessions(events), gap)
 
 

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgepulse.functions.events import repository
 from forgepulse.functions.times import utc_date
 from forgepulse.operators.ordering import ranking_order
 from forgepulse.operators.rankings import REPORT_LENGTH
@@ -12,13 +13,13 @@ from forgepulse.operators.timing import timed
 from forgepulse.schema import LOGIN, REPOSITORY
 from forgepulse.sources.scratch import checkpoint
 
-# A theta sketch of 2^15 entries is exact up to that many names; beyond, its standard error is 0.55%.
+# A theta sketch is exact up to 2^15 names at this precision; beyond, its standard error is 0.55%.
 THETA_PRECISION = 15
 
 # Map tasks hand their sketches to this many groups, so that no task has to merge them all.
 MERGE_GROUPS = 256
 
-# A frequent-items sketch with M slots is off by at most 3.5 N / M, and keeps 3/4 of its slots in use.
+# A frequent-items sketch with M slots is off by at most 3.5 N / M, and fills 3/4 of its slots.
 _ERROR_PER_SLOT = 3.5
 _LOAD_FACTOR = 0.75
 
@@ -36,11 +37,14 @@ def approx_active_counts(events: DataFrame, precision: int = THETA_PRECISION) ->
         return F.when(F.col(path).isNotNull(), F.xxhash64(path))
 
     names = timed(events, *(hashed(path).alias(name) for name, path in fields.items()))
-    partial = names.select("*", _merge_group()).groupBy(utc_date("event_time").alias("day"), "merge_group").agg(
-        F.count("*").alias("events"), *(F.theta_sketch_agg(name, precision).alias(name) for name in fields)
+    names = names.select("*", utc_date("event_time").alias("day"), _merge_group())
+    partial = names.groupBy("day", "merge_group").agg(
+        F.count("*").alias("events"),
+        *(F.theta_sketch_agg(name, precision).alias(name) for name in fields),
     )
     daily = partial.groupBy("day").agg(
-        F.sum("events").alias("events"), *(F.theta_union_agg(name, precision).alias(name) for name in fields)
+        F.sum("events").alias("events"),
+        *(F.theta_union_agg(name, precision).alias(name) for name in fields),
     )
 
     def estimate(sketch: Column) -> Column:
@@ -58,30 +62,30 @@ def approx_active_counts(events: DataFrame, precision: int = THETA_PRECISION) ->
     return weeks.where(F.col("number_of_events").isNotNull())
 
 
-def approx_heavy_repos(events: DataFrame, limit: int = REPORT_LENGTH, error: float = 0.0002) -> DataFrame:
+def approx_heavy_repos(
+    events: DataFrame, limit: int = REPORT_LENGTH, error: float = 0.0002
+) -> DataFrame:
     """The busiest repositories, with counts that are off by at most ``error`` of all named events.
 
     Only fixed-size frequent-items sketches are shuffled, never a count for every repository. When
     too few repositories stand out for the sketches to fill the list, they are counted exactly.
     """
-    names = events.select(F.col(REPOSITORY).alias("repository")).where(F.col("repository").isNotNull())
+    names = events.where(repository().isNotNull()).select(repository())
     # A sketch withholds counts that are within its error of zero, so it may miss twice that error.
     tracked = max(limit, math.ceil(_LOAD_FACTOR * 2 * _ERROR_PER_SLOT / error))
     frequent = F.call_function("approx_top_k", F.col("repository"), F.lit(tracked), F.lit(tracked))
     sketched = names.select("*", _merge_group()).groupBy("merge_group").agg(frequent.alias("items"))
     candidates = sketched.select(F.inline("items")).withColumnRenamed("item", "repository")
 
-    order = ranking_order("estimated_events", "repository")
+    top = checkpoint(_leaders(candidates, limit))
+    return top if top.count() == limit else _leaders(names.withColumn("count", F.lit(1)), limit)
 
-    def leaders(counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy("repository").agg(F.sum("count").alias("estimated_events"))
-        return totals.orderBy(*order).limit(limit)
 
-    top = checkpoint(leaders(candidates))
-    if top.count() < limit:
-        top = leaders(names.withColumn("count", F.lit(1)))
+def _leaders(counts: DataFrame, limit: int) -> DataFrame:
+    order = ranking_order("estimated_events", "repository")
+    totals = counts.groupBy("repository").agg(F.sum("count").alias("estimated_events"))
     position = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return top.select(position.alias("position"), "repository", "estimated_events")
+    return totals.orderBy(*order).limit(limit).select(position.alias("position"), "*")
 
 
 def _merge_group() -> Column:

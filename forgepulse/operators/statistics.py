@@ -18,8 +18,10 @@ FENCE_DISTANCE = 1.5
 
 
 def mean_precision(rows: DataFrame, metrics: Mapping[str, ColumnOrName]) -> DataFrame:
-    """For each named column, from one scan: ``mean``, ``std``, ``size`` and the achieved ``tol``."""
-    summaries = [F.struct(F.lit(name).alias("metric"), *moments(value)) for name, value in metrics.items()]
+    """For each named column, from one scan: ``mean``, ``std``, ``size`` and achieved ``tol``."""
+    summaries = [
+        F.struct(F.lit(name).alias("metric"), *moments(value)) for name, value in metrics.items()
+    ]
     by_metric = rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
     return by_metric.select("metric", "mean", "std", "size", achieved_tolerance().alias("tol"))
 
@@ -43,7 +45,8 @@ def pool_moments(parts: DataFrame, groups: Sequence[str]) -> DataFrame:
     between_parts = F.sum(size * mean * mean) - total_size * pooled_mean * pooled_mean
     # The subtraction leaves rounding noise where the parts' means are all equal.
     between_parts = F.when(F.min(mean) < F.max(mean), F.greatest(between_parts, F.lit(0.0)))
-    variance = F.when(total_size > 1, F.try_divide(within_parts + or_zero(between_parts), total_size - 1))
+    squares = within_parts + or_zero(between_parts)
+    variance = F.when(total_size > 1, F.try_divide(squares, total_size - 1))
     return parts.groupBy(*groups).agg(
         total_size.alias("size"), pooled_mean.alias("mean"), F.sqrt(variance).alias("std")
     )
@@ -61,7 +64,8 @@ def box_stats(rows: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
     Spark's ``percentile`` gathers all distinct values of a group in one task. Here equal values are
     counted first, and a running total over ranges of those counts locates each quartile.
     """
-    counts = _values(rows, value, groups).groupBy(*groups, "_value").agg(F.count("*").alias("_count"))
+    values = _values(rows, value, groups)
+    counts = values.groupBy(*groups, "_value").agg(F.count("*").alias("_count"))
     counts = checkpoint(with_running_total(counts, "_through", "_count", groups, ["_value"]))
     sizes = checkpoint(counts.groupBy(*groups).agg(F.sum("_count").alias("size")))
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import ColumnOrName, computed_once
+from forgepulse.functions.events import repository
 from forgepulse.functions.times import event_time
-from forgepulse.schema import REPOSITORY
 
 
 def timed(events: DataFrame, *carry: ColumnOrName) -> DataFrame:
@@ -16,5 +16,4 @@ def timed(events: DataFrame, *carry: ColumnOrName) -> DataFrame:
 
 def timed_by_repository(events: DataFrame, *carry: ColumnOrName) -> DataFrame:
     """``timed`` with the column ``repository``, for the events that name one."""
-    repository = F.col(REPOSITORY)
-    return timed(events.where(repository.isNotNull()), repository.alias("repository"), *carry)
+    return timed(events.where(repository().isNotNull()), repository(), *carry)

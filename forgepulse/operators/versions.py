@@ -17,5 +17,6 @@ def count_copies(events: DataFrame) -> DataFrame:
 
 def latest_versions(deliveries: DataFrame) -> DataFrame:
     """For each ``id``, the whole row with the latest ``delivered_at``."""
-    newest = F.max_by(F.struct("*"), "delivered_at")
-    return deliveries.groupBy("id").agg(newest.alias("newest")).select("newest.*")
+    others = F.struct(*(top_level(name) for name in deliveries.columns if name != "id"))
+    newest = deliveries.groupBy("id").agg(F.max_by(others, "delivered_at").alias("newest"))
+    return newest.select("id", "newest.*")

@@ -8,6 +8,7 @@ any order, and applying one again changes no row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.functions.columns import computed_once
 from forgepulse.functions.events import is_push
 from forgepulse.functions.times import event_date, utc_date
 from forgepulse.functions.words import mean_word_count
@@ -24,7 +25,7 @@ from forgepulse.operators.versions import count_copies, latest_versions
 from forgepulse.plans.upsert import gathered, upsert
 from forgepulse.schema import MESSAGES
 from forgepulse.sources import files
-from forgepulse.sources.scratch import cached
+from forgepulse.sources.scratch import checkpoint, stage
 from forgepulse.sources.tables import Table
 
 DAY = "event_date"
@@ -48,17 +49,16 @@ def merge_deliveries(table: Table, deliveries: DataFrame) -> list[str | None]:
     delivered, 'inserted' for one that was only delivered, and otherwise 'replaced'. Fields that
     only the table or only the deliveries have are kept, and are null in the other rows.
     """
-    with cached(latest_versions(deliveries)) as latest:
-        previous = table.read().join(broadcast_if_small(latest.select("id")), "id", "left_semi")
-        previous = previous.select("id", F.struct("delivered_at", "status", DAY).alias("previous"))
-        is_newer = F.coalesce(F.col("delivered_at") > F.col("previous.delivered_at"), F.lit(True))
-        was_at_start = F.col("previous.status") != "inserted"
-        changes = latest.join(previous, "id", "left").where(is_newer).withColumns(
-            {"status": F.when(was_at_start, "replaced").otherwise("inserted"), DAY: event_date()}
-        )
-        with cached(changes):
-            old_places = changes.where(F.col("previous").isNotNull()).select("id", f"previous.{DAY}")
-            return upsert(table, changes.drop("previous"), ["id"], remove=old_places)
+    stored = table.read().select("id", F.struct("delivered_at", "status", DAY).alias("stored"))
+    stored = stored.join(broadcast_if_small(deliveries.select("id")), "id", "left_semi")
+    is_new = F.col("stored").isNull()
+    is_newer = F.coalesce(F.col("delivered_at") > F.col("stored.delivered_at"), F.lit(True))
+    status = F.when(F.col("stored.status") != "inserted", "replaced").otherwise("inserted")
+
+    winners = latest_versions(deliveries).join(stored, "id", "left").where(is_newer)
+    winners = stage(winners.withColumns({"status": status, DAY: event_date()}))
+    old_places = winners.where(~is_new).select("id", f"stored.{DAY}")
+    return upsert(table, winners.drop("stored"), ["id"], remove=old_places)
 
 
 def start_hourly_table(events: DataFrame, table: Table) -> bool:
@@ -70,43 +70,48 @@ def update_hourly_table(table: Table, events: DataFrame, deliveries: DataFrame)
     """Bring the hourly table of ``events`` up to date with deliveries; return the days rewritten.
 
     Every repository-hour that some version of a delivered id falls into is summed afresh, not
-    adjusted, so running the update again cannot count anything twice. One without pushes is deleted.
+    adjusted, so a second run cannot count anything twice. One left without pushes is deleted.
     """
     arrived = push_commit_counts(deliveries, carry=["id", "delivered_at", "type"])
     delivered = _with_earlier_deliveries(table, arrived)
     original = _pushes(events)
     versions = original.unionByName(delivered.where(is_push()).select(original.columns))
     touched = versions.join(broadcast_if_small(deliveries.select("id")), "id", "left_semi")
+    hours = checkpoint(touched.select(HOURLY_KEY).distinct())
 
-    with cached(touched.select(HOURLY_KEY).distinct()) as hours:
-        wanted = broadcast_if_small(hours)
-        standing = original.join(broadcast_if_small(delivered.select("id")), "id", "left_anti")
-        latest = latest_versions(delivered).where(is_push()).select(original.columns)
-        current = join_on(standing.union(latest), wanted, HOURLY_KEY, "left_semi")
-        with cached(_sum_by_hour(current.distinct())) as sums:
-            return upsert(table, sums, HOURLY_KEY, remove=hours.withColumn(DAY, utc_date("date_hour")))
+    standing = original.join(broadcast_if_small(delivered.select("id")), "id", "left_anti")
+    latest = latest_versions(delivered).where(is_push()).select(original.columns)
+    candidates = computed_once(standing.union(latest), "date_hour")
+    current = join_on(candidates, broadcast_if_small(hours), HOURLY_KEY, "left_semi")
+    sums = checkpoint(_sum_by_hour(current.distinct()))
+    return upsert(table, sums, HOURLY_KEY, remove=hours.withColumn(DAY, utc_date("date_hour")))
 
 
 def start_wordcount_table(events: DataFrame, table: Table) -> bool:
     """Store the word-count table of the events, each id once, unless it is there."""
-    return _start(table, commit_wordcounts(events, carry=["id", event_date().alias(DAY)]).distinct())
+    return _start(
+        table, commit_wordcounts(events, carry=["id", event_date().alias(DAY)]).distinct()
+    )
 
 
-def backfill_wordcount_table(table: Table, events: DataFrame, deliveries: DataFrame) -> list[str | None]:
-    """Bring the word-count table of ``events`` up to date with deliveries; return the days rewritten.
+def backfill_wordcount_table(
+    table: Table, events: DataFrame, deliveries: DataFrame
+) -> list[str | None]:
+    """Apply deliveries to the word-count table of ``events``, and return the days rewritten.
 
-    Those are the days on which a delivered id was a push at the start, is stored now or belongs now.
+    Those are the days on which a delivered id was a push at first, is stored now or belongs now.
     """
     wordcount = F.when(is_push(), mean_word_count(MESSAGES)).alias(WORDCOUNT)
     scored = deliveries.select("id", "delivered_at", "type", wordcount, event_date().alias(DAY))
     ids = broadcast_if_small(deliveries.select("id"))
     delivered = _with_earlier_deliveries(table, scored).join(ids, "id", "left_semi")
+    pushes = checkpoint(latest_versions(delivered).where(is_push()))
 
     original = events.where(is_push()).select("id", event_date().alias(DAY))
-    old_places = original.union(table.read().select("id", DAY)).join(ids, "id", "left_semi").distinct()
-    with cached(latest_versions(delivered).where(is_push())) as pushes, cached(old_places):
-        kept = pushes.where(F.col(WORDCOUNT) < WORDY).select("id", WORDCOUNT, DAY)
-        return upsert(table, kept, ["id"], remove=old_places.union(pushes.select("id", DAY)))
+    old_places = original.union(table.read().select("id", DAY)).join(ids, "id", "left_semi")
+    places = checkpoint(old_places.union(pushes.select("id", DAY)).distinct())
+    kept = pushes.where(F.col(WORDCOUNT) < WORDY).select("id", WORDCOUNT, DAY)
+    return upsert(table, kept, ["id"], remove=places)
 
 
 def _start(table: Table, rows: DataFrame) -> bool:
@@ -130,5 +135,7 @@ def _with_earlier_deliveries(table: Table, versions: DataFrame) -> DataFrame:
     record = Table(table.spark, files.child(table.location, "deliveries"), table.format)
     record.create(versions.schema)
     key = ["id", "delivered_at"]
-    record.append(versions.distinct().join(record.read(), key, "left_anti").select(versions.columns))
+    record.append(
+        versions.distinct().join(record.read(), key, "left_anti").select(versions.columns)
+    )
     return record.read()

@@ -41,7 +41,9 @@ def prepare_tables(source: str, warehouse: Warehouse, refresh: bool = False) ->
     """
     written = {"events": ingest_archive(source, warehouse.events, refresh=refresh)}
     events = warehouse.events.read()
-    written["commit_wordcount"] = store_commit_wordcounts(events, warehouse.commit_wordcount, refresh)
+    written["commit_wordcount"] = store_commit_wordcounts(
+        events, warehouse.commit_wordcount, refresh
+    )
     written["hourly_commit_count"] = store_hourly_commit_counts(
         events, warehouse.hourly_commit_count, refresh
     )

@@ -12,7 +12,7 @@ from forgepulse.sources.tables import Notes, PartitionValue, Table
 
 
 def gathered(rows: DataFrame, partition_by: str) -> DataFrame:
-    """Bring each partition's rows together for few, large files; a large one is split over tasks."""
+    """Bring each partition's rows together for few, large files. A large partition is split."""
     return rows.hint("rebalance", partition_by)
 
 
@@ -54,7 +54,7 @@ def fold_into(
     partitions: Sequence[PartitionValue],
     notes: Notes | None = None,
 ) -> None:
-    """Upsert partial aggregates: ``merge`` them with the stored rows of the partitions they reach."""
+    """Upsert partial aggregates: ``merge`` them with the rows of the partitions they reach."""
     if partitions:
         merged = merge(table.read_partitions(partitions).unionByName(additions))
         table.replace_partitions(partitions, gathered(merged, table.partition_column()), notes)

@@ -17,7 +17,8 @@ ranked AS (
     SELECT event_time::DATE AS event_date,
         row_number() OVER (PARTITION BY event_date ORDER BY count(*) DESC, repository) AS position,
         repository, count(*) AS number_of_events
-    FROM activity WHERE repository IS NOT NULL AND event_time IS NOT NULL GROUP BY event_date, repository)
+    FROM activity WHERE repository IS NOT NULL AND event_time IS NOT NULL
+    GROUP BY event_date, repository)
 SELECT today.*, earlier.position AS previous_position,
     coalesce(earlier.number_of_events, 0) AS previous_events
 FROM ranked AS today LEFT JOIN ranked AS earlier
@@ -31,8 +32,10 @@ def top_repos_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_REPOS_PER_LANGUAGE_SQL = f"""WITH {ACTIVITY}
-SELECT language, row_number() OVER (PARTITION BY language ORDER BY count(*) DESC, repository) AS position,
-    repository, count(*) AS number_of_PRs, count(*) / sum(count(*)) OVER (PARTITION BY language) AS share
+SELECT language,
+    row_number() OVER (PARTITION BY language ORDER BY count(*) DESC, repository) AS position,
+    repository, count(*) AS number_of_PRs,
+    count(*) / sum(count(*)) OVER (PARTITION BY language) AS share
 FROM activity WHERE type = 'PullRequestEvent' AND repository IS NOT NULL AND language IS NOT NULL
 GROUP BY language, repository QUALIFY position <= 15"""
 
@@ -46,7 +49,8 @@ LANGUAGE_DAILY_SHARE_SQL = f"""WITH {ACTIVITY},
 shares AS (
     SELECT event_time::DATE AS event_date, language, count(*) AS number_of_PR_events,
         count(*) / sum(count(*)) OVER (PARTITION BY event_date) AS share
-    FROM activity WHERE type = 'PullRequestEvent' AND language IS NOT NULL AND event_time IS NOT NULL
+    FROM activity
+    WHERE type = 'PullRequestEvent' AND language IS NOT NULL AND event_time IS NOT NULL
     GROUP BY event_date, language)
 SELECT *, (
     SELECT sum(CASE WHEN earlier.language = today.language THEN earlier.share ELSE 0 END)
@@ -77,7 +81,8 @@ def type_action_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TYPE_ACTION_ROLLUP_SQL = f"""WITH {ACTIVITY}
 SELECT ['type_action', 'type', 'action', 'all'][grouping(type, action) + 1] AS level,
-    type AS event_type, action, count(*) AS number_of_events, count(DISTINCT repository) AS repositories
+    type AS event_type, action, count(*) AS number_of_events,
+    count(DISTINCT repository) AS repositories
 FROM activity GROUP BY CUBE (type, action)"""
 
 
@@ -88,8 +93,9 @@ def event_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EVENT_FIELD_PROFILE_SQL = f"""WITH {ACTIVITY}
 SELECT type AS event_type, count(*) AS row_count, count(DISTINCT id) AS distinct_ids,
-    count(event_time) AS with_time, count(repository) AS with_repository, count(action) AS with_action,
-    count(size) AS with_size, count(payload.commits) AS with_commits, count(language) AS with_language,
+    count(event_time) AS with_time, count(repository) AS with_repository,
+    count(action) AS with_action, count(size) AS with_size,
+    count(payload.commits) AS with_commits, count(language) AS with_language,
     count(forks_count) AS with_forks_count, count(open_issues_count) AS with_open_issues_count
 FROM activity GROUP BY 1"""
 
@@ -103,7 +109,8 @@ REPO_COUNTER_GROWTH_SQL = f"""WITH {ACTIVITY},
 readings AS (
     SELECT repository, event_time, id, unnest(['forks_count', 'open_issues_count']) AS counter,
         unnest([forks_count, open_issues_count]) AS reading
-    FROM activity WHERE {IN_PULL_REQUEST_FAMILY} AND repository IS NOT NULL AND event_time IS NOT NULL)
+    FROM activity
+    WHERE {IN_PULL_REQUEST_FAMILY} AND repository IS NOT NULL AND event_time IS NOT NULL)
 SELECT repository, counter, count(DISTINCT id) AS readings,
     first(reading ORDER BY event_time, id) AS first_count,
     last(reading ORDER BY event_time, id) AS latest_count,
@@ -128,7 +135,8 @@ history AS (
 SELECT repository, pr_number,
     coalesce(last(change ORDER BY event_time, id) FILTER (change IS NOT NULL), 'unknown') AS state,
     min(event_time) FILTER (change = 'open' AND action = 'opened') AS opened_at,
-    CASE WHEN state IN ('merged', 'closed') THEN max(event_time) FILTER (change IS NOT NULL) END AS closed_at,
+    CASE WHEN state IN ('merged', 'closed') THEN max(event_time) FILTER (change IS NOT NULL) END
+        AS closed_at,
     date_sub('second', opened_at, closed_at) AS seconds_to_close,
     count(DISTINCT id) FILTER (type != 'PullRequestEvent') AS reviews
 FROM history GROUP BY 1, 2"""
@@ -148,7 +156,8 @@ daily AS (
     FROM activity WHERE type = 'IssuesEvent' AND action IN ('opened', 'reopened', 'closed')
         AND repository IS NOT NULL AND event_time IS NOT NULL
     GROUP BY 1, 2)
-SELECT *, (sum(opened + reopened - closed) OVER (PARTITION BY repository ORDER BY event_date))::BIGINT
+SELECT *,
+    (sum(opened + reopened - closed) OVER (PARTITION BY repository ORDER BY event_date))::BIGINT
     AS backlog_change
 FROM daily"""
 

@@ -81,8 +81,10 @@ def wordcount_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WORDCOUNT_BY_LANGUAGE_SQL = f"""WITH {ACTIVITY}, {PUSH_WORDS},
 languages AS (
-    SELECT repository, language FROM activity WHERE {IN_PULL_REQUEST_FAMILY} AND language IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY repository ORDER BY event_time DESC NULLS LAST, id DESC) = 1)
+    SELECT repository, language FROM activity
+    WHERE {IN_PULL_REQUEST_FAMILY} AND language IS NOT NULL
+    QUALIFY row_number()
+        OVER (PARTITION BY repository ORDER BY event_time DESC NULLS LAST, id DESC) = 1)
 SELECT language, count(*) AS pushes, avg(avg_commit_wordcount) AS mean,
     stddev_samp(avg_commit_wordcount) AS std, 1.96 * std / (sqrt(pushes) * nullif(mean, 0)) AS tol
 FROM push_words LEFT JOIN languages USING (repository) WHERE avg_commit_wordcount < 15 GROUP BY 1"""
@@ -154,7 +156,7 @@ FROM boxed GROUP BY ALL"""
 
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box-plot numbers of words per message for each hour of the day, with approximate quartiles."""
+    """Box-plot numbers of words per message by hour of the day, with approximate quartiles."""
     hour = hour_of_day(event_time()).alias("hour")
     pushes = stage(commits.scored_pushes(dataset.events(spark, data_dir), carry=[hour]))
     return statistics.approx_box_stats(pushes, commits.WORDCOUNT, ["hour"])
@@ -168,9 +170,11 @@ def push_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 PUSH_SESSIONS_SQL = f"""WITH {ACTIVITY},
 pushes AS (
     SELECT repository, login AS actor_login, event_time, size,
-        event_time - lag(event_time) OVER (PARTITION BY repository, login ORDER BY event_time) AS pause
+        event_time - lag(event_time) OVER (PARTITION BY repository, login ORDER BY event_time)
+            AS pause
     FROM activity
-    WHERE type = 'PushEvent' AND repository IS NOT NULL AND login IS NOT NULL AND event_time IS NOT NULL),
+    WHERE type = 'PushEvent' AND repository IS NOT NULL AND login IS NOT NULL
+        AND event_time IS NOT NULL),
 numbered AS (
     SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTES)
         OVER (PARTITION BY repository, actor_login ORDER BY event_time) AS session_no

@@ -9,7 +9,7 @@ from forgepulse.estimation.iterative import estimate_mean_iteratively
 from forgepulse.estimation.population import Population
 from forgepulse.estimation.requests import answer_requests
 from forgepulse.functions.draws import stored_position
-from forgepulse.functions.events import is_push
+from forgepulse.functions.events import is_push, repository
 from forgepulse.functions.times import hour_of_day
 from forgepulse.operators import statistics
 from forgepulse.operators.commits import WORDCOUNT, commit_wordcounts, hourly_commit_counts
@@ -27,6 +27,14 @@ def _push_sizes(spark: SparkSession, data_dir: str, **by: str) -> Population:
     return Population(pushes, PUSH_SIZE, by, row_key=["id", *stored_position()])
 
 
+def _wordcounts(spark: SparkSession, data_dir: str) -> Population:
+    return panels.wordcount_population(stored_wordcounts(spark, data_dir))
+
+
+def _commits_by_hour(spark: SparkSession, data_dir: str) -> Population:
+    return panels.hourly_population(stored_hourly_counts(spark, data_dir))
+
+
 def _stored_tiers(spark: SparkSession, data_dir: str) -> Table:
     table = Table.in_scratch(spark, "wordcount-tiers")
     tiers.store_tiers(table, commit_wordcounts(dataset.events(spark, data_dir)), row_key=["id"])
@@ -49,7 +57,7 @@ MEAN_PRECISION_SQL = f"WITH {ACTIVITY}\n" + "\nUNION ALL\n".join(
 def required_sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pushes of each repository it takes to estimate its mean push size to 20%."""
     pushes = dataset.events(spark, data_dir).where(is_push())
-    return statistics.required_sample_sizes(pushes, PUSH_SIZE, 0.2, [F.col(REPOSITORY).alias("repository")])
+    return statistics.required_sample_sizes(pushes, PUSH_SIZE, 0.2, [repository()])
 
 
 REQUIRED_SAMPLE_SIZE_SQL = """
@@ -61,12 +69,12 @@ FROM repo_events WHERE type = 'PushEvent' GROUP BY 1"""
 def sample_to_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of about 400 events."""
     drawn = sampling.sample_to_size(dataset.events(spark, data_dir), 400, row_key=["id"])
-    return drawn.select("id", "type", "created_at", F.col(REPOSITORY).alias("repository"))
+    return drawn.select("id", "type", "created_at", repository())
 
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A weighted sample of about 30 events of each repository, so that busy ones do not dominate."""
-    events = dataset.events(spark, data_dir).select("id", F.col(REPOSITORY).alias("repository"), "type")
+    """A weighted sample of about 30 events of each repository, so that no busy one dominates."""
+    events = dataset.events(spark, data_dir).select("id", repository(), "type")
     return sampling.stratified_sample(events, ["repository"], rows_per_group=30, row_key=["id"])
 
 
@@ -84,7 +92,7 @@ def approx_mean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pushes on which an estimate of the mean push size to 30% rests."""
     return tolerance.rows_used(_push_sizes(spark, data_dir), 0.3).select(
         "id",
-        F.col(REPOSITORY).alias("repository"),
+        repository(),
         PUSH_SIZE,
         "outcome",
         "sample_size",
@@ -100,7 +108,8 @@ def approx_mean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.col(path).alias(metric) for metric, path in METRICS.items()),
     )
     values = fields.unpivot("row_key", list(METRICS), "metric", "value")
-    return tolerance.audit_mean(Population(values, "value", {"metric": "metric"}, ["row_key", "metric"]), 0.2)
+    population = Population(values, "value", by={"metric": "metric"}, row_key=["row_key", "metric"])
+    return tolerance.audit_mean(population, 0.2)
 
 
 def approx_mean_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,29 +119,34 @@ def approx_mean_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_mean_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean words per commit message, resampled until it is known to 10%."""
-    population = panels.wordcount_population(stored_wordcounts(spark, data_dir))
+    population = _wordcounts(spark, data_dir)
     return estimate_mean_iteratively(population, 0.1).drop("sample_sizes")
 
 
 def approx_mean_iterative_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean commits per repository-hour, resampled until each hour of the day is known to 20%."""
-    population = panels.hourly_population(stored_hourly_counts(spark, data_dir))
+    population = _commits_by_hour(spark, data_dir)
     return estimate_mean_iteratively(population, 0.2).drop("sample_sizes")
 
 
 def wordcount_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean words per commit message to 20%, beside the exact mean."""
-    return panels.accuracy_panel(panels.wordcount_population(stored_wordcounts(spark, data_dir)), 0.2)
+    return panels.accuracy_panel(_wordcounts(spark, data_dir), 0.2)
+
+
+def wordcount_accuracy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of ``wordcount_accuracy`` as metric and value rows, for tiles and bar charts."""
+    return panels.as_metric_rows(wordcount_accuracy(spark, data_dir))
 
 
 def hourly_commit_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean commits per active repository-hour to 20%, by hour of the day, beside the exact means."""
-    return panels.accuracy_panel(panels.hourly_population(stored_hourly_counts(spark, data_dir)), 0.2)
+    """Mean commits per active repository-hour to 20% by hour of the day, beside the exact ones."""
+    return panels.accuracy_panel(_commits_by_hour(spark, data_dir), 0.2)
 
 
 def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word-count estimate at all 201 positions of the tolerance slider."""
-    return tolerance.sweep_tolerances(panels.wordcount_population(stored_wordcounts(spark, data_dir)))
+    return tolerance.sweep_tolerances(_wordcounts(spark, data_dir))
 
 
 def estimate_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +166,8 @@ def stratified_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_mean_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bootstrap intervals for the mean commits per repository-hour, by hour of the day."""
     hourly = hourly_commit_counts(dataset.events(spark, data_dir))
-    return bootstrap_means(hourly.withColumn("hour", hour_of_day("date_hour")), "commit_count", ["hour"])
+    by_hour = hourly.withColumn("hour", hour_of_day("date_hour"))
+    return bootstrap_means(by_hour, "commit_count", ["hour"])
 
 
 def stored_sample_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,12 +22,16 @@ def repo_activity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.cluster_repositories(dataset.events(spark, data_dir))
 
 
-def automated_push_classifier(spark: SparkSession, data_dir: str, split_at: datetime = SCORED_FROM) -> DataFrame:
+def automated_push_classifier(
+    spark: SparkSession, data_dir: str, split_at: datetime = SCORED_FROM
+) -> DataFrame:
     """Later pushes scored, from their content alone, for how automated they look."""
     return classifiers.score_automated_pushes(dataset.events(spark, data_dir), split_at)
 
 
-def pull_request_merge_model(spark: SparkSession, data_dir: str, split_at: datetime = SCORED_FROM) -> DataFrame:
+def pull_request_merge_model(
+    spark: SparkSession, data_dir: str, split_at: datetime = SCORED_FROM
+) -> DataFrame:
     """Later pull request closings, each with the probability that it is a merge."""
     return classifiers.score_pull_request_merges(dataset.events(spark, data_dir), split_at)
 

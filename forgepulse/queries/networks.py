@@ -27,7 +27,7 @@ FROM members LEFT JOIN counts USING (repository)"""
 
 
 def related_repos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the 15 repositories with the most people, the ten that share the most people with each."""
+    """For each of the 15 repositories with the most people, the ten that share most of them."""
     return people.related_repos(dataset.events(spark, data_dir))
 
 
@@ -48,5 +48,5 @@ GROUP BY leaders.name, leaders.people, other.name, sizes.people QUALIFY position
 
 
 def repo_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Popularity by a random walk between people and repositories, which event volume cannot inflate."""
+    """Popularity by a random walk between people and repositories, which volume cannot inflate."""
     return influence.repo_influence(dataset.events(spark, data_dir))

@@ -44,7 +44,8 @@ def repos_by_new_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPOS_BY_NEW_ISSUES_SQL = f"""WITH {ACTIVITY}
 SELECT repository, count(*) AS newly_opened_issues FROM activity
-WHERE type = 'IssuesEvent' AND action = 'opened' GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST LIMIT 15"""
+WHERE type = 'IssuesEvent' AND action = 'opened' GROUP BY 1
+ORDER BY 2 DESC, 1 NULLS LAST LIMIT 15"""
 
 
 def repos_by_new_forks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +74,10 @@ def repos_by_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPOS_BY_PUSHES_SQL = f"""WITH {ACTIVITY}
-SELECT repository, count(*) AS number_of_pushes, sum(size)::BIGINT AS number_of_commits FROM activity
-WHERE type = 'PushEvent' GROUP BY 1 HAVING sum(size) >= count(*) ORDER BY 2 DESC, 1 NULLS LAST LIMIT 15"""
+SELECT repository, count(*) AS number_of_pushes, sum(size)::BIGINT AS number_of_commits
+FROM activity
+WHERE type = 'PushEvent' GROUP BY 1 HAVING sum(size) >= count(*)
+ORDER BY 2 DESC, 1 NULLS LAST LIMIT 15"""
 
 
 def repos_by_open_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +130,8 @@ _STATEMENTS_IN_ORDER = (
 
 REPORT_CATALOGUE_SQL = "\nUNION ALL\n".join(
     f"""SELECT {index + 1} AS report_no, '{rankings.REPORTS[index].title}' AS title,
-        row_number() OVER (ORDER BY measure DESC NULLS LAST, label NULLS LAST) AS position, label, measure
+        row_number() OVER (ORDER BY measure DESC NULLS LAST, label NULLS LAST) AS position,
+        label, measure
     FROM ({statement}) AS report(label, measure)"""
     for index, statement in enumerate(_STATEMENTS_IN_ORDER)
 )

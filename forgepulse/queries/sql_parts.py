@@ -1,7 +1,11 @@
 """Pieces that the DuckDB statements in this package share."""
 
-_ISO_TIME = r"(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d)(:[0-5]\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?"
-_WHITE_SPACE = r"[\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_ISO_TIME = (
+    r"(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d)(:[0-5]\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?"
+)
+_WHITE_SPACE = (
+    r"[\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
 
 
 def event_time_sql(text: str) -> str:
@@ -19,7 +23,8 @@ def activity_sql(events: str) -> str:
     """The table expression ``activity``: nested events with their much-used fields as columns."""
     return f"""activity AS (
     SELECT *, {event_time_sql("created_at")} AS event_time,
-        repo.name AS repository, actor.login AS login, payload.action AS action, payload.size AS size,
+        repo.name AS repository, actor.login AS login, payload.action AS action,
+        payload.size AS size,
         payload.pull_request.base.repo.language AS language,
         payload.pull_request.base.repo.forks_count AS forks_count,
         payload.pull_request.base.repo.open_issues_count AS open_issues_count
@@ -37,12 +42,14 @@ PUSH_WORDS = f"""push_words AS (
     SELECT *, CASE WHEN len(words) = 0 THEN 0.0 WHEN list_count(words) = len(words)
         THEN list_sum(words)::DOUBLE / len(words) END AS avg_commit_wordcount
     FROM (
-        SELECT id, repository, event_time, list_transform(payload.commits, lambda c: len(string_split(
+        SELECT id, repository, event_time,
+            list_transform(payload.commits, lambda c: len(string_split(
             regexp_replace(c.message, '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g'), ' '))) AS words
         FROM activity WHERE type = 'PushEvent'))"""
 
 HOURLY = """hourly AS (
-    SELECT repository AS name, date_trunc('hour', event_time) AS date_hour, sum(size)::BIGINT AS commit_count
+    SELECT repository AS name, date_trunc('hour', event_time) AS date_hour,
+        sum(size)::BIGINT AS commit_count
     FROM activity WHERE type = 'PushEvent' GROUP BY ALL)"""
 
 # ``doc`` is the line as JSON if it is an object, and otherwise null.

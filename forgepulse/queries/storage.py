@@ -40,7 +40,8 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events divided by type, and read only the pull request family's files back."""
     table = Table.in_scratch(spark, "events-by-type")
     table.write(dataset.events(spark, data_dir), partition_by="type")
-    return event_overview(table.read().where(in_pull_request_family()), LANGUAGE, FORKS_COUNT, OPEN_ISSUES_COUNT)
+    family = table.read().where(in_pull_request_family())
+    return event_overview(family, LANGUAGE, FORKS_COUNT, OPEN_ISSUES_COUNT)
 
 
 PULL_REQUEST_FAMILY_FIELDS_SQL = f"""WITH {ACTIVITY}
@@ -52,10 +53,12 @@ def materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """A derived table through its life: built, left alone although its input changed, refreshed."""
     table = Table.in_scratch(spark, "type-counts")
     events, delivered = dataset.events(spark, data_dir), dataset.deliveries(spark, data_dir)
+    calls = {1: (events, False), 2: (delivered, False), 3: (delivered, True)}
     versions = []
-    for call_no, (source, refresh) in enumerate([(events, False), (delivered, False), (delivered, True)], 1):
+    for call_no, (source, refresh) in calls.items():
         written = table.materialize(partial(TOP_EVENT_TYPES.groups, source), refresh=refresh)
-        versions.append(table.read().select(F.lit(call_no).alias("call_no"), "*", F.lit(written).alias("written")))
+        stored = table.read().select(F.lit(call_no).alias("call_no"), "*")
+        versions.append(stored.withColumn("written", F.lit(written)))
     return reduce(DataFrame.union, versions)
 
 
@@ -102,28 +105,34 @@ def hourly_commit_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop(deliveries.DAY)
 
 
-MERGED_HOURLY_COMMITS_SQL = f"WITH {_MERGED}, {activity_sql('merged')}, {HOURLY} SELECT * FROM hourly"
+MERGED_HOURLY_COMMITS_SQL = f"""WITH {_MERGED}, {activity_sql("merged")}, {HOURLY}
+SELECT * FROM hourly"""
 
 
 def commit_wordcount_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the word-count table by day, backfill it, and summarise each day."""
     table = Table.in_scratch(spark, "commit-wordcount")
-    events = dataset.events(spark, data_dir)
+    events, delivered = dataset.events(spark, data_dir), dataset.deliveries(spark, data_dir)
     deliveries.start_wordcount_table(events, table)
-    touched = deliveries.backfill_wordcount_table(table, events, dataset.deliveries(spark, data_dir))
-    days = table.read().groupBy(deliveries.DAY)
-    summary = days.agg(F.count("*").alias("pushes"), F.avg(WORDCOUNT).alias("mean_wordcount"))
-    return summary.withColumn("rewritten", F.coalesce(is_among(deliveries.DAY, touched), F.lit(False)))
+    touched = deliveries.backfill_wordcount_table(table, events, delivered)
+    return (
+        table.read()
+        .groupBy(deliveries.DAY)
+        .agg(F.count("*").alias("pushes"), F.avg(WORDCOUNT).alias("mean_wordcount"))
+        .withColumn("rewritten", F.coalesce(is_among(deliveries.DAY, touched), F.lit(False)))
+    )
 
 
 BACKFILLED_DAYS_SQL = f"""WITH {_MERGED}, {activity_sql("merged")}, {PUSH_WORDS},
 touched AS (
     SELECT ({event_time_sql("created_at")})::DATE AS day FROM (
         SELECT type, created_at FROM merged WHERE delivered_at IS NOT NULL
-        UNION ALL SELECT type, created_at FROM repo_events WHERE id IN (SELECT id FROM incoming_events))
+        UNION ALL SELECT type, created_at FROM repo_events
+        WHERE id IN (SELECT id FROM incoming_events))
     WHERE type = 'PushEvent'),
 days AS (
-    SELECT event_time::DATE AS event_date, count(*) AS pushes, avg(avg_commit_wordcount) AS mean_wordcount
+    SELECT event_time::DATE AS event_date, count(*) AS pushes,
+        avg(avg_commit_wordcount) AS mean_wordcount
     FROM push_words WHERE avg_commit_wordcount < 15 GROUP BY 1)
 SELECT *, EXISTS (FROM touched WHERE day IS NOT DISTINCT FROM event_date) AS rewritten FROM days"""
 
@@ -145,7 +154,8 @@ SELECT line_id, file_name, CASE
     WHEN (doc ->> '$.type') = 'PushEvent' AND (
         {json_integer_sql("$.payload.size")} IS NULL
         OR json_type(doc, '$.payload.commits') IS DISTINCT FROM 'ARRAY'
-        OR list_count(doc ->> '$.payload.commits[*].message') < json_array_length(doc, '$.payload.commits')
+        OR list_count(doc ->> '$.payload.commits[*].message')
+            < json_array_length(doc, '$.payload.commits')
     ) THEN 'bad_push' END AS reason
 FROM lines WHERE NOT blank AND reason IS NOT NULL"""
 
@@ -159,11 +169,13 @@ ARCHIVE_HOUR_AUDIT_SQL = rf"""WITH {LINES},
 facts AS (
     SELECT blank, doc, {json_integer_sql("$.id")} AS id,
         {event_time_sql("(doc ->> '$.created_at')")} AS event_time,
-        try_strptime(regexp_extract(file_name, '^(\d\d\d\d-\d\d-\d\d-\d\d?)\.json(\.gz)?$', 1), '%Y-%m-%d-%H')
+        try_strptime(regexp_extract(file_name, '^(\d\d\d\d-\d\d-\d\d-\d\d?)\.json(\.gz)?$', 1),
+            '%Y-%m-%d-%H')
             AS file_hour
     FROM lines WHERE file_hour IS NOT NULL),
 hours AS (
-    SELECT unnest(generate_series(min(file_hour), max(file_hour), INTERVAL 1 HOUR)) AS file_hour FROM facts)
+    SELECT unnest(generate_series(min(file_hour), max(file_hour), INTERVAL 1 HOUR)) AS file_hour
+    FROM facts)
 SELECT file_hour, count(blank) AS total_lines, count(*) FILTER (blank) AS blank_lines,
     count(*) FILTER (NOT blank AND doc IS NULL) AS malformed_lines, count(doc) AS event_lines,
     count(*) FILTER (event_time < file_hour) AS late_events,

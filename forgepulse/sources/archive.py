@@ -48,7 +48,7 @@ def read_lines(
     only: Sequence[files.Entry] | None = None,
     gzip_bytes_per_task: int = GZIP_BYTES_PER_TASK,
 ) -> DataFrame:
-    """Every ``line`` that is not blank, from the whole folder or from ``only`` some of its files."""
+    """Every ``line`` that is not blank, from the whole folder or ``only`` some of its files."""
     chosen = list_files(spark, folder) if only is None else only
     paths = [folder] if only is None else [files.child(folder, entry.name) for entry in only]
     lines = non_blank_lines(spark.read.text([files.literal(path) for path in paths], lineSep="\n"))
@@ -97,7 +97,9 @@ def discover_schema(lines: DataFrame, known: StructType = EVENT_SCHEMA) -> Struc
     return evolution.merge(EVENT_SCHEMA, found, standard_unless_quoted)
 
 
-def parse_events(lines: DataFrame, schema: StructType, on_malformed: OnMalformed = "keep") -> DataFrame:
+def parse_events(
+    lines: DataFrame, schema: StructType, on_malformed: OnMalformed = "keep"
+) -> DataFrame:
     """One row for each line, with the fields of ``schema`` and then ``corrupt_line``.
 
     A line that is not a JSON object has its text in ``corrupt_line`` and nulls elsewhere, unless

@@ -57,7 +57,8 @@ class _Manifest:
 class Table:
     """A table at a local path or object-store address, in one of Spark's file formats.
 
-    Finished tables that other tools wrote, including Delta tables, can be read but not changed.
+    Finished tables that other tools wrote can be read but not changed. Delta tables keep a log of
+    their own, so they get no manifest: they can be read and written whole, but not changed in part.
     """
 
     spark: SparkSession
@@ -101,13 +102,16 @@ class Table:
 
     def create(self, schema: StructType, partition_by: str | None = None) -> None:
         """Start an empty table, unless there is a finished one already."""
-        if not self.is_finished():
+        if self._manifest_to_change().version == 0:
             self._publish(_Manifest(1, schema.toNullable().jsonValue(), partition_by))
 
     def write(
         self, rows: DataFrame, partition_by: str | None = None, notes: Notes | None = None
     ) -> None:
         """Make ``rows`` the whole content of the table."""
+        if self.format == "delta" and not notes:
+            rows.write.save(self.location, "delta", "overwrite", partition_by, overwriteSchema=True)
+            return
         base = self._manifest_to_change()
         emptied = replace(base, partition_by=partition_by, folders=[], retyped=[])
         self._add(emptied, rows, rows.schema, notes)
@@ -138,6 +142,12 @@ class Table:
         retyped = [{**part, "folders": kept(part["folders"])} for part in base.retyped]
         self._extend(replace(base, folders=kept(base.folders), retyped=retyped), rows, notes)
 
+    def compact(self) -> None:
+        """Rewrite the many small files that appends leave as few large ones. Notes are kept."""
+        partition_by = self._manifest_to_change().partition_by
+        rows = self.read().hint("rebalance", *filter(None, [partition_by]))
+        self.write(rows, partition_by)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and stopped writes, for a retention policy to clear away.
 
@@ -156,9 +166,13 @@ class Table:
 
     def _manifest(self) -> _Manifest:
         newest = files.last_match(self.spark, files.child(self.location, _MANIFESTS), "*.json")
-        return _Manifest(**json.loads(files.read_text(self.spark, newest))) if newest else _Manifest()
+        if newest is None:
+            return _Manifest()
+        return _Manifest(**json.loads(files.read_text(self.spark, newest)))
 
     def _manifest_to_change(self) -> _Manifest:
+        if self.format == "delta":
+            raise ValueError("Jobs that change a table in part need a file format such as Parquet")
         manifest = self._manifest()
         if manifest.version == 0 and self._is_foreign():
             raise WriteConflictError(f"{self.location} holds a table that another tool wrote")
@@ -186,7 +200,9 @@ class Table:
             rows = evolution.conform(rows, widened)
         self._add(base, rows, widened, notes)
 
-    def _add(self, base: _Manifest, rows: DataFrame, schema: StructType, notes: Notes | None) -> None:
+    def _add(
+        self, base: _Manifest, rows: DataFrame, schema: StructType, notes: Notes | None
+    ) -> None:
         """Write rows to a new folder, then publish it together with the folders of ``base``."""
         version = base.version + 1
         folder = f"v{version}-{uuid4().hex[:8]}"
@@ -209,7 +225,10 @@ class Table:
 
     def _read_version(self, manifest: _Manifest) -> DataFrame:
         current = self._read_folders(manifest.schema, manifest.folders)
-        earlier = [evolution.conform(self._read_folders(**part), current.schema) for part in manifest.retyped]
+        earlier = [
+            evolution.conform(self._read_folders(**part), current.schema)
+            for part in manifest.retyped
+        ]
         return _recoded(reduce(DataFrame.union, earlier, current), manifest.partition_by, _unescape)
 
     def _read_folders(self, schema: dict, folders: list[str]) -> DataFrame:
@@ -228,10 +247,10 @@ def _recoded(rows: DataFrame, name: str | None, recode: Callable[[Column], Colum
 
 
 def _escape(text: Column) -> Column:
-    """Mark the text that would come back from a partition folder's name as null."""
-    at_risk = text.isin("", _NULL_PARTITION) | text.startswith("~")
-    return F.when(at_risk, F.concat(F.lit("~"), text)).otherwise(text)
+    """Encode text that a folder name might not preserve; an empty one would come back as null."""
+    is_plain = text.rlike(r"\A[A-Za-z0-9][\w-]*\z")
+    return F.when(is_plain, text).otherwise(F.concat(F.lit("~"), F.url_encode(text)))
 
 
 def _unescape(text: Column) -> Column:
-    return F.when(text.startswith("~"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith("~"), F.url_decode(F.substr(text, F.lit(2)))).otherwise(text)

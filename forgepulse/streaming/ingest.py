@@ -12,14 +12,19 @@ from forgepulse.streaming.runner import RunOptions, append_to_files, archive_str
 
 
 def ingest_continuously(
-    source: str, table: Table, files_per_batch: int | None = None, options: RunOptions = RunOptions()
+    source: str,
+    table: Table,
+    files_per_batch: int | None = None,
+    options: RunOptions = RunOptions(),
 ) -> StreamingQuery:
     """Append every line of the archive's files as they land. A malformed line is a row of nulls."""
     events = archive_stream(table.spark, source, files_per_batch=files_per_batch)
     return append_to_files(events, table, options)
 
 
-def append_first_copies(events: DataFrame, table: Table, options: RunOptions = RunOptions()) -> StreamingQuery:
+def append_first_copies(
+    events: DataFrame, table: Table, options: RunOptions = RunOptions()
+) -> StreamingQuery:
     """Append each event the first time that its id is seen.
 
     A copy may come at any later time, so no id is ever forgotten. The state holds only the ids.

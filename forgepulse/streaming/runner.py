@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from forgepulse.errors import WriteConflictError
 from forgepulse.schema import EVENT_SCHEMA
 from forgepulse.session import temporary_settings
 from forgepulse.sources import archive, files
@@ -64,8 +65,9 @@ def archive_stream(
 
 
 def append_to_files(rows: DataFrame, table: Table, options: RunOptions) -> StreamingQuery:
-    """Append a stream through Spark's file sink, whose log hides the files of unfinished batches."""
-    return _start(rows.writeStream.format(table.format).option("path", table.location), table, options)
+    """Append through Spark's file sink, whose log hides the files of unfinished batches."""
+    writer = rows.writeStream.format(table.format).option("path", table.location)
+    return _start(writer, table, options)
 
 
 def apply_batches(
@@ -78,7 +80,8 @@ def apply_batches(
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        notes = {"batch": batch_id}
+        stream_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        notes = {"stream": stream_id, "batch": batch_id}
         if not has_batch(table, notes):
             apply(batch, notes)
 
@@ -86,8 +89,15 @@ def apply_batches(
 
 
 def has_batch(table: Table, notes: Notes) -> bool:
-    """Whether the batch that these notes describe is in the table already."""
-    return table.notes().get("batch", -1) >= notes["batch"]
+    """Whether the batch that these notes describe is in the table already.
+
+    A stream that has lost its checkpoint numbers its batches from 0 again. Going on would skip new
+    rows or double old ones, so that is refused.
+    """
+    applied = table.notes()
+    if applied.get("stream", notes["stream"]) != notes["stream"]:
+        raise WriteConflictError(f"{table.location} was fed by a stream with another checkpoint")
+    return applied.get("batch", -1) >= notes["batch"]
 
 
 def _paced(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -101,7 +111,7 @@ def _start(writer: DataStreamWriter, table: Table, options: RunOptions) -> Strea
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", files.child(table.location, "_checkpoint"))
-    # A query copies the session's settings when it starts, so the caller's session is left as it was.
+    checkpoint = files.child(table.location, "_checkpoint")
+    # A query copies the session's settings when it starts, so they can be put back at once.
     with temporary_settings(table.spark, settings):
-        return writer.start()
+        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)

@@ -39,8 +39,9 @@ def maintain_trending(
         raise ValueError(f"The length, {length}, must be a whole number of slides of {slide}")
     slide_seconds, length_seconds = int(slide.total_seconds()), int(length.total_seconds())
     days_spanned = math.ceil(length_seconds / SECONDS_PER_DAY)
+    slot_start = F.timestamp_seconds(period_number("event_time", slide_seconds) * slide_seconds)
     single_events = timed_by_repository(events).select(
-        F.timestamp_seconds(period_number("event_time", slide_seconds) * slide_seconds).alias("slot"),
+        slot_start.alias("slot"),
         "repository",
         F.lit(1).cast("long").alias("number_of_events"),
         _day_number("event_time").alias("day_number"),
@@ -60,8 +61,9 @@ def maintain_trending(
         in_windows = slots.read_partitions(_shifted(start_days, range(days_spanned + 1))).select(
             window["start"].alias("window_start"), "repository", "number_of_events"
         )
+        counts = _summed(in_windows.where(is_affected))
         order = ranking_order("number_of_events", "repository")
-        leaders = top_per_group(_summed(in_windows.where(is_affected)), "window_start", order, limit)
+        leaders = top_per_group(counts, "window_start", order, limit)
         ranking.write(ranking.read().where(~is_affected).unionByName(leaders), notes=notes)
 
     return apply_batches(single_events, ranking, rank_again, options)

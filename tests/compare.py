@@ -16,7 +16,9 @@ def run_duckdb(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            connection.read_parquet(
+                str(path / "*.parquet" if path.is_dir() else path)
+            ).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -54,7 +56,9 @@ def _plain(value: object) -> object:
 
 
 def _order(row: tuple) -> list[tuple]:
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [
+        (value is None, round(value, 6) if isinstance(value, float) else value) for value in row
+    ]
 
 
 def _same(found: object, wanted: object) -> bool:

@@ -48,7 +48,17 @@ UNREADABLE_TIMES = [
     "2024-03-04T25:00:00Z",
     "2024-03-04T10:00:00Z\n",
 ]
-BROKEN_LINES = ["", "   ", "\t", "oops", "[]", '[{"id": 1}]', "null", '{"id": 1} x', '{"id": 1}{"id": 2}']
+BROKEN_LINES = [
+    "",
+    "   ",
+    "\t",
+    "oops",
+    "[]",
+    '[{"id": 1}]',
+    "null",
+    '{"id": 1} x',
+    '{"id": 1}{"id": 2}',
+]
 FILE_NAMES = [
     "2024-03-02-9.json.gz",
     "2024-03-02-10.json",
@@ -67,7 +77,7 @@ def write(folder: Path, **rows: list[dict]) -> str:
 
 
 def write_awkward(folder: Path, seed: int = 1) -> str:
-    """A dataset full of nulls, ties and look-alikes, in which one event makes a third of the log."""
+    """A dataset full of nulls, ties and look-alikes, in which one event is a third of the log."""
     rng = random.Random(seed)
     events = [_event(rng, id) for id in range(900)]
     events[0] |= {"type": schema.PUSH, "payload": {"size": 9, "commits": [{"message": "a b c"}]}}

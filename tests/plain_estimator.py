@@ -41,7 +41,9 @@ def describe(values: list[float]) -> Sample:
 
 
 def draw(group: Group, expected_size: float, draw_no: int) -> Sample:
-    return describe([value for value, draws in group if draws[draw_no] < expected_size / len(group)])
+    return describe(
+        [value for value, draws in group if draws[draw_no] < expected_size / len(group)]
+    )
 
 
 def estimate(group: Group, tolerance: float, pilot_size: int) -> dict:
@@ -73,7 +75,9 @@ def estimate(group: Group, tolerance: float, pilot_size: int) -> dict:
     }
 
 
-def estimate_iteratively(group: Group, tolerance: float, size: float, max_draws: int) -> list[Sample]:
+def estimate_iteratively(
+    group: Group, tolerance: float, size: float, max_draws: int
+) -> list[Sample]:
     samples = []
     for draw_no in range(1, max_draws + 1):
         last = draw(group, size if draw_no < max_draws else len(group), draw_no)

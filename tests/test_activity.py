@@ -39,7 +39,11 @@ def test_counter_readings_are_ordered_by_instant_not_by_text(spark):
 
 def test_previous_position_reaches_below_the_cut_but_not_over_a_missing_day(spark):
     names_by_day = {4: "aabbc", 5: "ccb", 7: "c"}
-    log = [event(0, "X", name, at("12:00", day)) for day, names in names_by_day.items() for name in names]
+    log = [
+        event(0, "X", name, at("12:00", day))
+        for day, names in names_by_day.items()
+        for name in names
+    ]
     expected = [
         (date(2024, 3, 4), 1, "a", 2, None, 0),
         (date(2024, 3, 5), 1, "c", 2, 3, 1),

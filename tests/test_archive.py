@@ -63,12 +63,19 @@ def test_damaged_lines_are_judged_as_python_judges_them(spark):
         cut, other = sorted(rng.sample(range(len(text)), 2))
         inserted = rng.choice('{}[]",:\\ 0e.-\t')
         choices = [text[:cut], text[cut:], text[cut:other], text[:cut] + text[other:]]
-        return rng.choice([*choices, text[:cut] + inserted + text[cut:], text[:cut] + text[cut + 1 :]])
+        return rng.choice(
+            [*choices, text[:cut] + inserted + text[cut:], text[:cut] + text[cut + 1 :]]
+        )
 
     rng = random.Random(5)
-    sound = [json.dumps(push(10, messages=['a "b"', "é\n"])), json.dumps(pull_request(20, base=("C", 10)))]
+    sound = [
+        json.dumps(push(10, messages=['a "b"', "é\n"])),
+        json.dumps(pull_request(20, base=("C", 10))),
+    ]
     lines = list({damaged(rng.choice(sound)) for _ in range(8000)})
-    parsed = archive.with_event(frame(spark, [(line,) for line in lines], "line string"), EVENT_SCHEMA)
+    parsed = archive.with_event(
+        frame(spark, [(line,) for line in lines], "line string"), EVENT_SCHEMA
+    )
     verdicts = dict(tuples(parsed.select("line", F.col("event").isNotNull())))
     assert verdicts == {line: is_object(line) for line in lines}
 
@@ -77,7 +84,9 @@ def test_description_merges_the_types_of_all_objects_and_only_those(spark, tmp_p
     first = {"n": 1, "x": 1, "mixed": 1, "shape": {"a": 1}, "blank": "", "null": None, "none": []}
     second = {"n": 10**25, "x": 1e3, "mixed": True, "shape": 2, "blank": 3, "N": False, "bare": {}}
     nested = '{"deep": [[{"a": null}], [{"a": 1.0, "b": [true]}]], "twice": 1, "twice": 2}'
-    folder = write_archive(tmp_path, {"a.json": [first, *NOT_OBJECTS], "b.json.gz": [second, nested]})
+    folder = write_archive(
+        tmp_path, {"a.json": [first, *NOT_OBJECTS], "b.json.gz": [second, nested]}
+    )
     expected = [
         ("n", "bigint"),
         ("N", "boolean"),
@@ -103,7 +112,9 @@ def test_one_odd_line_does_not_spoil_the_stored_fields_of_others(spark, tmp_path
     odd = {"id": "2", "repo": "text", "Type": "other", "a.b": 1, "corrupt_line": "mine"}
     folder = write_archive(tmp_path / "source", {"a.json": [push(1), odd]})
     table.write(archive.read_archive(spark, folder))
-    stored = table.read().select("id", "repo.name", "Type_", "`a.b`", "corrupt_line_", "corrupt_line")
+    stored = table.read().select(
+        "id", "repo.name", "Type_", "`a.b`", "corrupt_line_", "corrupt_line"
+    )
     assert_rows(stored, [(1, "a/x", None, None, None, None), (2, None, "other", 1, "mine", None)])
 
 

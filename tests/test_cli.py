@@ -34,7 +34,9 @@ def test_reports_and_sql_over_the_prepared_events(run, folder):
 
 
 def test_estimates_over_the_prepared_tables(run, folder):
-    estimate = run("estimate", folder / "events", "payload.size", "--by", "kind=lower(type)", "--key", "id")
+    estimate = run(
+        "estimate", folder / "events", "payload.size", "--by", "kind=lower(type)", "--key", "id"
+    )
     assert "|pushevent|3.0|2|2|" in estimate
     panel = run("accuracy", "hourly", folder / "hourly_commit_count", "--metric-rows")
     assert "|0|population_mean|6.0|" in panel
@@ -43,6 +45,7 @@ def test_estimates_over_the_prepared_tables(run, folder):
 def test_describing_and_ingesting_the_archive(run, folder, tmp_path):
     assert "|public|boolean|" in run("describe", folder / "source")
     assert "1newfiles" in run("ingest", folder / "source", tmp_path / "events")
+    assert "/events/v1-" in run("compact", tmp_path / "events")
     assert "0newfiles" in run("ingest", folder / "source", tmp_path / "events")
 
 
@@ -50,13 +53,17 @@ def test_merging_deliveries_that_lack_the_archives_extra_fields(spark, run, fold
     pq.write_table(arrow_table([delivered(push(1, size=9), 6)], DELIVERY_SCHEMA), tmp_path / "new")
     run("merge", folder / "events", tmp_path / "new", tmp_path / "merged")
     merged = Table(spark, str(tmp_path / "merged")).read()
-    assert_rows(merged.select("id", "payload.size", "public"), [(1, 9, None), (2, 4, True), (3, None, None)])
+    assert_rows(
+        merged.select("id", "payload.size", "public"), [(1, 9, None), (2, 4, True), (3, None, None)]
+    )
 
 
 def test_one_stream_can_feed_the_next(spark, run, folder, tmp_path):
     run("stream", "archive", folder / "source", tmp_path)
     run("stream", "hourly", tmp_path / "events", tmp_path)
-    assert_rows(Table(spark, str(tmp_path / "hourly_commit_count")).read().select("commit_count"), [(6,)])
+    assert_rows(
+        Table(spark, str(tmp_path / "hourly_commit_count")).read().select("commit_count"), [(6,)]
+    )
 
 
 def test_a_ready_made_job_can_store_its_result(spark, run, sample_dir, tmp_path):

@@ -39,7 +39,9 @@ def data_dir(request):
 
 @cache
 def true_rows(selection: str, data_dir: str) -> list[tuple]:
-    return tuples(run_duckdb(f"WITH {ACTIVITY}, {PUSH_WORDS}, {HOURLY} SELECT {selection}", data_dir))
+    return tuples(
+        run_duckdb(f"WITH {ACTIVITY}, {PUSH_WORDS}, {HOURLY} SELECT {selection}", data_dir)
+    )
 
 
 def true_values(selection: str, data_dir: str) -> dict[object, list[float]]:
@@ -56,7 +58,9 @@ def assert_near_true_mean(row: dict, values: list[float]) -> None:
 def assert_sound_estimate(row: dict, values: list[float], tolerance: float) -> None:
     assert row["population_size"] == len(values)
     if row["used_all_data"]:
-        assert (row["sample_size"], row["sample_mean"]) == pytest.approx(describe(values)[:2], abs=1e-5)
+        assert (row["sample_size"], row["sample_mean"]) == pytest.approx(
+            describe(values)[:2], abs=1e-5
+        )
     else:
         assert row["theoretical_tol"] <= tolerance
         assert_near_true_mean(row, values)
@@ -74,7 +78,9 @@ def test_estimated_means_are_near_the_true_ones(spark, data_dir, query):
 def test_copies_of_one_event_are_drawn_apart(spark, awkward_dir):
     used = records(estimates.approx_mean_rows(spark, awkward_dir))
     sample = describe([row["size"] for row in used])
-    assert sample == pytest.approx([used[0][name] for name in ("sample_size", "sample_mean", "theoretical_tol")])
+    assert sample == pytest.approx(
+        [used[0][name] for name in ("sample_size", "sample_mean", "theoretical_tol")]
+    )
     pilot_size = estimates.approx_mean(spark, awkward_dir).first()["pilot_size"]
     assert pilot_size == pytest.approx(60, abs=3 * math.sqrt(60))
 
@@ -86,7 +92,12 @@ def test_every_request_gets_a_row(spark, sample_dir):
     }
     requests = records(run_duckdb("FROM estimate_requests ORDER BY request_id", sample_dir))
     answers = records(estimates.estimate_request_batch(spark, sample_dir).orderBy("request_id"))
-    assert {answer["status"] for answer in answers} == {"ok", "bad_column", "bad_tolerance", "bad_pilot"}
+    assert {answer["status"] for answer in answers} == {
+        "ok",
+        "bad_column",
+        "bad_tolerance",
+        "bad_pilot",
+    }
     for request, answer in zip(requests, answers, strict=True):
         if answer["status"] == "ok":
             assert_sound_estimate(answer, truth[request["source_table"]], request["tolerance"])
@@ -102,7 +113,9 @@ def test_stratified_sample_keeps_small_repositories_whole(spark, sample_dir):
     sizes = dict(true_rows("repository, count(*) FROM activity GROUP BY 1", sample_dir))
     sample = records(estimates.stratified_sample(spark, sample_dir))
     drawn = Counter(row["repository"] for row in sample)
-    assert all(drawn[name] == size if size <= 30 else 10 < drawn[name] < 60 for name, size in sizes.items())
+    assert all(
+        drawn[name] == size if size <= 30 else 10 < drawn[name] < 60 for name, size in sizes.items()
+    )
     for row in sample:
         size = sizes[row["repository"]]
         assert (row["group_size"], row["weight"]) == (size, max(1, size / 30))
@@ -124,11 +137,15 @@ def test_stratified_mean_is_within_its_true_standard_error(spark, data_dir):
     strata = list(true_values(selection, data_dir).values())
     sizes = [min(len(values), max(100, 0.02 * len(values))) for values in strata]
     total = sum(map(len, strata))
-    variance = sum(statistics.pvariance(x) * (len(x) / total) ** 2 / n for x, n in zip(strata, sizes))
+    variance = sum(
+        statistics.pvariance(x) * (len(x) / total) ** 2 / n for x, n in zip(strata, sizes)
+    )
     found = estimates.stratified_mean(spark, data_dir).first()
     assert found[:3] == pytest.approx((len(strata), total, sum(map(sum, strata)) / total))
     assert found["sample_size"] == pytest.approx(sum(sizes), abs=4 * math.sqrt(sum(sizes)))
-    assert found["estimated_mean"] == pytest.approx(found["population_mean"], abs=4 * math.sqrt(variance))
+    assert found["estimated_mean"] == pytest.approx(
+        found["population_mean"], abs=4 * math.sqrt(variance)
+    )
     assert 0.4 < found["standard_error"] / math.sqrt(variance) < 2.5
 
 
@@ -155,14 +172,22 @@ def test_stored_tiers_have_their_expected_sizes_and_means(spark, sample_dir):
         assert_near_true_mean(row, values)
     assert list(found[-1].values())[2:] == pytest.approx(describe(values))
 
-    smallest_good = next(row for row in found if row["sample_size"] >= 30 and row["theoretical_tol"] <= 0.1)
+    smallest_good = next(
+        row for row in found if row["sample_size"] >= 30 and row["theoretical_tol"] <= 0.1
+    )
     del smallest_good["population_size"]
-    assert records(estimates.approx_mean_from_tiers(spark, sample_dir)) == [pytest.approx(smallest_good)]
+    assert records(estimates.approx_mean_from_tiers(spark, sample_dir)) == [
+        pytest.approx(smallest_good)
+    ]
 
 
 def test_approximate_quartiles_have_the_right_ranks_and_exact_whiskers(spark, data_dir):
-    selection = "hour(event_time) AS k, avg_commit_wordcount AS x FROM push_words WHERE x IS NOT NULL"
-    truth, found = true_values(selection, data_dir), tuples(commits.approx_box_stats(spark, data_dir))
+    selection = """hour(event_time) AS k, avg_commit_wordcount AS x
+        FROM push_words WHERE x IS NOT NULL"""
+    truth, found = (
+        true_values(selection, data_dir),
+        tuples(commits.approx_box_stats(spark, data_dir)),
+    )
     assert len(found) == len(truth)
     for hour, size, q1, median, q3, *whiskers_and_outliers in found:
         values = truth[hour]
@@ -177,14 +202,19 @@ def test_approximate_quartiles_have_the_right_ranks_and_exact_whiskers(spark, da
 
 def test_active_counts_are_exact_while_the_names_fit_the_sketch(spark, data_dir):
     selection = """day, count(*) FILTER (age = 0), count(DISTINCT repository) FILTER (age = 0),
-            count(DISTINCT login) FILTER (age = 0), count(DISTINCT repository), count(DISTINCT login)
+            count(DISTINCT login) FILTER (age = 0), count(DISTINCT repository),
+            count(DISTINCT login)
         FROM (SELECT *, unnest(range(7))::INT AS age FROM activity WHERE event_time IS NOT NULL),
             (SELECT event_time::DATE + age AS day)
         GROUP BY day HAVING min(age) = 0 ORDER BY day"""
-    assert sorted(tuples(activity.approx_active_repos(spark, data_dir))) == true_rows(selection, data_dir)
+    assert sorted(tuples(activity.approx_active_repos(spark, data_dir))) == true_rows(
+        selection, data_dir
+    )
 
 
 def test_heavy_repositories_are_exact_while_the_names_fit_the_sketch(spark, data_dir):
     selection = """row_number() OVER (ORDER BY count(*) DESC, repository), repository, count(*)
         FROM activity WHERE repository IS NOT NULL GROUP BY repository ORDER BY 1 LIMIT 15"""
-    assert sorted(tuples(activity.approx_heavy_repos(spark, data_dir))) == true_rows(selection, data_dir)
+    assert sorted(tuples(activity.approx_heavy_repos(spark, data_dir))) == true_rows(
+        selection, data_dir
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.errors import MissingColumnError
 from forgepulse.estimation import panels, tolerance
-from forgepulse.estimation.iterative import estimate_mean_iteratively
+from forgepulse.estimation.iterative import estimate_mean_iteratively, rows_used_iteratively
 from forgepulse.estimation.population import Population
 from forgepulse.estimation.requests import Source, answer_requests
 from forgepulse.schema import ESTIMATE_REQUEST_SCHEMA
@@ -60,7 +60,9 @@ def whole(rows):
 def assert_agrees(found: dict, expected: dict) -> None:
     shared = found.keys() & expected.keys()
     assert len(shared) >= 8
-    assert {name: found[name] for name in shared} == pytest.approx({name: expected[name] for name in shared})
+    assert {name: found[name] for name in shared} == pytest.approx(
+        {name: expected[name] for name in shared}
+    )
 
 
 @pytest.mark.parametrize("many_groups", [False, True])
@@ -76,7 +78,9 @@ def test_every_group_follows_the_rule(request, by_kind, groups, many_groups):
 
 
 def test_audit_of_odd_groups_by_hand(by_kind):
-    audit = tolerance.audit_mean(by_kind, 0.1, pilot_size=100).where("kind IS NULL OR kind NOT LIKE 'g%'")
+    audit = tolerance.audit_mean(by_kind, 0.1, pilot_size=100).where(
+        "kind IS NULL OR kind NOT LIKE 'g%'"
+    )
     figures = ["kind", "outcome", "sample_mean", "error", "sample_fraction", "theoretical_tol"]
     expected = [
         ("no values", "exact_size", None, None, None, 0.0),
@@ -90,7 +94,9 @@ def test_audit_of_odd_groups_by_hand(by_kind):
     assert_rows(audit.select(figures), expected)
 
 
-@pytest.mark.parametrize(("target", "pilot_size"), [(0.9, 60), (0.1, 60), (0.001, 60), (0, 60), (0.2, 1)])
+@pytest.mark.parametrize(
+    ("target", "pilot_size"), [(0.9, 60), (0.1, 60), (0.001, 60), (0, 60), (0.2, 1)]
+)
 def test_the_whole_table_follows_the_rule(whole, everything, target, pilot_size):
     (found,) = records(tolerance.estimate_mean(whole, target, pilot_size))
     assert_agrees(found, plain.estimate(everything, target, pilot_size))
@@ -110,7 +116,10 @@ def test_an_empty_table_gives_one_exact_row_and_no_rows_used(rows):
 
 def test_samples_depend_on_the_seed_but_not_on_partitioning(rows, whole):
     expected = tuples(tolerance.estimate_mean(whole, 0.5))
-    assert_rows(tolerance.estimate_mean(Population(rows.repartition(7), "value", row_key=["id"]), 0.5), expected)
+    assert_rows(
+        tolerance.estimate_mean(Population(rows.repartition(7), "value", row_key=["id"]), 0.5),
+        expected,
+    )
     reseeded = tolerance.estimate_mean(Population(rows, "value", row_key=["id"], seed=1), 0.5)
     assert reseeded.first()["sample_mean"] != pytest.approx(expected[0][0])
 
@@ -124,7 +133,11 @@ def test_identical_rows_without_a_key_are_drawn_one_by_one(spark):
 
 def test_previews_take_the_first_groups_or_some_rows(rows):
     first_groups = Population(rows, "value", {"kind": "kind"}, ["id"], max_groups=3)
-    assert sorted(row["kind"] for row in tolerance.audit_mean(first_groups).collect()) == ["constant", "g0", "g1"]
+    assert sorted(row["kind"] for row in tolerance.audit_mean(first_groups).collect()) == [
+        "constant",
+        "g0",
+        "g1",
+    ]
     some_rows = Population(rows.dropna(), "value", row_key=["id"], max_rows=500)
     assert tolerance.estimate_mean(some_rows, 0).first()["population_size"] == 500
 
@@ -136,8 +149,12 @@ def test_rows_used_reproduce_each_estimate(by_kind, groups):
         expected = plain.estimate(group, 0.25, 30)
         own = [row for row in used if row["kind"] == kind]
         sample = plain.describe([row["value"] for row in own])
-        assert (sample.size, sample.mean) == pytest.approx((expected["sample_size"], expected["sample_mean"]))
-        assert {(row["outcome"], row["sample_size"]) for row in own} <= {(expected["outcome"], sample.size)}
+        assert (sample.size, sample.mean) == pytest.approx(
+            (expected["sample_size"], expected["sample_mean"])
+        )
+        assert {(row["outcome"], row["sample_size"]) for row in own} <= {
+            (expected["outcome"], sample.size)
+        }
 
 
 def test_each_step_of_a_sweep_equals_a_single_estimate(whole, everything):
@@ -156,12 +173,25 @@ def test_each_group_resamples_until_it_is_done(by_kind, groups, max_draws):
         previous = samples[-2] if len(samples) > 1 else plain.Sample(None, None, None)
         assert row["sample_sizes"] == [sample.size for sample in samples]
         assert row["rounds"] == len(samples)
-        assert (row["sample_size"], row["sample_mean"], row["theoretical_tol"]) == pytest.approx(samples[-1])
-        assert (row["previous_size"], row["previous_tol"]) == pytest.approx((previous.size, previous.tol))
+        assert (
+            row["sample_size"],
+            row["sample_mean"],
+            row["theoretical_tol"],
+        ) == pytest.approx(samples[-1])
+        assert (row["previous_size"], row["previous_tol"]) == pytest.approx(
+            (previous.size, previous.tol)
+        )
         assert row["used_all_data"] == (row["sample_size"] == len(groups[row["kind"]]))
     assert max(row["rounds"] for row in found) >= min(max_draws, 3)
 
 
+def test_the_rows_of_the_last_draw_can_be_had(whole, everything):
+    samples = plain.estimate_iteratively(everything, 0.2, 10, 10)
+    used = records(rows_used_iteratively(whole, 0.2, first_size=10))
+    assert len(samples) > 1 and list(used[0]) == ["id", "kind", "value"]
+    assert plain.describe([row["value"] for row in used]) == pytest.approx(samples[-1])
+
+
 def test_requests_are_validated_and_each_answered_to_its_own_settings(spark, rows):
     cases = [
         (("t", "value", 0.1, None, None), (0.1, 60)),
@@ -183,7 +213,9 @@ def test_requests_are_validated_and_each_answered_to_its_own_settings(spark, row
     sources = {"t": Source(rows, "value", ["id"]), "empty": Source(rows.limit(0), "value", ["id"])}
     answers = answer_requests(spark.createDataFrame(requests, ESTIMATE_REQUEST_SCHEMA), sources)
     values = {"t": plain.groups_of(rows, "value", [F.xxhash64("id")])[0], "empty": []}
-    for answer, (request, expected) in zip(records(answers.orderBy("request_id")), cases, strict=True):
+    for answer, (request, expected) in zip(
+        records(answers.orderBy("request_id")), cases, strict=True
+    ):
         if isinstance(expected, str):
             assert list(answer.values())[1:] == [expected] + [None] * 8
         else:
@@ -204,7 +236,9 @@ def test_panel_offers_its_figures_as_metric_rows(whole):
     panel = panels.accuracy_panel(whole, 0.5)
     figures = panel.first()
     assert figures["abs_error"] == figures["error"] * figures["population_mean"] > 0
-    assert_rows(panels.as_metric_rows(panel), [(name, figures[name]) for name in panels.PANEL_METRICS])
+    assert_rows(
+        panels.as_metric_rows(panel), [(name, figures[name]) for name in panels.PANEL_METRICS]
+    )
 
 
 def test_bad_arguments_are_rejected(rows, whole):

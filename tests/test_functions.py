@@ -18,6 +18,10 @@ def evaluate(spark, expression, values, data_type="string"):
     return [result for (result,) in tuples(rows.select(expression.alias("result")))]
 
 
+def word_count(message):
+    return words.mean_word_count(F.array(message))
+
+
 def test_event_time_reads_iso_8601_and_nothing_else(spark):
     expected = {
         "2024-03-04T03:13:18Z": datetime(2024, 3, 4, 3, 13, 18),
@@ -80,7 +84,7 @@ def test_word_count_by_hand(spark):
         "a" + " " * 60_000 + "b ": 60_001,
         None: None,
     }
-    assert evaluate(spark, words.word_count("x"), expected) == list(expected.values())
+    assert evaluate(spark, word_count("x"), expected) == list(expected.values())
 
 
 def test_white_space_is_what_python_strips():
@@ -91,7 +95,7 @@ def test_white_space_is_what_python_strips():
 @given(st.lists(st.text(words.WHITE_SPACE + "      aé\u200b\U0001f600"), min_size=40, max_size=60))
 def test_word_count_agrees_with_python(spark, messages):
     expected = [message.strip().count(" ") + 1 for message in messages]
-    assert evaluate(spark, words.word_count("x"), messages) == expected
+    assert evaluate(spark, word_count("x"), messages) == expected
 
 
 def test_mean_word_count_of_empty_and_incomplete_lists(spark):
@@ -114,7 +118,11 @@ def test_precision_ignores_the_sign_and_is_undefined_at_mean_zero(spark):
 
 def test_draws_are_uniform_and_independent(spark):
     ticket = draws.ticket(1, "id")
-    columns = [draws.uniform(ticket, 1), draws.uniform(ticket, 2), draws.uniform(draws.ticket(2, "id"), 1)]
+    columns = [
+        draws.uniform(ticket, 1),
+        draws.uniform(ticket, 2),
+        draws.uniform(draws.ticket(2, "id"), 1),
+    ]
     first, next_draw, other_seed = zip(*tuples(spark.range(20_000).select(columns)))
     assert 0 <= min(first) and max(first) < 1
     assert statistics.quantiles(first, n=4) == pytest.approx([0.25, 0.5, 0.75], abs=0.015)
@@ -125,7 +133,9 @@ def test_draws_are_uniform_and_independent(spark):
 @pytest.mark.parametrize("mean", [1, 32, 5000])
 def test_poisson_counts_have_equal_mean_and_variance(spark, mean):
     first, second = (draws.uniform(draws.ticket(1, "id"), draw_no) for draw_no in (1, 2))
-    count = draws.unit_poisson(first) if mean == 1 else draws.large_poisson(F.lit(mean), first, second)
+    count = (
+        draws.unit_poisson(first) if mean == 1 else draws.large_poisson(F.lit(mean), first, second)
+    )
     counts = spark.range(100_000).select(count.alias("n"))
     average, variance = counts.agg(F.avg("n"), F.variance("n")).first()
     assert average == pytest.approx(mean, abs=5 * (mean / 100_000) ** 0.5)

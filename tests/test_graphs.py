@@ -26,7 +26,9 @@ def assert_true_influence(result, links):
     linked = np.zeros((len(names), len(logins)))
     linked[repository_index, login_index] = 1
     step = (linked / linked.sum(axis=0)) @ (linked.T / linked.sum(axis=1))
-    shares = np.linalg.solve(np.eye(len(names)) - 0.85 * step, np.full(len(names), 0.15 / len(names)))
+    shares = np.linalg.solve(
+        np.eye(len(names)) - 0.85 * step, np.full(len(names), 0.15 / len(names))
+    )
 
     found_names, actors, influence = zip(*sorted(tuples(result)))
     assert (list(found_names), list(actors)) == (list(names), list(linked.sum(axis=1)))
@@ -41,7 +43,9 @@ def test_components_of_long_chains_hubs_and_random_links(spark):
     links = [(n, n + 1) for n in range(100)] + list(zip(shuffled, shuffled[1:]))
     links += [(2050, 2000 + n) for n in range(100)]
     links += [(rng.randrange(3000, 3200), rng.randrange(3000, 3200)) for _ in range(130)]
-    components = connected_components(frame(spark, links, "a long, b long"), "a", "b", harmless_rows=20)
+    components = connected_components(
+        frame(spark, links, "a long, b long"), "a", "b", harmless_rows=20
+    )
     assert_rows(components, least_reachable(links))
 
 
@@ -63,7 +67,9 @@ def test_influence_with_sliced_hubs_ignores_repeats_and_automated_accounts(spark
 def test_influence_of_the_sample_log(spark, sample_dir):
     statement = """SELECT DISTINCT repo.name, actor.login FROM repo_events
         WHERE repo.name IS NOT NULL AND NOT ends_with(actor.login, '[bot]')"""
-    assert_true_influence(networks.repo_influence(spark, sample_dir), tuples(run_duckdb(statement, sample_dir)))
+    assert_true_influence(
+        networks.repo_influence(spark, sample_dir), tuples(run_duckdb(statement, sample_dir))
+    )
 
 
 def test_influence_without_links_is_empty(spark, empty_dir):

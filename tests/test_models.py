@@ -75,7 +75,14 @@ def test_clusters_are_tight_and_report_true_distances(spark, sample_dir):
 
 
 def test_equal_points_share_one_cluster_and_copies_count_once(spark):
-    log = [push(1, "a"), push(1, "a"), event(2, None, "a"), push(3, "b"), event(4, "X", "b"), push(5, None)]
+    log = [
+        push(1, "a"),
+        push(1, "a"),
+        event(2, None, "a"),
+        push(3, "b"),
+        event(4, "X", "b"),
+        push(5, None),
+    ]
     found = clusters.cluster_repositories(frame(spark, log))
     assert_rows(found, [(name, 1, 0, 0, 0, 1, 0, 0.0) for name in "ab"])
 
@@ -93,20 +100,27 @@ def test_merge_probabilities_rank_and_are_calibrated(spark, larger_dir):
     assert found.merge_probability.mean() == pytest.approx(found.merged.mean(), abs=0.05)
 
 
-@pytest.mark.parametrize("model", [classifiers.score_automated_pushes, classifiers.score_pull_request_merges])
+@pytest.mark.parametrize(
+    "model", [classifiers.score_automated_pushes, classifiers.score_pull_request_merges]
+)
 def test_later_labels_change_no_score(spark, awkward_dir, model):
     events = dataset.events(spark, awkward_dir)
     is_later = event_time() >= F.lit(learning.SCORED_FROM)
     as_bot = F.col("actor").withField("login", F.concat("actor.login", F.lit("[bot]")))
-    flipped = F.col("payload").withField("pull_request.merged", ~F.col("payload.pull_request.merged"))
+    flipped = F.col("payload").withField(
+        "pull_request.merged", ~F.col("payload.pull_request.merged")
+    )
     relabelled = events.withColumns(
         {
-            "actor": F.when(is_later & (F.col("type") == "PushEvent"), as_bot).otherwise(F.col("actor")),
+            "actor": F.when(is_later & (F.col("type") == "PushEvent"), as_bot).otherwise(
+                F.col("actor")
+            ),
             "payload": F.when(is_later, flipped).otherwise(F.col("payload")),
         }
     )
     before, after = (
-        {id: score for id, _, score in tuples(model(log, learning.SCORED_FROM))} for log in (events, relabelled)
+        {id: score for id, _, score in tuples(model(log, learning.SCORED_FROM))}
+        for log in (events, relabelled)
     )
     assert before and all(0 <= score <= 1 for score in before.values())
     assert after == pytest.approx(before)
@@ -122,12 +136,18 @@ def test_planted_topics_are_found(spark):
     rng = random.Random(6)
     themes = ["table index column join cursor schema", "sprite enemy level camera shader sound"]
     pushes = [
-        push(id, f"r{id % 40}", messages=[" ".join(rng.sample(themes[id % 2].split(), 3)) + " of the", None])
+        push(
+            id,
+            f"r{id % 40}",
+            messages=[" ".join(rng.sample(themes[id % 2].split(), 3)) + " of the", None],
+        )
         for id in range(400)
     ]
     wordless = [push(900, "wordless", messages=["1.2.3", ""]), push(901, "wordless", messages=None)]
     mixes = defaultdict(dict)
-    for name, _, words, share in tuples(topics.repository_topics(frame(spark, pushes + wordless), topics=2)):
+    for name, _, words, share in tuples(
+        topics.repository_topics(frame(spark, pushes + wordless), topics=2)
+    ):
         mixes[name][frozenset(words.split())] = share
     assert len(mixes) == 40
     for number in range(40):

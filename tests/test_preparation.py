@@ -81,7 +81,9 @@ def test_new_files_are_stored_once_across_a_stop_and_widen_the_schema(source, ta
     assert ingest.ingest_new_files(source, table) == []
     assert file_states(table.location) == before
     unsigned = [(1, None, "true"), (2, None, None), (2, None, None), (None, None, None)]
-    assert_rows(table.read().select("id", "payload.signed", "public"), [*unsigned, (3, True, "yes")])
+    assert_rows(
+        table.read().select("id", "payload.signed", "public"), [*unsigned, (3, True, "yes")]
+    )
 
 
 def test_new_files_are_not_added_to_a_table_of_unknown_origin(spark, source, table):
@@ -92,6 +94,10 @@ def test_new_files_are_not_added_to_a_table_of_unknown_origin(spark, source, tab
 
 def test_every_line_is_either_accepted_or_quarantined_with_its_text(spark, table):
     lines = [(1, "f", json.dumps(push(10))), (2, "f", "oops"), (3, "g", " "), (4, "g", "{}")]
-    ingest.ingest_with_quarantine(frame(spark, lines, "line_id long, file_name string, line string"), table)
+    ingest.ingest_with_quarantine(
+        frame(spark, lines, "line_id long, file_name string, line string"), table
+    )
     assert_rows(ingest.accepted_events(table).select("id", "payload.size"), [(10, 1)])
-    assert_rows(ingest.quarantined_lines(table), [(2, "f", "malformed", "oops"), (4, "g", "no_id", "{}")])
+    assert_rows(
+        ingest.quarantined_lines(table), [(2, "f", "malformed", "oops"), (4, "g", "no_id", "{}")]
+    )

@@ -38,7 +38,7 @@ def test_the_catalogue_shares_scans_between_reports(plan_of):
 def test_words_are_counted_once_from_the_messages_alone(plan_of):
     plan = plan_of(commits.wordcount_histogram)
     assert "payload:struct<commits:array<struct<message:string>>>" in plan
-    assert plan.count("[aggregate(") == 1
+    assert plan.count("aggregate(transform(") == 1
 
 
 def test_times_are_parsed_once_although_they_are_filtered_on(plan_of):

@@ -42,6 +42,10 @@ def test_sample_is_repeatable_under_any_partitioning(spark):
     assert len(set(tuples(sampling.sample_to_size(rows, 200, ["id"], seed=1))) & set(drawn)) < 20
 
 
+def test_rows_without_a_key_can_be_sampled(spark):
+    assert 150 < sampling.sample_to_size(spark.range(10_000).select(F.lit(1)), 200).count() < 250
+
+
 @pytest.mark.parametrize("size", [0, 5])
 def test_a_table_no_larger_than_the_sample_is_returned_whole(spark, size):
     assert sampling.sample_to_size(spark.range(size), 5, ["id"]).count() == size
@@ -56,14 +60,18 @@ def test_stratified_sample_is_the_same_with_few_and_with_many_groups(spark, requ
 
 
 def test_stratified_mean_of_small_strata_is_exact(spark):
-    rows = frame(spark, [(1, "a", 1), (2, "a", 3), (3, None, 8), (4, "b", None)], "id long, s string, x long")
+    rows = frame(
+        spark, [(1, "a", 1), (2, "a", 3), (3, None, 8), (4, "b", None)], "id long, s string, x long"
+    )
     assert_rows(stratified_mean(rows, "x", "s", ["id"]), [(2, 3, 4.0, 3, 4.0, 2 / 3)])
     assert_rows(stratified_mean(rows.limit(0), "x", "s", ["id"]), [(0, 0, None, 0, None, None)])
 
 
 def test_tiers_are_nested(spark, table):
     tiers.store_tiers(table, spark.range(20_000), ["id"])
-    thousandth, hundredth, tenth, whole = (set(tuples(tiers.read_tier(table, n))) for n in tiers.TIERS)
+    thousandth, hundredth, tenth, whole = (
+        set(tuples(tiers.read_tier(table, n))) for n in tiers.TIERS
+    )
     assert set() < thousandth < hundredth < tenth < whole
     assert len(whole) == 20_000
     assert tiers.estimate_from_tiers(table, "id", tolerance=0).first()["sample_mean"] == 9999.5
@@ -96,14 +104,20 @@ def test_box_stats_agree_with_numpy(spark, groups):
         inside = [x for x in numbers if q1 - 1.5 * (q3 - q1) <= x <= q3 + 1.5 * (q3 - q1)]
         box = (len(numbers), q1, median, q3, min(inside), max(inside), len(numbers) - len(inside))
         expected.append((kind, *box) if groups else box)
-    rows = frame(spark, [(kind, x) for kind in values for x in [*values[kind], None]], "kind string, x double")
+    rows = frame(
+        spark,
+        [(kind, x) for kind in values for x in [*values[kind], None]],
+        "kind string, x double",
+    )
     assert_rows(statistics.box_stats(rows, "x", groups), expected)
 
 
 def test_pooled_moments_equal_those_of_all_values(spark):
     rows = spark.range(200).select((F.col("id") == 0).alias("alone"), F.sin("id").alias("x"), "id")
     parts = rows.groupBy("alone", F.length(F.bin("id"))).agg(*moments("x"))
-    assert_rows(statistics.pool_moments(parts, ["alone"]), tuples(rows.groupBy("alone").agg(*moments("x"))))
+    assert_rows(
+        statistics.pool_moments(parts, ["alone"]), tuples(rows.groupBy("alone").agg(*moments("x")))
+    )
 
 
 def test_active_counts_stay_close_beyond_the_sketch_and_ignore_repeats(spark):
@@ -120,10 +134,14 @@ def test_heavy_repositories_stay_within_the_error_beyond_the_sketch(spark):
     events = events_named(spark.range(300_000), name)
     truth = Counter(name for (name,) in tuples(events.select("repo.name")))
     allowed = 0.001 * truth.total()
-    found = {name: count for _, name, count in tuples(sketches.approx_heavy_repos(events, error=0.001))}
+    found = {
+        name: count for _, name, count in tuples(sketches.approx_heavy_repos(events, error=0.001))
+    }
     assert found == pytest.approx(dict(truth.most_common(15)), abs=allowed)
 
 
 def test_heavy_repositories_fill_the_list_when_none_stands_out(spark):
     flat = sketches.approx_heavy_repos(events_named(spark.range(50_000), F.col("id")), error=0.1)
-    assert [(position, count) for position, _, count in tuples(flat)] == [(n, 1) for n in range(1, 16)]
+    assert [(position, count) for position, _, count in tuples(flat)] == [
+        (n, 1) for n in range(1, 16)
+    ]

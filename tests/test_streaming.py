@@ -3,11 +3,11 @@
 from collections import Counter
 from datetime import timedelta
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from forgepulse.functions.precision import achieved_tolerance, moments
 from forgepulse.functions.times import event_time, hour_of_day
@@ -79,7 +79,11 @@ def test_hourly_commits(stream_log, log, table):
 
 
 def test_a_late_push_rewrites_only_its_own_day(feed, table):
-    feed([push(1, time=at("10:00", 4)), push(2, time=at("10:00", 9))], aggregates.maintain_hourly_commits, table)
+    feed(
+        [push(1, time=at("10:00", 4)), push(2, time=at("10:00", 9))],
+        aggregates.maintain_hourly_commits,
+        table,
+    )
     before = set(table.read().inputFiles())
     feed([push(3, time=at("10:30", 4), size=5)], aggregates.maintain_hourly_commits, table)
     assert ["2024-03-09" in path for path in before & set(table.read().inputFiles())] == [True]
@@ -94,31 +98,47 @@ def test_scorecard(stream_log, log, table):
 def test_wordcount_precision(stream_log, log, table, other_table):
     figures = stream_log(aggregates.maintain_wordcount_precision, other_table, table)
     pushes = commits.commit_wordcounts(log, carry=["id", hour_of_day(event_time()).alias("hour")])
-    expected = tuples(pushes.groupBy("hour").agg(*moments(commits.WORDCOUNT)).select("*", achieved_tolerance()))
+    expected = tuples(
+        pushes.groupBy("hour").agg(*moments(commits.WORDCOUNT)).select("*", achieved_tolerance())
+    )
     assert_rows(figures, [(*row, row[-1] is not None and row[-1] <= 0.2) for row in expected])
     assert_rows(other_table.read(), tuples(pushes))
 
 
 def test_trending(stream_log, log, table, other_table):
     counts = Counter(
-        (time.replace(minute=0, second=0, microsecond=0) - timedelta(hours=time.hour % 6 + back), name)
+        (
+            time.replace(minute=0, second=0, microsecond=0) - timedelta(hours=time.hour % 6 + back),
+            name,
+        )
         for name, time in tuples(timed_by_repository(log))
         for back in (0, 6, 12, 18)
     )
     expected = []
     for start in {start for start, _ in counts}:
-        ranked = sorted((-number, name) for (window, name), number in counts.items() if window == start)
-        expected += [(start, n, name, -number) for n, (number, name) in enumerate(ranked[:15], start=1)]
+        ranked = sorted(
+            (-number, name) for (window, name), number in counts.items() if window == start
+        )
+        expected += [
+            (start, n, name, -number) for n, (number, name) in enumerate(ranked[:15], start=1)
+        ]
     assert_rows(stream_log(trending.maintain_trending, other_table, table), expected)
 
 
 def test_a_late_event_reranks_its_windows_with_the_days_around_it(feed, table, other_table):
     earlier = [event(day, "X", "a", at("12:00", day)) for day in (4, 6, 20)]
     feed(earlier, trending.maintain_trending, other_table, table)
-    feed([event(1, "X", "a", at("01:00", 5)), event(2, "X", "a", at("23:00", 5))], trending.maintain_trending, other_table, table)
+    feed(
+        [event(1, "X", "a", at("01:00", 5)), event(2, "X", "a", at("23:00", 5))],
+        trending.maintain_trending,
+        other_table,
+        table,
+    )
     counts = dict(tuples(table.read().select("window_start", "number_of_events")))
     assert sum(counts.values()) == 5 * 4
-    assert counts[moment("06:00", 4)] == counts[moment("00:00", 5)] == counts[moment("18:00", 5)] == 2
+    assert counts[moment("06:00", 4)] == counts[moment("00:00", 5)] == counts[
+        moment("18:00", 5)
+    ] == 2
 
 
 def test_sessions(stream_log, log, table):
@@ -127,10 +147,17 @@ def test_sessions(stream_log, log, table):
 
 
 def test_a_late_push_joins_two_sessions_across_midnight(feed, table):
-    feed([push(1, time=at("23:20", 4)), push(2, time=at("00:20", 5))], sessions.maintain_push_sessions, table)
+    feed(
+        [push(1, time=at("23:20", 4)), push(2, time=at("00:20", 5))],
+        sessions.maintain_push_sessions,
+        table,
+    )
     assert table.read().count() == 2
     feed([push(3, time=at("23:50", 4), size=None)], sessions.maintain_push_sessions, table)
-    assert_rows(table.read().drop("end_date"), [("a/x", "ann", moment("23:20", 4), moment("00:20", 5), 3, 2)])
+    assert_rows(
+        table.read().drop("end_date"),
+        [("a/x", "ann", moment("23:20", 4), moment("00:20", 5), 3, 2)],
+    )
 
 
 def test_copies_are_recognised_after_a_restart(feed, log, table, tmp_path):
@@ -143,7 +170,9 @@ def test_copies_are_recognised_after_a_restart(feed, log, table, tmp_path):
 
 def test_archive_files_are_ingested_exactly_once(table, tmp_path):
     # The cut-off line is made up for the test.
-    source = write_archive(tmp_path / "source", {"0.json.gz": [push(1), "", '{"id": '], "1.json": [push(1)]})
+    source = write_archive(
+        tmp_path / "source", {"0.json.gz": [push(1), "", '{"id": '], "1.json": [push(1)]}
+    )
     ingest.ingest_continuously(source, table, files_per_batch=1).awaitTermination()
     forget_last_commit(tmp_path)
     write_archive(tmp_path / "source", {"2.json.gz": [push(2, size=7)]})
@@ -172,6 +201,14 @@ def test_cutoffs_survive_restarts_however_deliveries_are_cut_into_batches(feed,
     assert (table.read().count(), other_table.read().count()) == (4, 4)
 
 
+def test_a_table_that_another_stream_fed_is_refused(feed, table):
+    feed([push(1)], aggregates.maintain_scorecard, table)
+    assert table.notes()["stream"] in Path(table.location, "_checkpoint", "metadata").read_text()
+    table.append(table.read().limit(0), {"stream": "made-up id of another stream"})
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        feed([push(2)], aggregates.maintain_scorecard, table)
+
+
 def test_starting_a_stream_leaves_the_callers_settings_alone(spark, feed, table):
     setting = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(setting)

@@ -24,7 +24,7 @@ def test_missing_table_cannot_be_read(table):
 
 @pytest.mark.parametrize("table_format", ["parquet", "orc", "json"])
 def test_every_text_survives_as_a_partition_value(spark, tmp_path, table_format):
-    kinds = [None, "", "~", "~x", "__HIVE_DEFAULT_PARTITION__", "a/b=c%[*]", "007", "A ", "a"]
+    kinds = [None, "", "~", "~x", "__HIVE_DEFAULT_PARTITION__", "a/b=c%[*]", "007", "A ", "é+"]
     rows = list(zip(kinds, range(len(kinds))))
     table = Table(spark, (tmp_path / "table").as_uri(), table_format)
     table.write(frame(spark, rows, "kind string, n long"), partition_by="kind")
@@ -61,7 +61,9 @@ def test_failed_refresh_leaves_the_old_rows(spark, table):
 
 
 def test_files_that_were_in_the_folder_are_neither_served_nor_touched(spark, table):
-    unmarked = spark.range(7).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked = spark.range(7).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
+    )
     unmarked.parquet(table.location)
     before = file_states(table.location)
     assert table.materialize(lambda: spark.range(1))
@@ -86,7 +88,8 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
 
 
 def test_append_widens_nested_fields_and_changed_types(spark, table):
-    first = "id long, p struct<n: long, tag: long, box: struct<a: long>, items: array<struct<a: long>>>"
+    first = """id long,
+        p struct<n: long, tag: long, box: struct<a: long>, items: array<struct<a: long>>>"""
     second = "id long, p struct<n: double, tag: string, box: string, items: array<struct<b: long>>>"
     old = {"n": 1, "tag": 2, "box": {"a": 3}, "items": [{"a": 4}, None]}
     new = {"n": 0.5, "tag": "t", "box": "b", "items": [{"b": 5}]}
@@ -117,6 +120,24 @@ def test_upsert_inserts_replaces_moves_and_deletes_in_touched_partitions_only(sp
     assert unused == ["day=2024-03-04", "day=__HIVE_DEFAULT_PARTITION__"]
 
 
+def test_compacting_keeps_rows_and_notes(spark, table):
+    for batch in range(3):
+        table.append(spark.range(batch, batch + 1), {"batch": batch})
+    table.compact()
+    assert_rows(table.read(), [(0,), (1,), (2,)])
+    assert (len(table.read().inputFiles()), table.notes()) == (1, {"batch": 2})
+
+
+def test_delta_tables_are_left_to_their_own_log(spark, tmp_path):
+    table, rows = Table(spark, str(tmp_path / "table"), "delta"), Mock()
+    assert table.materialize(lambda: rows)
+    assert rows.write.save.call_args.args[:2] == (table.location, "delta")
+    (tmp_path / "table" / "_delta_log").mkdir(parents=True)
+    assert table.is_finished()
+    with pytest.raises(ValueError, match="file format"):
+        table.append(rows)
+
+
 def test_scratch_locations_are_in_the_configured_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     assert Path(scratch.new_location(spark, "x")).parent == shared
