@@ -48,8 +48,7 @@ def event_stream(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The rows of the Parquet files that land in or below a folder, oldest file first."""
-    reader = _paced(spark, files_per_batch).option("recursiveFileLookup", True)
-    return reader.schema(schema).parquet(folder)
+    return _file_reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
 def archive_stream(
@@ -58,9 +57,9 @@ def archive_stream(
     schema: StructType = EVENT_SCHEMA,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The events of the plain and gzipped JSON-lines files that land in a folder."""
+    """The events of the plain and gzipped JSON-lines files that land in or below a folder."""
     archive.require_source(spark, folder)
-    text = _paced(spark, files_per_batch).text(folder, lineSep="\n")
+    text = _file_reader(spark, files_per_batch).text(folder, lineSep="\n")
     return archive.parse_events(archive.non_blank_lines(text), schema)
 
 
@@ -100,10 +99,13 @@ def has_batch(table: Table, notes: Notes) -> bool:
     return applied.get("batch", -1) >= notes["batch"]
 
 
-def _paced(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # Without recursive lookup, a file with a wildcard character in its name makes Spark 4.1 read
+    # the other files of its batch twice.
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch is None:
-        return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 def _start(writer: DataStreamWriter, table: Table, options: RunOptions) -> StreamingQuery:

@@ -180,6 +180,12 @@ def test_archive_files_are_ingested_exactly_once(table, tmp_path):
     assert_rows(table.read().select("id", "payload.size"), [(1, 1), (1, 1), (2, 7), (None, None)])
 
 
+def test_a_wildcard_in_one_file_name_does_not_double_the_other_files(table, tmp_path):
+    source = write_archive(tmp_path / "source", {"0.json": [push(1)], "0 [copy].json": [push(2)]})
+    ingest.ingest_continuously(source, table).awaitTermination()
+    assert_rows(table.read().select("id"), [(1,), (2,)])
+
+
 def test_cutoffs_survive_restarts_however_deliveries_are_cut_into_batches(feed, table, other_table):
     def run(*rows):
         arriving = [delivered(push(0, time=time), hour) for hour, time in rows]
