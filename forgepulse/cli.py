@@ -74,7 +74,10 @@ def dataset_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build the event table and its two derived tables from an archive; safe to rerun."""
     warehouse = preparation.Warehouse.under(spark, options.warehouse, options.format)
-    written = preparation.prepare_tables(options.source, warehouse, options.refresh)
+    schema = EVENT_SCHEMA if options.standard_fields else None
+    written = preparation.prepare_tables(
+        options.source, warehouse, schema, options.partition_by, options.refresh
+    )
     was_written = F.col("table_name").isin([name for name in written if written[name]])
     return preparation.control_totals(warehouse).withColumn("written", was_written)
 
@@ -175,7 +178,11 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--show", type=int, default=50, help="rows to print otherwise")
         return sub
 
-    add(_prepare, "source", "warehouse").add_argument("--refresh", action="store_true")
+    prepare = add(_prepare, "source", "warehouse")
+    prepare.add_argument("--refresh", action="store_true", help="build finished tables again")
+    prepare.add_argument("--standard-fields", action="store_true", help="discover no other fields")
+    prepare.add_argument("--partition-by", help="column that divides the events, such as type")
+
     add(_ingest, "source", "table")
     add(_describe, "source")
     add(_compact, "table")

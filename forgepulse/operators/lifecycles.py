@@ -1,4 +1,4 @@
-"""Folding events into the history of a pull request, an issue backlog or a repository's counters.
+"""Folding events into the history of a pull request, an issue backlog or a repository.
 
 First and last events are found as the minimum and maximum of a struct that starts with time and id.
 Unlike a window, that combines inside each map task, so a key with very many events stays cheap.
@@ -7,10 +7,17 @@ Unlike a window, that combines inside each map task, so a key with very many eve
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.functions.events import in_pull_request_family, is_issue, is_pull_request
-from forgepulse.functions.times import utc_date
+from forgepulse.functions.events import (
+    in_pull_request_family,
+    is_issue,
+    is_pull_request,
+    repository,
+)
+from forgepulse.functions.times import event_time, utc_date
+from forgepulse.operators.joins import look_up
 from forgepulse.operators.timing import timed_by_repository
 from forgepulse.schema import ACTION, FORKS_COUNT, OPEN_ISSUES_COUNT
+from forgepulse.sources.scratch import checkpoint
 
 STATE_CHANGES = ("opened", "reopened", "closed")
 
@@ -88,3 +95,28 @@ def counter_growth(events: DataFrame) -> DataFrame:
         F.max("value").alias("peak_count"),
     )
     return folded.withColumn("growth", F.col("latest_count") - F.col("first_count"))
+
+
+def renamed_repositories(events: DataFrame) -> DataFrame:
+    """Each name of every repository that has had several, with the name it was last seen under.
+
+    The rankings count each name separately; ``repository_events`` is the count under all of them.
+    Events whose time is unreadable are counted, but say nothing about when a name was in use.
+    """
+    names = checkpoint(
+        events.where(F.col("repo.id").isNotNull() & repository().isNotNull())
+        .select(F.col("repo.id").alias("repo_id"), repository(), event_time().alias("event_time"))
+        .groupBy("repo_id", "repository")
+        .agg(
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+            F.count("*").alias("number_of_events"),
+        )
+    )
+    repositories = names.groupBy("repo_id").agg(
+        F.count("*").alias("names"),
+        F.max(F.struct("last_seen", "repository"))["repository"].alias("current_name"),
+        F.sum("number_of_events").alias("repository_events"),
+    )
+    renamed = checkpoint(repositories.where(F.col("names") > 1))
+    return look_up(names, renamed, "repo_id", "names")

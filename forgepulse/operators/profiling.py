@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.times import event_time
+from forgepulse.functions.times import clock_hour, event_time
 from forgepulse.schema import (
     ACTION,
     FORKS_COUNT,
@@ -46,6 +46,14 @@ def field_profile(events: DataFrame) -> DataFrame:
     )
 
 
+def hourly_volume(events: DataFrame) -> DataFrame:
+    """Rows and distinct ids by type and UTC hour, which shows an ingest's gaps and repeats."""
+    key = [F.col("type").alias("event_type"), clock_hour(event_time()).alias("date_hour")]
+    return events.groupBy(key).agg(
+        F.count("*").alias("number_of_events"), F.count_distinct("id").alias("distinct_ids")
+    )
+
+
 def type_action_rollup(events: DataFrame) -> DataFrame:
     """Events and distinct repositories by type and action, with subtotals and a grand total.
 

@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forgepulse.operators.commits import WORDCOUNT, commit_wordcounts, hourly_commit_counts
 from forgepulse.plans.ingest import ingest_archive
@@ -34,12 +35,20 @@ def store_hourly_commit_counts(events: DataFrame, table: Table, refresh: bool =
     return table.materialize(lambda: hourly_commit_counts(events), refresh=refresh)
 
 
-def prepare_tables(source: str, warehouse: Warehouse, refresh: bool = False) -> dict[str, bool]:
+def prepare_tables(
+    source: str,
+    warehouse: Warehouse,
+    schema: StructType | None = None,
+    partition_by: str | None = None,
+    refresh: bool = False,
+) -> dict[str, bool]:
     """Build whichever tables are missing or half written, and say for each whether it was written.
 
     The derived tables come from the stored events, so the archive is never parsed again for them.
+    A ``schema`` saves the pass that discovers one. Dividing the events by "type" lets most reports
+    and both derived tables skip the files of other types.
     """
-    written = {"events": ingest_archive(source, warehouse.events, refresh=refresh)}
+    written = {"events": ingest_archive(source, warehouse.events, schema, partition_by, refresh)}
     events = warehouse.events.read()
     written["commit_wordcount"] = store_commit_wordcounts(
         events, warehouse.commit_wordcount, refresh

@@ -118,6 +118,23 @@ SELECT repository, counter, count(DISTINCT id) AS readings,
 FROM readings WHERE reading IS NOT NULL GROUP BY 1, 2"""
 
 
+def repo_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names of renamed repositories, whose events the rankings count apart."""
+    return lifecycles.renamed_repositories(dataset.events(spark, data_dir))
+
+
+REPO_RENAMES_SQL = f"""WITH {ACTIVITY},
+used AS (
+    SELECT repo.id AS repo_id, repository, min(event_time) AS first_seen,
+        max(event_time) AS last_seen, count(*) AS number_of_events
+    FROM activity WHERE repo.id IS NOT NULL AND repository IS NOT NULL GROUP BY 1, 2)
+SELECT *, count(*) OVER same_id AS names,
+    first(repository ORDER BY last_seen DESC NULLS LAST, repository DESC) OVER same_id
+        AS current_name,
+    (sum(number_of_events) OVER same_id)::BIGINT AS repository_events
+FROM used WINDOW same_id AS (PARTITION BY repo_id) QUALIFY names > 1"""
+
+
 def pull_request_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each actual pull request, with its state, reviews and time to close."""
     return lifecycles.pull_request_lifecycles(dataset.events(spark, data_dir))

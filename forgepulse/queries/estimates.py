@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.estimation import panels, sampling, tiers, tolerance
 from forgepulse.estimation.bootstrap import bootstrap_means
+from forgepulse.estimation.coverage import estimate_coverage
 from forgepulse.estimation.iterative import estimate_mean_iteratively
 from forgepulse.estimation.population import Population
 from forgepulse.estimation.requests import answer_requests
@@ -117,6 +118,12 @@ def approx_mean_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return tolerance.audit_mean(_push_sizes(spark, data_dir, repository=REPOSITORY), 0.2)
 
 
+def approx_mean_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often 100 separate estimates of the mean push size are as precise as they claim."""
+    pushes = dataset.events(spark, data_dir).where(is_push())
+    return estimate_coverage(pushes, PUSH_SIZE, row_key=["id", *stored_position()])
+
+
 def approx_mean_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean words per commit message, resampled until it is known to 10%."""
     population = _wordcounts(spark, data_dir)
@@ -129,9 +136,9 @@ def approx_mean_iterative_by_group(spark: SparkSession, data_dir: str) -> DataFr
     return estimate_mean_iteratively(population, 0.2).drop("sample_sizes")
 
 
-def wordcount_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean words per commit message to 20%, beside the exact mean."""
-    return panels.accuracy_panel(_wordcounts(spark, data_dir), 0.2)
+def wordcount_accuracy(spark: SparkSession, data_dir: str, target: float = 0.2) -> DataFrame:
+    """Mean words per commit message to a ``target`` tolerance, beside the exact mean."""
+    return panels.accuracy_panel(_wordcounts(spark, data_dir), target)
 
 
 def wordcount_accuracy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,9 +146,9 @@ def wordcount_accuracy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.as_metric_rows(wordcount_accuracy(spark, data_dir))
 
 
-def hourly_commit_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean commits per active repository-hour to 20% by hour of the day, beside the exact ones."""
-    return panels.accuracy_panel(_commits_by_hour(spark, data_dir), 0.2)
+def hourly_commit_accuracy(spark: SparkSession, data_dir: str, target: float = 0.2) -> DataFrame:
+    """Mean commits per active repository-hour by hour of the day, beside the exact means."""
+    return panels.accuracy_panel(_commits_by_hour(spark, data_dir), target)
 
 
 def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

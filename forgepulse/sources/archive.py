@@ -1,6 +1,5 @@
 """The raw archive: a folder of plain or gzipped files with one JSON event on each line."""
 
-import math
 from collections.abc import Sequence
 from typing import Literal
 
@@ -24,8 +23,11 @@ from forgepulse.sources import evolution, files
 
 CORRUPT_LINE = "corrupt_line"
 
-# One task has to unpack a gzip file. Beyond this size, other tasks share the parsing of its lines.
-GZIP_BYTES_PER_TASK = 128 * 1024 * 1024
+# JSON lines shrink about this many times under gzip.
+GZIP_RATIO = 8
+
+# One task parses this much text in a few seconds.
+TEXT_BYTES_PER_TASK = 64 * 1024 * 1024
 
 OnMalformed = Literal["keep", "drop", "fail"]
 
@@ -43,19 +45,27 @@ def list_files(spark: SparkSession, folder: str) -> list[files.Entry]:
 
 
 def read_lines(
-    spark: SparkSession,
-    folder: str,
-    only: Sequence[files.Entry] | None = None,
-    gzip_bytes_per_task: int = GZIP_BYTES_PER_TASK,
+    spark: SparkSession, folder: str, only: Sequence[files.Entry] | None = None
 ) -> DataFrame:
     """Every ``line`` that is not blank, from the whole folder or ``only`` some of its files."""
     chosen = list_files(spark, folder) if only is None else only
     paths = [folder] if only is None else [files.child(folder, entry.name) for entry in only]
-    lines = non_blank_lines(spark.read.text([files.literal(path) for path in paths], lineSep="\n"))
-    if any(entry.name.endswith(".gz") and entry.size > gzip_bytes_per_task for entry in chosen):
-        tasks = math.ceil(sum(entry.size for entry in chosen) / gzip_bytes_per_task)
-        return lines.repartition(max(tasks, spark.sparkContext.defaultParallelism))
-    return lines
+    text = spark.read.text([files.literal(path) for path in paths], lineSep="\n")
+    return evened_out(non_blank_lines(text), chosen)
+
+
+def evened_out(lines: DataFrame, read_together: Sequence[files.Entry]) -> DataFrame:
+    """Shuffle lines before they are parsed if one gzip file would keep the other cores waiting.
+
+    Only one task can unpack a gzip file, but that is a small part of the work. Many files of like
+    size already keep all cores busy, so they are not shuffled, however large they are.
+    """
+    zipped = [entry.size * GZIP_RATIO for entry in read_together if entry.name.endswith(".gz")]
+    plain = [entry.size for entry in read_together if not entry.name.endswith(".gz")]
+    total, cores = sum(zipped + plain), lines.sparkSession.sparkContext.defaultParallelism
+    if max(zipped, default=0) <= max(TEXT_BYTES_PER_TASK, 2 * total / cores):
+        return lines
+    return lines.repartition(max(cores, total // TEXT_BYTES_PER_TASK))
 
 
 def non_blank_lines(text: DataFrame) -> DataFrame:

@@ -30,5 +30,10 @@ def estimate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _open(spark, data_dir, "estimate_requests", schema.ESTIMATE_REQUEST_SCHEMA)
 
 
+def location(data_dir: str, name: str) -> str:
+    """Where a table of the dataset lies."""
+    return files.child(str(data_dir), f"{name}.parquet")
+
+
 def _open(spark: SparkSession, data_dir: str, name: str, declared: StructType) -> DataFrame:
-    return spark.read.schema(declared).parquet(files.child(str(data_dir), f"{name}.parquet"))
+    return spark.read.schema(declared).parquet(location(data_dir, name))

@@ -46,16 +46,24 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Offer a ``stage`` function whose files last only for the block, for the steps of a loop."""
-    own_folder = new_location(spark, "steps")
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder inside the shared one, and remove that folder again after the block."""
+    own_folder = new_location(spark, purpose)
+    system, path = files.resolve(spark, own_folder)
+    system.mkdirs(path)
     try:
-        yield lambda rows: _round_trip(rows, files.child(own_folder, uuid4().hex))
+        yield own_folder
     finally:
-        system, path = files.resolve(spark, own_folder)
         system.delete(path, True)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Offer a ``stage`` function whose files last only for the block, for the steps of a loop."""
+    with temporary_folder(spark, "steps") as folder:
+        yield lambda rows: _round_trip(rows, files.child(folder, uuid4().hex))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the block. Their lineage stays, so lost blocks are simply computed again."""

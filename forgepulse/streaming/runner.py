@@ -58,9 +58,11 @@ def archive_stream(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The events of the plain and gzipped JSON-lines files that land in or below a folder."""
-    archive.require_source(spark, folder)
     text = _file_reader(spark, files_per_batch).text(folder, lineSep="\n")
-    return archive.parse_events(archive.non_blank_lines(text), schema)
+    # The largest files that are there now stand in for the most lopsided batch to come.
+    by_size = sorted(archive.list_files(spark, folder), key=lambda entry: entry.size, reverse=True)
+    lines = archive.evened_out(archive.non_blank_lines(text), by_size[:files_per_batch])
+    return archive.parse_events(lines, schema)
 
 
 def append_to_files(rows: DataFrame, table: Table, options: RunOptions) -> StreamingQuery:

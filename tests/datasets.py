@@ -138,6 +138,6 @@ def _event(rng: random.Random, id: int) -> dict:
         type=rng.choice(TYPES),
         created_at=_time(rng),
         actor=gappy(login=rng.choice(LOGINS)),
-        repo=gappy(name=rng.choice(NAMES)),
+        repo=gappy(name=rng.choice(NAMES)) | {"id": id % 400 or None},
         payload=payload,
     )

@@ -46,6 +46,7 @@ STATEMENTS = {
     activity.type_action_rollup: activity.TYPE_ACTION_ROLLUP_SQL,
     activity.event_field_profile: activity.EVENT_FIELD_PROFILE_SQL,
     activity.repo_counter_growth: activity.REPO_COUNTER_GROWTH_SQL,
+    activity.repo_renames: activity.REPO_RENAMES_SQL,
     activity.pull_request_lifecycle: activity.PULL_REQUEST_LIFECYCLE_SQL,
     activity.issue_backlog_daily: activity.ISSUE_BACKLOG_DAILY_SQL,
     networks.fork_networks: networks.FORK_NETWORKS_SQL,

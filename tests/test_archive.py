@@ -126,12 +126,14 @@ def test_text_is_unescaped_and_otherwise_untouched(spark, tmp_path):
     assert tuples(messages) == [([message],)] * 2
 
 
-def test_lines_of_a_large_gzip_file_are_parsed_by_several_tasks(spark, tmp_path):
-    folder = write_archive(tmp_path, {"a.json.gz": [push(id) for id in range(200)]})
-    lines = archive.read_lines(spark, folder, gzip_bytes_per_task=300)
-    by_task = lines.groupBy(F.spark_partition_id()).count().collect()
-    assert len(by_task) > 1
-    assert sum(row["count"] for row in by_task) == 200
+@pytest.mark.parametrize(("file_count", "is_spread"), [(1, True), (8, False)])
+def test_only_a_lopsided_gzip_file_is_spread(spark, tmp_path, monkeypatch, file_count, is_spread):
+    monkeypatch.setattr(archive, "TEXT_BYTES_PER_TASK", 100)
+    content = {f"{number}.json.gz": [f"file {number}"] * 200 for number in range(file_count)}
+    lines = archive.read_lines(spark, write_archive(tmp_path, content))
+    pieces = lines.groupBy("line", F.spark_partition_id()).count().collect()
+    assert (len(pieces) > file_count) == is_spread
+    assert sum(piece["count"] for piece in pieces) == 200 * file_count
 
 
 def test_the_first_reason_that_applies_rejects_a_line(spark):

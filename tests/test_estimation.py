@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.errors import MissingColumnError
 from forgepulse.estimation import panels, tolerance
+from forgepulse.estimation.coverage import estimate_coverage
 from forgepulse.estimation.iterative import estimate_mean_iteratively, rows_used_iteratively
 from forgepulse.estimation.population import Population
 from forgepulse.estimation.requests import Source, answer_requests
@@ -232,6 +233,16 @@ def test_about_95_percent_of_estimates_are_within_their_stated_tolerance(spark):
     assert 0.91 < covered < 0.99
 
 
+def test_coverage_exposes_a_tail_that_pilots_miss(spark):
+    spiky = spark.range(100_000).withColumn("x", F.when(F.col("id") % 200 == 0, 500).otherwise(1))
+    found = {
+        row["outcome"]: row for row in records(estimate_coverage(spiky, "x", ["id"], trials=50))
+    }
+    assert sum(row["trials"] for row in found.values()) == 50
+    assert found["pilot"]["trials"] > 35 and found["pilot"]["within_target"] == 0
+    assert found["exact_size"]["within_claim"] == 1
+
+
 def test_panel_offers_its_figures_as_metric_rows(whole):
     panel = panels.accuracy_panel(whole, 0.5)
     figures = panel.first()
