@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.errors import ForgepulseError
 from forgepulse.estimation import panels, tolerance
 from forgepulse.estimation.iterative import estimate_mean_iteratively
 from forgepulse.estimation.population import Population
@@ -52,7 +53,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one subcommand, and show or store its result."""
     options = _parser().parse_args(arguments)
     spark = spark or build_session(options.master)
-    result = options.command(spark, options)
+    try:
+        result = options.command(spark, options)
+    except ForgepulseError as error:
+        raise SystemExit(f"forgepulse: {error}") from error
     if result is not None and options.output:
         result.write.save(options.output, options.format)
     elif result is not None:

@@ -1,25 +1,29 @@
 """Errors that callers may want to tell apart."""
 
 
-class MissingSourceError(FileNotFoundError):
+class ForgepulseError(Exception):
+    """The base of all errors below."""
+
+
+class MissingSourceError(ForgepulseError, FileNotFoundError):
     """The folder that should hold the raw input does not exist."""
 
 
-class MissingTableError(FileNotFoundError):
+class MissingTableError(ForgepulseError, FileNotFoundError):
     """Nothing is stored at a table's location."""
 
 
-class UnfinishedTableError(OSError):
+class UnfinishedTableError(ForgepulseError, OSError):
     """A table's location holds only the remains of a write that never finished."""
 
 
-class WriteConflictError(OSError):
+class WriteConflictError(ForgepulseError, OSError):
     """Another writer owns the table, or changed it while this write was under way."""
 
 
-class MissingColumnError(ValueError):
+class MissingColumnError(ForgepulseError, ValueError):
     """A column that the caller named is not in the table."""
 
 
-class UnknownReportError(ValueError):
+class UnknownReportError(ForgepulseError, ValueError):
     """No report in the catalogue has the requested title."""

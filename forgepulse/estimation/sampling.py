@@ -47,22 +47,23 @@ def sample_to_size(
 
 
 def draw_by_group(
-    rows: DataFrame, chances: DataFrame, groups: Sequence[str], draw: Column, few_groups: bool
+    rows: DataFrame, chances: DataFrame, groups: Sequence[str], draw: Column
 ) -> DataFrame:
     """The rows whose ``draw`` is below their group's chance, joined with that group's columns.
 
     ``chances`` has one stored row for every group, with its ``GROUP_SIZE`` and ``CHANCE``; a null
-    chance draws nothing. ``few_groups`` says that it was measured to fit a broadcast, in which case
-    no row is shuffled. Otherwise the largest groups are thinned where they lie, through a broadcast
-    of bounded length, and only small groups and the samples of large ones are shuffled.
+    chance draws nothing. If the groups that do draw fit a broadcast, no row is shuffled. Otherwise
+    the hot groups are thinned where they lie, through a broadcast of bounded length, and only the
+    other groups and the samples of the hot ones are shuffled.
     """
-    if groups and few_groups:
-        chances = F.broadcast(chances)
+    drawing = chances.where(F.col(CHANCE).isNotNull())
+    if groups and fits_broadcast(drawing):
+        drawing = F.broadcast(drawing)
     elif groups:
         caps = chances.select(*groups, GROUP_SIZE, or_zero(CHANCE).alias(CHANCE))
-        capped = join_on(rows, hottest(caps, groups, GROUP_SIZE), groups, "left")
+        capped = join_on(rows, hottest(caps, GROUP_SIZE), groups, "left")
         rows = capped.where(draw < F.coalesce(CHANCE, F.lit(1.0))).drop(GROUP_SIZE, CHANCE)
-    return join_on(rows, chances, groups).where(draw < F.col(CHANCE))
+    return join_on(rows, drawing, groups).where(draw < F.col(CHANCE))
 
 
 def stratified_sample(
@@ -81,9 +82,7 @@ def stratified_sample(
     size = F.col(GROUP_SIZE)
     sizes = rows.groupBy(*groups).agg(F.count("*").alias(GROUP_SIZE))
     chances = checkpoint(sizes.withColumn(CHANCE, chance_for(rows_per_group, size)))
-
-    draw = uniform(ticket(seed, *row_key))
-    drawn = draw_by_group(rows, chances, groups, draw, fits_broadcast(chances))
+    drawn = draw_by_group(rows, chances, groups, uniform(ticket(seed, *row_key)))
     weight = size / F.least(size, F.lit(rows_per_group))
     return drawn.withColumns({"group_size": size, "weight": weight}).drop(GROUP_SIZE, CHANCE)
 

@@ -1,18 +1,18 @@
 """Topics of commit messages, and each repository's mix of them."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgepulse.functions.draws import DEFAULT_SEED
 from forgepulse.functions.events import is_push, repository
 from forgepulse.functions.words import terms
-from forgepulse.operators.ordering import ranking_order
 from forgepulse.schema import MESSAGES
 from forgepulse.sources.scratch import stage
 
@@ -24,7 +24,7 @@ _COLUMNS = "repository string, topic_id int, top_words string, share double"
 
 
 def repository_topics(
-    events: DataFrame, topics: int = 10, vocabulary_size: int = 50_000, seed: int = DEFAULT_SEED
+    events: DataFrame, topics: int = 10, vocabulary_size: int = 200_000, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """For each repository and topic: the topic's ``top_words`` and its ``share`` of the repository.
 
@@ -34,14 +34,12 @@ def repository_topics(
     not own the topics. A repository whose messages hold no word of the vocabulary has no rows.
     """
     counts = stage(_word_counts(events))
-    order = ranking_order("count", "word")
-    common = counts.groupBy("word").count().orderBy(*order).limit(vocabulary_size)
-    words = [row["word"] for row in common.collect()]
+    words = _vocabulary(counts, vocabulary_size)
     if not words:
         return events.sparkSession.createDataFrame([], _COLUMNS)
 
-    index = F.row_number().over(Window.orderBy(*order)) - 1
-    vocabulary = common.select("word", index.alias("index"))
+    numbered = pa.table({"word": words, "index": range(len(words))})
+    vocabulary = events.sparkSession.createDataFrame(numbered)
     documents = stage(_documents(counts.join(F.broadcast(vocabulary), "word"), len(words)))
     model = _fit(documents, topics, seed)
 
@@ -67,6 +65,12 @@ def _word_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def _vocabulary(counts: DataFrame, size: int) -> list[str]:
+    """The words with at least one in ``size`` of all rows, of which there are at most ``size``."""
+    common = counts.groupBy("word").count().where(F.col("count") >= counts.count() / size)
+    return sorted(row["word"] for row in common.collect())
+
+
 def _documents(indexed_counts: DataFrame, vocabulary_size: int) -> DataFrame:
     entry = F.struct("index", (1 + F.log("uses")).alias("weight"))
     bag = F.sort_array(F.collect_list(entry)).alias("bag")

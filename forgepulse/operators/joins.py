@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import or_zero, top_level
+from forgepulse.session import bytes_setting
 
-# However large a table grows, a key outside its largest 10,000 has under 1/10,000 of the rows.
+# A key is hot if it has at least one in this many rows, so there cannot be more hot keys than this.
 HOT_KEYS = 10_000
 
 # A key with no more rows than this cannot hold up a task.
 HARMLESS_ROWS = 10_000
 
-BROADCAST_BYTES = 64 * 1024 * 1024
-_BYTES_PER_FIELD = 16
+# A table this small, such as one row for each hour of the day, is broadcast whatever the session's
+# threshold, as a shuffle on so few keys would leave most tasks idle.
+ALWAYS_BROADCAST_BYTES = 1024 * 1024
+
+_BYTES_PER_FIELD = 8
 
 
 def join_on(
@@ -33,9 +37,10 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def hottest(per_key: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    """The rows of the largest keys, marked for broadcast. Ties always break the same way."""
-    return F.broadcast(per_key.orderBy(F.desc(size), *keys).limit(HOT_KEYS))
+def hottest(per_key: DataFrame, size: str) -> DataFrame:
+    """The rows of the hot keys, marked for broadcast. ``size`` counts each key's rows."""
+    total = per_key.agg(F.sum(size)).scalar()
+    return F.broadcast(per_key.where(F.col(size) >= total / HOT_KEYS).limit(HOT_KEYS))
 
 
 def look_up(
@@ -43,24 +48,26 @@ def look_up(
 ) -> DataFrame:
     """Give each row the columns that ``per_key`` has for its non-null key, without skew.
 
-    ``size`` names the column of ``per_key`` that counts each key's rows. Rows of the largest keys
-    stay where they are and meet a broadcast of bounded length; only the others are shuffled.
-    Adaptive execution cannot do this, as it does not split a join that an aggregate feeds directly.
-    Both inputs are read twice, so they should be stored or cheap.
+    ``size`` names the column of ``per_key`` that counts each key's rows. Rows of hot keys stay
+    where they are and meet a broadcast of bounded length; only the others are shuffled. Both inputs
+    are read more than once, so they should be stored or cheap.
     """
-    large = per_key.where(F.col(size) > harmless_rows)
-    if large.isEmpty():
+    if per_key.where(F.col(size) > harmless_rows).isEmpty():
         return rows.join(per_key, key)
-    hot = hottest(large, [key], size)
+    hot = hottest(per_key, size)
     cold_rows = rows.join(hot, key, "left_anti")
     return rows.join(hot, key).unionByName(cold_rows.join(per_key, key))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure stored or cached rows, and say whether every executor can be sent a copy."""
+    """Measure stored or cached rows against ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark itself goes by an estimate, and learns the true size only after shuffling both sides.
+    """
+    threshold = bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     widths = [or_zero(F.octet_length(top_level(name).cast("string"))) for name in rows.columns]
     row_bytes = reduce(add, widths) + _BYTES_PER_FIELD * len(widths)
-    return rows.agg(or_zero(F.sum(row_bytes))).first()[0] <= BROADCAST_BYTES
+    return rows.agg(or_zero(F.sum(row_bytes))).first()[0] <= max(threshold, ALWAYS_BROADCAST_BYTES)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

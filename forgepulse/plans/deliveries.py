@@ -50,7 +50,7 @@ def merge_deliveries(table: Table, deliveries: DataFrame) -> list[str | None]:
     only the table or only the deliveries have are kept, and are null in the other rows.
     """
     stored = table.read().select("id", F.struct("delivered_at", "status", DAY).alias("stored"))
-    stored = stored.join(broadcast_if_small(deliveries.select("id")), "id", "left_semi")
+    stored = stored.join(_ids(deliveries), "id", "left_semi")
     is_new = F.col("stored").isNull()
     is_newer = F.coalesce(F.col("delivered_at") > F.col("stored.delivered_at"), F.lit(True))
     status = F.when(F.col("stored.status") != "inserted", "replaced").otherwise("inserted")
@@ -76,7 +76,7 @@ def update_hourly_table(table: Table, events: DataFrame, deliveries: DataFrame)
     delivered = _with_earlier_deliveries(table, arrived)
     original = _pushes(events)
     versions = original.unionByName(delivered.where(is_push()).select(original.columns))
-    touched = versions.join(broadcast_if_small(deliveries.select("id")), "id", "left_semi")
+    touched = versions.join(_ids(deliveries), "id", "left_semi")
     hours = checkpoint(touched.select(HOURLY_KEY).distinct())
 
     standing = original.join(broadcast_if_small(delivered.select("id")), "id", "left_anti")
@@ -89,9 +89,8 @@ def update_hourly_table(table: Table, events: DataFrame, deliveries: DataFrame)
 
 def start_wordcount_table(events: DataFrame, table: Table) -> bool:
     """Store the word-count table of the events, each id once, unless it is there."""
-    return _start(
-        table, commit_wordcounts(events, carry=["id", event_date().alias(DAY)]).distinct()
-    )
+    pushes = commit_wordcounts(events, carry=["id", event_date().alias(DAY)])
+    return _start(table, pushes.distinct())
 
 
 def backfill_wordcount_table(
@@ -103,7 +102,7 @@ def backfill_wordcount_table(
     """
     wordcount = F.when(is_push(), mean_word_count(MESSAGES)).alias(WORDCOUNT)
     scored = deliveries.select("id", "delivered_at", "type", wordcount, event_date().alias(DAY))
-    ids = broadcast_if_small(deliveries.select("id"))
+    ids = _ids(deliveries)
     delivered = _with_earlier_deliveries(table, scored).join(ids, "id", "left_semi")
     pushes = checkpoint(latest_versions(delivered).where(is_push()))
 
@@ -118,6 +117,10 @@ def _start(table: Table, rows: DataFrame) -> bool:
     return table.materialize(lambda: gathered(rows, DAY), partition_by=DAY)
 
 
+def _ids(deliveries: DataFrame) -> DataFrame:
+    return broadcast_if_small(checkpoint(deliveries.select("id").distinct()))
+
+
 def _pushes(events: DataFrame) -> DataFrame:
     return push_commit_counts(events.where(is_push()), carry=["id"])
 
@@ -134,8 +137,6 @@ def _with_earlier_deliveries(table: Table, versions: DataFrame) -> DataFrame:
     """
     record = Table(table.spark, files.child(table.location, "deliveries"), table.format)
     record.create(versions.schema)
-    key = ["id", "delivered_at"]
-    record.append(
-        versions.distinct().join(record.read(), key, "left_anti").select(versions.columns)
-    )
+    unseen = versions.distinct().join(record.read(), ["id", "delivered_at"], "left_anti")
+    record.append(unseen)
     return record.read()

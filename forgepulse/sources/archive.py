@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, LongType, StringType, StructType
@@ -141,10 +142,12 @@ def read_archive(
 
 def describe_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and ``data_type`` of every leaf that occurs anywhere in the archive."""
-    described = [
-        (path, "bigint" if isinstance(data_type, DecimalType) else data_type.simpleString())
-        for path, data_type in evolution.leaves(infer_schema(read_lines(spark, folder)))
-    ]
+    paths, types = [], []
+    for path, data_type in evolution.leaves(infer_schema(read_lines(spark, folder))):
+        paths.append(path)
+        # Only whole numbers that are too long for 64 bits are inferred as decimals.
+        types.append("bigint" if isinstance(data_type, DecimalType) else data_type.simpleString())
+    described = pa.table({"path": paths, "data_type": types})
     return spark.createDataFrame(described, "path string, data_type string")
 
 

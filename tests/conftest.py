@@ -57,7 +57,7 @@ def other_table(spark, tmp_path):
 @pytest.fixture
 def nothing_fits_a_broadcast(spark, monkeypatch):
     """Send small inputs down the paths that large ones take."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    monkeypatch.setattr(joins, "ALWAYS_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "HOT_KEYS", 20)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

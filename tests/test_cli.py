@@ -33,6 +33,11 @@ def test_reports_and_sql_over_the_prepared_events(run, folder):
     assert "|6|" in run("sql", events, "SELECT sum(payload.size) FROM events")
 
 
+def test_a_missing_table_ends_with_a_message(run, tmp_path):
+    with pytest.raises(SystemExit, match="There is no table at"):
+        run("report", tmp_path / "absent")
+
+
 def test_estimates_over_the_prepared_tables(run, folder):
     estimate = run(
         "estimate", folder / "events", "payload.size", "--by", "kind=lower(type)", "--key", "id"

@@ -41,6 +41,8 @@ ORDERS = {"in order": [EARLIER, LATER], "reversed and replayed": [LATER + LATER,
 @pytest.fixture(params=ORDERS)
 def apply_all(request, spark, table):
     """Apply the deliveries one after another, the first of them also in a run that is stopped."""
+    if request.param != "in order":
+        request.getfixturevalue("nothing_fits_a_broadcast")
 
     def run(apply):
         first, second = (frame(spark, rows, DELIVERY_SCHEMA) for rows in ORDERS[request.param])
