@@ -49,13 +49,9 @@ def repo_influence(
         first_guess = jump + (1 - jump) * F.col("repository_links") / F.lit(mean_links)
         start = repositories.drop("repository").withColumn("score", first_guess)
         scores = _solve(start, links, jump, relative_error, keep)
-        return stage(
-            scores.join(repositories.select("repository_no", "repository"), "repository_no").select(
-                "repository",
-                F.col("repository_links").alias("actors"),
-                (F.col("score") / count).alias("influence"),
-            )
-        )
+        named = scores.join(repositories.select("repository_no", "repository"), "repository_no")
+        shares = named.select("repository", "repository_links", F.col("score") / count)
+        return stage(shares.toDF("repository", "actors", "influence"))
 
 
 def _nodes(links: DataFrame, side: str, links_per_slice: int) -> DataFrame:

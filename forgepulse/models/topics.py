@@ -31,7 +31,7 @@ def repository_topics(
     This is latent Dirichlet allocation. A single message is too short to show which words belong
     together, so a repository's messages form one document. Documents are built from word counts,
     so even the busiest one is no longer than the vocabulary, and counts are damped so that it does
-    not own the topics. A repository whose messages hold no word of the vocabulary has no rows.
+    not own the topics. A repository whose pushes hold no word of the vocabulary gets equal shares.
     """
     counts = stage(_word_counts(events))
     words = _vocabulary(counts, vocabulary_size)
@@ -40,27 +40,33 @@ def repository_topics(
 
     numbered = pa.table({"word": words, "index": range(len(words))})
     vocabulary = events.sparkSession.createDataFrame(numbered)
-    documents = stage(_documents(counts.join(F.broadcast(vocabulary), "word"), len(words)))
+    indexed_counts = counts.join(F.broadcast(vocabulary), "word", "left")
+    documents = stage(_documents(indexed_counts, len(words)))
     model = _fit(documents, topics, seed)
 
     labels = F.lit(_labels(model.topicsMatrix().toArray(), words))
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_id", "share")
+    inferred = vector_to_array(F.col("topicDistribution")).alias("mix")
+    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit([1 / topics] * topics))
     return (
         model.transform(documents)
-        .select("repository", shares)
+        .select("repository", inferred)
+        .select("repository", F.posexplode(mix).alias("topic_id", "share"))
         .select("repository", "topic_id", F.get(labels, "topic_id").alias("top_words"), "share")
     )
 
 
 def _word_counts(events: DataFrame) -> DataFrame:
-    """How often each repository's distinct pushes use each word, stop words aside."""
+    """How often each repository's distinct pushes use each word.
+
+    Stop words and pushes without words count under a null word, which keeps their repository in.
+    """
+    is_stop_word = F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english"))
     return (
         events.where(is_push() & repository().isNotNull())
         .select("id", repository(), F.col(MESSAGES).alias("messages"))
         .distinct()
-        .select("repository", F.explode(terms("messages")).alias("word"))
-        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
-        .groupBy("repository", "word")
+        .select("repository", F.explode_outer(terms("messages")).alias("term"))
+        .groupBy("repository", F.when(~is_stop_word, F.col("term")).alias("word"))
         .agg(F.count("*").alias("uses"))
     )
 
@@ -68,12 +74,12 @@ def _word_counts(events: DataFrame) -> DataFrame:
 def _vocabulary(counts: DataFrame, size: int) -> list[str]:
     """The words with at least one in ``size`` of all rows, of which there are at most ``size``."""
     common = counts.groupBy("word").count().where(F.col("count") >= counts.count() / size)
-    return sorted(row["word"] for row in common.collect())
+    return sorted(row["word"] for row in common.dropna().collect())
 
 
 def _documents(indexed_counts: DataFrame, vocabulary_size: int) -> DataFrame:
     entry = F.struct("index", (1 + F.log("uses")).alias("weight"))
-    bag = F.sort_array(F.collect_list(entry)).alias("bag")
+    bag = F.sort_array(F.collect_list(F.when(F.col("index").isNotNull(), entry))).alias("bag")
     features = _sparse_vector(F.col("bag"), vocabulary_size).alias("features")
     return indexed_counts.groupBy("repository").agg(bag).select("repository", features)
 

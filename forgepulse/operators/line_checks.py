@@ -12,7 +12,7 @@ from forgepulse.sources.archive import with_event
 from forgepulse.sources.scratch import checkpoint, stage
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """The lines that are not blank, with their parsed ``event`` and any ``reason`` to reject it."""
     return with_event(lines.where(~is_blank("line")), EVENT_SCHEMA).withColumn("reason", _reason())
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forgepulse.operators.line_checks import judge_lines
+from forgepulse.operators.line_checks import check_lines
 from forgepulse.schema import EVENT_SCHEMA
 from forgepulse.sources import archive
 from forgepulse.sources.tables import Table
@@ -64,7 +64,7 @@ def ingest_with_quarantine(lines: DataFrame, table: Table, refresh: bool = False
     Both are partitions of one table, so each line is parsed once and they are published together.
     """
     rejected = F.col("reason").isNotNull()
-    sorted_out = judge_lines(lines).select(
+    sorted_out = check_lines(lines).select(
         "line_id",
         "file_name",
         "reason",

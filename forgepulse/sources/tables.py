@@ -12,6 +12,7 @@ overwritten or removed. A table has one writer at a time.
 """
 
 import json
+import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -28,6 +29,8 @@ from forgepulse.errors import MissingTableError, UnfinishedTableError, WriteConf
 from forgepulse.functions.columns import is_among, top_level
 from forgepulse.sources import evolution, files, scratch
 
+logger = logging.getLogger(__name__)
+
 Notes = Mapping[str, Any]
 
 # A day or a whole number, or its text. Null is a partition like any other.
@@ -121,6 +124,7 @@ class Table:
     ) -> bool:
         """Write what ``build`` returns and say so, or skip all work if the table is finished."""
         if self.is_finished() and not refresh:
+            logger.info("%s is finished, so it is left as it is", self.location)
             return False
         self.write(build(), partition_by)
         return True
@@ -222,6 +226,7 @@ class Table:
     def _publish(self, manifest: _Manifest) -> None:
         folder, name = files.child(self.location, _MANIFESTS), f"{manifest.version:08}.json"
         files.publish_text(self.spark, folder, name, json.dumps(asdict(manifest)))
+        logger.info("Published version %d of %s", manifest.version, self.location)
 
     def _read_version(self, manifest: _Manifest) -> DataFrame:
         current = self._read_folders(manifest.schema, manifest.folders)

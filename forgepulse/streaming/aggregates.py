@@ -46,7 +46,8 @@ def maintain_scorecard(
 ) -> StreamingQuery:
     """Keep every repository's measures current. A batch rewrites the buckets that it changes.
 
-    The number of buckets must stay the same for the life of the table.
+    A large batch changes them all, so a large table calls for a long interval between batches. The
+    number of buckets must stay the same for the life of the table.
     """
     bucket = F.pmod(F.xxhash64("repository"), F.lit(buckets)).alias("bucket")
     return _maintain(single_event_scorecards(events), merge_scorecards, bucket, table, options)

@@ -6,7 +6,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from forgepulse.schema import EVENT_SCHEMA
 from forgepulse.sources.tables import Table
 from forgepulse.streaming.runner import RunOptions, append_to_files, archive_stream
 
@@ -16,9 +18,10 @@ def ingest_continuously(
     table: Table,
     files_per_batch: int | None = None,
     options: RunOptions = RunOptions(),
+    schema: StructType = EVENT_SCHEMA,
 ) -> StreamingQuery:
     """Append every line of the archive's files as they land. A malformed line is a row of nulls."""
-    events = archive_stream(table.spark, source, files_per_batch=files_per_batch)
+    events = archive_stream(table.spark, source, schema, files_per_batch)
     return append_to_files(events, table, options)
 
 
@@ -28,6 +31,7 @@ def append_first_copies(
     """Append each event the first time that its id is seen.
 
     A copy may come at any later time, so no id is ever forgotten. The state holds only the ids.
+    Every event needs one: rows without an id would all count as copies of each other.
     """
     return append_to_files(_thinned(events).dropDuplicates(["id"]), table, options)
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgepulse.errors import MissingSourceError
-from forgepulse.operators.line_checks import judge_lines
+from forgepulse.operators.line_checks import check_lines
 from forgepulse.schema import EVENT_SCHEMA
 from forgepulse.sources import archive
 from tests.builders import frame, pull_request, push, write_archive
@@ -52,7 +52,7 @@ def test_malformed_lines_can_be_dropped_or_refused(spark, tmp_path):
         archive.read_archive(spark, folder, EVENT_SCHEMA, "ignore")
 
 
-def test_damaged_lines_are_judged_as_python_judges_them(spark):
+def test_damaged_lines_are_malformed_exactly_when_python_says_so(spark):
     def is_object(line):
         try:
             return isinstance(json.loads(line), dict)
@@ -153,5 +153,5 @@ def test_the_first_reason_that_applies_rejects_a_line(spark):
         (push(1, size=None) | {"type": "pushevent"}, None),
     ]
     lines = [(line if isinstance(line, str) else json.dumps(line),) for line, _ in cases]
-    judged = judge_lines(frame(spark, [*lines, ("  ",)], "line string"))
-    assert [row["reason"] for row in records(judged)] == [reason for _, reason in cases]
+    checked = check_lines(frame(spark, [*lines, ("  ",)], "line string"))
+    assert [row["reason"] for row in records(checked)] == [reason for _, reason in cases]

@@ -134,11 +134,8 @@ def test_identical_rows_without_a_key_are_drawn_one_by_one(spark):
 
 def test_previews_take_the_first_groups_or_some_rows(rows):
     first_groups = Population(rows, "value", {"kind": "kind"}, ["id"], max_groups=3)
-    assert sorted(row["kind"] for row in tolerance.audit_mean(first_groups).collect()) == [
-        "constant",
-        "g0",
-        "g1",
-    ]
+    kinds = tolerance.audit_mean(first_groups).select("kind")
+    assert_rows(kinds, [("constant",), ("g0",), ("g1",)])
     some_rows = Population(rows.dropna(), "value", row_key=["id"], max_rows=500)
     assert tolerance.estimate_mean(some_rows, 0).first()["population_size"] == 500
 
@@ -150,12 +147,10 @@ def test_rows_used_reproduce_each_estimate(by_kind, groups):
         expected = plain.estimate(group, 0.25, 30)
         own = [row for row in used if row["kind"] == kind]
         sample = plain.describe([row["value"] for row in own])
-        assert (sample.size, sample.mean) == pytest.approx(
-            (expected["sample_size"], expected["sample_mean"])
-        )
-        assert {(row["outcome"], row["sample_size"]) for row in own} <= {
-            (expected["outcome"], sample.size)
-        }
+        assert sample.size == expected["sample_size"]
+        assert sample.mean == pytest.approx(expected["sample_mean"])
+        for row in own:
+            assert (row["outcome"], row["sample_size"]) == (expected["outcome"], sample.size)
 
 
 def test_each_step_of_a_sweep_equals_a_single_estimate(whole, everything):
@@ -174,14 +169,10 @@ def test_each_group_resamples_until_it_is_done(by_kind, groups, max_draws):
         previous = samples[-2] if len(samples) > 1 else plain.Sample(None, None, None)
         assert row["sample_sizes"] == [sample.size for sample in samples]
         assert row["rounds"] == len(samples)
-        assert (
-            row["sample_size"],
-            row["sample_mean"],
-            row["theoretical_tol"],
-        ) == pytest.approx(samples[-1])
-        assert (row["previous_size"], row["previous_tol"]) == pytest.approx(
-            (previous.size, previous.tol)
-        )
+        last = row["sample_size"], row["sample_mean"], row["theoretical_tol"]
+        assert last == pytest.approx(samples[-1])
+        assert row["previous_size"] == previous.size
+        assert row["previous_tol"] == pytest.approx(previous.tol)
         assert row["used_all_data"] == (row["sample_size"] == len(groups[row["kind"]]))
     assert max(row["rounds"] for row in found) >= min(max_draws, 3)
 
@@ -214,9 +205,8 @@ def test_requests_are_validated_and_each_answered_to_its_own_settings(spark, row
     sources = {"t": Source(rows, "value", ["id"]), "empty": Source(rows.limit(0), "value", ["id"])}
     answers = answer_requests(spark.createDataFrame(requests, ESTIMATE_REQUEST_SCHEMA), sources)
     values = {"t": plain.groups_of(rows, "value", [F.xxhash64("id")])[0], "empty": []}
-    for answer, (request, expected) in zip(
-        records(answers.orderBy("request_id")), cases, strict=True
-    ):
+    in_order = records(answers.orderBy("request_id"))
+    for answer, (request, expected) in zip(in_order, cases, strict=True):
         if isinstance(expected, str):
             assert list(answer.values())[1:] == [expected] + [None] * 8
         else:

@@ -149,6 +149,7 @@ def test_planted_topics_are_found(spark):
         topics.repository_topics(frame(spark, pushes + wordless), topics=2)
     ):
         mixes[name][frozenset(words.split())] = share
+    assert list(mixes.pop("wordless").values()) == [0.5, 0.5]
     assert len(mixes) == 40
     for number in range(40):
         assert mixes[f"r{number}"][frozenset(themes[number % 2].split())] > 0.9
