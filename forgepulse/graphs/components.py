@@ -1,4 +1,6 @@
-"""Connected components of an undirected graph."""
+"""Connected components of an undirected graph in which most nodes are leaves."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,21 +12,51 @@ from forgepulse.sources.scratch import stage, temporary_stages
 def connected_components(
     links: DataFrame, first: str, second: str, harmless_rows: int = HARMLESS_ROWS
 ) -> DataFrame:
-    """Every ``node`` at either end of a link, with the least node of its ``component``.
+    """Every ``node`` at either end of a link, with the ``root`` that stands for its component.
 
-    In each pass every node takes its least neighbour as its parent, and all edges move one parent
-    down. That keeps the components as they are, never adds an edge, and halves chains, so that a
-    logarithmic number of passes leaves each component a star around its least node (after Liu and
-    Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components", 2019).
+    A leaf is in the component of its one neighbour, so leaves are set aside and only the edges
+    between other nodes are iterated over. Among forks, that is about a tenth of the edges.
     """
-    edges = _edges(links.dropna(subset=[first, second]), F.col(first), F.col(second))
     with temporary_stages(links.sparkSession) as keep:
-        while True:
-            edges = keep(edges.distinct())
-            nodes = keep(_nodes(edges))
-            if nodes.where(~F.col("in_star")).isEmpty():
-                return stage(nodes.select("node", F.col("parent").alias("component")))
-            edges = _moved_down(edges, nodes, harmless_rows)
+        complete = links.dropna(subset=[first, second])
+        edges = keep(_edges(complete, F.col(first), F.col(second)).distinct())
+        nodes = keep(_nodes(edges))
+        inner_edges = _with_parents(edges, nodes.where(~F.col("is_leaf")), harmless_rows)
+        stars = _contract(inner_edges.select(edges.columns), keep, harmless_rows)
+
+        # Two leaves that only have each other take the lesser of them, their parent, as the root.
+        root = F.when(F.col("is_leaf"), F.col("parent")).otherwise(F.coalesce("root", "node"))
+        roots = nodes.join(stars, "node", "left").select("node", root, "degree")
+        anchors = keep(roots.toDF("anchor", "root", "degree"))
+
+        anchor = F.when(F.col("is_leaf"), F.col("least_neighbour")).otherwise(F.col("node"))
+        anchored = nodes.select("node", anchor.alias("anchor"))
+        rooted = look_up(anchored, anchors, "anchor", "degree", harmless_rows)
+        return stage(rooted.select("node", "root"))
+
+
+def _contract(
+    edges: DataFrame, keep: Callable[[DataFrame], DataFrame], harmless_rows: int
+) -> DataFrame:
+    """Each ``node`` of the edges with the least node of its component as ``root``.
+
+    In each pass every node takes its least neighbour as its parent. A node's edge to its parent
+    then moves to its grandparent, and any other edge to the parents of its ends. That keeps the
+    components as they are, never adds an edge, and halves chains, so few passes leave each
+    component a star (after Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected
+    Components", 2019).
+    """
+    to_parent = F.col("low") == F.col("high_parent")
+    one = F.when(to_parent, F.col("high")).otherwise(F.col("high_parent"))
+    other = F.col("low_parent")
+    in_a_star = F.col("is_leaf") | (F.col("parent") == F.col("node"))
+    while True:
+        edges = keep(edges.distinct())
+        nodes = keep(_nodes(edges))
+        if nodes.where(~in_a_star).isEmpty():
+            return nodes.select("node", F.col("parent").alias("root"))
+        edges = _with_parents(edges, nodes, harmless_rows)
+        edges = _edges(edges.where(one != other), one, other)
 
 
 def _edges(rows: DataFrame, one: Column, other: Column) -> DataFrame:
@@ -32,29 +64,23 @@ def _edges(rows: DataFrame, one: Column, other: Column) -> DataFrame:
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
-    """Each node's parent and degree, and whether it could be the centre or a tip of a star."""
-
     def seen_from(node: str, neighbour: str) -> Column:
         return F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
 
     both_ways = edges.select(F.inline(F.array(seen_from("high", "low"), seen_from("low", "high"))))
-    node, least = F.col("node"), F.min("neighbour")
-    other_neighbours = F.count_if(F.col("neighbour") != node)
-    return both_ways.groupBy(node).agg(
-        F.least(node, least).alias("parent"),
+    other_node = F.nullif(F.col("neighbour"), F.col("node"))
+    return both_ways.groupBy("node").agg(
+        F.min(other_node).alias("least_neighbour"),
+        F.least("node", F.min(other_node)).alias("parent"),
         F.count("*").alias("degree"),
-        ((least >= node) | (other_neighbours == 1)).alias("in_star"),
+        (F.count(other_node) == 1).alias("is_leaf"),
     )
 
 
-def _moved_down(edges: DataFrame, nodes: DataFrame, harmless_rows: int) -> DataFrame:
-    """A node's edge to its parent goes to its grandparent; any other joins its ends' parents."""
+def _with_parents(edges: DataFrame, nodes: DataFrame, harmless_rows: int) -> DataFrame:
+    """The edges whose ends are both among ``nodes``, with the parent of each end."""
     parents = nodes.select("node", "parent", "degree")
     for end in ("high", "low"):
         of_end = parents.toDF(end, f"{end}_parent", f"{end}_degree")
         edges = look_up(edges, of_end, end, f"{end}_degree", harmless_rows)
-    to_parent = F.col("low") == F.col("high_parent")
-    one = F.when(to_parent, F.col("high")).otherwise(F.col("high_parent"))
-    other = F.col("low_parent")
-    # A node that is linked only to itself is its own parent, so its loop stays and keeps it listed.
-    return _edges(edges.where(to_parent | (one != other)), one, other)
+    return edges

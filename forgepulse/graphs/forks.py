@@ -14,10 +14,11 @@ def fork_networks(events: DataFrame) -> DataFrame:
     """Every forked or forking repository, with its network's least name, size and event count."""
     forkee = F.col("payload.forkee.full_name").alias("fork")
     links = events.where(is_fork()).select(repository(), forkee)
-    members = connected_components(links, "repository", "fork").toDF("repository", "network")
+    members = connected_components(links, "repository", "fork").toDF("repository", "root")
     activity = members.join(events.groupBy(repository()).count(), "repository", "left")
-    networks = activity.groupBy("network").agg(
-        F.count("*").alias("network_size"), or_zero(F.sum("count")).alias("network_events")
+    networks = activity.groupBy("root").agg(
+        F.min("repository").alias("network"),
+        F.count("*").alias("network_size"),
+        or_zero(F.sum("count")).alias("network_events"),
     )
-    sized = look_up(members, stage(networks), "network", "network_size")
-    return sized.select("repository", "network", "network_size", "network_events")
+    return look_up(members, stage(networks), "root", "network_size").drop("root")

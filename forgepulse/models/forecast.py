@@ -59,7 +59,9 @@ def _features() -> Column:
 def _examples(daily: DataFrame, targets: list[date]) -> DataFrame:
     """For each repository and ``target`` day after its first: what was known, and the outcome."""
     age = F.datediff("target", "day")
-    seen_from_targets = daily.withColumn("target", F.explode(F.lit(targets))).where(age >= 0)
+
+    def seen_from_targets(days: DataFrame) -> DataFrame:
+        return days.withColumn("target", F.explode(F.lit(targets))).where(age >= 0)
 
     def faded(value: Column, memory: str) -> Column:
         return F.sum(F.when(age > 0, value * F.pow(0.5, age / HALF_LIVES[memory])))
@@ -68,11 +70,12 @@ def _examples(daily: DataFrame, targets: list[date]) -> DataFrame:
         return or_zero(F.max(F.when(age == days_back, F.col("commits"))))
 
     # A mean is taken over the days that the log covers, whether or not the repository was active.
-    calendar = seen_from_targets.select("target", "day").distinct().groupBy("target")
+    calendar = seen_from_targets(daily.select("day").distinct()).groupBy("target")
     calendar = calendar.agg(
         *(faded(F.lit(1), memory).alias(f"{memory}_days") for memory in HALF_LIVES)
     )
-    sums = seen_from_targets.groupBy("name", "target").agg(
+    # A repository has one row a day, and shuffling those spares shuffling a copy for each target.
+    sums = seen_from_targets(daily.repartition("name")).groupBy("name", "target").agg(
         commits_at(1).alias("previous_commits"),
         commits_at(0).alias("actual_commits"),
         faded(F.lit(1), "usual").alias("active"),

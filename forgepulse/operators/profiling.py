@@ -1,8 +1,10 @@
 """What the event log holds: which fields are filled, and how types and actions combine."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.functions.columns import or_zero
+from forgepulse.functions.events import repository
 from forgepulse.functions.times import clock_hour, event_time
 from forgepulse.schema import (
     ACTION,
@@ -14,8 +16,13 @@ from forgepulse.schema import (
     REPOSITORY,
 )
 
-# The levels of a cube over type and action, in the order of their grouping ids.
-ROLLUP_LEVELS = ("type_action", "type", "action", "all")
+# The levels of the rollup, and the columns that each groups by.
+ROLLUP_LEVELS = {
+    "type_action": ("event_type", "action"),
+    "type": ("event_type",),
+    "action": ("action",),
+    "all": (),
+}
 
 
 def field_profile(events: DataFrame) -> DataFrame:
@@ -57,25 +64,26 @@ def hourly_volume(events: DataFrame) -> DataFrame:
 def type_action_rollup(events: DataFrame) -> DataFrame:
     """Events and distinct repositories by type and action, with subtotals and a grand total.
 
-    The cube copies its input four times, so the events are first reduced to counts by repository.
+    A cube would shuffle each repository once for every level. Here its few counts are brought
+    together first, so that finding its cells on all levels needs no further shuffle.
     """
-    counts = events.groupBy(
-        F.col("type").alias("event_type"),
-        F.col(ACTION).alias("action"),
-        F.col(REPOSITORY).alias("repository"),
-    ).count()
-    level = F.get(F.lit(list(ROLLUP_LEVELS)), F.grouping_id().cast("int"))
-    cube = counts.cube("event_type", "action").agg(
-        level.alias("level"),
-        F.sum("count").alias("number_of_events"),
-        F.count_distinct("repository").alias("repositories"),
-    )
-    # Spark's cube of no rows has no grand total, so one of zero is added in.
-    measures = ["number_of_events", "repositories"]
-    nothing = events.sparkSession.range(1, numPartitions=1).select(
-        F.lit("all").alias("level"), *(F.lit(0).alias(name) for name in measures)
+    key = ["level", "event_type", "action"]
+
+    def cell(level: str) -> Column:
+        parts = [F.when(F.lit(name in ROLLUP_LEVELS[level]), F.col(name)) for name in key[1:]]
+        return F.struct(F.lit(level), *parts)
+
+    by_repository = (
+        events.groupBy(repository(), F.col("type").alias("event_type"), ACTION)
+        .count()
+        .repartition("repository")
+        .select("repository", "count", F.inline(F.array(*map(cell, ROLLUP_LEVELS))).alias(*key))
+        .groupBy("repository", *key)
+        .agg(F.sum("count").alias("count"))
     )
-    cells = cube.unionByName(nothing, allowMissingColumns=True)
-    return cells.groupBy("level", "event_type", "action").agg(
-        *(F.sum(name).alias(name) for name in measures)
+    # This row of nothing gives even an empty log its grand total.
+    nothing = events.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("level"))
+    return by_repository.unionByName(nothing, allowMissingColumns=True).groupBy(key).agg(
+        or_zero(F.sum("count")).alias("number_of_events"),
+        F.count("repository").alias("repositories"),
     )

@@ -1,7 +1,10 @@
 import random
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from forgepulse.graphs.components import connected_components
 from forgepulse.graphs.forks import fork_networks
@@ -11,12 +14,15 @@ from tests.builders import event, fork, frame
 from tests.compare import assert_rows, run_duckdb, tuples
 
 
-def least_reachable(links):
+def assert_true_components(spark, links, **options):
+    """Compare with the least node that each node can reach, found by passing it along the links."""
     least = {node: node for link in links for node in link}
     while any(least[one] != least[other] for one, other in links):
         for one, other in links:
             least[one] = least[other] = min(least[one], least[other])
-    return list(least.items())
+    found = connected_components(frame(spark, links, "a long, b long"), "a", "b", **options)
+    named = found.select("node", F.min("node").over(Window.partitionBy("root")))
+    assert_rows(named, list(least.items()))
 
 
 def assert_true_influence(result, links):
@@ -43,10 +49,18 @@ def test_components_of_long_chains_hubs_and_random_links(spark):
     links = [(n, n + 1) for n in range(100)] + list(zip(shuffled, shuffled[1:]))
     links += [(2050, 2000 + n) for n in range(100)]
     links += [(rng.randrange(3000, 3200), rng.randrange(3000, 3200)) for _ in range(130)]
-    components = connected_components(
-        frame(spark, links, "a long, b long"), "a", "b", harmless_rows=20
-    )
-    assert_rows(components, least_reachable(links))
+    assert_true_components(spark, links, harmless_rows=20)
+
+
+def test_components_of_every_graph_on_four_nodes_with_and_without_loops(spark):
+    possible = list(combinations_with_replacement(range(4), 2))
+    links = [
+        (4 * graph + one, 4 * graph + other)
+        for graph in range(2 ** len(possible))
+        for bit, (one, other) in enumerate(possible)
+        if graph >> bit & 1
+    ]
+    assert_true_components(spark, links)
 
 
 def test_fork_networks_with_a_cycle_a_loop_and_missing_names(spark):
