@@ -3,6 +3,7 @@
 import math
 import random
 import statistics
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from forgepulse.estimation.coverage import estimate_coverage
 from forgepulse.estimation.iterative import estimate_mean_iteratively, rows_used_iteratively
 from forgepulse.estimation.population import Population
 from forgepulse.estimation.requests import Source, answer_requests
+from forgepulse.estimation.sampling import draw_by_group
 from forgepulse.schema import ESTIMATE_REQUEST_SCHEMA
 from tests import plain_estimator as plain
 from tests.builders import frame
@@ -160,6 +162,14 @@ def test_each_step_of_a_sweep_equals_a_single_estimate(whole, everything):
         assert_agrees(row, plain.estimate(everything, row["step"] / 100, 30))
 
 
+def test_all_groups_and_tolerances_share_two_draws(by_kind, groups):
+    with patch("forgepulse.estimation.population.draw_by_group", wraps=draw_by_group) as scans:
+        sweep = records(tolerance.sweep_tolerances(by_kind, steps=10))
+    assert (scans.call_count, len(sweep)) == (2, 11 * len(groups))
+    for row in sweep:
+        assert_agrees(row, plain.estimate(groups[row["kind"]], row["step"] / 10, 30))
+
+
 @pytest.mark.parametrize("max_draws", [2, 10])
 def test_each_group_resamples_until_it_is_done(by_kind, groups, max_draws):
     found = records(estimate_mean_iteratively(by_kind, 0.25, first_size=10, max_draws=max_draws))
@@ -242,6 +252,13 @@ def test_panel_offers_its_figures_as_metric_rows(whole):
     )
 
 
+def test_a_wordcount_table_without_ids_from_another_tool_can_be_estimated(spark, table):
+    averages = spark.range(3000).select((F.col("id") % 15 + 0.5).alias("avg_commit_wordcount"))
+    averages.write.parquet(table.location)
+    found = panels.accuracy_panel(panels.wordcount_population(table), 0.5).first()
+    assert (found["population_mean"], found["outcome"]) == (7.5, "pilot")
+
+
 def test_bad_arguments_are_rejected(rows, whole):
     for value, by in (("absent", None), ("value", {"kind": F.upper("absent")})):
         with pytest.raises(MissingColumnError):

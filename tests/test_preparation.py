@@ -7,6 +7,7 @@ import pytest
 from forgepulse.errors import MissingSourceError, UnfinishedTableError
 from forgepulse.plans import ingest
 from forgepulse.plans.preparation import Warehouse, control_totals, prepare_tables
+from forgepulse.schema import EVENT_SCHEMA
 from tests.builders import (
     SimulatedStop,
     at,
@@ -63,6 +64,15 @@ def test_restart_builds_only_the_half_written_table_from_stored_events(source, w
     assert [file_states(table.location) for table in warehouse[:2]] == finished
 
 
+def test_refresh_rebuilds_all_tables_with_the_given_schema(source, warehouse, tmp_path):
+    prepare_tables(source, warehouse)
+    write_archive(tmp_path / "source", {"2024-03-04-2.json": [push(3, "b/y", size=100)]})
+    written = prepare_tables(source, warehouse, EVENT_SCHEMA, partition_by="type", refresh=True)
+    assert all(written.values())
+    assert "public" not in warehouse.events.read().columns
+    assert_rows(warehouse.hourly_commit_count.read(), [*HOURLY, ("b/y", moment("00:00"), 100)])
+
+
 def test_ingest_can_divide_the_table_by_type(source, table):
     stored = ingest.ingest_once(source, table, partition_by="type")
     assert_rows(stored.groupBy("type").count(), [("PushEvent", 3), (None, 1)])
