@@ -41,6 +41,7 @@ def ingest_new_files(source: str, table: Table) -> list[str]:
 
     The names are published in the same step as their rows, so a stop can neither lose nor double a
     file. Fields that are new to the table widen its schema and are null in the earlier rows.
+    A table that was built or refreshed in any other way has no such record, and is refused.
     """
     present = archive.list_files(table.spark, source)
     notes = table.notes()

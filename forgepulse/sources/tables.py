@@ -111,12 +111,12 @@ class Table:
     def write(
         self, rows: DataFrame, partition_by: str | None = None, notes: Notes | None = None
     ) -> None:
-        """Make ``rows`` the whole content of the table."""
+        """Make ``rows`` the whole content of the table. Notes about the old rows are dropped."""
         if self.format == "delta" and not notes:
             rows.write.save(self.location, "delta", "overwrite", partition_by, overwriteSchema=True)
             return
         base = self._manifest_to_change()
-        emptied = replace(base, partition_by=partition_by, folders=[], retyped=[])
+        emptied = replace(base, partition_by=partition_by, folders=[], retyped=[], notes={})
         self._add(emptied, rows, rows.schema, notes)
 
     def materialize(
@@ -148,9 +148,9 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the many small files that appends leave as few large ones. Notes are kept."""
-        partition_by = self._manifest_to_change().partition_by
-        rows = self.read().hint("rebalance", *filter(None, [partition_by]))
-        self.write(rows, partition_by)
+        base = self._manifest_to_change()
+        rows = self.read().hint("rebalance", *filter(None, [base.partition_by]))
+        self.write(rows, base.partition_by, base.notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and stopped writes, for a retention policy to clear away.

@@ -67,6 +67,10 @@ def archive_stream(
 
 def append_to_files(rows: DataFrame, table: Table, options: RunOptions) -> StreamingQuery:
     """Append through Spark's file sink, whose log hides the files of unfinished batches."""
+    spark, location = table.spark, table.location
+    is_in_use = files.exists(spark, location) and files.entries(spark, location)
+    if is_in_use and not files.exists(spark, _checkpoint_of(table)):
+        raise WriteConflictError(f"{location} holds data, but no checkpoint to resume from")
     writer = rows.writeStream.format(table.format).option("path", table.location)
     return _start(writer, table, options)
 
@@ -105,17 +109,22 @@ def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStream
     # Without recursive lookup, a file with a wildcard character in its name makes Spark 4.1 read
     # the other files of its batch twice.
     reader = spark.readStream.option("recursiveFileLookup", True)
+    # By default, Spark ignores a file that is dated over a week before the newest one it has seen.
+    reader = reader.option("maxFileAge", "36500d")
     if files_per_batch is None:
         return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
+def _checkpoint_of(table: Table) -> str:
+    return files.child(table.location, "_checkpoint")
+
+
 def _start(writer: DataStreamWriter, table: Table, options: RunOptions) -> StreamingQuery:
     settings = dict(_STATE_SETTINGS)
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    checkpoint = files.child(table.location, "_checkpoint")
     # A query copies the session's settings when it starts, so they can be put back at once.
     with temporary_settings(table.spark, settings):
-        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+        return writer.trigger(**trigger).start(checkpointLocation=_checkpoint_of(table))

@@ -102,6 +102,14 @@ def test_new_files_are_not_added_to_a_table_of_unknown_origin(spark, source, tab
         ingest.ingest_new_files(source, table)
 
 
+def test_a_refresh_drops_the_record_of_files_so_that_none_is_doubled(source, table, tmp_path):
+    ingest.ingest_new_files(source, table)
+    write_archive(tmp_path / "source", {"2024-03-04-2.json": [push(3)]})
+    ingest.ingest_archive(source, table, refresh=True)
+    with pytest.raises(ValueError, match="no record"):
+        ingest.ingest_new_files(source, table)
+
+
 def test_every_line_is_either_accepted_or_quarantined_with_its_text(spark, table):
     lines = [(1, "f", json.dumps(push(10))), (2, "f", "oops"), (3, "g", " "), (4, "g", "{}")]
     ingest.ingest_with_quarantine(

@@ -1,5 +1,6 @@
 """Streams end up with the batch jobs' results, whatever the batches and wherever they stop."""
 
+import os
 from collections import Counter
 from datetime import timedelta
 from itertools import count
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from forgepulse.errors import WriteConflictError
 from forgepulse.functions.precision import achieved_tolerance, moments
 from forgepulse.functions.times import event_time, hour_of_day
 from forgepulse.operators import commits, rankings
@@ -186,6 +188,22 @@ def test_a_wildcard_in_one_file_name_does_not_double_the_other_files(table, tmp_
     assert_rows(table.read().select("id"), [(1,), (2,)])
 
 
+def test_a_file_that_lands_late_with_an_old_date_is_still_ingested(table, tmp_path):
+    source = write_archive(tmp_path / "source", {"new.json": [push(1)]})
+    ingest.ingest_continuously(source, table).awaitTermination()
+    write_archive(tmp_path / "source", {"old.json": [push(2)]})
+    a_year_earlier = os.path.getmtime(f"{source}/new.json") - timedelta(days=365).total_seconds()
+    os.utime(f"{source}/old.json", (a_year_earlier, a_year_earlier))
+    ingest.ingest_continuously(source, table).awaitTermination()
+    assert_rows(table.read().select("id"), [(1,), (2,)])
+
+
+def test_events_are_not_streamed_into_a_table_that_a_batch_job_built(spark, feed, table):
+    table.write(spark.range(1))
+    with pytest.raises(WriteConflictError):
+        feed([push(1)], ingest.append_first_copies, table)
+
+
 def test_cutoffs_survive_restarts_however_deliveries_are_cut_into_batches(feed, table, other_table):
     def run(*rows):
         arriving = [delivered(push(0, time=time), hour) for hour, time in rows]
