@@ -35,6 +35,17 @@ def connected_components(
         return stage(rooted.select("node", "root"))
 
 
+def least_connected(
+    links: DataFrame, first: str, second: str, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Every ``node`` at either end of a link, with the least node of its component as ``root``.
+
+    The passes are stored by ``keep``, and the result lasts as long as they do.
+    """
+    edges = _edges(links.dropna(subset=[first, second]), F.col(first), F.col(second))
+    return _contract(edges, keep, HARMLESS_ROWS)
+
+
 def _contract(
     edges: DataFrame, keep: Callable[[DataFrame], DataFrame], harmless_rows: int
 ) -> DataFrame:
