@@ -34,7 +34,7 @@ _WORDS_PER_CALL = 512
 _SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 
 # Every three of these in a row make the texts on which a tokenizer must work word by word.
-_PROBE_PARTS = ["", " ", "  ", "\n", "\r\n\t", "\xa0", "of", "The", "it's", "12", ".", "́", "語"]
+_PROBE_PARTS = ["", " ", "  ", "\n", "\r\n\t", "\xa0", "of", "The", "it's", "12", ".", "\u0301", "語"]
 
 
 @dataclass(frozen=True)
@@ -113,6 +113,8 @@ class WordEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(is_space(data[:-1]))
         is_cut[spaces] = self._starts_word[data[spaces + 1]]
+        # What follows the last byte of a text belongs to the next text.
+        is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         places, counts = self._look_up(data, cuts[:-1], cuts[1:])
