@@ -2,7 +2,9 @@
 
 import io
 from collections.abc import Iterable, Iterator
+from string import punctuation
 from typing import BinaryIO
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyarrow.fs import FileSystem
@@ -52,6 +54,6 @@ def open_files(batches: Batches) -> Iterator[tuple[str, BinaryIO]]:
             if content.is_valid:
                 yield address, io.BytesIO(content.as_py())
                 continue
-            system, path = FileSystem.from_uri(address)
+            system, path = FileSystem.from_uri(quote(address, safe=punctuation))
             with system.open_input_stream(path, compression=None, buffer_size=1 << 20) as stream:
                 yield address, stream
