@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -71,12 +72,12 @@ def pack_pieces(
         n_groups = max(1, -(-pieces.count() // group_pieces))
         # The stored position spreads even exact copies of a row, and is the same on a retry.
         group = F.pmod(F.xxhash64("doc_id", "piece", *stored_position()), F.lit(n_groups))
-        dealt = pieces.withColumn("sequence_id", group * _SEQUENCES_PER_GROUP)
+        dealt = pieces.select(F.struct("*").alias("row"), group.alias("group"))
         # The work is in the search, not in the bytes by which Spark would size these tasks.
         n_tasks = max(4 * spark.sparkContext.defaultParallelism, n_groups // _GROUPS_PER_TASK)
-        groups = dealt.repartition(min(n_tasks, n_groups), "sequence_id").groupBy("sequence_id")
-        schema = StructType([*pieces.schema, *[StructField(name, LongType()) for name in _PLACE]])
-        return stage(groups.applyInArrow(pack_group, schema))
+        groups = dealt.repartition(min(n_tasks, n_groups), "group").groupBy("group")
+        schema = StructType([dealt.schema["row"], *[StructField(name, LongType()) for name in _PLACE]])
+        return stage(groups.applyInArrow(pack_group, schema).select("row.*", *_PLACE))
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -112,21 +113,18 @@ def _cut(batches: Batches, vocabulary: Vocabulary, capacity: int) -> Iterator[pa
         )
 
 
-def _place(rows: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:
-    """Pack one group, whose rows hold the number of its first sequence in ``sequence_id``."""
-    rows = rows.sort_by([("doc_id", "descending"), ("piece", "descending")])
-    lengths, waiting = rows["length"].to_pylist(), defaultdict(list)
+def _place(group: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:
+    rows = group["row"].combine_chunks()
+    rows = rows.take(pc.sort_indices(rows, [("doc_id", "descending"), ("piece", "descending")]))
+    lengths, waiting = rows.field("length").to_pylist(), defaultdict(list)
     for row, length in enumerate(lengths):
         waiting[length].append(row)
 
     places = np.empty((2, len(rows)), np.int64)
     bins = complete_bins(lengths, capacity, steps_per_piece * len(lengths)).bins
-    for sequence_id, contents in enumerate(bins, rows["sequence_id"][0].as_py()):
+    for sequence_id, contents in enumerate(bins, group["group"][0].as_py() * _SEQUENCES_PER_GROUP):
         offset = 0
         for length in contents:
             places[:, waiting[length].pop()] = sequence_id, offset
             offset += length
-    rows = rows.drop_columns("sequence_id")
-    for name, values in zip(_PLACE, places):
-        rows = rows.append_column(name, pa.array(values))
-    return rows
+    return pa.table([rows, *places], ["row", *_PLACE])
