@@ -24,10 +24,11 @@ from forgepulse.functions.columns import or_zero
 from forgepulse.graphs.components import least_connected
 from forgepulse.llm import jaccard_tasks as tasks
 from forgepulse.llm.corpus import ceil_div, doc_id, one_per_id, text_or_empty
-from forgepulse.llm.runtime import Keep, map_batches, partitions_for, steps
+from forgepulse.llm.runtime import Keep, partitions_for, steps
 from forgepulse.llm.shingles import Similarity
 from forgepulse.operators.joins import look_up
 from forgepulse.sources.scratch import stage
+from forgepulse.tasks import map_batches
 
 # A member weighs as much as its shingles and this many more, which bounds a chunk of short texts.
 _MEMBER_WEIGHT = 256

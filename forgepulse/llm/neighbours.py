@@ -23,10 +23,11 @@ from forgepulse.functions.draws import DEFAULT_SEED, ticket, uniform
 from forgepulse.llm.arrays import Batches, bounds_of, ranges
 from forgepulse.llm.corpus import one_per_id
 from forgepulse.llm.multi_index import MultiIndex
-from forgepulse.llm.runtime import map_batches, steps
+from forgepulse.llm.runtime import steps
 from forgepulse.llm.symbols import mix
 from forgepulse.operators.ordering import ranking_order, top_per_group
 from forgepulse.sources.scratch import stage
+from forgepulse.tasks import map_batches
 
 _log = logging.getLogger(__name__)
 

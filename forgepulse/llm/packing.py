@@ -18,9 +18,10 @@ from forgepulse.functions.draws import stored_position
 from forgepulse.llm.arrays import Batches, binary_column, bounds_of, ranges
 from forgepulse.llm.bin_completion import complete_bins
 from forgepulse.llm.corpus import doc_id, text_or_empty
-from forgepulse.llm.runtime import map_batches, ship_library, steps
+from forgepulse.llm.runtime import steps
 from forgepulse.llm.tokenizing import ID_TYPE, Vocabulary
 from forgepulse.sources.scratch import stage
+from forgepulse.tasks import map_batches, ship_library
 
 SEQUENCE_TOKENS = 2_048
 GROUP_PIECES = 4_096

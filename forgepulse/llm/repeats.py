@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from forgepulse.functions.columns import or_zero, top_level
 from forgepulse.llm.arrays import Batches, ranges, run_bounds, small_batches, whole_groups
 from forgepulse.llm.corpus import ceil_div, doc_id, one_per_id, text_or_empty
-from forgepulse.llm.runtime import Keep, map_batches, partitions_for, steps
+from forgepulse.llm.runtime import Keep, partitions_for, steps
 from forgepulse.llm.symbols import Bytes, Words, gram_hashes, sliding_minimum
 from forgepulse.operators.joins import look_up
 from forgepulse.sources.scratch import stage
+from forgepulse.tasks import map_batches
 
 # A chunk of a frequent anchor holds about as much text as this many windows do.
 CHUNK_WINDOWS = 2_048

@@ -1,19 +1,12 @@
-"""Running the corpus jobs: stored steps, partition counts, and Python code inside tasks."""
+"""Running the corpus jobs: stored steps and partition counts."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
-from pathlib import Path
-from weakref import WeakSet
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.session import bytes_setting, temporary_settings
-from forgepulse.sources import files
-from forgepulse.sources.scratch import new_location, temporary_stages
+from forgepulse.sources.scratch import temporary_stages
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -25,8 +18,6 @@ _STEP_SETTINGS = {
     "parquet.block.size": str(16 * 1024 * 1024),
 }
 
-_contexts_with_library = WeakSet()
-
 
 @contextmanager
 def steps(spark: SparkSession) -> Iterator[Keep]:
@@ -43,30 +34,3 @@ def partitions_for(spark: SparkSession, n_bytes: int) -> int:
     """Enough partitions to use every core and to keep each within the size of an input split."""
     split = bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
     return max(spark.sparkContext.defaultParallelism, -(-n_bytes // split))
-
-
-def map_batches(
-    rows: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: str, **arguments
-) -> DataFrame:
-    """Call ``function(batches, **arguments)`` on the Arrow batches of every partition."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(partial(function, **arguments), schema)
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library. One that runs from an archive came with the job."""
-    context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
-    if context in _contexts_with_library or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    system, path = files.resolve(spark, new_location(spark, "library") + ".zip")
-    stream = system.create(path, False)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(system.makeQualified(path).toUri().toString())
-    _contexts_with_library.add(context)

@@ -37,9 +37,10 @@ from forgepulse.llm.arrays import (
 )
 from forgepulse.llm.corpus import doc_id, one_per_id, text_or_empty
 from forgepulse.llm.huffman import HuffmanCode, code_lengths
-from forgepulse.llm.runtime import map_batches, partitions_for, steps
+from forgepulse.llm.runtime import partitions_for, steps
 from forgepulse.llm.tokenizing import ID_TYPE, Vocabulary
 from forgepulse.sources import files
+from forgepulse.tasks import map_batches
 
 CODEBOOK = "_codebook.json"
 

@@ -16,10 +16,11 @@ from forgepulse.functions.columns import or_zero
 from forgepulse.llm import binary_files, warc_format
 from forgepulse.llm.arrays import Batches
 from forgepulse.llm.corpus import one_per_id, text_or_empty
-from forgepulse.llm.runtime import map_batches, partitions_for, steps
+from forgepulse.llm.runtime import partitions_for, steps
 from forgepulse.llm.warc_format import MAX_RECORD_BYTES, Record, WarcError
 from forgepulse.operators.joins import look_up
 from forgepulse.sources import files
+from forgepulse.tasks import map_batches
 
 RECORD_SCHEMA = """file string, offset long, length long, record_id string, record_type string,
     date string, url string, refers_to string, payload_digest string, payload_bytes long,
