@@ -17,6 +17,14 @@ class UnfinishedTableError(ForgepulseError, OSError):
     """A table's location holds only the remains of a write that never finished."""
 
 
+class StaleTableError(ForgepulseError, OSError):
+    """A derived table was built from events that have changed since."""
+
+
+class MixedTypesError(ForgepulseError, TypeError):
+    """A table's files disagree on the type of a field, so only this library can read them."""
+
+
 class WriteConflictError(ForgepulseError, OSError):
     """Another writer owns the table, or changed it while this write was under way."""
 
@@ -27,3 +35,7 @@ class MissingColumnError(ForgepulseError, ValueError):
 
 class UnknownReportError(ForgepulseError, ValueError):
     """No report in the catalogue has the requested title."""
+
+
+class NotConvergedError(ForgepulseError, ArithmeticError):
+    """A model's fit did not reach its tolerance."""

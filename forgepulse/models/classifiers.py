@@ -1,13 +1,15 @@
 """Two classifiers that learn from the events before a point in time and score the later ones."""
 
+import logging
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, HashingTF
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.errors import NotConvergedError
 from forgepulse.functions.columns import ColumnOrName
 from forgepulse.functions.events import is_automated, is_pull_request, is_push
 from forgepulse.functions.words import terms
@@ -22,10 +24,18 @@ from forgepulse.schema import (
     PUSH_SIZE,
     REPOSITORY,
 )
-from forgepulse.sources.scratch import stage
+from forgepulse.sources.scratch import stage, temporary_stages
+
+logger = logging.getLogger(__name__)
 
 HASHED_FEATURES = 2**16
-MAX_ITERATIONS = 25
+HASHED_LANGUAGES = 2**12
+
+# A fit ends when its loss has stopped falling by this share.
+TOLERANCE = 1e-4
+
+# One that has not by this iteration is reported as an error, never used half done.
+GIVE_UP_AFTER = 2_000
 
 
 def score_automated_pushes(
@@ -47,7 +57,7 @@ def score_automated_pushes(
     pushes = events.where(is_push() & F.col(LOGIN).isNotNull())
     pushes = timed(pushes, "id", is_automated().alias("is_bot"), tokens.alias("tokens")).distinct()
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True)
-    examples = stage(hasher.transform(pushes).drop("tokens"))
+    examples = hasher.transform(pushes).drop("tokens")
     return _learn_and_score(examples, "is_bot", "score", split_at, prior_variance=0.1)
 
 
@@ -58,7 +68,8 @@ def score_pull_request_merges(
 
     The model sees the size of the change, the repository's counters, and the repository and its
     language as hashed categories. Hashing needs no join on the repository, which would be skewed,
-    and the penalty draws the effect of a rarely seen repository towards none.
+    and the penalty draws the effect of a rarely seen repository towards none. Numbers, languages
+    and repositories have separate slots, so repositories can collide only with each other.
     """
     merged = F.col("payload.pull_request.merged")
     amounts = {
@@ -68,18 +79,21 @@ def score_pull_request_merges(
         "forks": FORKS_COUNT,
         "open_issues": OPEN_ISSUES_COUNT,
     }
-    inputs = {
+    numbers = {
         **{name: _log_size(path) for name, path in amounts.items()},
-        **{f"no_{name}": F.col(path).isNull().cast("double") for name, path in amounts.items()},
-        "repository": F.col(REPOSITORY),
-        "language": F.col(LANGUAGE),
-        "automated": is_automated().cast("double"),
+        **{f"no_{name}": F.col(path).isNull() for name, path in amounts.items()},
+        "automated": F.coalesce(is_automated(), F.lit(False)),
     }
+    inputs = {**numbers, "repository": F.col(REPOSITORY), "language": F.col(LANGUAGE)}
     closings = events.where(is_pull_request() & (F.col(ACTION) == "closed") & merged.isNotNull())
     named_inputs = [value.alias(name) for name, value in inputs.items()]
     closings = timed(closings, "id", merged.alias("merged"), *named_inputs).distinct()
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=features)
-    examples = stage(hasher.transform(closings).drop(*inputs))
+    for name, slots in ("language", HASHED_LANGUAGES), ("repository", features):
+        hasher = FeatureHasher(inputCols=[name], outputCol=f"hashed_{name}", numFeatures=slots)
+        closings = hasher.transform(closings)
+    parts = [*numbers, "hashed_language", "hashed_repository"]
+    assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(closings)
+    examples = assembled.select("id", "merged", "event_time", "features")
     return _learn_and_score(examples, "merged", "merge_probability", split_at, prior_variance=0.5)
 
 
@@ -98,16 +112,23 @@ def _learn_and_score(
     if split_at.tzinfo is None:
         raise ValueError("The time at which to split needs a time zone")
     is_earlier = F.col("event_time") < F.lit(split_at)
-    training = examples.where(is_earlier).withColumn("label", F.col(label).cast("double"))
-    size, positives = training.agg(F.count("*"), F.count_if(label)).first()
-    later = examples.where(~is_earlier)
-    if positives in (0, size):
-        return later.select("id", label, F.lit((positives + 1) / (size + 2)).alias(score))
+    with temporary_stages(examples.sparkSession) as keep:
+        examples = keep(examples)
+        training = examples.where(is_earlier).withColumn("label", F.col(label).cast("double"))
+        size, positives = training.agg(F.count("*"), F.count_if(label)).first()
+        later, chance = examples.where(~is_earlier), F.lit((positives + 1) / (size + 2))
+        if 0 < positives < size:
+            later = _fit(training, penalty=1 / (size * prior_variance)).transform(later)
+            chance = vector_to_array(F.col("probability"))[1]
+        return stage(later.select("id", label, chance.alias(score)))
+
+
+def _fit(training: DataFrame, penalty: float) -> LogisticRegressionModel:
     learner = LogisticRegression(
-        regParam=1 / (size * prior_variance),
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=1e-4,
+        regParam=penalty, standardization=False, maxIter=GIVE_UP_AFTER, tol=TOLERANCE
     )
-    scored = learner.fit(training).transform(later)
-    return scored.select("id", label, vector_to_array(F.col("probability"))[1].alias(score))
+    model = learner.fit(training)
+    if model.summary.totalIterations >= GIVE_UP_AFTER:
+        raise NotConvergedError(f"The loss was still falling after {GIVE_UP_AFTER} iterations")
+    logger.info("The classifier converged after %d iterations", model.summary.totalIterations)
+    return model

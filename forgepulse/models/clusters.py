@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forgepulse import schema
 from forgepulse.functions.draws import DEFAULT_SEED
 from forgepulse.functions.events import repository
-from forgepulse.sources.scratch import stage
+from forgepulse.sources.scratch import stage, temporary_stages
 
 COUNTED_TYPES = {
     "pushes": schema.PUSH,
@@ -38,8 +38,12 @@ def cluster_repositories(
     A repository's point is ln(1 + count) of each activity. Most repositories share their point with
     many others, so the model learns from the distinct points, weighted by how many have them.
     """
-    counts = stage(activity_counts(events))
-    points = stage(counts.groupBy(ACTIVITIES).count())
+    with temporary_stages(events.sparkSession) as keep:
+        counts = keep(activity_counts(events))
+        return stage(_assigned(counts, keep(counts.groupBy(ACTIVITIES).count()), clusters, seed))
+
+
+def _assigned(counts: DataFrame, points: DataFrame, clusters: int, seed: int) -> DataFrame:
     if points.offset(1).isEmpty():
         # MLlib needs at least two distinct points.
         return counts.withColumns({"cluster_id": F.lit(0), "squared_distance": F.lit(0.0)})

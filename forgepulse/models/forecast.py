@@ -1,6 +1,6 @@
 """Forecasting each repository's commits on one day from its history before that day."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forgepulse.functions.columns import or_zero
 from forgepulse.functions.times import utc_date
 from forgepulse.operators.hourly_series import dated
-from forgepulse.sources.scratch import stage
+from forgepulse.sources.scratch import stage, temporary_stages
 
 # After how many days the weight of a day's activity has halved, for a short and a long memory.
 HALF_LIVES = {"recent": 2.0, "usual": 28.0}
@@ -21,31 +21,31 @@ _LARGEST_LOG = 44.0
 _SATURDAY = 5
 
 
-def forecast_commits(hourly: DataFrame, day: date, training_days: int = 7) -> DataFrame:
+def forecast_commits(hourly: DataFrame, day: date) -> DataFrame:
     """For each repository seen before ``day``: its previous, actual and predicted commits that day.
 
     One linear model for all repositories predicts ln(1 + commits) from fading means over a
     repository's whole history and from whether the day is on a weekend. It learns by forecasting
-    each of the ``training_days`` before ``day``; nothing from ``day`` on affects a forecast.
+    every earlier day of the log that has a history; nothing from ``day`` on affects a forecast.
     """
     named = dated(hourly.where(F.col("name").isNotNull()))
     commits = F.greatest(F.sum("commit_count"), F.lit(0)).alias("commits")
-    daily = stage(named.groupBy("name", utc_date("date_hour").alias("day")).agg(commits))
-    targets = [day - timedelta(days=back) for back in range(training_days + 1)]
-    examples = stage(_examples(daily, targets)).withColumns(
-        {"features": _features(), "label": F.log1p("actual_commits")}
-    )
-
-    training = examples.where(F.col("target") < day)
-    wanted = examples.where(F.col("target") == day)
-    if training.isEmpty():
-        predicted = wanted.withColumn("prediction", F.col("usual"))
-    else:
-        predicted = LinearRegression(solver="normal", regParam=1e-3).fit(training).transform(wanted)
-    bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LARGEST_LOG))
-    return predicted.select(
-        "name", "previous_commits", "actual_commits", F.expm1(bounded).alias("predicted_commits")
-    )
+    with temporary_stages(hourly.sparkSession) as keep:
+        daily = keep(named.groupBy("name", utc_date("date_hour").alias("day")).agg(commits))
+        examples = keep(examples_up_to(daily, day)).withColumns(
+            {"features": _features(), "label": F.log1p("actual_commits")}
+        )
+
+        training = examples.where(F.col("target") < day)
+        wanted = examples.where(F.col("target") == day)
+        if training.isEmpty():
+            predicted = wanted.withColumn("prediction", F.col("usual"))
+        else:
+            model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
+            predicted = model.transform(wanted)
+        bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LARGEST_LOG))
+        forecast = F.expm1(bounded).alias("predicted_commits")
+        return stage(predicted.select("name", "previous_commits", "actual_commits", forecast))
 
 
 def _features() -> Column:
@@ -56,12 +56,17 @@ def _features() -> Column:
     return array_to_vector(F.array(*signals))
 
 
-def _examples(daily: DataFrame, targets: list[date]) -> DataFrame:
-    """For each repository and ``target`` day after its first: what was known, and the outcome."""
-    age = F.datediff("target", "day")
+def examples_up_to(daily: DataFrame, last: date) -> DataFrame:
+    """For each repository and ``target`` day after its first: what was known, and the outcome.
+
+    The targets are ``last`` and every day of the log before it.
+    """
+    earlier = daily.where(F.col("day") < last).agg(F.collect_set("day")).scalar()
+    targets, age = F.array_append(earlier, F.lit(last)), F.datediff("target", "day")
 
     def seen_from_targets(days: DataFrame) -> DataFrame:
-        return days.withColumn("target", F.explode(F.lit(targets))).where(age >= 0)
+        days = days.withColumn("target", targets)
+        return days.withColumn("target", F.explode("target")).where(age >= 0)
 
     def faded(value: Column, memory: str) -> Column:
         return F.sum(F.when(age > 0, value * F.pow(0.5, age / HALF_LIVES[memory])))

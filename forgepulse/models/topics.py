@@ -1,118 +1,196 @@
-"""Topics of commit messages, and each repository's mix of them."""
+"""Topics of commit messages, and each repository's mix of them.
+
+This is latent Dirichlet allocation, fitted by batch variational EM (Blei, Ng and Jordan, 2003).
+Every pass reads every document. Words are hashed into a fixed number of slots, so the model has the
+same size for any vocabulary and no word is left out.
+"""
+
+import logging
+from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark import Broadcast
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from forgepulse.functions.draws import DEFAULT_SEED
 from forgepulse.functions.events import is_push, repository
 from forgepulse.functions.words import terms
+from forgepulse.operators.ordering import ranking_order, top_per_group
 from forgepulse.schema import MESSAGES
-from forgepulse.sources.scratch import stage
+from forgepulse.sources.scratch import stage, temporary_stages
+from forgepulse.tasks import map_batches
 
-TRAINING_STEPS = 20
-DOCUMENTS_PER_STEP = 1000
+logger = logging.getLogger(__name__)
+
+WORD_SLOTS = 2**16
 WORDS_PER_LABEL = 6
 
+# The fit ends when a pass moves less than this share of all word weight to other topics.
+TOLERANCE = 0.02
+
+# A document's mix is settled when an update changes none of its shares by more than this.
+_MIX_TOLERANCE = 1e-3
+
 _COLUMNS = "repository string, topic_id int, top_words string, share double"
 
 
 def repository_topics(
-    events: DataFrame, topics: int = 10, vocabulary_size: int = 200_000, seed: int = DEFAULT_SEED
+    events: DataFrame, topics: int = 10, slots: int = WORD_SLOTS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """For each repository and topic: the topic's ``top_words`` and its ``share`` of the repository.
 
-    This is latent Dirichlet allocation. A single message is too short to show which words belong
-    together, so a repository's messages form one document. Documents are built from word counts,
-    so even the busiest one is no longer than the vocabulary, and counts are damped so that it does
-    not own the topics. A repository whose pushes hold no word of the vocabulary gets equal shares.
+    A single message is too short to show which words belong together, so a repository's messages
+    form one document. Documents are built from word counts, so even the busiest one has at most
+    ``slots`` entries, and counts are damped so that it does not own the topics. A repository whose
+    pushes hold only stop words, or no words, gets equal shares.
     """
-    counts = stage(_word_counts(events))
-    words = _vocabulary(counts, vocabulary_size)
-    if not words:
-        return events.sparkSession.createDataFrame([], _COLUMNS)
-
-    numbered = pa.table({"word": words, "index": range(len(words))})
-    vocabulary = events.sparkSession.createDataFrame(numbered)
-    indexed_counts = counts.join(F.broadcast(vocabulary), "word", "left")
-    documents = stage(_documents(indexed_counts, len(words)))
-    model = _fit(documents, topics, seed)
-
-    labels = F.lit(_labels(model.topicsMatrix().toArray(), words))
-    inferred = vector_to_array(F.col("topicDistribution")).alias("mix")
-    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit([1 / topics] * topics))
-    return (
-        model.transform(documents)
-        .select("repository", inferred)
-        .select("repository", F.posexplode(mix).alias("topic_id", "share"))
-        .select("repository", "topic_id", F.get(labels, "topic_id").alias("top_words"), "share")
-    )
+    spark = events.sparkSession
+    with temporary_stages(spark) as keep:
+        weights = keep(_word_weights(events, slots))
+        if weights.dropna().isEmpty():
+            return spark.createDataFrame([], _COLUMNS)
+        documents = keep(_documents(weights))
+        assigned = _fit(documents, slots, topics, seed)
 
+        labels = F.lit(_labels(weights, assigned))
+        model = spark.sparkContext.broadcast(_word_chances(assigned))
+        mixes = map_batches(documents, _mixes, "repository string, mix array<double>", model=model)
+        shares = stage(mixes).select("repository", F.posexplode("mix").alias("topic_id", "share"))
+    label = F.get(labels, "topic_id").alias("top_words")
+    return shares.select("repository", "topic_id", label, "share")
 
-def _word_counts(events: DataFrame) -> DataFrame:
-    """How often each repository's distinct pushes use each word.
+
+def _word_weights(events: DataFrame, slots: int) -> DataFrame:
+    """The damped number of times that each repository's distinct pushes use each word.
 
     Stop words and pushes without words count under a null word, which keeps their repository in.
     """
     is_stop_word = F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english"))
+    slot = F.when(F.col("word").isNotNull(), F.pmod(F.xxhash64("word"), F.lit(slots)))
     return (
         events.where(is_push() & repository().isNotNull())
         .select("id", repository(), F.col(MESSAGES).alias("messages"))
         .distinct()
         .select("repository", F.explode_outer(terms("messages")).alias("term"))
         .groupBy("repository", F.when(~is_stop_word, F.col("term")).alias("word"))
-        .agg(F.count("*").alias("uses"))
+        .agg((1 + F.log(F.count("*"))).alias("weight"))
+        .withColumn("slot", slot)
     )
 
 
-def _vocabulary(counts: DataFrame, size: int) -> list[str]:
-    """The words with at least one in ``size`` of all rows, of which there are at most ``size``."""
-    common = counts.groupBy("word").count().where(F.col("count") >= counts.count() / size)
-    return sorted(row["word"] for row in common.dropna().collect())
-
-
-def _documents(indexed_counts: DataFrame, vocabulary_size: int) -> DataFrame:
-    entry = F.struct("index", (1 + F.log("uses")).alias("weight"))
-    bag = F.sort_array(F.collect_list(F.when(F.col("index").isNotNull(), entry))).alias("bag")
-    features = _sparse_vector(F.col("bag"), vocabulary_size).alias("features")
-    return indexed_counts.groupBy("repository").agg(bag).select("repository", features)
+def _documents(weights: DataFrame) -> DataFrame:
+    by_slot = weights.groupBy("repository", "slot").agg(F.sum("weight").alias("weight"))
+    entry = F.when(F.col("slot").isNotNull(), F.struct("slot", "weight"))
+    return by_slot.groupBy("repository").agg(F.sort_array(F.collect_list(entry)).alias("bag"))
 
 
-def _sparse_vector(bag: Column, size: int) -> Column:
-    """Spark has no function that builds a sparse vector, but its JSON reader can fill one."""
-    parts = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        bag["index"].alias("indices"),
-        bag["weight"].alias("values"),
-    )
-    as_json = F.to_json(F.struct(parts.alias("vector")))
-    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
-
-
-def _fit(documents: DataFrame, topics: int, seed: int) -> LDAModel:
-    """Online learning in steps that add up to at least one pass over the documents."""
-    share_per_step = max(1 / TRAINING_STEPS, DOCUMENTS_PER_STEP / documents.count())
-    learner = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=TRAINING_STEPS,
-        subsamplingRate=min(share_per_step, 1.0),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    )
-    return learner.fit(documents)
+def _fit(documents: DataFrame, slots: int, topics: int, seed: int) -> np.ndarray:
+    """How much word weight of each slot the documents assign to each topic."""
+    assigned = np.random.default_rng(seed).gamma(2.0, size=(slots, topics))
+    totals = [F.sum(F.col("assigned")[topic]) for topic in range(topics)]
+    for number in count(1):
+        model = documents.sparkSession.sparkContext.broadcast(_word_chances(assigned))
+        parts = map_batches(documents, _assign, "slot long, assigned array<double>", model=model)
+        used, *sums = parts.groupBy("slot").agg(*totals).toArrow().columns
+        model.destroy()
+        previous, assigned = assigned, np.zeros_like(assigned)
+        assigned[used.to_numpy()] = np.column_stack(sums)
+        if np.abs(assigned - previous).sum() / 2 < TOLERANCE * assigned.sum():
+            logger.info("The topics settled after %d passes over all documents", number)
+            return assigned
 
 
-def _labels(word_weights: np.ndarray, words: list[str]) -> list[str]:
+def _labels(weights: DataFrame, assigned: np.ndarray) -> list[str]:
     """Name each topic by the words that are both frequent in it and rare in the other topics."""
-    chances = word_weights / word_weights.sum(axis=0)
+    used = np.flatnonzero(assigned.any(axis=1))
+    smoothed = assigned[used] + 1 / assigned.shape[1]
+    chances = smoothed / smoothed.sum(axis=0)
     telling = chances * np.log(chances / chances.mean(axis=1, keepdims=True))
-    best = np.argsort(-telling, axis=0, kind="stable")[:WORDS_PER_LABEL]
-    return [" ".join(words[index] for index in topic) for topic in best.T]
+    per_weight = telling / assigned[used].sum(axis=1, keepdims=True)
+    by_slot = pa.table({"slot": used, "per_weight": _list_column(per_weight)})
+
+    # The words of a slot share its score in proportion to their weight.
+    words = weights.dropna().groupBy("word", "slot").agg(F.sum("weight").alias("weight"))
+    scores = (
+        words.join(F.broadcast(weights.sparkSession.createDataFrame(by_slot)), "slot")
+        .select("word", "weight", F.posexplode("per_weight").alias("topic_id", "score"))
+        .withColumn("score", F.col("score") * F.col("weight"))
+    )
+    best = top_per_group(scores, "topic_id", ranking_order("score", "word"), WORDS_PER_LABEL)
+    ranked = sorted(best.select("position", "topic_id", "word").collect())
+    return [
+        " ".join(word for _, topic_id, word in ranked if topic_id == topic)
+        for topic in range(assigned.shape[1])
+    ]
+
+
+def _assign(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+    """One task's sums of the word weight that its documents assign to each slot and topic."""
+    assigned = np.zeros_like(model.value)
+    for batch in batches:
+        slots, weights, sizes = _entries(batch["bag"])
+        mixes = _infer(slots, weights, sizes, model.value)
+        for topic, shares in enumerate(_shared_out(model.value[slots], weights, sizes, mixes).T):
+            assigned[:, topic] += np.bincount(slots, shares, len(assigned))
+    used = np.flatnonzero(assigned.any(axis=1))
+    yield pa.record_batch({"slot": used, "assigned": _list_column(assigned[used])})
+
+
+def _mixes(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        mixes = _infer(*_entries(batch["bag"]), model.value)
+        shares = _list_column(mixes / mixes.sum(axis=1, keepdims=True))
+        yield pa.record_batch({"repository": batch["repository"], "mix": shares})
+
+
+def _infer(
+    slots: np.ndarray, weights: np.ndarray, sizes: np.ndarray, word_chances: np.ndarray
+) -> np.ndarray:
+    """Each document's Dirichlet parameters over the topics, updated until its own mix settles."""
+    topics = word_chances.shape[1]
+    mixes, chances = np.ones((len(sizes), topics)), word_chances[slots]
+    going, sizes = np.flatnonzero(sizes), sizes[sizes > 0]
+    while len(going):
+        shares = _shared_out(chances, weights, sizes, mixes[going])
+        updated = 1 / topics + np.add.reduceat(shares, np.cumsum(sizes) - sizes)
+        moved = np.abs(updated - mixes[going]).max(axis=1) > _MIX_TOLERANCE * updated.sum(axis=1)
+        mixes[going] = updated
+        entries = np.repeat(moved, sizes)
+        going, sizes = going[moved], sizes[moved]
+        chances, weights = chances[entries], weights[entries]
+    return mixes
+
+
+def _shared_out(
+    chances: np.ndarray, weights: np.ndarray, sizes: np.ndarray, mixes: np.ndarray
+) -> np.ndarray:
+    """Each entry's weight, divided among the topics by how well they suit word and document."""
+    fit = chances * np.repeat(_exp_digamma(mixes), sizes, axis=0)
+    return fit * (weights / fit.sum(axis=1))[:, None]
+
+
+def _word_chances(assigned: np.ndarray) -> np.ndarray:
+    """The geometric mean chance of each slot in each topic. The prior covers the slots in use."""
+    prior = 1 / assigned.shape[1]
+    totals = assigned.sum(axis=0) + prior * assigned.any(axis=1).sum()
+    return _exp_digamma(assigned + prior) / _exp_digamma(totals)
+
+
+def _exp_digamma(values: np.ndarray) -> np.ndarray:
+    """The asymptotic series, taken two steps further out, where it is good to three digits."""
+    far = values + 1.5
+    return (far + 1 / (24 * far) - 37 / (5760 * far**3)) * np.exp(-1 / values - 1 / (values + 1))
+
+
+def _entries(bags: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The slots and weights of all documents in a row, and how many each document has."""
+    slots, weights = bags.flatten().flatten()
+    return slots.to_numpy(), weights.to_numpy(), bags.value_lengths().to_numpy()
+
+
+def _list_column(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from forgepulse.errors import NotConvergedError
 from forgepulse.functions.times import event_time
 from forgepulse.models import classifiers, clusters, forecast, topics
 from forgepulse.operators.commits import hourly_commit_counts
@@ -156,6 +157,34 @@ def test_planted_topics_are_found(spark):
         assert sum(mixes[f"r{number}"].values()) == pytest.approx(1)
 
 
+def test_rare_words_count_however_large_the_vocabulary(spark):
+    def word(number):
+        return "q" + str(number).translate(str.maketrans("0123456789", "abcdefghij"))
+
+    texts = [" ".join(map(word, range(100 * id, 100 * id + 100))) for id in range(2_100)]
+    pushes = [push(id, f"r{id}", messages=[text]) for id, text in enumerate(texts)]
+    shares = as_pandas(topics.repository_topics(frame(spark, pushes), topics=2))
+    leading = shares.groupby("repository").share.max()
+    assert len(leading) == 2_100 and (leading > 0.5).all() and leading.mean() > 0.6
+
+
+def test_the_forecast_learns_from_every_day_that_has_a_history(spark):
+    days = [date(2024, 3, day) for day in range(1, 20)]
+    daily = frame(spark, [("a", day, 1) for day in days], "name string, day date, commits long")
+    targets = forecast.examples_up_to(daily, days[16]).select("target")
+    assert_rows(targets, [(day,) for day in days[1:17]])
+
+
+@pytest.mark.parametrize("query", [learning.automated_push_classifier, learning.pull_request_merge_model])
+def test_a_classifier_converges_or_says_that_it_did_not(spark, sample_dir, monkeypatch, caplog, query):
+    with caplog.at_level("INFO", classifiers.logger.name):
+        query(spark, sample_dir)
+    assert "converged" in caplog.text
+    monkeypatch.setattr(classifiers, "GIVE_UP_AFTER", 2)
+    with pytest.raises(NotConvergedError):
+        query(spark, sample_dir)
+
+
 @pytest.mark.parametrize(
     "query",
     [
