@@ -12,7 +12,7 @@ from forgepulse.estimation.tolerance import DEFAULT_TOLERANCE, audit_mean
 from forgepulse.functions.draws import DEFAULT_SEED, stored_position
 from forgepulse.functions.times import hour_of_day
 from forgepulse.operators.commits import HOURLY_KEY, WORDCOUNT
-from forgepulse.sources.scratch import stage
+from forgepulse.sources.scratch import checkpoint, stage, temporary_stages
 from forgepulse.sources.tables import Table
 
 PANEL_METRICS = [
@@ -75,4 +75,6 @@ def hourly_mean_by_activity(hourly: DataFrame, seed: int = DEFAULT_SEED) -> Data
     values = hourly.where(F.col("commit_count").isNotNull()).select(
         "commit_count", doublings.alias("stratum"), F.xxhash64(*HOURLY_KEY).alias("row_key")
     )
-    return stratified_mean(stage(values), "commit_count", "stratum", ["row_key"], seed=seed)
+    with temporary_stages(hourly.sparkSession) as keep:
+        estimate = stratified_mean(keep(values), "commit_count", "stratum", ["row_key"], seed=seed)
+        return checkpoint(estimate)

@@ -8,7 +8,7 @@ from forgepulse.operators.joins import broadcast_if_small
 from forgepulse.operators.ordering import ranking_order, top_per_group
 from forgepulse.operators.rankings import REPORT_LENGTH
 from forgepulse.schema import LOGIN
-from forgepulse.sources.scratch import checkpoint, stage
+from forgepulse.sources.scratch import checkpoint, temporary_stages
 
 
 def people_links(events: DataFrame) -> DataFrame:
@@ -23,7 +23,11 @@ def related_repos(events: DataFrame, popular: int = REPORT_LENGTH, related: int
     Each link is paired only with the ``popular`` repositories of its person, never with all of the
     person's repositories, so the work stays linear in the number of links.
     """
-    links = stage(people_links(events))
+    with temporary_stages(events.sparkSession) as keep:
+        return checkpoint(_related(keep(people_links(events)), popular, related))
+
+
+def _related(links: DataFrame, popular: int, related: int) -> DataFrame:
     most_people = _people(links).orderBy(*ranking_order("people", "repository")).limit(popular)
     leaders = F.broadcast(checkpoint(most_people.toDF("leader", "leader_people")))
     followers = checkpoint(links.toDF("leader", "login").join(leaders, "leader"))

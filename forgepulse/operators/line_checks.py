@@ -9,7 +9,7 @@ from forgepulse.functions.json_lines import is_blank
 from forgepulse.functions.times import SECONDS_PER_HOUR, event_time, file_hour, hour_number
 from forgepulse.schema import EVENT_SCHEMA, MESSAGES, PUSH, PUSH_SIZE, REPOSITORY
 from forgepulse.sources.archive import with_event
-from forgepulse.sources.scratch import checkpoint, stage
+from forgepulse.sources.scratch import checkpoint, temporary_stages
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -44,16 +44,19 @@ def audit_hours(lines: DataFrame) -> DataFrame:
     parsed = with_event(
         in_hourly_files, StructType([EVENT_SCHEMA["id"], EVENT_SCHEMA["created_at"]])
     )
-    # Two aggregations follow, so what they need is stored to parse each line only once.
-    facts = stage(
-        parsed.select(
-            "hour",
-            "event.id",
-            is_blank("line").alias("blank"),
-            F.col("event").isNotNull().alias("readable"),
-            (hour_number(event_time("event.created_at")) < F.col("hour")).alias("late"),
-        )
+    facts = parsed.select(
+        "hour",
+        "event.id",
+        is_blank("line").alias("blank"),
+        F.col("event").isNotNull().alias("readable"),
+        (hour_number(event_time("event.created_at")) < F.col("hour")).alias("late"),
     )
+    # Two aggregations follow, so what they need is stored to parse each line only once.
+    with temporary_stages(lines.sparkSession) as keep:
+        return checkpoint(_by_hour(keep(facts)))
+
+
+def _by_hour(facts: DataFrame) -> DataFrame:
     counts = checkpoint(
         facts.groupBy("hour").agg(
             F.count("*").alias("total_lines"),
@@ -67,7 +70,7 @@ def audit_hours(lines: DataFrame) -> DataFrame:
     new_ids = first_seen.groupBy("hour").agg(F.count("*").alias("new_ids"))
 
     start, end = counts.agg(or_zero(F.min("hour")), or_zero(F.max("hour") + 1)).first()
-    hours = lines.sparkSession.range(start, end).toDF("hour")
+    hours = facts.sparkSession.range(start, end).toDF("hour")
     audit = hours.join(counts, "hour", "left").join(new_ids, "hour", "left").fillna(0)
     instant = F.timestamp_seconds(F.col("hour") * SECONDS_PER_HOUR)
     return audit.select(instant.alias("file_hour"), "*").drop("hour")

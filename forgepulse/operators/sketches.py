@@ -23,6 +23,8 @@ MERGE_GROUPS = 256
 _ERROR_PER_SLOT = 3.5
 _LOAD_FACTOR = 0.75
 
+_FILLERS_PER_PLACE = 64
+
 
 def approx_active_counts(events: DataFrame, precision: int = THETA_PRECISION) -> DataFrame:
     """Distinct repositories and actors of each day, and of the seven days that end with it.
@@ -68,7 +70,8 @@ def approx_heavy_repos(
     """The busiest repositories, with counts that are off by at most ``error`` of all named events.
 
     Only fixed-size frequent-items sketches are shuffled, never a count for every repository. When
-    too few repositories stand out for the sketches to fill the list, they are counted exactly.
+    too few stand out for the sketches to fill the list, all others are within the error of each
+    other, so a bounded number of them is counted to fill it.
     """
     names = events.where(repository().isNotNull()).select(repository())
     # A sketch withholds counts that are within its error of zero, so it may miss twice that error.
@@ -78,7 +81,13 @@ def approx_heavy_repos(
     candidates = sketched.select(F.inline("items")).withColumnRenamed("item", "repository")
 
     top = checkpoint(_leaders(candidates, limit))
-    return top if top.count() == limit else _leaders(names.withColumn("count", F.lit(1)), limit)
+    if top.count() == limit:
+        return top
+    bucket = F.pmod(F.xxhash64("repository"), F.lit(limit * _FILLERS_PER_PLACE))
+    fillers = names.groupBy(bucket).agg(F.min("repository").alias("repository"))
+    chosen = F.broadcast(top.select("repository").union(fillers.select("repository")))
+    counted = names.join(chosen, "repository", "left_semi").withColumn("count", F.lit(1))
+    return _leaders(counted, limit)
 
 
 def _leaders(counts: DataFrame, limit: int) -> DataFrame:

@@ -9,7 +9,7 @@ from forgepulse.plans.preparation import store_commit_wordcounts, store_hourly_c
 from forgepulse.queries.sql_parts import ACTIVITY, HOURLY, IN_PULL_REQUEST_FAMILY, PUSH_WORDS
 from forgepulse.schema import MESSAGES
 from forgepulse.sources import dataset
-from forgepulse.sources.scratch import stage
+from forgepulse.sources.scratch import checkpoint, temporary_stages
 from forgepulse.sources.tables import Table
 
 
@@ -158,8 +158,9 @@ FROM boxed GROUP BY ALL"""
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of words per message by hour of the day, with approximate quartiles."""
     hour = hour_of_day(event_time()).alias("hour")
-    pushes = stage(commits.scored_pushes(dataset.events(spark, data_dir), carry=[hour]))
-    return statistics.approx_box_stats(pushes, commits.WORDCOUNT, ["hour"])
+    pushes = commits.scored_pushes(dataset.events(spark, data_dir), carry=[hour])
+    with temporary_stages(spark) as keep:
+        return checkpoint(statistics.approx_box_stats(keep(pushes), commits.WORDCOUNT, ["hour"]))
 
 
 def push_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
