@@ -23,7 +23,7 @@ def estimate_coverage(
     """For each outcome, how many trials end in it and how often their error is as small as claimed.
 
     The rows are dealt at random into ``trials`` parts, and each part's mean is estimated and
-    audited by itself, all in the same three scans. ``within_claim`` should be about 0.95. It is
+    audited by itself, all in the same two scans. ``within_claim`` should be about 0.95. It is
     lower on heavy tails, where a sample that misses the tail looks precise and is accepted; a
     larger pilot then helps.
     """

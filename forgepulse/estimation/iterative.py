@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.estimation.population import DRAW_NO, SAMPLE_TYPE, Population
+from forgepulse.estimation.population import DRAW_NO, SAMPLE_TYPE, Population, Sampler
 from forgepulse.estimation.sampling import CHANCE, GROUP_SIZE
 from forgepulse.estimation.tolerance import DEFAULT_PILOT_SIZE, check_pilot_size, size_to_achieve
 
@@ -19,8 +19,8 @@ def estimate_mean_iteratively(
     """Each group's mean, from the first sample that achieves the tolerance or holds every value.
 
     Every sample is drawn afresh, at the size that the one before it calls for; the last that
-    ``max_draws`` allows takes all values. One scan draws for all groups that are still going, and
-    a group that has stopped keeps its result. ``sample_sizes`` lists the size of each draw.
+    ``max_draws`` allows takes all values. All groups and draws share one scan, and a group that has
+    stopped keeps its result. ``sample_sizes`` lists the size of each draw.
     """
     last, previous = _sample(-1), _sample(-2)
     return _draw_until_done(population, tolerance, first_size, max_draws).select(
@@ -69,13 +69,14 @@ def _draw_until_done(
 
     groups = population.totals.withColumn("samples", F.array().cast(f"array<{SAMPLE_TYPE}>"))
     size = F.lit(first_size)
-    for draw_no in range(1, max_draws + 1):
-        expected_size = F.when(going, size if draw_no < max_draws else everything)
-        groups = population.with_sample(groups, "newest", expected_size, draw_no)
-        groups = groups.withColumn("samples", with_newest).drop("newest")
-        if groups.where(going).isEmpty():
-            break
-        size = F.coalesce(size_to_achieve(tolerance, last), everything)
+    with Sampler(population, max_draws) as sampler:
+        for draw_no in range(1, max_draws + 1):
+            expected_size = F.when(going, size if draw_no < max_draws else everything)
+            groups = sampler.with_sample(groups, "newest", expected_size, draw_no)
+            groups = groups.withColumn("samples", with_newest).drop("newest")
+            if groups.where(going).isEmpty():
+                break
+            size = F.coalesce(size_to_achieve(tolerance, last), everything)
     return groups
 
 

@@ -1,6 +1,7 @@
 """The values whose mean is wanted, and the drawing of samples from all their groups at once."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from functools import cached_property, reduce
 
 from pyspark.errors import AnalysisException
@@ -13,14 +14,17 @@ from forgepulse.estimation.sampling import CHANCE, GROUP_SIZE, chance_for, draw_
 from forgepulse.functions.columns import ColumnOrName, as_column, or_zero
 from forgepulse.functions.draws import DEFAULT_SEED, ticket, uniform
 from forgepulse.functions.precision import achieved_tolerance, moments
-from forgepulse.operators.joins import broadcast_if_small, join_on
-from forgepulse.sources.scratch import checkpoint, stage
+from forgepulse.operators.joins import broadcast_if_small, fits_broadcast, hottest, join_on
+from forgepulse.sources.scratch import cached, checkpoint, stage
 
 # How a sample is described: its size, mean and achieved tolerance, and the chance of each row.
 SAMPLE_TYPE = "struct<size: bigint, mean: double, tol: double, chance: double>"
 
 DRAW_NO = "_draw_no"
 
+# Samples of up to this many values in each group share one scan of the table.
+RESERVE_SIZE = 50_000
+
 # Draws are multiples of 2^-53, so halving [0, 1) this often leaves only 0 in the lowest band.
 _LOWEST_BAND = 54
 
@@ -29,15 +33,13 @@ class Population:
     """A numeric column of a table, whole or in groups, ready to be sampled.
 
     Args:
-        rows: The table. It is scanned once for its totals and once for each draw, so one that is
+        rows: The table. It is scanned for its totals and again for the samples, so one that is
             costly to compute should be stored first.
         value: The column to average. Nulls are skipped.
         by: Names for the columns or expressions that form the groups. Null is a group too.
         row_key: Columns that tell the rows apart. The same keys and seed always give the same
             samples. Without a key, the rows are numbered and copied to the shared folder.
         seed: Picks the samples.
-        max_groups: For a preview, estimate only this many groups, those with the least keys.
-        max_rows: For a preview, take only this many rows, picked at random, for the whole table.
     """
 
     def __init__(
@@ -47,28 +49,57 @@ class Population:
         by: Mapping[str, ColumnOrName] | None = None,
         row_key: Sequence[ColumnOrName] = (),
         seed: int = DEFAULT_SEED,
-        max_groups: int | None = None,
-        max_rows: int | None = None,
     ) -> None:
         self.groups = list(by or {})
-        self._max_groups = max_groups
 
         row_ticket = ticket(seed, *(row_key or [F.monotonically_increasing_id()]))
         rows = _with_columns(rows, {**(by or {}), "_value": value, "_ticket": row_ticket})
         value_type = rows.schema["_value"].dataType
         if not isinstance(value_type, NumericType):
             raise TypeError(f"A mean needs numbers, not {value_type.simpleString()}")
-        if max_rows is not None:
-            rows = rows.orderBy("_ticket").limit(max_rows)
-        self._rows = rows if row_key and max_rows is None else stage(rows)
+        self._rows = rows if row_key else stage(rows)
 
     @cached_property
     def totals(self) -> DataFrame:
         """One row for each group, with all its values described as the sample ``population``."""
-        totals = _describe(self._rows.withColumn(CHANCE, F.lit(1.0)), self.groups, "population")
-        if self.groups and self._max_groups is not None:
-            totals = totals.orderBy(*map(F.asc_nulls_last, self.groups)).limit(self._max_groups)
-        return checkpoint(totals)
+        whole = self._rows.withColumn(CHANCE, F.lit(1.0))
+        return checkpoint(_describe(whole, self.groups, "population"))
+
+    @property
+    def values(self) -> DataFrame:
+        """The rows that have a ``_value``, each with the ``_ticket`` from which it draws."""
+        return self._rows.where(F.col("_value").isNotNull())
+
+    def rows_of(self, samples: DataFrame) -> DataFrame:
+        """The rows behind one sample of each group, with their columns and those of ``samples``.
+
+        ``samples`` gives each group's ``GROUP_SIZE``, and the ``CHANCE`` and ``DRAW_NO`` it used.
+        """
+        parts = []
+        for (draw_no,) in samples.select(DRAW_NO).distinct().collect() or [(0,)]:
+            chance = F.when(F.col(DRAW_NO) == draw_no, F.col(CHANCE))
+            parts.append(self.draw(samples.withColumn(CHANCE, chance), draw_no))
+        drawn = reduce(DataFrame.union, parts)
+        return drawn.drop("_value", "_ticket", "_draw", GROUP_SIZE, CHANCE, DRAW_NO)
+
+    def draw(self, chances: DataFrame, draw_no: int) -> DataFrame:
+        """Scan the table for the rows whose ``_draw`` is below the chance of their group."""
+        values = self.values.withColumn("_draw", uniform("_ticket", draw_no))
+        return draw_by_group(values, chances, self.groups, F.col("_draw"))
+
+
+class Sampler(ExitStack):
+    """The draws numbered 1 to ``draws`` from a population, for the length of a ``with`` block.
+
+    One scan sets aside every value that a sample of up to ``RESERVE_SIZE`` could take in any of
+    the draws. Samples come from that reserve and are the very ones that a scan would give; only a
+    larger one scans again. If the groups are too many for a broadcast, the reserve is partitioned
+    by group once, and no draw shuffles it again.
+    """
+
+    def __init__(self, population: Population, draws: int) -> None:
+        super().__init__()
+        self._population, self._groups, self._draws = population, population.groups, draws
 
     def with_sample(
         self,
@@ -78,58 +109,78 @@ class Population:
         draw_no: int,
         settings: Sequence[str] = (),
     ) -> DataFrame:
-        """Draw a sample for every case, all in one scan, and describe it in the column ``name``.
+        """Draw a sample for every case at once, and describe it in the column ``name``.
 
         A case is a stored row of ``totals`` with any further columns. If a group has several, the
         columns named in ``settings`` tell them apart. A case whose ``expected_size`` is null gets
         no sample. A sample that covers its whole group is answered from the totals; if all do,
-        nothing is scanned.
+        nothing is read.
         """
         wanted = F.when(expected_size.isNotNull(), chance_for(expected_size, "population.size"))
         cases = cases.withColumn(CHANCE, wanted)
         is_partial = F.col(CHANCE) < 1
         whole = F.when(~is_partial, F.col("population"))
-        if cases.where(is_partial).isEmpty():
+        largest = cases.where(is_partial).agg(F.max(expected_size)).first()[0]
+        if largest is None:
             return cases.withColumn(name, whole).drop(CHANCE)
 
-        key = [*self.groups, *settings]
+        key = [*self._groups, *settings]
         chances = cases.select(
             *key,
             F.col("population.size").alias(GROUP_SIZE),
             F.when(is_partial, F.col(CHANCE)).alias(CHANCE),
         )
-        samples = _describe(self._draw_for_cases(chances, draw_no, settings), key, name)
+        is_reserved = largest <= RESERVE_SIZE and 1 <= draw_no <= self._draws
+        draw = self.draw if is_reserved else self._population.draw
+        if settings:
+            highest = chances.groupBy(*self._groups).agg(
+                F.max(GROUP_SIZE).alias(GROUP_SIZE), F.max(CHANCE).alias(CHANCE)
+            )
+            candidates = draw(highest, draw_no).select(*self._groups, "_value", "_draw")
+            drawn = _share_draws(candidates, chances.dropna(subset=CHANCE), self._groups)
+        else:
+            drawn = draw(chances, draw_no)
         partial = F.when(is_partial, F.coalesce(name, empty_sample(F.col(CHANCE))))
-        described = join_on(cases, samples, key, "left")
+        described = join_on(cases, _describe(drawn, key, name), key, "left")
         return checkpoint(described.withColumn(name, F.coalesce(whole, partial)).drop(CHANCE))
 
-    def rows_of(self, samples: DataFrame) -> DataFrame:
-        """The rows behind one sample of each group, with their columns and those of ``samples``.
+    def draw(self, chances: DataFrame, draw_no: int) -> DataFrame:
+        """Like ``Population.draw`` for samples that the reserve covers, without other columns."""
+        values = self._reserve.withColumn("_draw", uniform("_ticket", draw_no))
+        drawing = chances.where(F.col(CHANCE).isNotNull())
+        if self._groups:
+            keyed = drawing.select("*", self._group())
+            drawn = values.join(F.broadcast(keyed) if self._has_few_groups else keyed, "_group")
+        else:
+            drawn = join_on(values, drawing, [])
+        return drawn.where(F.col("_draw") < F.col(CHANCE))
 
-        ``samples`` gives each group's ``GROUP_SIZE``, and the ``CHANCE`` and ``DRAW_NO`` it used.
-        """
-        parts = []
-        for (draw_no,) in samples.select(DRAW_NO).distinct().collect() or [(0,)]:
-            chance = F.when(F.col(DRAW_NO) == draw_no, F.col(CHANCE))
-            parts.append(self._draw(samples.withColumn(CHANCE, chance), draw_no))
-        drawn = reduce(DataFrame.union, parts)
-        return drawn.drop("_value", "_ticket", "_draw", GROUP_SIZE, CHANCE, DRAW_NO)
-
-    def _draw(self, chances: DataFrame, draw_no: int) -> DataFrame:
-        values = self._rows.where(F.col("_value").isNotNull())
-        values = values.withColumn("_draw", uniform("_ticket", draw_no))
-        return draw_by_group(values, chances, self.groups, F.col("_draw"))
+    @cached_property
+    def _has_few_groups(self) -> bool:
+        return not self._groups or fits_broadcast(self._population.totals)
 
-    def _draw_for_cases(
-        self, chances: DataFrame, draw_no: int, settings: Sequence[str]
-    ) -> DataFrame:
-        if not settings:
-            return self._draw(chances, draw_no)
-        highest = chances.groupBy(*self.groups).agg(
-            F.max(GROUP_SIZE).alias(GROUP_SIZE), F.max(CHANCE).alias(CHANCE)
-        )
-        candidates = self._draw(highest, draw_no).select(*self.groups, "_value", "_draw")
-        return _share_draws(candidates, chances.dropna(subset=CHANCE), self.groups)
+    @cached_property
+    def _reserve(self) -> DataFrame:
+        size = F.col("population.size").alias(GROUP_SIZE)
+        sizes = self._population.totals.select(*self._groups, size)
+        if self._groups:
+            sizes = F.broadcast(sizes) if self._has_few_groups else hottest(sizes, GROUP_SIZE)
+        draws = [uniform("_ticket", draw_no) for draw_no in range(1, self._draws + 1)]
+        # A group that is not among the sizes gets a chance of 1, and so keeps all its values.
+        values = join_on(self._population.values, sizes, self._groups, "left")
+        values = values.where(F.array_min(F.array(*draws)) < chance_for(RESERVE_SIZE, GROUP_SIZE))
+        reserve = values.select("_value", "_ticket", *([self._group()] if self._groups else []))
+        if self._has_few_groups:
+            return self.enter_context(cached(reserve))
+        partitions = int(reserve.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        reserve = self.enter_context(cached(reserve.repartition(partitions, "_group")))
+        # The planner knows how cached rows are partitioned only once they have been computed.
+        reserve.count()
+        return reserve
+
+    def _group(self) -> Column:
+        """The groups as one struct, whose nulls match each other in an ordinary join."""
+        return F.struct(*self._groups).alias("_group")
 
 
 def empty_sample(chance: Column) -> Column:

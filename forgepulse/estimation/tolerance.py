@@ -12,7 +12,7 @@ estimate says where its figures come from:
 ================  ==========================================================================
 
 Exact outcomes report the true mean, the population's size and a tolerance of 0. All groups and
-settings are decided together, in at most three scans however many there are.
+settings are decided together, usually in two scans and never more than three.
 """
 
 from collections.abc import Sequence
@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.estimation.population import DRAW_NO, Population, empty_sample
+from forgepulse.estimation.population import DRAW_NO, Population, Sampler, empty_sample
 from forgepulse.estimation.sampling import CHANCE, GROUP_SIZE
 from forgepulse.operators.joins import join_on
 from forgepulse.sources.scratch import checkpoint
@@ -149,11 +149,11 @@ def decide(population: Population, cases: DataFrame, settings: Sequence[str] = (
     pilot, resample, whole = F.col("pilot"), F.col("resample"), F.col("population")
 
     pilot_size = F.when(target > 0, F.col("expected_pilot_size"))
-    cases = population.with_sample(cases, "pilot", pilot_size, _PILOT_DRAW, settings)
-
     needed = size_to_achieve(target, pilot)
     resample_size = F.when((pilot["tol"] > target) & (needed < whole["size"]), needed)
-    cases = population.with_sample(cases, "resample", resample_size, _RESAMPLE_DRAW, settings)
+    with Sampler(population, draws=_RESAMPLE_DRAW) as sampler:
+        cases = sampler.with_sample(cases, "pilot", pilot_size, _PILOT_DRAW, settings)
+        cases = sampler.with_sample(cases, "resample", resample_size, _RESAMPLE_DRAW, settings)
 
     outcome = (
         F.when(pilot.isNull(), "exact_forced")

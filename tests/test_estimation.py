@@ -12,9 +12,9 @@ from forgepulse.errors import MissingColumnError
 from forgepulse.estimation import panels, tolerance
 from forgepulse.estimation.coverage import estimate_coverage
 from forgepulse.estimation.iterative import estimate_mean_iteratively, rows_used_iteratively
-from forgepulse.estimation.population import Population
+from forgepulse.estimation.population import Population, Sampler
 from forgepulse.estimation.requests import Source, answer_requests
-from forgepulse.estimation.sampling import draw_by_group
+from forgepulse.estimation.sampling import CHANCE, draw_by_group
 from forgepulse.schema import ESTIMATE_REQUEST_SCHEMA
 from tests import plain_estimator as plain
 from tests.builders import frame
@@ -134,12 +134,26 @@ def test_identical_rows_without_a_key_are_drawn_one_by_one(spark):
     assert 50 < found["sample_size"] < 150
 
 
-def test_previews_take_the_first_groups_or_some_rows(rows):
-    first_groups = Population(rows, "value", {"kind": "kind"}, ["id"], max_groups=3)
-    kinds = tolerance.audit_mean(first_groups).select("kind")
-    assert_rows(kinds, [("constant",), ("g0",), ("g1",)])
-    some_rows = Population(rows.dropna(), "value", row_key=["id"], max_rows=500)
-    assert tolerance.estimate_mean(some_rows, 0).first()["population_size"] == 500
+@pytest.mark.parametrize(("reserve_size", "scans_again"), [(1_000, False), (100, True)])
+def test_draws_share_one_scan_until_they_outgrow_the_reserve(
+    whole, everything, monkeypatch, reserve_size, scans_again
+):
+    unthinned = tuples(estimate_mean_iteratively(whole, 0.1))
+    monkeypatch.setattr("forgepulse.estimation.population.RESERVE_SIZE", reserve_size)
+    with patch.object(Population, "draw", autospec=True, side_effect=Population.draw) as scan:
+        (found,) = records(tolerance.estimate_mean(whole, 0.1))
+    assert scan.called == scans_again
+    assert_agrees(found, plain.estimate(everything, 0.1, 60))
+    assert_rows(estimate_mean_iteratively(whole, 0.1), unthinned)
+
+
+def test_the_values_of_many_groups_are_not_shuffled_for_each_draw(by_kind, nothing_fits_a_broadcast):
+    chances = by_kind.totals.select("kind", F.lit(0.5).alias(CHANCE))
+    with Sampler(by_kind, draws=2) as sampler:
+        for draw_no in (1, 2):
+            plan = sampler.draw(chances, draw_no)._jdf.queryExecution().executedPlan().toString()
+            above_the_values, cached, _ = plan.partition("InMemoryTableScan")
+            assert cached and "Join" in above_the_values and "Exchange" not in above_the_values
 
 
 def test_rows_used_reproduce_each_estimate(by_kind, groups):
@@ -163,9 +177,12 @@ def test_each_step_of_a_sweep_equals_a_single_estimate(whole, everything):
 
 
 def test_all_groups_and_tolerances_share_two_draws(by_kind, groups):
-    with patch("forgepulse.estimation.population.draw_by_group", wraps=draw_by_group) as scans:
+    with (
+        patch.object(Sampler, "draw", autospec=True, side_effect=Sampler.draw) as draws,
+        patch("forgepulse.estimation.population.draw_by_group", wraps=draw_by_group) as rescans,
+    ):
         sweep = records(tolerance.sweep_tolerances(by_kind, steps=10))
-    assert (scans.call_count, len(sweep)) == (2, 11 * len(groups))
+    assert (draws.call_count, rescans.call_count, len(sweep)) == (2, 0, 11 * len(groups))
     for row in sweep:
         assert_agrees(row, plain.estimate(groups[row["kind"]], row["step"] / 10, 30))
 
