@@ -2,10 +2,13 @@
 
 Spark's JSON reader is more lenient than that. It turns an array into several rows and ignores
 whatever follows the first value, so two events that ran together would pass as one. Here each line
-is parsed inside an envelope that closes properly only if the line is exactly one value, which
-checks and reads it in a single parse.
+is parsed inside an envelope of two lists, which hold one item each only if the line is one value.
+That checks and reads nearly every line in a single parse.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
@@ -29,11 +32,11 @@ def parse_enveloped(line: ColumnOrName, schema: StructType) -> Column:
     """Parse a line; hand the result to ``holds_object`` and ``enveloped_object``."""
     envelope = (
         StructType()
-        .add("values", ArrayType(schema))
+        .add("values", ArrayType(ArrayType(schema)))
         .add("closed", BooleanType())
         .add("flawed", StringType())
     )
-    text = F.concat(F.lit('{"values":['), line, F.lit('],"closed":true}'))
+    text = F.concat(F.lit('{"values":[['), line, F.lit(']],"closed":true}'))
     return F.from_json(text, envelope, {**STRICT_SYNTAX, "columnNameOfCorruptRecord": "flawed"})
 
 
@@ -41,13 +44,18 @@ def holds_object(line: ColumnOrName, envelope: Column) -> Column:
     """Whether the line is one JSON object; never null.
 
     Spark flags a wrongly typed field just as it flags broken syntax, so the few flagged lines are
-    parsed once more without a schema to see which it is.
+    parsed once more without a schema to see which it is. The few lines that might have closed both
+    lists themselves are parsed once more inside an object, where a stray bracket is an error.
     """
+    line, lists = as_column(line), envelope["values"]
     sound = envelope["flawed"].isNull() | F.try_parse_json(envelope["flawed"]).isNotNull()
-    single = envelope["closed"] & (F.array_size(envelope["values"]) == 1)
-    return F.coalesce(opens_object(line) & single & sound, F.lit(False))
+    single = envelope["closed"] & (F.array_size(lists) == 1) & (F.array_size(F.get(lists, 0)) == 1)
+    may_escape = reduce(or_, [line.contains("]" + following) for following in "] \t\r\n"])
+    in_object = F.concat(F.lit('{"value":'), line, F.lit(',"closed":true}'))
+    confined = ~may_escape | F.get_json_object(in_object, "$.closed").isNotNull()
+    return F.coalesce(opens_object(line) & single & sound & confined, F.lit(False))
 
 
 def enveloped_object(envelope: Column) -> Column:
     """The fields of a line that holds an object. A wrongly typed field is null."""
-    return F.get(envelope["values"], 0)
+    return F.get(F.get(envelope["values"], 0), 0)

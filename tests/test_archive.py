@@ -24,6 +24,11 @@ NOT_OBJECTS = [
     '{"id": 5, "paired": 1},{"id": 6}',
     '{"id": 5, "continued": 1},"more": 2',
     '{"id": 5, "tail": 1},"public": true}',
+    '{"id":1,"type":"X"}],"x":[{"a":1}',
+    '{"id":2,"type":"X"}],"closed":true} junk',
+    '{"id":1,"type":"X"}]],"x":[[{"a":1}',
+    '{"id":2,"type":"X"}]\t],"closed":true} junk',
+    '{"id":3}],[{"id":4}',
     "{'id': 8, 'quoted': 1}",
     '{"id": 9, "nan": NaN}',
 ]
@@ -36,7 +41,8 @@ def test_missing_folder_fails(spark, tmp_path):
 
 @pytest.mark.parametrize("schema", [EVENT_SCHEMA, None])
 def test_each_line_that_is_not_blank_gives_exactly_one_row(spark, tmp_path, schema):
-    content = {"a.json": [push(1), "", "   ", push(1)], "b.json.gz": [*NOT_OBJECTS, ' {"id": 2}\r']}
+    nested = ' {"id": 2, "type": "[[a]] ]", "type": "[b] "}\r'
+    content = {"a.json": [push(1), "", "   ", push(1)], "b.json.gz": [*NOT_OBJECTS, nested]}
     events = archive.read_archive(spark, write_archive(tmp_path, content), schema)
     assert events.columns == [*EVENT_SCHEMA.names, "corrupt_line"]
     expected = [(1, None), (1, None), (2, None), *((None, line) for line in NOT_OBJECTS)]
