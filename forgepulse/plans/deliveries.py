@@ -8,7 +8,6 @@ any order, and applying one again changes no row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.columns import computed_once
 from forgepulse.functions.events import is_push
 from forgepulse.functions.times import event_date, utc_date
 from forgepulse.functions.words import mean_word_count
@@ -20,12 +19,12 @@ from forgepulse.operators.commits import (
     merge_commit_counts,
     push_commit_counts,
 )
-from forgepulse.operators.joins import broadcast_if_small, join_on
+from forgepulse.operators.joins import broadcast_if_small
 from forgepulse.operators.versions import count_copies, latest_versions
-from forgepulse.plans.upsert import gathered, upsert
+from forgepulse.plans.upsert import gathered, partitions_of, split_by_keys, upsert
 from forgepulse.schema import MESSAGES
 from forgepulse.sources import files
-from forgepulse.sources.scratch import checkpoint, stage
+from forgepulse.sources.scratch import checkpoint, temporary_stages
 from forgepulse.sources.tables import Table
 
 DAY = "event_date"
@@ -36,10 +35,15 @@ def store_distinct_events(events: DataFrame, table: Table, refresh: bool = False
     return table.materialize(lambda: count_copies(events), refresh=refresh)
 
 
-def start_event_table(events: DataFrame, table: Table) -> bool:
-    """Store each event once as the table that deliveries are merged into, unless it is there."""
+def start_event_table(events: DataFrame, table: Table, refresh: bool = False) -> bool:
+    """Store each event once as the table that deliveries are merged into, unless it is there.
+
+    Whole rows are shuffled only once, to drop the copies, and are written from where that leaves
+    them. Compacting the table later gathers each day's files.
+    """
     undelivered = {"delivered_at": F.lit(None).cast("timestamp"), "status": F.lit("kept")}
-    return _start(table, events.distinct().withColumns({**undelivered, DAY: event_date()}))
+    rows = events.distinct().withColumns({**undelivered, DAY: event_date()})
+    return table.materialize(lambda: rows, DAY, refresh)
 
 
 def merge_deliveries(table: Table, deliveries: DataFrame) -> list[str | None]:
@@ -56,35 +60,43 @@ def merge_deliveries(table: Table, deliveries: DataFrame) -> list[str | None]:
     status = F.when(F.col("stored.status") != "inserted", "replaced").otherwise("inserted")
 
     winners = latest_versions(deliveries).join(stored, "id", "left").where(is_newer)
-    winners = stage(winners.withColumns({"status": status, DAY: event_date()}))
-    old_places = winners.where(~is_new).select("id", f"stored.{DAY}")
-    return upsert(table, winners.drop("stored"), ["id"], remove=old_places)
+    with temporary_stages(table.spark) as keep:
+        winners = keep(winners.withColumns({"status": status, DAY: event_date()}))
+        old_places = winners.where(~is_new).select("id", f"stored.{DAY}")
+        return upsert(table, winners.drop("stored"), ["id"], remove=old_places)
 
 
 def start_hourly_table(events: DataFrame, table: Table) -> bool:
-    """Store the hourly commit table of the events, each id counted once, unless it is there."""
-    return _start(table, _sum_by_hour(_pushes(events).distinct()))
+    """Store the hourly commit table of the events, each id counted once, unless it is there.
+
+    Beside it goes a narrow ledger of what each push contributes, so that updates need no events.
+    """
+    pushes = events.where(is_push()).withColumn("delivered_at", F.lit(None).cast("timestamp"))
+    ledger = _ledger_of(table)
+    _start(ledger, _ledger_entries(pushes).distinct())
+    return _start(table, _sum_by_hour(ledger.read()))
 
 
-def update_hourly_table(table: Table, events: DataFrame, deliveries: DataFrame) -> list[str | None]:
-    """Bring the hourly table of ``events`` up to date with deliveries; return the days rewritten.
+def update_hourly_table(table: Table, deliveries: DataFrame) -> list[str | None]:
+    """Bring the hourly table up to date with deliveries, and return the days rewritten.
 
-    Every repository-hour that some version of a delivered id falls into is summed afresh, not
-    adjusted, so a second run cannot count anything twice. One left without pushes is deleted.
+    Every repository-hour that a delivered id falls into, or fell into, is summed afresh from the
+    ledger of its day, not adjusted, so a second run cannot count anything twice. One left without
+    pushes is deleted. The ledger changes last, so after a stop it still knows the old places.
     """
-    arrived = push_commit_counts(deliveries, carry=["id", "delivered_at", "type"])
-    delivered = _with_earlier_deliveries(table, arrived)
-    original = _pushes(events)
-    versions = original.unionByName(delivered.where(is_push()).select(original.columns))
-    touched = versions.join(_ids(deliveries), "id", "left_semi")
-    hours = checkpoint(touched.select(HOURLY_KEY).distinct())
+    ledger = _ledger_of(table)
+    with temporary_stages(table.spark) as keep:
+        arrived = keep(_ledger_entries(deliveries).distinct())
+        ids = _ids(arrived)
+        versions = keep(ledger.read().join(ids, "id", "left_semi")).unionByName(arrived)
+        latest = keep(latest_versions(versions))
+        hours = keep(versions.where("is_push").select(*HOURLY_KEY, DAY).distinct())
 
-    standing = original.join(broadcast_if_small(delivered.select("id")), "id", "left_anti")
-    latest = latest_versions(delivered).where(is_push()).select(original.columns)
-    candidates = computed_once(standing.union(latest), "date_hour")
-    current = join_on(candidates, broadcast_if_small(hours), HOURLY_KEY, "left_semi")
-    sums = checkpoint(_sum_by_hour(current.distinct()))
-    return upsert(table, sums, HOURLY_KEY, remove=hours.withColumn(DAY, utc_date("date_hour")))
+        others = ledger.read_partitions(partitions_of(hours, DAY)).join(ids, "id", "left_anti")
+        current, _ = split_by_keys(others.unionByName(latest), hours, HOURLY_KEY)
+        rewritten = upsert(table, keep(_sum_by_hour(current)), HOURLY_KEY, remove=hours)
+        upsert(ledger, latest, ["id"], remove=versions)
+    return rewritten
 
 
 def start_wordcount_table(events: DataFrame, table: Table) -> bool:
@@ -121,12 +133,18 @@ def _ids(deliveries: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpoint(deliveries.select("id").distinct()))
 
 
-def _pushes(events: DataFrame) -> DataFrame:
-    return push_commit_counts(events.where(is_push()), carry=["id"])
+def _ledger_of(table: Table) -> Table:
+    return Table(table.spark, files.child(table.location, "ledger"), table.format)
+
+
+def _ledger_entries(versions: DataFrame) -> DataFrame:
+    """A delivered version that is no push gets an entry too, since it may overrule one that is."""
+    carry = ["id", "delivered_at", is_push().alias("is_push")]
+    return push_commit_counts(versions, carry).withColumn(DAY, utc_date("date_hour"))
 
 
-def _sum_by_hour(pushes: DataFrame) -> DataFrame:
-    return merge_commit_counts(pushes).withColumn(DAY, utc_date("date_hour"))
+def _sum_by_hour(entries: DataFrame) -> DataFrame:
+    return merge_commit_counts(entries.where("is_push")).withColumn(DAY, utc_date("date_hour"))
 
 
 def _with_earlier_deliveries(table: Table, versions: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from forgepulse.operators.line_checks import check_lines
 from forgepulse.schema import EVENT_SCHEMA
 from forgepulse.sources import archive
+from forgepulse.sources.scratch import temporary_stages
 from forgepulse.sources.tables import Table
 
 
@@ -22,10 +23,15 @@ def ingest_archive(
     The source must exist even then, so that a wrong path never goes unnoticed. Without a schema,
     every field found is kept. A malformed line is a row that holds only its ``corrupt_line``.
     """
-    archive.require_source(table.spark, source)
-    return table.materialize(
-        lambda: archive.read_archive(table.spark, source, schema), partition_by, refresh
-    )
+    present = archive.list_files(table.spark, source)
+    if table.is_finished() and not refresh:
+        return False
+    with temporary_stages(table.spark) as keep:
+        lines = archive.read_lines(table.spark, source, present, None if schema else keep)
+        events, record = _parse(lines, schema or archive.discover_schema(lines), bool(schema))
+        record["files"] = [entry.name for entry in present]
+        table.write(events, partition_by, record if table.keeps_notes else None)
+    return True
 
 
 def ingest_once(
@@ -40,25 +46,38 @@ def ingest_new_files(source: str, table: Table) -> list[str]:
     """Append the lines of the files that no earlier run ingested, and return those files' names.
 
     The names are published in the same step as their rows, so a stop can neither lose nor double a
-    file. Fields that are new to the table widen its schema and are null in the earlier rows.
-    A table that was built or refreshed in any other way has no such record, and is refused.
+    file. It continues a table that ``ingest_archive`` built, and refuses one without such a record.
+    Unless the table has a declared schema, new fields widen it and are null in the earlier rows,
+    and a field that was always null takes the type of its first real values.
     """
     present = archive.list_files(table.spark, source)
     notes = table.notes()
-    if table.is_finished() and "files" not in notes:
+    if "files" not in notes and (table.is_finished() or not table.keeps_notes):
         raise ValueError(f"{table.location} has no record of the files that it was built from")
-    ingested = set(notes.get("files", ()))
+    if not notes:
+        ingest_archive(source, table)
+        return table.notes()["files"]
+
+    ingested = set(notes["files"])
     new_files = [entry for entry in present if entry.name not in ingested]
     names = [entry.name for entry in new_files]
-    if new_files or not notes:
-        lines = archive.read_lines(table.spark, source, only=new_files)
-        known = StructType.fromJson(notes["line_schema"]) if notes else EVENT_SCHEMA
-        discovered = archive.discover_schema(lines, known)
-        record = {"files": sorted(ingested.union(names)), "line_schema": discovered.jsonValue()}
-        table.append(archive.parse_discovered(lines, discovered), record)
+    if new_files:
+        schema, is_declared = StructType.fromJson(notes["line_schema"]), notes["is_declared"]
+        with temporary_stages(table.spark) as keep:
+            lines = archive.read_lines(table.spark, source, new_files, None if is_declared else keep)
+            if not is_declared:
+                schema = archive.discover_schema(lines, schema, table.read())
+            events, record = _parse(lines, schema, is_declared)
+            table.append(events, {**record, "files": sorted(ingested.union(names))})
     return names
 
 
+def _parse(lines: DataFrame, schema: StructType, is_declared: bool) -> tuple[DataFrame, dict]:
+    """The events of some lines, and the notes from which a later run can parse its lines alike."""
+    parse = archive.parse_events if is_declared else archive.parse_discovered
+    return parse(lines, schema), {"line_schema": schema.jsonValue(), "is_declared": is_declared}
+
+
 def ingest_with_quarantine(lines: DataFrame, table: Table, refresh: bool = False) -> bool:
     """Store usable events and rejected lines in separate folders, and say whether it wrote.
 

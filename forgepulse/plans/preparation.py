@@ -1,4 +1,8 @@
-"""The preparation job: from the hourly archive to the event table and its two derived tables."""
+"""The preparation job: from the hourly archive to the event table and its two derived tables.
+
+A derived table notes the revision of the events that it reflects. Wherever a job stops, the next
+one can therefore tell from what is stored which tables lag behind.
+"""
 
 from typing import NamedTuple
 
@@ -6,10 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forgepulse.operators.commits import WORDCOUNT, commit_wordcounts, hourly_commit_counts
-from forgepulse.plans.ingest import ingest_archive
+from forgepulse.errors import StaleTableError
+from forgepulse.operators.commits import (
+    HOURLY_KEY,
+    WORDCOUNT,
+    commit_wordcounts,
+    hourly_commit_counts,
+    merge_commit_counts,
+)
+from forgepulse.plans.ingest import ingest_archive, ingest_new_files
+from forgepulse.plans.upsert import split_by_keys
 from forgepulse.sources import files
-from forgepulse.sources.tables import Table
+from forgepulse.sources.scratch import cached
+from forgepulse.sources.tables import Notes, Table
 
 
 class Warehouse(NamedTuple):
@@ -24,6 +37,18 @@ class Warehouse(NamedTuple):
         """The tables side by side in one folder, each under its own name."""
         return cls(*(Table(spark, files.child(folder, name), table_format) for name in cls._fields))
 
+    def is_up_to_date(self, table: Table) -> bool:
+        """Whether one of the tables is finished and reflects the events as they are now."""
+        return table.is_finished() and not _lags(table, self.events)
+
+
+def require_up_to_date(derived: Table) -> Table:
+    """The table itself, unless the events that it was derived from have changed since."""
+    events = Table(derived.spark, derived.notes().get("events", derived.location), derived.format)
+    if events.is_finished() and _lags(derived, events):
+        raise StaleTableError(f"{derived.location} lags {events.location}; prepare the tables again")
+    return derived
+
 
 def store_commit_wordcounts(events: DataFrame, table: Table, refresh: bool = False) -> bool:
     """Store the word-count table unless it is finished, and say whether it was written."""
@@ -42,35 +67,71 @@ def prepare_tables(
     partition_by: str | None = None,
     refresh: bool = False,
 ) -> dict[str, bool]:
-    """Build whichever tables are missing or half written, and say for each whether it was written.
+    """Build the tables that are missing, half written or stale, and say which were written.
 
     The derived tables come from the stored events, so the archive is never parsed again for them.
     A ``schema`` saves the pass that discovers one. Dividing the events by "type" lets most reports
     and both derived tables skip the files of other types.
     """
-    written = {"events": ingest_archive(source, warehouse.events, schema, partition_by, refresh)}
-    events = warehouse.events.read()
-    written["commit_wordcount"] = store_commit_wordcounts(
-        events, warehouse.commit_wordcount, refresh
-    )
-    written["hourly_commit_count"] = store_hourly_commit_counts(
-        events, warehouse.hourly_commit_count, refresh
-    )
+    ingested = ingest_archive(source, warehouse.events, schema, partition_by, refresh)
+    return {"events": ingested, **update_derived_tables(warehouse, rebuild=ingested)}
+
+
+def extend_tables(source: str, warehouse: Warehouse) -> list[str]:
+    """Add the archive's new files to all three tables, and return those files' names."""
+    new_files = ingest_new_files(source, warehouse.events)
+    update_derived_tables(warehouse)
+    return new_files
+
+
+def update_derived_tables(warehouse: Warehouse, rebuild: bool = False) -> dict[str, bool]:
+    """Bring both derived tables up to date with the stored events, and say which were written.
+
+    If events have only been appended since a table was written, just those events are read.
+    """
+    events, written = warehouse.events, {}
+    for name, derive, extend in (
+        ("commit_wordcount", commit_wordcounts, Table.append),
+        ("hourly_commit_count", hourly_commit_counts, _add_hourly_counts),
+    ):
+        table = getattr(warehouse, name)
+        written[name] = rebuild or not warehouse.is_up_to_date(table)
+        if not written[name]:
+            continue
+        notes = {"events": events.location, "events_revision": events.revision()}
+        reflected = None if rebuild else table.notes().get("events_revision")
+        appended = events.read_appended(reflected) if reflected else None
+        if appended is None:
+            table.write(derive(events.read()), notes=notes if table.keeps_notes else None)
+        else:
+            extend(table, derive(appended), notes)
     return written
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """For each stored table, its ``row_count`` and a ``total`` to compare between runs.
 
-    The totals are the events with a type, the summed word counts and the summed commits.
+    The totals are the events with a type, the summed word counts and the summed commits. A table
+    that is not up to date has neither figure.
     """
-    totals = (F.count("type"), F.sum(WORDCOUNT), F.sum("commit_count"))
-    events, wordcounts, hourly = (
-        table.read().agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            total.cast("double").alias("total"),
-        )
-        for name, table, total in zip(warehouse._fields, warehouse, totals)
-    )
-    return events.union(wordcounts).union(hourly)
+    totals, parts = (F.count("type"), F.sum(WORDCOUNT), F.sum("commit_count")), []
+    for name, table, total in zip(warehouse._fields, warehouse, totals):
+        if warehouse.is_up_to_date(table):
+            parts.append(table.read().agg(F.lit(name), F.count("*"), total.cast("double")))
+        else:
+            unknown = F.lit(None).cast("long"), F.lit(None).cast("double")
+            parts.append(table.spark.range(1).select(F.lit(name), *unknown))
+    events, wordcounts, hourly = parts
+    return events.union(wordcounts).union(hourly).toDF("table_name", "row_count", "total")
+
+
+def _lags(derived: Table, events: Table) -> bool:
+    """A table that notes no revision, such as one in Delta format, is taken to be current."""
+    return derived.notes().get("events_revision") not in (None, events.revision())
+
+
+def _add_hourly_counts(table: Table, counts: DataFrame, notes: Notes) -> None:
+    with cached(counts):
+        reached, untouched = split_by_keys(table.read(), counts, HOURLY_KEY)
+        merged = merge_commit_counts(reached.unionByName(counts))
+        table.write(untouched.unionByName(merged), notes=notes)

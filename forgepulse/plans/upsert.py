@@ -1,4 +1,8 @@
-"""Changing some rows of a partitioned table by rewriting only the partitions that hold them."""
+"""Changing some rows of a partitioned table by rewriting only the partitions that hold them.
+
+While the changed keys fit a broadcast, the other rows of those partitions are copied from file to
+file without being shuffled.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 from forgepulse.functions.columns import ColumnOrName, as_column
 from forgepulse.operators.joins import broadcast_if_small, join_on
 from forgepulse.sources.evolution import union_widened
-from forgepulse.sources.tables import Notes, PartitionValue, Table
+from forgepulse.sources.tables import Notes, Table
 
 
 def gathered(rows: DataFrame, partition_by: str) -> DataFrame:
@@ -43,18 +47,28 @@ def upsert(
     if touched:
         stored = table.read_partitions(touched)
         kept = join_on(stored, broadcast_if_small(outgoing.select(*key)), key, "left_anti")
-        table.replace_partitions(touched, gathered(union_widened(kept, rows), partition_by), notes)
+        table.replace_partitions(touched, union_widened(kept, gathered(rows, partition_by)), notes)
     return touched
 
 
+def split_by_keys(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is among some stored or cached changes, and the other rows."""
+    keys = broadcast_if_small(changes.select(*key))
+    return join_on(stored, keys, key, "left_semi"), join_on(stored, keys, key, "left_anti")
+
+
 def fold_into(
     table: Table,
     additions: DataFrame,
+    key: Sequence[str],
     merge: Callable[[DataFrame], DataFrame],
-    partitions: Sequence[PartitionValue],
     notes: Notes | None = None,
 ) -> None:
-    """Upsert partial aggregates: ``merge`` them with the rows of the partitions they reach."""
-    if partitions:
-        merged = merge(table.read_partitions(partitions).unionByName(additions))
-        table.replace_partitions(partitions, gathered(merged, table.partition_column()), notes)
+    """Upsert cached partial aggregates: ``merge`` them with just the stored rows of their keys."""
+    partition_by = table.partition_column()
+    if touched := partitions_of(additions, partition_by):
+        reached, kept = split_by_keys(table.read_partitions(touched), additions, key)
+        merged = gathered(merge(reached.unionByName(additions)), partition_by)
+        table.replace_partitions(touched, kept.unionByName(merged), notes)

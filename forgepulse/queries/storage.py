@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import is_among
 from forgepulse.functions.events import in_pull_request_family
+from forgepulse.functions.times import event_date
 from forgepulse.operators.commits import WORDCOUNT
 from forgepulse.operators.line_checks import audit_hours
 from forgepulse.operators.rankings import TOP_EVENT_TYPES
@@ -22,7 +23,7 @@ from forgepulse.queries.sql_parts import (
     json_integer_sql,
 )
 from forgepulse.schema import FORKS_COUNT, LANGUAGE, OPEN_ISSUES_COUNT, PUSH_SIZE, REPOSITORY
-from forgepulse.sources import dataset
+from forgepulse.sources import dataset, files
 from forgepulse.sources.tables import Table
 
 # Each id once: in its latest delivered version, or else as in the event log.
@@ -96,12 +97,47 @@ SELECT id, type, created_at, repo.name AS repository, payload.size,
 FROM merged"""
 
 
+def publish_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a plain Parquet reader sees of an event table once it is stored, refreshed and merged."""
+    table = Table.in_scratch(spark, "published-events")
+
+    def seen_from_outside(stage: int) -> DataFrame:
+        locations = [files.literal(location) for location in table.data_locations()]
+        rows = spark.read.parquet(*locations) if locations else table.read()
+        key = F.lit(stage).alias("stage"), F.col("type").alias("event_type")
+        return rows.groupBy(*key, event_date().alias("event_date")).agg(
+            F.count("*").alias("number_of_events"),
+            F.count_distinct("id").alias("distinct_ids"),
+            F.count_distinct(REPOSITORY).alias("repositories"),
+            F.sum(PUSH_SIZE).alias("total_size"),
+            F.max(FORKS_COUNT).alias("peak_forks"),
+        )
+
+    table.write(dataset.events(spark, data_dir))
+    stored = seen_from_outside(1)
+    deliveries.start_event_table(table.read(), table, refresh=True)
+    refreshed = seen_from_outside(2)
+    deliveries.merge_deliveries(table, dataset.deliveries(spark, data_dir))
+    return stored.union(refreshed).union(seen_from_outside(3))
+
+
+PUBLISHED_STAGES_SQL = f"""WITH {_MERGED},
+stages AS (
+    SELECT 1 AS stage, * FROM repo_events
+    UNION ALL BY NAME SELECT DISTINCT ON (id) 2 AS stage, * FROM repo_events
+    UNION ALL BY NAME SELECT 3 AS stage, * FROM merged),
+{activity_sql("stages")}
+SELECT stage, type AS event_type, event_time::DATE AS event_date, count(*) AS number_of_events,
+    count(DISTINCT id) AS distinct_ids, count(DISTINCT repository) AS repositories,
+    sum(size)::BIGINT AS total_size, max(forks_count) AS peak_forks
+FROM activity GROUP BY 1, 2, 3"""
+
+
 def hourly_commit_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hourly commit table, then update the repository-hours that deliveries touch."""
     table = Table.in_scratch(spark, "hourly-commit-count")
-    events = dataset.events(spark, data_dir)
-    deliveries.start_hourly_table(events, table)
-    deliveries.update_hourly_table(table, events, dataset.deliveries(spark, data_dir))
+    deliveries.start_hourly_table(dataset.events(spark, data_dir), table)
+    deliveries.update_hourly_table(table, dataset.deliveries(spark, data_dir))
     return table.read().drop(deliveries.DAY)
 
 

@@ -1,6 +1,6 @@
 """The raw archive: a folder of plain or gzipped files with one JSON event on each line."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, LongType, StringType, StructType
 
 from forgepulse.errors import MissingSourceError
-from forgepulse.functions.columns import computed_once
+from forgepulse.functions.columns import computed_once, top_level
 from forgepulse.functions.json_lines import (
     STRICT_SYNTAX,
     enveloped_object,
@@ -21,6 +21,7 @@ from forgepulse.functions.json_lines import (
 from forgepulse.schema import EVENT_SCHEMA
 from forgepulse.session import temporary_settings
 from forgepulse.sources import evolution, files
+from forgepulse.sources.scratch import stage
 
 CORRUPT_LINE = "corrupt_line"
 
@@ -32,6 +33,8 @@ TEXT_BYTES_PER_TASK = 64 * 1024 * 1024
 
 OnMalformed = Literal["keep", "drop", "fail"]
 
+_PARALLEL_LISTING = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
 
 def require_source(spark: SparkSession, folder: str) -> None:
     """Fail unless the source folder exists."""
@@ -46,13 +49,24 @@ def list_files(spark: SparkSession, folder: str) -> list[files.Entry]:
 
 
 def read_lines(
-    spark: SparkSession, folder: str, only: Sequence[files.Entry] | None = None
+    spark: SparkSession,
+    folder: str,
+    only: Sequence[files.Entry] | None = None,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Every ``line`` that is not blank, from the whole folder or ``only`` some of its files."""
+    """Every ``line`` that is not blank, from the whole folder or ``only`` some of its files.
+
+    Lines that had to be evened out are stored by ``keep``, so that several passes over them
+    unpack and shuffle them only once.
+    """
     chosen = list_files(spark, folder) if only is None else only
     paths = [folder] if only is None else [files.child(folder, entry.name) for entry in only]
-    text = spark.read.text([files.literal(path) for path in paths], lineSep="\n")
-    return evened_out(non_blank_lines(text), chosen)
+    # The paths are single files, which a Spark job would list no faster than this process does.
+    with temporary_settings(spark, {_PARALLEL_LISTING: str(len(paths) + 32)}):
+        text = spark.read.text([files.literal(path) for path in paths], lineSep="\n")
+    lines = non_blank_lines(text)
+    spread = evened_out(lines, chosen)
+    return keep(spread) if keep and spread is not lines else spread
 
 
 def evened_out(lines: DataFrame, read_together: Sequence[files.Entry]) -> DataFrame:
@@ -94,18 +108,27 @@ def infer_schema(lines: DataFrame) -> StructType:
     return evolution.merge(StructType(), found, evolution.widest)
 
 
-def discover_schema(lines: DataFrame, known: StructType = EVENT_SCHEMA) -> StructType:
+def discover_schema(
+    lines: DataFrame, known: StructType = EVENT_SCHEMA, stored: DataFrame | None = None
+) -> StructType:
     """The ``known`` fields and all others found in the lines, typed so that every line parses.
 
     The standard event fields keep their shape, so that one line with text in place of ``repo``
-    cannot cost all other lines their ``repo.name``.
+    cannot cost all other lines their ``repo.name``. Given the events ``stored`` under the known
+    schema, a field takes its type from its real values alone, whichever side has them.
     """
 
     def standard_unless_quoted(standard: DataType, found: DataType) -> DataType:
         return found if (standard, found) == (LongType(), StringType()) else standard
 
-    found = evolution.merge(known, infer_schema(lines), evolution.widest)
-    return evolution.merge(EVENT_SCHEMA, found, standard_unless_quoted)
+    found = infer_schema(lines)
+    if stored is not None:
+        names = evolution.with_distinct_names(known, reserved=[CORRUPT_LINE]).names
+        earlier, arriving = stored.select(*map(top_level, names)), parse_events(lines, found)
+        known = evolution.retype_unused_text(known, found, lambda: earlier)
+        found = evolution.retype_unused_text(found, known, lambda: arriving)
+    widened = evolution.merge(known, found, evolution.widest)
+    return evolution.merge(EVENT_SCHEMA, widened, standard_unless_quoted)
 
 
 def parse_events(
@@ -134,10 +157,10 @@ def read_archive(
     on_malformed: OnMalformed = "keep",
 ) -> DataFrame:
     """The events of a folder. Without a schema, an extra pass over all lines discovers one."""
-    lines = read_lines(spark, folder)
-    if schema is None:
-        return parse_discovered(lines, discover_schema(lines), on_malformed)
-    return parse_events(lines, schema, on_malformed)
+    if schema is not None:
+        return parse_events(read_lines(spark, folder), schema, on_malformed)
+    lines = read_lines(spark, folder, keep=stage)
+    return parse_discovered(lines, discover_schema(lines), on_malformed)
 
 
 def describe_archive(spark: SparkSession, folder: str) -> DataFrame:

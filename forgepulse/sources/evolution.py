@@ -20,6 +20,9 @@ from forgepulse.functions.columns import top_level
 
 ConflictRule = Callable[[DataType, DataType], DataType]
 
+# The way to a nested field: its position in each struct, and 0 for each list.
+_Path = tuple[int, ...]
+
 
 def merge(first: DataType, second: DataType, on_conflict: ConflictRule) -> DataType:
     """All fields of both types, those of ``first`` first; the rule decides where they disagree."""
@@ -48,6 +51,28 @@ def widest(first: DataType, second: DataType) -> DataType:
     return StringType()
 
 
+def retype_unused_text(
+    schema: StructType, other: StructType, rows: Callable[[], DataFrame]
+) -> StructType:
+    """``schema`` with the type of ``other`` for each text field that holds no value in the rows.
+
+    A field that has only ever been null or an empty list is inferred as text, for want of anything
+    better, and must not turn the first real values into text. The rows are laid out like ``schema``
+    and are read only if there is such a conflict, and only until each of them has shown a value.
+    """
+    unused = dict(_text_conflicts(schema, other))
+    source = rows() if unused else None
+    while unused:
+        flags = F.array(*[_holds_value(top_level, source.schema, path) for path in unused])
+        found = source.select(flags.alias("flags")).where(F.array_contains("flags", True)).first()
+        if found is None:
+            break
+        unused = {path: unused[path] for path, held in zip(unused, found["flags"]) if not held}
+    for path, data_type in unused.items():
+        schema = _with_type(schema, path, data_type)
+    return schema
+
+
 def only_adds_fields(old: StructType, new: StructType) -> bool:
     """Whether every field that the two schemas share has the same type in both."""
     return merge(old, new, keep_first) == merge(old, new, lambda _old, changed: changed)
@@ -97,6 +122,42 @@ def leaves(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType
             yield path, data_type
 
 
+def _text_conflicts(
+    own: DataType, other: DataType, path: _Path = ()
+) -> Iterator[tuple[_Path, DataType]]:
+    if isinstance(own, StructType) and isinstance(other, StructType):
+        for place, field in enumerate(own):
+            if field.name in other.names:
+                rival = other[field.name].dataType
+                yield from _text_conflicts(field.dataType, rival, (*path, place))
+    elif isinstance(own, ArrayType) and isinstance(other, ArrayType):
+        yield from _text_conflicts(own.elementType, other.elementType, (*path, 0))
+    elif own == StringType() != other:
+        yield path, other
+
+
+def _holds_value(field_named: Callable[[str], Column], schema: StructType, path: _Path) -> Column:
+    def within(value: Column, data_type: DataType, rest: _Path) -> Column:
+        if not rest:
+            return value.isNotNull()
+        if isinstance(data_type, ArrayType):
+            return F.exists(value, lambda item: within(item, data_type.elementType, rest[1:]))
+        return _holds_value(value.getField, data_type, rest)
+
+    field = schema[path[0]]
+    return within(field_named(field.name), field.dataType, path[1:])
+
+
+def _with_type(outer: DataType, path: _Path, data_type: DataType) -> DataType:
+    if not path:
+        return data_type
+    if isinstance(outer, ArrayType):
+        return ArrayType(_with_type(outer.elementType, path[1:], data_type))
+    fields, field = list(outer), outer[path[0]]
+    fields[path[0]] = StructField(field.name, _with_type(field.dataType, path[1:], data_type))
+    return StructType(fields)
+
+
 def _converted_fields(
     field_named: Callable[[str], Column], source: StructType, target: StructType
 ) -> list[Column]:
@@ -120,4 +181,5 @@ def _converted(value: Column, source: DataType, target: DataType) -> Column:
         return F.transform(value, lambda item: _converted(item, *item_types))
     if isinstance(source, (StructType, ArrayType)):
         return F.to_json(value)
-    return value.cast(target)
+    # Text takes another type only where it holds no value.
+    return (F.lit(None) if source == StringType() else value).cast(target)

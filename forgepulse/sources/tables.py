@@ -4,13 +4,15 @@ Every write is an ordinary Spark write into a new folder under the table's locat
 succeeded, a small manifest is published that lists the folders which now make up the table::
 
     hourly/_manifests/00000002.json
-    hourly/v1-5f0c22aa/event_date=2024-03-04/...
-    hourly/v2-9b1e07d3/event_date=2024-03-05/...
+    hourly/v1-5f0c22aa/by_event_date=2024-03-04/...
+    hourly/v2-9b1e07d3/by_event_date=2024-03-05/...
 
-Readers follow the newest manifest, so they never see the remains of a stopped write. No file is
-overwritten or removed. A table has one writer at a time.
+Readers follow the newest manifest, so they never see the remains of a stopped write. The files hold
+every column, that of the partitions too, so any other reader needs only the list of folders. No
+file is overwritten or removed. A table has one writer at a time.
 """
 
+import hashlib
 import json
 import logging
 import re
@@ -25,8 +27,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from forgepulse.errors import MissingTableError, UnfinishedTableError, WriteConflictError
-from forgepulse.functions.columns import is_among, top_level
+from forgepulse.errors import (
+    MissingTableError,
+    MixedTypesError,
+    UnfinishedTableError,
+    WriteConflictError,
+)
+from forgepulse.functions.columns import top_level
 from forgepulse.sources import evolution, files, scratch
 
 logger = logging.getLogger(__name__)
@@ -40,8 +47,8 @@ _MANIFESTS = "_manifests"
 _VERSION_FOLDER = re.compile(r"v\d+-[0-9a-f]{8}")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# What a plain Spark write, a streaming file sink and Delta Lake leave in a readable table.
-_OTHER_WRITERS_MARKERS = ("_SUCCESS", "_spark_metadata", "_delta_log")
+# What a plain Spark write, a streaming file sink and a Delta Lake commit leave in a readable table.
+_OTHER_WRITERS_MARKERS = ("_SUCCESS", "_spark_metadata", "_delta_log/[0-9]*.json")
 
 
 @dataclass(frozen=True)
@@ -55,6 +62,18 @@ class _Manifest:
     retyped: list[dict] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
+    def all_folders(self) -> set[str]:
+        return set(self.folders).union(*(part["folders"] for part in self.retyped))
+
+    def revision(self) -> str:
+        digest = hashlib.sha256(" ".join(sorted(self.all_folders())).encode()).hexdigest()
+        return f"{self.version}-{digest[:16]}"
+
+    def only(self, wanted: Callable[[str], bool]) -> "_Manifest":
+        """The same version with only some of its folders."""
+        retyped = [{**part, "folders": [*filter(wanted, part["folders"])]} for part in self.retyped]
+        return replace(self, folders=[*filter(wanted, self.folders)], retyped=retyped)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -73,6 +92,11 @@ class Table:
         """A table at an unused location in the cluster's shared folder."""
         return cls(spark, scratch.new_location(spark, purpose))
 
+    @property
+    def keeps_notes(self) -> bool:
+        """Whether writes to this table can carry notes."""
+        return self.format != "delta"
+
     def is_finished(self) -> bool:
         """Whether a complete table is stored here, as opposed to nothing or a stopped write."""
         return self._manifest().version > 0 or self._is_foreign()
@@ -95,13 +119,37 @@ class Table:
             return self._read_version(manifest)
         if self._is_foreign():
             return self.spark.read.format(self.format).load(self.location)
-        if files.exists(self.spark, self.location):
-            raise UnfinishedTableError(f"{self.location} holds no finished write")
-        raise MissingTableError(f"There is no table at {self.location}")
+        raise self._not_readable()
 
     def read_partitions(self, values: Sequence[PartitionValue]) -> DataFrame:
-        """The rows of some partitions, without opening the files of the others."""
-        return self.read().where(is_among(self.partition_column(), values))
+        """The rows of some partitions, without even listing the files of the others."""
+        return self._read_version(self._manifest().only(self._holds_one_of(values)))
+
+    def revision(self) -> str:
+        """A name for the current version that no other version or table has."""
+        return self._manifest().revision()
+
+    def read_appended(self, revision: str) -> DataFrame | None:
+        """The rows appended since a revision, or None if the table has changed in another way."""
+        earlier, current = self._manifest(int(revision.partition("-")[0])), self._manifest()
+        seen = earlier.all_folders()
+        if not earlier.version or earlier.revision() != revision or seen - current.all_folders():
+            return None
+        return self._read_version(current.only(lambda folder: folder not in seen))
+
+    def data_locations(self) -> list[str]:
+        """The folders in which any reader of the format finds each current row once.
+
+        If the table has gained fields over time, such a reader must merge the files' schemas.
+        """
+        manifest = self._manifest()
+        if manifest.version == 0:
+            if not self._is_foreign():
+                raise self._not_readable()
+            return [self.location]
+        if manifest.all_folders() != set(manifest.folders):
+            raise MixedTypesError(f"A field of {self.location} changed its type; compact it first")
+        return [files.child(self.location, folder) for folder in manifest.folders]
 
     def create(self, schema: StructType, partition_by: str | None = None) -> None:
         """Start an empty table, unless there is a finished one already."""
@@ -112,7 +160,7 @@ class Table:
         self, rows: DataFrame, partition_by: str | None = None, notes: Notes | None = None
     ) -> None:
         """Make ``rows`` the whole content of the table. Notes about the old rows are dropped."""
-        if self.format == "delta" and not notes:
+        if not self.keeps_notes and not notes:
             rows.write.save(self.location, "delta", "overwrite", partition_by, overwriteSchema=True)
             return
         base = self._manifest_to_change()
@@ -137,14 +185,8 @@ class Table:
         self, values: Sequence[PartitionValue], rows: DataFrame, notes: Notes | None = None
     ) -> None:
         """Swap whole partitions for ``rows``, all at once. One that gets no rows disappears."""
-        base, column = self._manifest_to_change(), self.partition_column()
-        names = {f"{column}={_NULL_PARTITION if value is None else value}" for value in values}
-
-        def kept(folders: list[str]) -> list[str]:
-            return [folder for folder in folders if folder.rpartition("/")[2] not in names]
-
-        retyped = [{**part, "folders": kept(part["folders"])} for part in base.retyped]
-        self._extend(replace(base, folders=kept(base.folders), retyped=retyped), rows, notes)
+        base, is_replaced = self._manifest_to_change(), self._holds_one_of(values)
+        self._extend(base.only(lambda folder: not is_replaced(folder)), rows, notes)
 
     def compact(self) -> None:
         """Rewrite the many small files that appends leave as few large ones. Notes are kept."""
@@ -157,8 +199,7 @@ class Table:
 
         A write that is still running is listed too, so ask while the table's writer is idle.
         """
-        manifest = self._manifest()
-        used = set(manifest.folders).union(*(part["folders"] for part in manifest.retyped))
+        used = self._manifest().all_folders()
         partly_used = {folder.partition("/")[0] for folder in used}
         unused = []
         for entry in files.entries(self.spark, self.location):
@@ -168,14 +209,15 @@ class Table:
                 unused.append(entry.name)
         return [files.child(self.location, folder) for folder in unused]
 
-    def _manifest(self) -> _Manifest:
-        newest = files.last_match(self.spark, files.child(self.location, _MANIFESTS), "*.json")
+    def _manifest(self, version: int | None = None) -> _Manifest:
+        name = "*.json" if version is None else f"{version:08}.json"
+        newest = files.last_match(self.spark, files.child(self.location, _MANIFESTS), name)
         if newest is None:
             return _Manifest()
         return _Manifest(**json.loads(files.read_text(self.spark, newest)))
 
     def _manifest_to_change(self) -> _Manifest:
-        if self.format == "delta":
+        if not self.keeps_notes:
             raise ValueError("Jobs that change a table in part need a file format such as Parquet")
         manifest = self._manifest()
         if manifest.version == 0 and self._is_foreign():
@@ -186,17 +228,27 @@ class Table:
         if not files.exists(self.spark, self.location):
             return False
         return files.is_file(self.spark, self.location) or any(
-            files.exists(self.spark, files.child(self.location, marker))
-            for marker in _OTHER_WRITERS_MARKERS
+            files.last_match(self.spark, self.location, marker) for marker in _OTHER_WRITERS_MARKERS
         )
 
+    def _not_readable(self) -> OSError:
+        if files.exists(self.spark, self.location):
+            return UnfinishedTableError(f"{self.location} holds no finished write")
+        return MissingTableError(f"There is no table at {self.location}")
+
+    def _holds_one_of(self, values: Sequence[PartitionValue]) -> Callable[[str], bool]:
+        column = _folder_column(self.partition_column())
+        names = {f"{column}={_NULL_PARTITION if value is None else value}" for value in values}
+        return lambda folder: folder.rpartition("/")[2] in names
+
     def _partitions_of(self, folder: str) -> list[str]:
         found = files.entries(self.spark, files.child(self.location, folder))
         return [files.child(folder, entry.name) for entry in found if entry.is_folder]
 
     def _extend(self, base: _Manifest, rows: DataFrame, notes: Notes | None) -> None:
         stored = StructType.fromJson(base.schema) if base.schema else rows.schema
-        widened = evolution.merge(stored, rows.schema, evolution.widest)
+        typed = evolution.retype_unused_text(stored, rows.schema, lambda: self._read_version(base))
+        widened = evolution.merge(typed, rows.schema, evolution.widest)
         if not evolution.only_adds_fields(stored, widened):
             earlier = {"schema": base.schema, "folders": base.folders}
             base = replace(base, folders=[], retyped=[*base.retyped, earlier])
@@ -210,9 +262,10 @@ class Table:
         """Write rows to a new folder, then publish it together with the folders of ``base``."""
         version = base.version + 1
         folder = f"v{version}-{uuid4().hex[:8]}"
-        _recoded(rows, base.partition_by, _escape).write.save(
-            files.child(self.location, folder), self.format, partitionBy=base.partition_by
-        )
+        divider = base.partition_by and _folder_column(base.partition_by)
+        if divider:
+            rows = rows.withColumn(divider, _recoded(rows, base.partition_by, _escape))
+        rows.write.save(files.child(self.location, folder), self.format, partitionBy=divider)
         added = self._partitions_of(folder) if base.partition_by else [folder]
         manifest = replace(
             base,
@@ -229,26 +282,35 @@ class Table:
         logger.info("Published version %d of %s", manifest.version, self.location)
 
     def _read_version(self, manifest: _Manifest) -> DataFrame:
-        current = self._read_folders(manifest.schema, manifest.folders)
+        current = self._read_folders(manifest.partition_by, manifest.schema, manifest.folders)
         earlier = [
-            evolution.conform(self._read_folders(**part), current.schema)
+            evolution.conform(self._read_folders(manifest.partition_by, **part), current.schema)
             for part in manifest.retyped
         ]
-        return _recoded(reduce(DataFrame.union, earlier, current), manifest.partition_by, _unescape)
+        return reduce(DataFrame.union, earlier, current)
 
-    def _read_folders(self, schema: dict, folders: list[str]) -> DataFrame:
+    def _read_folders(self, partition_by: str | None, schema: dict, folders: list[str]) -> DataFrame:
         declared = StructType.fromJson(schema)
+        columns = [*map(top_level, declared.names)]
+        if partition_by:
+            declared.add(_folder_column(partition_by), declared[partition_by].dataType)
         reader = self.spark.read.format(self.format).schema(declared)
         # The second option lets the partitions of one scan lie under different version folders.
         reader = reader.options(basePath=self.location, ignoreInvalidPartitionPaths=True)
         rows = reader.load([files.literal(files.child(self.location, name)) for name in folders])
-        return rows.select(*map(top_level, declared.names))
+        if partition_by:
+            # Taken from the folders' names, the column lets a filter on it skip whole folders.
+            from_folders = _recoded(rows, _folder_column(partition_by), _unescape)
+            rows = rows.withColumn(partition_by, from_folders)
+        return rows.select(columns)
+
+
+def _folder_column(partition_by: str) -> str:
+    return f"by_{partition_by}"
 
 
-def _recoded(rows: DataFrame, name: str | None, recode: Callable[[Column], Column]) -> DataFrame:
-    if name is None or rows.schema[name].dataType != StringType():
-        return rows
-    return rows.withColumn(name, recode(F.col(name)))
+def _recoded(rows: DataFrame, name: str, recode: Callable[[Column], Column]) -> Column:
+    return recode(F.col(name)) if rows.schema[name].dataType == StringType() else F.col(name)
 
 
 def _escape(text: Column) -> Column:

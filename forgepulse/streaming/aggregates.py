@@ -2,12 +2,10 @@
 
 Without a watermark, a streaming aggregation would hold every key in Spark's state store for ever,
 as a second copy of the table. Instead the table itself is the state: each batch is aggregated by
-itself and merged with the stored rows of the partitions that it reaches.
+itself and meets only the stored rows of its own keys.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -15,8 +13,9 @@ from pyspark.sql.types import StructType
 from forgepulse.estimation.tolerance import DEFAULT_TOLERANCE
 from forgepulse.functions.events import is_push
 from forgepulse.functions.precision import achieved_tolerance, moments
-from forgepulse.functions.times import event_time, hour_of_day, utc_date
+from forgepulse.functions.times import event_time, hour_number, hour_of_day
 from forgepulse.operators.commits import (
+    HOURLY_KEY,
     WORDCOUNT,
     commit_wordcounts,
     merge_commit_counts,
@@ -24,33 +23,63 @@ from forgepulse.operators.commits import (
 )
 from forgepulse.operators.rankings import merge_scorecards, single_event_scorecards
 from forgepulse.operators.statistics import pool_moments
-from forgepulse.plans.upsert import fold_into, partitions_of
+from forgepulse.plans.upsert import fold_into
 from forgepulse.sources.scratch import cached
 from forgepulse.sources.tables import Notes, Table
 from forgepulse.streaming.runner import RunOptions, apply_batches, has_batch
 
+# This bounds the number of folders that a reader of the scorecard opens.
+BATCHES_BETWEEN_FOLDS = 500
+
 _FIGURES = "hour int, size bigint, mean double, std double, tol double, meets_tolerance boolean"
 
 
 def maintain_hourly_commits(
     events: DataFrame, table: Table, options: RunOptions = RunOptions()
 ) -> StreamingQuery:
-    """Keep the hourly commit table current. A batch rewrites only the days it has pushes for."""
+    """Keep the hourly commit table current. A batch rewrites only the hours it has pushes for."""
     pushes = push_commit_counts(events.where(is_push()))
-    day = utc_date("date_hour").alias("event_date")
-    return _maintain(pushes, merge_commit_counts, day, table, options)
+    hour = hour_number("date_hour").alias("hour_number")
+    table.create(pushes.select("*", hour).schema, partition_by="hour_number")
+
+    def merged(counts: DataFrame) -> DataFrame:
+        return merge_commit_counts(counts).select("*", hour)
+
+    def add(batch: DataFrame, notes: Notes) -> None:
+        with cached(merged(batch)) as additions:
+            fold_into(table, additions, HOURLY_KEY, merged, notes)
+
+    return apply_batches(pushes, table, add, options)
 
 
 def maintain_scorecard(
-    events: DataFrame, table: Table, options: RunOptions = RunOptions(), buckets: int = 8
+    events: DataFrame, table: Table, options: RunOptions = RunOptions()
 ) -> StreamingQuery:
-    """Keep every repository's measures current. A batch rewrites the buckets that it changes.
+    """Keep every repository's measures current; ``read_scorecard`` gives them.
 
-    A large batch changes them all, so a large table calls for a long interval between batches. The
-    number of buckets must stay the same for the life of the table.
+    Any batch touches repositories all over the table, so its upserts are merged on reading: it
+    appends one row for each repository that it changes, and reads nothing. Once the changes
+    outnumber the rows before them, or come from many batches, they are folded in.
     """
-    bucket = F.pmod(F.xxhash64("repository"), F.lit(buckets)).alias("bucket")
-    return _maintain(single_event_scorecards(events), merge_scorecards, bucket, table, options)
+    scorecards = single_event_scorecards(events)
+    table.create(scorecards.schema)
+
+    def add(batch: DataFrame, notes: Notes) -> None:
+        folded, unfolded = table.notes().get("folded", 0), table.notes().get("unfolded", [])
+        with cached(merge_scorecards(batch)) as changes:
+            unfolded = [*unfolded, changes.count()]
+            if sum(unfolded) <= folded and len(unfolded) <= BATCHES_BETWEEN_FOLDS:
+                table.append(changes.hint("rebalance"), {**notes, "unfolded": unfolded})
+                return
+            with cached(merge_scorecards(table.read().unionByName(changes))) as merged:
+                table.write(merged, notes={**notes, "folded": merged.count()})
+
+    return apply_batches(scorecards, table, add, options)
+
+
+def read_scorecard(table: Table) -> DataFrame:
+    """One row for each repository of a table that ``maintain_scorecard`` keeps."""
+    return merge_scorecards(table.read())
 
 
 def maintain_wordcount_precision(
@@ -81,23 +110,3 @@ def maintain_wordcount_precision(
             figures.write(pooled.withColumns(precision), notes=notes)
 
     return apply_batches(pushes, figures, extend, options)
-
-
-def _maintain(
-    parts: DataFrame,
-    merge: Callable[[DataFrame], DataFrame],
-    partition: Column,
-    table: Table,
-    options: RunOptions,
-) -> StreamingQuery:
-    stored_schema = parts.select("*", partition).schema
-    table.create(stored_schema, partition_by=stored_schema.names[-1])
-
-    def merged(rows: DataFrame) -> DataFrame:
-        return merge(rows).select("*", partition)
-
-    def add(batch: DataFrame, notes: Notes) -> None:
-        with cached(merged(batch)) as additions:
-            fold_into(table, additions, merged, partitions_of(additions, partition), notes)
-
-    return apply_batches(parts, table, add, options)

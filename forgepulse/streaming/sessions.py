@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forgepulse.functions.times import shifted, utc_date
-from forgepulse.operators.sessions import SESSION_GAP, merge_sessions, single_push_sessions
-from forgepulse.plans.upsert import fold_into, partitions_of
-from forgepulse.sources.scratch import cached
+from forgepulse.functions.times import hour_number, shifted
+from forgepulse.operators.joins import broadcast_if_small
+from forgepulse.operators.sessions import SESSION_GAP, WORKER, merge_sessions, single_push_sessions
+from forgepulse.plans.upsert import upsert
+from forgepulse.sources.scratch import temporary_stages
 from forgepulse.sources.tables import Notes, Table
 from forgepulse.streaming.runner import RunOptions, apply_batches
 
@@ -24,30 +25,34 @@ def maintain_push_sessions(
     options: RunOptions = RunOptions(),
     gap: timedelta = SESSION_GAP,
 ) -> StreamingQuery:
-    """Keep a table of all sessions, open ones included, divided by the day on which they end."""
-    pushes = _with_end_date(single_push_sessions(events))
-    table.create(pushes.schema, partition_by="end_date")
+    """Keep a table of all sessions, open ones included, divided by the hour in which they end.
 
-    def merged(sessions: DataFrame) -> DataFrame:
-        return _with_end_date(merge_sessions(sessions, gap))
+    A batch is merged only with those sessions of its own repositories and actors that it can reach.
+    """
+    pushes = single_push_sessions(events)
+    table.create(_with_end_hour(pushes).schema, partition_by="end_hour")
 
     def absorb(batch: DataFrame, notes: Notes) -> None:
-        with cached(batch):
-            days = partitions_of(batch, "end_date")
-            reached = partitions_of(_within_reach(table.read(), days, gap), "end_date")
-            fold_into(table, batch, merged, [*days, *reached], notes)
+        with temporary_stages(batch.sparkSession) as keep:
+            arrived = keep(merge_sessions(batch, gap))
+            reached = keep(_within_reach(table.read(), arrived, gap))
+            merged = merge_sessions(reached.drop("end_hour").unionByName(arrived), gap)
+            upsert(table, keep(_with_end_hour(merged)), [*WORKER, "session_start"], reached, notes)
 
     return apply_batches(pushes, table, absorb, options)
 
 
-def _with_end_date(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumn("end_date", utc_date("session_end"))
+def _with_end_hour(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumn("end_hour", hour_number("session_end"))
 
 
-def _within_reach(sessions: DataFrame, days: list[str], gap: timedelta) -> DataFrame:
-    """The sessions that a push on one of the days could join. Older partitions are not read."""
-    dates = F.lit(days).cast("array<date>")
-    first_day = utc_date(shifted("session_start", -gap))
-    last_day = utc_date(shifted("session_end", gap))
-    recent = sessions.where(F.col("end_date") >= F.date_sub(F.array_min(dates), gap.days + 1))
-    return recent.where(F.exists(dates, lambda day: day.between(first_day, last_day)))
+def _within_reach(sessions: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that the arrived ones could join. Earlier partitions are not read."""
+    spans = arrived.groupBy(WORKER).agg(
+        F.min(shifted("session_start", -gap)).alias("earliest"),
+        F.max(shifted("session_end", gap)).alias("latest"),
+    )
+    first_hour = spans.agg(F.min(hour_number("earliest"))).first()[0]
+    recent = sessions.where(F.col("end_hour") >= F.lit(first_hour))
+    near = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
+    return recent.join(broadcast_if_small(spans), WORKER).where(near).select(sessions.columns)

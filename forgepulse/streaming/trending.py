@@ -1,23 +1,23 @@
 """A sliding ranking of the busiest repositories.
 
 Events are counted once, in slots as long as the slide. A window is the sum of its slots, so a late
-event of any age only has to be added to one slot before the windows around it are ranked again.
+event of any age only has to be added to one slot. Counts never fall, so a window's new leaders are
+among its old leaders and the repositories of the batch, and no other repository is summed again.
 """
 
-import math
 from collections.abc import Iterable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from forgepulse.functions.times import SECONDS_PER_DAY, period_number
+from forgepulse.functions.times import period_number
 from forgepulse.operators.ordering import ranking_order, top_per_group
 from forgepulse.operators.rankings import REPORT_LENGTH
 from forgepulse.operators.timing import timed_by_repository
-from forgepulse.plans.upsert import fold_into, partitions_of
+from forgepulse.plans.upsert import fold_into, partitions_of, split_by_keys
 from forgepulse.sources.scratch import cached
 from forgepulse.sources.tables import Notes, Table
 from forgepulse.streaming.runner import RunOptions, apply_batches, has_batch
@@ -37,44 +37,42 @@ def maintain_trending(
     """Keep every repository's counts in ``slots``, and each window's leaders in ``ranking``."""
     if slide < timedelta(seconds=1) or length < slide or length % slide:
         raise ValueError(f"The length, {length}, must be a whole number of slides of {slide}")
-    slide_seconds, length_seconds = int(slide.total_seconds()), int(length.total_seconds())
-    days_spanned = math.ceil(length_seconds / SECONDS_PER_DAY)
-    slot_start = F.timestamp_seconds(period_number("event_time", slide_seconds) * slide_seconds)
+    seconds, slots_per_window = int(slide.total_seconds()), length // slide
     single_events = timed_by_repository(events).select(
-        slot_start.alias("slot"),
         "repository",
+        period_number("event_time", seconds).alias("slot"),
         F.lit(1).cast("long").alias("number_of_events"),
-        _day_number("event_time").alias("day_number"),
     )
-    slots.create(single_events.schema, partition_by="day_number")
+    slots.create(single_events.schema, partition_by="slot")
     ranking.create(StructType.fromDDL(_RANKING))
 
     def rank_again(batch: DataFrame, notes: Notes) -> None:
         with cached(_summed(batch)) as additions:
-            days = [int(day) for day in partitions_of(additions, "day_number")]
             if not has_batch(slots, notes):
-                fold_into(slots, additions, _summed, days, notes)
-        start_days = _shifted(days, range(-days_spanned, 1))
-        is_affected = _day_number("window_start").isin(start_days)
-
-        window = F.window("slot", f"{length_seconds} seconds", f"{slide_seconds} seconds")
-        in_windows = slots.read_partitions(_shifted(start_days, range(days_spanned + 1))).select(
-            window["start"].alias("window_start"), "repository", "number_of_events"
-        )
-        counts = _summed(in_windows.where(is_affected))
-        order = ranking_order("number_of_events", "repository")
-        leaders = top_per_group(counts, "window_start", order, limit)
-        ranking.write(ranking.read().where(~is_affected).unionByName(leaders), notes=notes)
+                fold_into(slots, additions, ["repository", "slot"], _summed, notes)
+            touched = map(int, partitions_of(additions, "slot"))
+            first_slots = _shifted(touched, range(1 - slots_per_window, 1))
+            around = slots.read_partitions(_shifted(first_slots, range(slots_per_window)))
+            counts, _ = split_by_keys(around, additions, ["repository"])
+
+            first_slot = F.explode(F.sequence(F.col("slot") - (slots_per_window - 1), "slot"))
+            in_windows = counts.withColumn("slot", first_slot).where(F.col("slot").isin(first_slots))
+            start = F.timestamp_seconds(F.col("slot") * seconds)
+            contenders = _summed(in_windows).withColumn("window_start", start).drop("slot")
+            ranking.write(_leaders(ranking.read(), contenders, limit), notes=notes)
 
     return apply_batches(single_events, ranking, rank_again, options)
 
 
-def _day_number(instant: str) -> Column:
-    return period_number(instant, SECONDS_PER_DAY)
+def _leaders(earlier: DataFrame, contenders: DataFrame, limit: int) -> DataFrame:
+    both = earlier.drop("position").unionByName(contenders).groupBy("window_start", "repository")
+    current = both.agg(F.max("number_of_events").alias("number_of_events"))
+    order = ranking_order("number_of_events", "repository")
+    return top_per_group(current, "window_start", order, limit).select(earlier.columns)
 
 
-def _shifted(days: Iterable[int], shifts: range) -> list[int]:
-    return sorted({day + shift for day in days for shift in shifts})
+def _shifted(numbers: Iterable[int], shifts: range) -> list[int]:
+    return sorted({number + shift for number in numbers for shift in shifts})
 
 
 def _summed(counts: DataFrame) -> DataFrame:

@@ -104,3 +104,21 @@ def stop_before_publishing(table: Table) -> Iterator[None]:
 
     with patch.object(files, "publish_text", failing):
         yield
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of all rows that are written to any table inside the block."""
+    plans, add = [], Table._add
+
+    def recording(table: Table, base: object, rows: DataFrame, *rest: object) -> None:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        add(table, base, rows, *rest)
+
+    with patch.object(Table, "_add", recording):
+        yield plans
+
+
+def shuffles_kept_rows(plan: str) -> bool:
+    """Whether the stored rows that an upsert keeps, which its plan scans first, are shuffled."""
+    return "Exchange" in plan.partition("FileScan")[0]

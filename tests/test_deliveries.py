@@ -14,7 +14,9 @@ from tests.builders import (
     frame,
     moment,
     push,
+    shuffles_kept_rows,
     stop_before_publishing,
+    written_plans,
 )
 from tests.compare import assert_rows
 
@@ -72,9 +74,8 @@ def test_latest_version_replaces_the_whole_event(spark, table, apply_all):
 
 
 def test_hourly_rows_follow_corrected_pushes(spark, table, apply_all):
-    events = frame(spark, EVENTS)
-    deliveries.start_hourly_table(events, table)
-    apply_all(lambda rows: deliveries.update_hourly_table(table, events, rows))
+    deliveries.start_hourly_table(frame(spark, EVENTS), table)
+    apply_all(lambda rows: deliveries.update_hourly_table(table, rows))
     expected = [("a/x", moment("10:00"), 1), ("a/x", moment("12:00", day=7), 500), (None, None, 8)]
     assert_rows(table.read().drop("event_date"), expected)
 
@@ -86,3 +87,19 @@ def test_backfill_moves_pushes_between_days_and_empties_a_day(spark, table, appl
     monday, thursday = date(2024, 3, 4), date(2024, 3, 7)
     expected = [(1, monday, 1.0), (2, thursday, 5.0), (4, None, 4.0), (5, thursday, 2.0)]
     assert_rows(table.read(), expected)
+
+
+def test_whole_events_are_shuffled_once_at_the_start_and_kept_ones_never_again(spark, table):
+    with written_plans() as plans:
+        deliveries.start_event_table(frame(spark, EVENTS), table)
+        deliveries.merge_deliveries(table, frame(spark, EARLIER, DELIVERY_SCHEMA))
+    start, merge = plans
+    assert start.count("Exchange") == 1 and not shuffles_kept_rows(merge)
+
+
+def test_the_hourly_update_shuffles_no_kept_rows_of_the_table_or_its_ledger(spark, table):
+    deliveries.start_hourly_table(frame(spark, EVENTS), table)
+    with written_plans() as plans:
+        deliveries.update_hourly_table(table, frame(spark, EARLIER, DELIVERY_SCHEMA))
+    assert len(plans) == 2 and not any(map(shuffles_kept_rows, plans))
+    assert not any("payload" in plan for plan in plans)

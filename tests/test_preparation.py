@@ -1,13 +1,21 @@
 """The ingest and preparation jobs. The broken lines here are made up for the tests."""
 
 import json
+from unittest.mock import patch
 
 import pytest
 
-from forgepulse.errors import MissingSourceError, UnfinishedTableError
+from forgepulse.errors import MissingSourceError, StaleTableError, UnfinishedTableError
 from forgepulse.plans import ingest
-from forgepulse.plans.preparation import Warehouse, control_totals, prepare_tables
+from forgepulse.plans.preparation import (
+    Warehouse,
+    control_totals,
+    extend_tables,
+    prepare_tables,
+    require_up_to_date,
+)
 from forgepulse.schema import EVENT_SCHEMA
+from forgepulse.sources import archive
 from tests.builders import (
     SimulatedStop,
     at,
@@ -18,8 +26,9 @@ from tests.builders import (
     push,
     stop_before_publishing,
     write_archive,
+    written_plans,
 )
-from tests.compare import assert_rows
+from tests.compare import assert_rows, records
 
 ARCHIVE = {
     "2024-03-04-0.json.gz": [push(1, size=2, messages=["a b"]) | {"public": True}, "cut {", ""],
@@ -102,12 +111,73 @@ def test_new_files_are_not_added_to_a_table_of_unknown_origin(spark, source, tab
         ingest.ingest_new_files(source, table)
 
 
-def test_a_refresh_drops_the_record_of_files_so_that_none_is_doubled(source, table, tmp_path):
+@pytest.mark.parametrize("schema", [None, EVENT_SCHEMA])
+def test_new_files_continue_a_refreshed_table_and_none_is_doubled(source, table, tmp_path, schema):
     ingest.ingest_new_files(source, table)
     write_archive(tmp_path / "source", {"2024-03-04-2.json": [push(3)]})
-    ingest.ingest_archive(source, table, refresh=True)
-    with pytest.raises(ValueError, match="no record"):
+    ingest.ingest_archive(source, table, schema, partition_by="type", refresh=True)
+    write_archive(tmp_path / "source", {"2024-03-04-3.json": [push(4) | {"extra": 1}]})
+    assert ingest.ingest_new_files(source, table) == ["2024-03-04-3.json"]
+    assert_rows(table.read().select("id"), [(1,), (2,), (2,), (3,), (4,), (None,)])
+    assert ("extra" in table.read().columns) == (schema is None)
+
+
+@pytest.mark.parametrize("order", ["ab", "ba"])
+def test_an_always_null_field_takes_the_type_of_its_real_values(table, other_table, tmp_path, order):
+    unset = {"release": None, "labels": [], "signed": None, "parts": [{"n": None}], "note": "text"}
+    filled = {"release": {"tag": "v1"}, "labels": [{"name": "bug"}], "signed": True}
+    events = {
+        "a": event(1, "X", **unset) | {"Type": None},
+        "b": event(2, "X", **filled, parts=[{"n": 1}], note=2) | {"Type": 3},
+    }
+    for name in order:
+        source = write_archive(tmp_path / "source", {f"{name}.json": [events[name]]})
         ingest.ingest_new_files(source, table)
+    at_once = ingest.ingest_once(source, other_table)
+    assert table.read().schema == at_once.schema
+    assert records(table.read().orderBy("id")) == records(at_once.orderBy("id"))
+    assert_rows(table.read().select("payload.release.tag", "payload.note"), [(None, "text"), ("v1", "2")])
+
+
+def test_a_lopsided_archive_is_unpacked_only_once(source, table, monkeypatch):
+    monkeypatch.setattr(archive, "TEXT_BYTES_PER_TASK", 100)
+    with (
+        patch.object(archive, "infer_schema", wraps=archive.infer_schema) as inference,
+        written_plans() as plans,
+    ):
+        assert ingest.ingest_once(source, table).count() == 4
+    assert all(path.endswith(".parquet") for path in inference.call_args.args[0].inputFiles())
+    assert "FileScan text" not in plans[0] and "Exchange" not in plans[0]
+
+
+def test_a_stopped_refresh_leaves_no_stale_table_that_passes_as_finished(source, warehouse, tmp_path):
+    prepare_tables(source, warehouse)
+    write_archive(tmp_path / "source", {"2024-03-04-2.json": [push(3, "b/y", size=100)]})
+    with stop_before_publishing(warehouse.commit_wordcount), pytest.raises(SimulatedStop):
+        prepare_tables(source, warehouse, refresh=True)
+    assert_rows(control_totals(warehouse).select("row_count"), [(5,), (None,), (None,)])
+    with pytest.raises(StaleTableError):
+        require_up_to_date(warehouse.hourly_commit_count)
+
+    assert list(prepare_tables(source, warehouse).values()) == [False, True, True]
+    hourly = require_up_to_date(warehouse.hourly_commit_count).read()
+    assert_rows(hourly, [*HOURLY, ("b/y", moment("00:00"), 100)])
+
+
+def test_extending_reads_only_the_new_events_and_survives_a_stop(source, warehouse, tmp_path):
+    prepare_tables(source, warehouse)
+    prepared = warehouse.events.revision()
+    write_archive(tmp_path / "source", {"2024-03-04-2.json": [push(3, time=at("01:59"), size=100)]})
+    with stop_before_publishing(warehouse.hourly_commit_count), pytest.raises(SimulatedStop):
+        extend_tables(source, warehouse)
+    assert_rows(warehouse.events.read_appended(prepared).select("id"), [(3,)])
+
+    assert extend_tables(source, warehouse) == []
+    totals = [("events", 5, 4.0), ("commit_wordcount", 4, 5.0), ("hourly_commit_count", 2, 108.0)]
+    assert_rows(control_totals(warehouse), totals)
+    before = file_states(tmp_path / "warehouse")
+    assert extend_tables(source, warehouse) == []
+    assert file_states(tmp_path / "warehouse") == before
 
 
 def test_every_line_is_either_accepted_or_quarantined_with_its_text(spark, table):

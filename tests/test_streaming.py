@@ -27,8 +27,10 @@ from tests.builders import (
     event,
     moment,
     push,
+    shuffles_kept_rows,
     stop_before_publishing,
     write_archive,
+    written_plans,
 )
 from tests.compare import assert_rows, tuples
 
@@ -77,24 +79,35 @@ def forget_last_commit(folder):
 
 def test_hourly_commits(stream_log, log, table):
     stored = stream_log(aggregates.maintain_hourly_commits, table)
-    assert_rows(stored.drop("event_date"), tuples(commits.hourly_commit_counts(log)))
+    assert_rows(stored.drop("hour_number"), tuples(commits.hourly_commit_counts(log)))
 
 
-def test_a_late_push_rewrites_only_its_own_day(feed, table):
-    feed(
-        [push(1, time=at("10:00", 4)), push(2, time=at("10:00", 9))],
-        aggregates.maintain_hourly_commits,
-        table,
-    )
+@pytest.mark.parametrize("job", [aggregates.maintain_hourly_commits, sessions.maintain_push_sessions])
+def test_a_late_push_rewrites_only_its_hour_and_merges_only_its_key(feed, table, job):
+    feed([push(1, time=at("10:00")), push(2, time=at("12:00")), push(3, "b", at("10:00"))], job, table)
     before = set(table.read().inputFiles())
-    feed([push(3, time=at("10:30", 4), size=5)], aggregates.maintain_hourly_commits, table)
-    assert ["2024-03-09" in path for path in before & set(table.read().inputFiles())] == [True]
-    assert_rows(table.read().select("commit_count"), [(6,), (1,)])
+    with written_plans() as plans:
+        feed([push(4, time=at("10:30"), size=5)], job, table)
+    assert (len(before), len(before & set(table.read().inputFiles()))) == (2, 1)
+    assert not shuffles_kept_rows(*plans)
+    assert sorted(row[-2] for row in tuples(table.read())) == [1, 1, 6]
 
 
 def test_scorecard(stream_log, log, table):
-    stored = stream_log(aggregates.maintain_scorecard, table)
-    assert_rows(stored.drop("bucket"), tuples(rankings.repo_scorecard(log)))
+    stream_log(aggregates.maintain_scorecard, table)
+    assert_rows(aggregates.read_scorecard(table), tuples(rankings.repo_scorecard(log)))
+
+
+def test_a_batch_writes_only_its_repositories_until_the_changes_add_up(spark, feed, table):
+    def rows_written_for(repositories):
+        before = set(table.read().inputFiles()) if table.is_finished() else set()
+        feed([push(n, f"r{n}") for n in range(repositories)] * 2, aggregates.maintain_scorecard, table)
+        return spark.read.parquet(*set(table.read().inputFiles()) - before).count()
+
+    assert [rows_written_for(size) for size in (3_000, 100, 100)] == [3_000, 100, 100]
+    pushes = aggregates.read_scorecard(table).groupBy("number_of_pushes").count()
+    assert_rows(pushes, [(6, 100), (2, 2_900)])
+    assert rows_written_for(2_900) == table.read().count() == 3_000
 
 
 def test_wordcount_precision(stream_log, log, table, other_table):
@@ -145,7 +158,7 @@ def test_a_late_event_reranks_its_windows_with_the_days_around_it(feed, table, o
 
 def test_sessions(stream_log, log, table):
     stored = stream_log(sessions.maintain_push_sessions, table)
-    assert_rows(stored.drop("end_date"), tuples(push_sessions(log)))
+    assert_rows(stored.drop("end_hour"), tuples(push_sessions(log)))
 
 
 def test_a_late_push_joins_two_sessions_across_midnight(feed, table):
@@ -157,7 +170,7 @@ def test_a_late_push_joins_two_sessions_across_midnight(feed, table):
     assert table.read().count() == 2
     feed([push(3, time=at("23:50", 4), size=None)], sessions.maintain_push_sessions, table)
     assert_rows(
-        table.read().drop("end_date"),
+        table.read().drop("end_hour"),
         [("a/x", "ann", moment("23:20", 4), moment("00:20", 5), 3, 2)],
     )
 

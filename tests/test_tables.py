@@ -6,7 +6,12 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from forgepulse.errors import MissingTableError, UnfinishedTableError, WriteConflictError
+from forgepulse.errors import (
+    MissingTableError,
+    MixedTypesError,
+    UnfinishedTableError,
+    WriteConflictError,
+)
 from forgepulse.plans.upsert import upsert
 from forgepulse.sources import files, scratch
 from forgepulse.sources.tables import Table
@@ -117,7 +122,29 @@ def test_upsert_inserts_replaces_moves_and_deletes_in_touched_partitions_only(sp
     assert_rows(table.read(), expected)
     assert sunday_files < set(table.read().inputFiles())
     unused = sorted(Path(folder).name for folder in table.unused_folders())
-    assert unused == ["day=2024-03-04", "day=__HIVE_DEFAULT_PARTITION__"]
+    assert unused == ["by_day=2024-03-04", "by_day=__HIVE_DEFAULT_PARTITION__"]
+
+
+def test_a_plain_reader_finds_the_current_rows_in_the_offered_folders(spark, table):
+    schema = "key string, day date, value long"
+    with pytest.raises(MissingTableError):
+        table.data_locations()
+    with stop_before_publishing(table), pytest.raises(SimulatedStop):
+        table.write(frame(spark, [("half", MONDAY, 0)], schema))
+    with pytest.raises(UnfinishedTableError):
+        table.data_locations()
+
+    table.write(frame(spark, [("replaced", MONDAY, 0)], schema))
+    table.write(frame(spark, [("a", MONDAY, 1), ("b", None, 2)], schema), partition_by="day")
+    upsert(table, frame(spark, [("a", MONDAY, 10), ("c", TUESDAY, 3)], schema), ["key"])
+    expected = [("a", MONDAY, 10), ("b", None, 2), ("c", TUESDAY, 3)]
+    assert_rows(spark.read.parquet(*table.data_locations()), expected)
+
+    table.append(frame(spark, [("d", None, 0.5)], "key string, day date, value double"))
+    with pytest.raises(MixedTypesError):
+        table.data_locations()
+    table.compact()
+    assert_rows(spark.read.parquet(*table.data_locations()), [*expected, ("d", None, 0.5)])
 
 
 def test_compacting_keeps_rows_and_notes(spark, table):
@@ -133,6 +160,8 @@ def test_delta_tables_are_left_to_their_own_log(spark, tmp_path):
     assert table.materialize(lambda: rows)
     assert rows.write.save.call_args.args[:2] == (table.location, "delta")
     (tmp_path / "table" / "_delta_log").mkdir(parents=True)
+    assert not table.is_finished()
+    (tmp_path / "table" / "_delta_log" / f"{0:020}.json").write_text("{}")
     assert table.is_finished()
     with pytest.raises(ValueError, match="file format"):
         table.append(rows)
