@@ -16,7 +16,16 @@ from forgepulse.functions.draws import DEFAULT_SEED
 from forgepulse.operators import catalogue
 from forgepulse.plans import deliveries, preparation
 from forgepulse.plans.ingest import ingest_new_files
-from forgepulse.queries import activity, commits, estimates, learning, networks, reports, storage
+from forgepulse.queries import (
+    activity,
+    commits,
+    estimates,
+    learning,
+    networks,
+    people,
+    reports,
+    storage,
+)
 from forgepulse.schema import DELIVERY_SCHEMA, EVENT_SCHEMA
 from forgepulse.session import build_session
 from forgepulse.sources import archive, files
@@ -70,7 +79,7 @@ def dataset_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made jobs over a dataset folder, by name."""
     return {
         name: function
-        for module in (reports, commits, estimates, activity, storage, networks, learning)
+        for module in (reports, commits, estimates, activity, people, storage, networks, learning)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_")
         and "data_dir" in function.__annotations__
@@ -89,6 +98,23 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return preparation.control_totals(warehouse).withColumn("written", was_written)
 
 
+def _extend(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add the archive's new files to prepared tables, and update both derived tables."""
+    warehouse = preparation.Warehouse.under(spark, options.warehouse, options.format)
+    print(f"Ingested {len(preparation.extend_tables(options.source, warehouse))} new files")
+    return preparation.control_totals(warehouse)
+
+
+def _locate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the folders from which any other tool can read a table's current rows."""
+    print(*Table(spark, options.table, options.format).data_locations(), sep="\n")
+
+
+def _define(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Say what a ranking report computes."""
+    print(catalogue.find_report(options.title).definition())
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the archive's new files to an event table."""
     added = ingest_new_files(options.source, Table(spark, options.table, options.format))
@@ -118,14 +144,15 @@ def _estimate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Estimate the mean of a numeric column to a relative tolerance."""
     groups = dict(group.split("=", 1) if "=" in group else (group, group) for group in options.by)
     by = {name: F.expr(expression) for name, expression in groups.items()}
-    rows = Table(spark, options.table, options.format).read()
+    rows = preparation.require_up_to_date(Table(spark, options.table, options.format)).read()
     population = Population(rows, options.column, by, options.key, options.seed)
     return ESTIMATORS[options.method](population, options.tolerance)
 
 
 def _accuracy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show an estimate over a derived table beside its exact mean."""
-    population = PANELS[options.panel](Table(spark, options.table, options.format), options.seed)
+    table = preparation.require_up_to_date(Table(spark, options.table, options.format))
+    population = PANELS[options.panel](table, options.seed)
     panel = panels.accuracy_panel(population, options.tolerance)
     return panels.as_metric_rows(panel, population.groups) if options.metric_rows else panel
 
@@ -190,7 +217,10 @@ def _parser() -> argparse.ArgumentParser:
     prepare.add_argument("--standard-fields", action="store_true", help="discover no other fields")
     prepare.add_argument("--partition-by", help="column that divides the events, such as type")
 
+    add(_extend, "source", "warehouse")
     add(_ingest, "source", "table")
+    add(_locate, "table")
+    add(_define, "title")
     add(_describe, "source")
     add(_compact, "table")
     add(_merge, "events", "deliveries", "table")

@@ -33,11 +33,6 @@ def is_issue() -> Column:
     return F.col("type") == schema.ISSUE
 
 
-def is_new_issue() -> Column:
-    """An issue was opened for the first time."""
-    return is_issue() & (F.col(schema.ACTION) == "opened")
-
-
 def is_pull_request() -> Column:
     """Something other than a review happened to a pull request."""
     return F.col("type") == schema.PULL_REQUEST

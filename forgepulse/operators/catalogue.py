@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from forgepulse.errors import UnknownReportError
 from forgepulse.operators.ordering import ranking_order, top_per_group, with_running_total
 from forgepulse.operators.rankings import REPORTS, Report
+from forgepulse.sources.scratch import checkpoint, temporary_stages
 
 _COLUMNS = ["report_no", "title", "position", "label", "measure"]
+_FACTS = """struct<report_no: int, title: string, label_column: string, measure_column: string,
+    row_limit: int, definition: string>"""
 
 
 def report_titles() -> list[str]:
@@ -20,14 +23,19 @@ def report_titles() -> list[str]:
     return [report.title for report in REPORTS]
 
 
-def run_report(events: DataFrame, title: str, first: int | None = None) -> DataFrame:
-    """The report with this title, or only its ``first`` rows."""
+def find_report(title: str) -> Report:
+    """The report with this title."""
     for report in REPORTS:
         if report.title == title:
-            return report.run(events, first)
+            return report
     raise UnknownReportError(f"No report is titled {title!r}; choose from {report_titles()}")
 
 
+def run_report(events: DataFrame, title: str, first: int | None = None) -> DataFrame:
+    """The rows of the report with this title, or only the ``first`` of them."""
+    return find_report(title).run(events, first)
+
+
 def run_sql(events: DataFrame, statement: str, view_name: str = "events") -> DataFrame:
     """Register the events as a temporary view and run a SQL statement."""
     events.createOrReplaceTempView(view_name)
@@ -52,7 +60,8 @@ def run_catalogue(events: DataFrame, first: int | None = None) -> DataFrame:
     order = ranking_order("measure", "label")
     shared = [_shared_entries(events, *item, first) for item in limited_by_field.items()]
     longest = max(report.length(first) or 0 for report in REPORTS)
-    top = top_per_group(reduce(DataFrame.union, shared), "report_no", order, longest)
+    ranked = reduce(DataFrame.union, shared).where("is_kept").drop("rows", "is_kept")
+    top = top_per_group(ranked, "report_no", order, longest)
     parts = [top.where(F.col("position") <= F.col("length"))]
     parts += [
         with_running_total(rows, "position", F.lit(1), ["report_no"], order) for rows in unlimited
@@ -60,17 +69,49 @@ def run_catalogue(events: DataFrame, first: int | None = None) -> DataFrame:
     return reduce(DataFrame.union, [part.select(_COLUMNS) for part in parts])
 
 
+def describe_reports(events: DataFrame) -> DataFrame:
+    """Each report's definition, with how many rows and labels it uses and how many it shows."""
+    by_field, facts = defaultdict(dict), []
+    for number, report in enumerate(REPORTS, start=1):
+        by_field[report.field][number] = report
+        values = number, report.title, report.label, report.ranked_by, report.limit
+        facts.append(F.struct(*map(F.lit, (*values, report.definition()))).cast(_FACTS))
+
+    with temporary_stages(events.sparkSession) as keep:
+        shared = [_shared_entries(events, *item, None) for item in by_field.items()]
+        groups = keep(reduce(DataFrame.union, shared).drop("title"))
+        ranked, longest = groups.where("is_kept"), max(report.limit or 0 for report in REPORTS)
+        top = top_per_group(ranked, "report_no", ranking_order("measure", "label"), longest)
+        shown = ranked.where("length IS NULL").union(top.where("position <= length").drop("position"))
+        both = groups.select("*", F.lit(False).alias("shown")).union(shown.select("*", F.lit(True)))
+        is_shown = F.col("shown")
+        counts = checkpoint(
+            both.groupBy("report_no").agg(
+                F.sum(F.when(~is_shown, F.col("rows"))).alias("rows_used"),
+                F.count_if(~is_shown).alias("labels_found"),
+                F.count_if(is_shown).alias("labels_shown"),
+                F.sum(F.when(is_shown, F.col("rows"))).alias("rows_covered"),
+            )
+        )
+    listed = events.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*facts)))
+    return listed.join(F.broadcast(counts), "report_no", "left").fillna(0, counts.columns)
+
+
 def _shared_entries(
     events: DataFrame, field: str, reports: Mapping[int, Report], first: int | None
 ) -> DataFrame:
-    """The groups of several numbered reports over one field, from a single aggregation."""
+    """The groups of several numbered reports over one field, from a single aggregation.
+
+    Each has the number of ``rows`` that its report uses, and whether it ``is_kept`` for ranking.
+    """
     aggregates, entries = [], []
     for number, report in reports.items():
         used = f"used_by_{number}"
-        aggregates.append(F.bool_or(report.uses()).alias(used))
+        aggregates.append(F.count_if(report.uses()).alias(used))
         aggregates += [measure.over(report.uses()) for measure in report.measures]
         entry = _entry(number, report, F.col("label"), first)
-        entries.append(F.when(F.col(used) & report.keeps(), entry))
+        entry = entry.withField("rows", F.col(used)).withField("is_kept", report.keeps())
+        entries.append(F.when(F.col(used) > 0, entry))
     needed = events.where(reduce(or_, [report.uses() for report in reports.values()]))
     groups = needed.groupBy(F.col(field).alias("label")).agg(*aggregates)
     return groups.select(F.inline(F.array(*entries))).where(F.col("report_no").isNotNull())

@@ -15,6 +15,7 @@ from forgepulse.functions.events import (
 )
 from forgepulse.functions.times import event_time, utc_date
 from forgepulse.operators.joins import look_up
+from forgepulse.operators.ordering import ranking_order, with_running_total
 from forgepulse.operators.timing import timed_by_repository
 from forgepulse.schema import ACTION, FORKS_COUNT, OPEN_ISSUES_COUNT
 from forgepulse.sources.scratch import checkpoint
@@ -120,3 +121,37 @@ def renamed_repositories(events: DataFrame) -> DataFrame:
     )
     renamed = checkpoint(repositories.where(F.col("names") > 1))
     return look_up(names, renamed, "repo_id", "names")
+
+
+def rank_across_renames(events: DataFrame) -> DataFrame:
+    """All repositories by their events, each ``repo.id`` under the name that it had last.
+
+    An event without an id counts for the id that its name occurs with, if there is exactly one.
+    The remaining events form one group for each name, with a null id.
+    """
+    repo_id, name = F.col("repo_id"), F.col("repository")
+    pairs = checkpoint(
+        events.groupBy(F.col("repo.id").alias("repo_id"), repository()).agg(
+            F.count("*").alias("events"), F.max(F.struct(event_time(), "id")).alias("latest")
+        )
+    )
+    owners = (
+        pairs.where(repo_id.isNotNull() & name.isNotNull())
+        .groupBy("repository")
+        .agg(F.when(F.count("*") == 1, F.min(repo_id)).alias("repo_id"))
+    )
+    adopted = pairs.where(repo_id.isNull()).drop("repo_id").join(owners, "repository", "left")
+    groups = (
+        pairs.where(repo_id.isNotNull())
+        .unionByName(adopted.withColumn("latest", F.lit(None)))
+        .groupBy("repo_id", F.when(repo_id.isNull(), name).alias("own_name"))
+        .agg(
+            F.max_by(name, F.when(name.isNotNull(), F.col("latest"))).alias("current_name"),
+            F.sum("events").alias("total_number_of_events"),
+            F.count_distinct(name).alias("name_count"),
+        )
+    )
+    columns = ["repo_id", "repository", "total_number_of_events", "name_count"]
+    named = groups.withColumn("repository", F.coalesce("own_name", "current_name")).select(columns)
+    order = [*ranking_order("total_number_of_events", "repository"), repo_id.asc_nulls_last()]
+    return with_running_total(named, "position", F.lit(1), [], order).select("position", *columns)

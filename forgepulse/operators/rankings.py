@@ -1,7 +1,7 @@
 """The ten ranking reports of the dashboard.
 
 Each report is declared once, as which events it uses, what it groups them by and what it measures.
-The single reports, the catalogue and the repository scorecard all derive from these declarations.
+The single reports, their definitions, the catalogue and the scorecard all derive from that.
 Repeated rows count each time, and a null label is a group of its own unless the report skips it.
 """
 
@@ -11,31 +11,26 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.events import (
-    in_pull_request_family,
-    is_fork,
-    is_new_issue,
-    is_pull_request,
-    is_push,
-)
 from forgepulse.operators.ordering import ranking_order
 from forgepulse.schema import (
     ACTION,
+    FORK,
     FORKS_COUNT,
+    ISSUE,
     LANGUAGE,
     OPEN_ISSUES_COUNT,
+    PULL_REQUEST,
+    PULL_REQUEST_FAMILY,
+    PUSH,
     PUSH_SIZE,
     REPOSITORY,
 )
 
 REPORT_LENGTH = 15
 
-# Conditions are functions because a column cannot be built before there is a session.
-Condition = Callable[[], Column]
-
 
-def _always() -> Column:
-    return F.lit(True)
+def _of_type(*types: str) -> str:
+    return f"type = {types[0]!r}" if len(types) == 1 else f"type IN {types}"
 
 
 @dataclass(frozen=True)
@@ -56,17 +51,26 @@ class Measure:
         """The aggregate over the events that meet the condition."""
         return self.aggregate(self.of_event(condition)).alias(self.name)
 
+    def definition(self) -> str:
+        """What is measured, in words."""
+        if self.field is None:
+            return f"{self.name} is the number of events"
+        return f"{self.name} is the {self.aggregate.__name__} of {self.field}"
+
 
 @dataclass(frozen=True)
 class Report:
-    """A ranking of the values of ``field``, shown as ``label``, by the first of its measures."""
+    """A ranking of the values of ``field``, shown as ``label``, by the first of its measures.
+
+    ``where`` is a SQL condition on the events, and ``having`` one on a group's measures.
+    """
 
     title: str
     measures: tuple[Measure, ...]
     label: str = "repository"
     field: str = REPOSITORY
-    uses: Condition = _always
-    keeps: Condition = _always
+    where: str | None = None
+    having: str | None = None
     limit: int | None = REPORT_LENGTH
 
     @property
@@ -74,6 +78,26 @@ class Report:
         """The name of the measure that orders the report."""
         return self.measures[0].name
 
+    def uses(self) -> Column:
+        """Whether the report uses an event."""
+        return F.expr(self.where or "true")
+
+    def keeps(self) -> Column:
+        """Whether a group takes part in the ranking."""
+        return F.expr(self.having or "true")
+
+    def definition(self) -> str:
+        """How the report filters, groups, measures, orders and limits, in words."""
+        sentences = [
+            f"Take the events where {self.where}" if self.where else "Take all events",
+            f"Group them by {self.field}, shown as {self.label}",
+            "In each group, " + " and ".join(measure.definition() for measure in self.measures),
+            self.having and f"Keep the groups where {self.having}",
+            f"Order by {self.ranked_by}, highest first, then by {self.label}, with nulls last",
+            "Show every group" if self.limit is None else f"Show the first {self.limit}",
+        ]
+        return " ".join(f"{sentence}." for sentence in sentences if sentence)
+
     def length(self, first: int | None = None) -> int | None:
         """The most rows that the report has when only its ``first`` ones are wanted."""
         return min((n for n in (self.limit, first) if n is not None), default=None)
@@ -81,9 +105,8 @@ class Report:
     def groups(self, events: DataFrame) -> DataFrame:
         """Every group that takes part in the ranking, in no order."""
         grouped = events.where(self.uses()).groupBy(F.col(self.field).alias(self.label))
-        return grouped.agg(
-            *(measure.over(_always()) for measure in self.measures)
-        ).where(self.keeps())
+        measures = [measure.over(F.lit(True)) for measure in self.measures]
+        return grouped.agg(*measures).where(self.keeps())
 
     def run(self, events: DataFrame, first: int | None = None) -> DataFrame:
         """The report's rows in order, or only the ``first`` of them."""
@@ -97,7 +120,7 @@ TOP_LANGUAGES = Report(
     (Measure("number_of_PR_events"),),
     label="language",
     field=LANGUAGE,
-    uses=lambda: is_pull_request() & F.col(LANGUAGE).isNotNull(),
+    where=f"{_of_type(PULL_REQUEST)} AND {LANGUAGE} IS NOT NULL",
 )
 TOP_EVENT_TYPES = Report(
     "Event type counts", (Measure("number_of_events"),), label="event_type", field="type"
@@ -107,32 +130,34 @@ TOP_ACTIONS = Report(
     (Measure("action_counts"),),
     label="action",
     field=ACTION,
-    uses=lambda: F.col(ACTION).isNotNull(),
+    where=f"{ACTION} IS NOT NULL",
 )
 REPOS_BY_NEW_ISSUES = Report(
-    "Repo popularity - num new issues", (Measure("newly_opened_issues"),), uses=is_new_issue
+    "Repo popularity - num new issues",
+    (Measure("newly_opened_issues"),),
+    where=f"{_of_type(ISSUE)} AND {ACTION} = 'opened'",
 )
 REPOS_BY_NEW_FORKS = Report(
-    "Repo popularity - fork counts", (Measure("number_of_forks"),), uses=is_fork, limit=None
+    "Repo popularity - fork counts", (Measure("number_of_forks"),), where=_of_type(FORK), limit=None
 )
 REPOS_BY_PULL_REQUESTS = Report(
-    "Repo popularity - num PRs", (Measure("number_of_PRs"),), uses=is_pull_request
+    "Repo popularity - num PRs", (Measure("number_of_PRs"),), where=_of_type(PULL_REQUEST)
 )
 REPOS_BY_PUSHES = Report(
     "Repo popularity - push counts",
     (Measure("number_of_pushes"), Measure("number_of_commits", F.sum, PUSH_SIZE)),
-    uses=is_push,
-    keeps=lambda: F.col("number_of_pushes") <= F.col("number_of_commits"),
+    where=_of_type(PUSH),
+    having="number_of_pushes <= number_of_commits",
 )
 REPOS_BY_OPEN_ISSUES = Report(
     "Repo popularity - num all open issues",
     (Measure("total_open_issues", F.max, OPEN_ISSUES_COUNT),),
-    uses=in_pull_request_family,
+    where=_of_type(*PULL_REQUEST_FAMILY),
 )
 REPOS_BY_TOTAL_FORKS = Report(
     "Repo popularity - total fork counts",
     (Measure("total_forks", F.max, FORKS_COUNT),),
-    uses=in_pull_request_family,
+    where=_of_type(*PULL_REQUEST_FAMILY),
 )
 REPOS_BY_EVENTS = Report("Repo popularity - num events", (Measure("total_number_of_events"),))
 

@@ -187,3 +187,26 @@ def approx_active_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 busiest repositories, with counts that are off by at most 0.02% of all events."""
     return sketches.approx_heavy_repos(dataset.events(spark, data_dir))
+
+
+def repos_by_events_across_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All repositories by their events, followed across renames and under their current name."""
+    return lifecycles.rank_across_renames(dataset.events(spark, data_dir))
+
+
+REPOS_ACROSS_RENAMES_SQL = f"""WITH {ACTIVITY},
+owners AS (
+    SELECT repository, min(repo.id) AS owner FROM activity GROUP BY 1
+    HAVING count(DISTINCT repo.id) = 1),
+names AS (
+    SELECT DISTINCT ON (repo_id) repo.id AS repo_id, repository AS current_name FROM activity
+    WHERE repository IS NOT NULL ORDER BY event_time DESC NULLS LAST, id DESC),
+groups AS (
+    SELECT repo_id, if(repo_id IS NULL, repository, current_name) AS shown,
+        count(*) AS total_number_of_events, count(DISTINCT repository) AS name_count
+    FROM (SELECT coalesce(repo.id, owner) AS repo_id, repository
+        FROM activity LEFT JOIN owners USING (repository)) LEFT JOIN names USING (repo_id)
+    GROUP BY 1, 2)
+SELECT row_number() OVER (ORDER BY total_number_of_events DESC, shown, repo_id) AS position,
+    repo_id, shown AS repository, total_number_of_events, name_count
+FROM groups"""

@@ -137,6 +137,11 @@ REPORT_CATALOGUE_SQL = "\nUNION ALL\n".join(
 )
 
 
+def report_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each report computes, in words, and how much of the data it uses and shows."""
+    return catalogue.describe_reports(dataset.events(spark, data_dir))
+
+
 def sql_over_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Push activity by branch, as an example of a caller's own SQL over the event view."""
     statement = """

@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 PUSH = "PushEvent"
 FORK = "ForkEvent"
 ISSUE = "IssuesEvent"
+ISSUE_COMMENT = "IssueCommentEvent"
 PULL_REQUEST = "PullRequestEvent"
 REVIEW = "PullRequestReviewEvent"
 REVIEW_COMMENT = "PullRequestReviewCommentEvent"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from forgepulse.queries import activity, commits, estimates, networks, reports, storage
+from forgepulse.queries import activity, commits, estimates, networks, people, reports, storage
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {
@@ -49,6 +49,12 @@ STATEMENTS = {
     activity.repo_renames: activity.REPO_RENAMES_SQL,
     activity.pull_request_lifecycle: activity.PULL_REQUEST_LIFECYCLE_SQL,
     activity.issue_backlog_daily: activity.ISSUE_BACKLOG_DAILY_SQL,
+    activity.repos_by_events_across_renames: activity.REPOS_ACROSS_RENAMES_SQL,
+    storage.publish_event_table: storage.PUBLISHED_STAGES_SQL,
+    people.actor_retention: people.ACTOR_RETENTION_SQL,
+    people.contributor_concentration: people.CONTRIBUTOR_CONCENTRATION_SQL,
+    people.first_response_times: people.FIRST_RESPONSE_TIMES_SQL,
+    people.fork_outcomes: people.FORK_OUTCOMES_SQL,
     networks.fork_networks: networks.FORK_NETWORKS_SQL,
     networks.related_repos: networks.RELATED_REPOS_SQL,
 }
