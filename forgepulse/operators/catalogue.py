@@ -82,7 +82,8 @@ def describe_reports(events: DataFrame) -> DataFrame:
         groups = keep(reduce(DataFrame.union, shared).drop("title"))
         ranked, longest = groups.where("is_kept"), max(report.limit or 0 for report in REPORTS)
         top = top_per_group(ranked, "report_no", ranking_order("measure", "label"), longest)
-        shown = ranked.where("length IS NULL").union(top.where("position <= length").drop("position"))
+        top = top.where("position <= length").drop("position")
+        shown = ranked.where("length IS NULL").union(top)
         both = groups.select("*", F.lit(False).alias("shown")).union(shown.select("*", F.lit(True)))
         is_shown = F.col("shown")
         counts = checkpoint(

@@ -1,4 +1,4 @@
-"""How people take part: who comes back, who carries a repository, who answers and who follows up."""
+"""How people take part: who comes back, carries a repository, answers, or follows up a fork."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,7 +34,8 @@ def actor_retention(events: DataFrame) -> DataFrame:
     visits = people.select(
         F.array_min("days").alias("cohort_date"), F.array_max("days").alias("last_day"), "days"
     ).withColumn("day", F.explode("days"))
-    counts = visits.groupBy("cohort_date", F.datediff("day", "cohort_date").alias("days_since")).agg(
+    days_since = F.datediff("day", "cohort_date").alias("days_since")
+    counts = visits.groupBy("cohort_date", days_since).agg(
         F.count("*").alias("active_actors"),
         F.count_if(F.col("day") == F.col("last_day")).alias("last_seen_actors"),
     )
@@ -91,7 +92,8 @@ def first_responses(events: DataFrame) -> DataFrame:
     number = F.when(of_issue, F.col("payload.issue.number")).otherwise(F.col(_PULL_REQUEST_NUMBER))
     thread = F.struct(repository(), kind.alias("kind"), number.alias("thread_number"))
     changes_state = is_issue() | is_pull_request()
-    relevant = (of_issue | in_pull_request_family()) & (~changes_state | (F.col(ACTION) == "opened"))
+    opens_or_replies = ~changes_state | (F.col(ACTION) == "opened")
+    relevant = (of_issue | in_pull_request_family()) & opens_or_replies
     posts = timed_by_repository(
         events.where(relevant & number.isNotNull()),
         thread.alias("thread"),

@@ -64,7 +64,8 @@ def ingest_new_files(source: str, table: Table) -> list[str]:
     if new_files:
         schema, is_declared = StructType.fromJson(notes["line_schema"]), notes["is_declared"]
         with temporary_stages(table.spark) as keep:
-            lines = archive.read_lines(table.spark, source, new_files, None if is_declared else keep)
+            store = None if is_declared else keep
+            lines = archive.read_lines(table.spark, source, new_files, store)
             if not is_declared:
                 schema = archive.discover_schema(lines, schema, table.read())
             events, record = _parse(lines, schema, is_declared)

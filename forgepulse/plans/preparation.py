@@ -46,7 +46,7 @@ def require_up_to_date(derived: Table) -> Table:
     """The table itself, unless the events that it was derived from have changed since."""
     events = Table(derived.spark, derived.notes().get("events", derived.location), derived.format)
     if events.is_finished() and _lags(derived, events):
-        raise StaleTableError(f"{derived.location} lags {events.location}; prepare the tables again")
+        raise StaleTableError(f"{derived.location} lags {events.location}; prepare it again")
     return derived
 
 

@@ -98,7 +98,7 @@ FROM merged"""
 
 
 def publish_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a plain Parquet reader sees of an event table once it is stored, refreshed and merged."""
+    """What a plain Parquet reader sees of an event table as it is stored, refreshed and merged."""
     table = Table.in_scratch(spark, "published-events")
 
     def seen_from_outside(stage: int) -> DataFrame:

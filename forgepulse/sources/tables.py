@@ -289,7 +289,9 @@ class Table:
         ]
         return reduce(DataFrame.union, earlier, current)
 
-    def _read_folders(self, partition_by: str | None, schema: dict, folders: list[str]) -> DataFrame:
+    def _read_folders(
+        self, partition_by: str | None, schema: dict, folders: list[str]
+    ) -> DataFrame:
         declared = StructType.fromJson(schema)
         columns = [*map(top_level, declared.names)]
         if partition_by:

@@ -56,7 +56,8 @@ def maintain_trending(
             counts, _ = split_by_keys(around, additions, ["repository"])
 
             first_slot = F.explode(F.sequence(F.col("slot") - (slots_per_window - 1), "slot"))
-            in_windows = counts.withColumn("slot", first_slot).where(F.col("slot").isin(first_slots))
+            in_windows = counts.withColumn("slot", first_slot)
+            in_windows = in_windows.where(F.col("slot").isin(first_slots))
             start = F.timestamp_seconds(F.col("slot") * seconds)
             contenders = _summed(in_windows).withColumn("window_start", start).drop("slot")
             ranking.write(_leaders(ranking.read(), contenders, limit), notes=notes)

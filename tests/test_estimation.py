@@ -147,7 +147,7 @@ def test_draws_share_one_scan_until_they_outgrow_the_reserve(
     assert_rows(estimate_mean_iteratively(whole, 0.1), unthinned)
 
 
-def test_the_values_of_many_groups_are_not_shuffled_for_each_draw(by_kind, nothing_fits_a_broadcast):
+def test_many_groups_values_are_not_shuffled_for_each_draw(by_kind, nothing_fits_a_broadcast):
     chances = by_kind.totals.select("kind", F.lit(0.5).alias(CHANCE))
     with Sampler(by_kind, draws=2) as sampler:
         for draw_no in (1, 2):

@@ -175,8 +175,10 @@ def test_the_forecast_learns_from_every_day_that_has_a_history(spark):
     assert_rows(targets, [(day,) for day in days[1:17]])
 
 
-@pytest.mark.parametrize("query", [learning.automated_push_classifier, learning.pull_request_merge_model])
-def test_a_classifier_converges_or_says_that_it_did_not(spark, sample_dir, monkeypatch, caplog, query):
+@pytest.mark.parametrize(
+    "query", [learning.automated_push_classifier, learning.pull_request_merge_model]
+)
+def test_a_classifier_converges_or_says_so(spark, sample_dir, monkeypatch, caplog, query):
     with caplog.at_level("INFO", classifiers.logger.name):
         query(spark, sample_dir)
     assert "converged" in caplog.text

@@ -123,7 +123,7 @@ def test_new_files_continue_a_refreshed_table_and_none_is_doubled(source, table,
 
 
 @pytest.mark.parametrize("order", ["ab", "ba"])
-def test_an_always_null_field_takes_the_type_of_its_real_values(table, other_table, tmp_path, order):
+def test_an_always_null_field_takes_the_type_of_real_values(table, other_table, tmp_path, order):
     unset = {"release": None, "labels": [], "signed": None, "parts": [{"n": None}], "note": "text"}
     filled = {"release": {"tag": "v1"}, "labels": [{"name": "bug"}], "signed": True}
     events = {
@@ -136,7 +136,8 @@ def test_an_always_null_field_takes_the_type_of_its_real_values(table, other_tab
     at_once = ingest.ingest_once(source, other_table)
     assert table.read().schema == at_once.schema
     assert records(table.read().orderBy("id")) == records(at_once.orderBy("id"))
-    assert_rows(table.read().select("payload.release.tag", "payload.note"), [(None, "text"), ("v1", "2")])
+    fields = table.read().select("payload.release.tag", "payload.note")
+    assert_rows(fields, [(None, "text"), ("v1", "2")])
 
 
 def test_a_lopsided_archive_is_unpacked_only_once(source, table, monkeypatch):
@@ -150,7 +151,7 @@ def test_a_lopsided_archive_is_unpacked_only_once(source, table, monkeypatch):
     assert "FileScan text" not in plans[0] and "Exchange" not in plans[0]
 
 
-def test_a_stopped_refresh_leaves_no_stale_table_that_passes_as_finished(source, warehouse, tmp_path):
+def test_after_a_stopped_refresh_no_stale_table_passes_as_finished(source, warehouse, tmp_path):
     prepare_tables(source, warehouse)
     write_archive(tmp_path / "source", {"2024-03-04-2.json": [push(3, "b/y", size=100)]})
     with stop_before_publishing(warehouse.commit_wordcount), pytest.raises(SimulatedStop):

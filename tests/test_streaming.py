@@ -82,9 +82,12 @@ def test_hourly_commits(stream_log, log, table):
     assert_rows(stored.drop("hour_number"), tuples(commits.hourly_commit_counts(log)))
 
 
-@pytest.mark.parametrize("job", [aggregates.maintain_hourly_commits, sessions.maintain_push_sessions])
+@pytest.mark.parametrize(
+    "job", [aggregates.maintain_hourly_commits, sessions.maintain_push_sessions]
+)
 def test_a_late_push_rewrites_only_its_hour_and_merges_only_its_key(feed, table, job):
-    feed([push(1, time=at("10:00")), push(2, time=at("12:00")), push(3, "b", at("10:00"))], job, table)
+    earlier = [push(1, time=at("10:00")), push(2, time=at("12:00")), push(3, "b", at("10:00"))]
+    feed(earlier, job, table)
     before = set(table.read().inputFiles())
     with written_plans() as plans:
         feed([push(4, time=at("10:30"), size=5)], job, table)
@@ -101,7 +104,8 @@ def test_scorecard(stream_log, log, table):
 def test_a_batch_writes_only_its_repositories_until_the_changes_add_up(spark, feed, table):
     def rows_written_for(repositories):
         before = set(table.read().inputFiles()) if table.is_finished() else set()
-        feed([push(n, f"r{n}") for n in range(repositories)] * 2, aggregates.maintain_scorecard, table)
+        pushes = [push(n, f"r{n}") for n in range(repositories)]
+        feed(pushes * 2, aggregates.maintain_scorecard, table)
         return spark.read.parquet(*set(table.read().inputFiles()) - before).count()
 
     assert [rows_written_for(size) for size in (3_000, 100, 100)] == [3_000, 100, 100]

@@ -75,8 +75,12 @@ def test_commits_by_weekday_hour(run):
 
 
 def test_hourly_commit_outliers(run):
-    sizes = {"above": [1, 2, 3, 4, 4], "on": [1, 2, 3, 4, 7], "flat": [5] * 3, None: [1, 1, 1, 1, 9]}
-    pushes = [push(0, name, at(f"0{n}:00"), size) for name in sizes for n, size in enumerate(sizes[name])]
+    sizes = {"above": [1, 2, 3, 4, 4], "on": [1, 2, 3, 4, 7], "flat": [5], None: [1, 1, 1, 1, 9]}
+    pushes = [
+        push(0, name, at(f"0{hour}:00"), size)
+        for name in sizes
+        for hour, size in enumerate(sizes[name])
+    ]
     found = run(commits.hourly_commit_outliers, *pushes, pushes[4], push(1, "above", "junk", 99))
     assert_rows(found, [("above", moment("04:00"), 8, 7.0, 5)])
 
@@ -105,14 +109,16 @@ def test_language_daily_share(run):
 
 
 def test_top_owners(run):
-    seen = [("a/y", "ann"), ("a/y", "ann"), ("a/x/1", "bo"), ("a/x/1", None), ("b", "bo"), ("A/z", None)]
+    seen = [("a/y", "ann"), ("a/y", "ann"), ("a/x/1", "bo"), ("a/x/1", None)]
+    seen += [("b", "bo"), ("A/z", None)]
     events = [event(0, "X", name, login=login) for name, login in [*seen, (None, "cy")]]
     expected = [("a", 4, 2, 2, "a/x/1"), ("A", 1, 1, 0, "A/z"), ("b", 1, 1, 1, "b")]
     assert tuples(run(activity.top_owners, *events)) == expected
 
 
 def test_type_action_rollup(run):
-    events = [*[event(1, "T", "r", action="a")] * 2, event(2, "T", "s"), event(3, None, None, action="a")]
+    events = [event(1, "T", "r", action="a")] * 2
+    events += [event(2, "T", "s"), event(3, None, None, action="a")]
     expected = [
         ("type_action", "T", "a", 2, 1),
         ("type_action", "T", None, 1, 1),
@@ -143,9 +149,17 @@ def test_event_field_profile(run):
 
 
 def test_issue_backlog_daily(run):
-    seen = [(1, 4, "closed"), (1, 4, "closed"), (2, 7, "opened"), (3, 7, "reopened"), (4, 5, "Opened")]
-    events = [event(id, "IssuesEvent", time=at("08:00", day), action=what) for id, day, what in seen]
-    found = run(activity.issue_backlog_daily, *events, event(5, "IssuesEvent", None, action="opened"))
+    def issue(id, day, action, repo="a/x"):
+        return event(id, "IssuesEvent", repo, at("08:00", day), action=action)
+
+    found = run(
+        activity.issue_backlog_daily,
+        *[issue(1, 4, "closed")] * 2,
+        issue(2, 7, "opened"),
+        issue(3, 7, "reopened"),
+        issue(4, 5, "Opened"),
+        issue(5, 4, "opened", None),
+    )
     assert_rows(found, [("a/x", MONDAY, 0, 0, 1, -1), ("a/x", THURSDAY, 1, 1, 0, 1)])
 
 
@@ -171,14 +185,17 @@ def test_repo_renames(run):
 
 
 def test_ranking_across_renames(run):
-    expected = [(1, 1, "new", 6, 3), (2, 2, "new", 1, 1), (3, None, "new", 1, 1), (4, None, None, 1, 0)]
+    expected = [(1, 1, "new", 6, 3), (2, 2, "new", 1, 1)]
+    expected += [(3, None, "new", 1, 1), (4, None, None, 1, 0)]
     assert_rows(run(activity.repos_by_events_across_renames, *RENAMED), expected)
 
 
 def test_related_repos(run):
-    logins = {"a": ["ann", "ann", "bo", "ci[bot]"], "b": ["ann", None], "c": ["bo", "cy"], "d": ["ci[bot]"]}
+    logins = {"a": ["ann", "ann", "bo", "ci[bot]"], "b": ["ann", None], "c": ["bo", "cy"]}
+    logins["d"] = ["ci[bot]"]
     events = [event(0, "X", name, login=login) for name in logins for login in logins[name]]
-    expected = [("a", 1, "b", 1, 0.5), ("a", 2, "c", 1, 1 / 3), ("b", 1, "a", 1, 0.5), ("c", 1, "a", 1, 1 / 3)]
+    expected = [("a", 1, "b", 1, 0.5), ("a", 2, "c", 1, 1 / 3)]
+    expected += [("b", 1, "a", 1, 0.5), ("c", 1, "a", 1, 1 / 3)]
     assert_rows(run(networks.related_repos, *events), expected)
 
 
@@ -189,7 +206,7 @@ def test_archive_hour_audit(spark, tmp_path):
         "2024-03-04-10.json": [early, late, "{}"],
         "notes.txt": [late],
     }
-    lines = [{"line_id": 0, "file_name": name, "line": line} for name in files for line in files[name]]
+    lines = [{"file_name": name, "line": line} for name in files for line in files[name]]
     expected = [
         (moment("08:00"), 4, 1, 1, 2, 0, 1),
         (moment("09:00"), 0, 0, 0, 0, 0, 0),
@@ -207,7 +224,7 @@ def test_dedupe_events(run):
 
 def test_actor_retention(run):
     days = {"ann": [4, 4, 7], "bo": [4], "cy": [5], "ci[bot]": [4], None: [4]}
-    events = [event(0, None, None, at("12:00", day), login) for login in days for day in days[login]]
+    events = [event(0, None, None, at("12:00", day), who) for who in days for day in days[who]]
     expected = [(MONDAY, 0, 2, 2, 1, 1.0), (MONDAY, 3, 2, 1, 1, 0.5), (TUESDAY, 0, 1, 1, 1, 1.0)]
     assert_rows(run(people.actor_retention, *events), expected)
 
@@ -310,7 +327,8 @@ def test_accuracy_metrics_of_a_table_that_the_pilot_covers(run):
 
 
 def test_coverage_counts_every_trial_and_exact_outcomes_keep_their_claim(spark, larger_dir):
-    outcomes = {row["outcome"]: row for row in records(estimates.approx_mean_coverage(spark, larger_dir))}
+    found = records(estimates.approx_mean_coverage(spark, larger_dir))
+    outcomes = {row["outcome"]: row for row in found}
     assert sum(row["trials"] for row in outcomes.values()) == 100
     assert 20 < outcomes["pilot"]["mean_sample_size"] < 40 and outcomes["pilot"]["mean_error"] > 0
     assert (outcomes["exact_size"]["mean_error"], outcomes["exact_size"]["within_claim"]) == (0, 1)
