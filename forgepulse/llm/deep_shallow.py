@@ -47,7 +47,7 @@ def sort_suffixes(
     classes: np.ndarray | int = 0,
     shallow_depth: int = SHALLOW_DEPTH,
 ) -> SuffixArray:
-    """Order suffixes by their class and their first ``max_depth`` bytes, which they must all have."""
+    """Order suffixes by their class and their first ``max_depth`` bytes, which all must have."""
     depth = min(_BUCKET_BYTES, max_depth)
     keys = np.zeros(len(starts), np.int64) + classes
     for step in range(depth):
@@ -137,7 +137,9 @@ def _blind_trie_sort(
         begins, sizes = begins[unfinished], sizes[unfinished]
 
 
-def _common_lengths(data: np.ndarray, ones: np.ndarray, others: np.ndarray, width: int) -> np.ndarray:
+def _common_lengths(
+    data: np.ndarray, ones: np.ndarray, others: np.ndarray, width: int
+) -> np.ndarray:
     """In how many bytes, up to ``width``, the data agrees from each pair of positions on."""
     lengths = np.full(len(ones), width)
     if width:

@@ -62,7 +62,7 @@ class HuffmanCode:
         self.codes[self._in_code_order] = bounds_of(self._table_rows)[:-1] >> spare_bits
 
     def encode(self, ids: np.ndarray, block_ids: int) -> tuple[bytes, np.ndarray]:
-        """The codes of the ids, highest bit first, and the bit offset at which each block starts."""
+        """The ids' codes, highest bit first, and the bit offset at which each block starts."""
         lengths = self.lengths[ids]
         if not lengths.all():
             raise ValueError("An id has no code")
@@ -81,7 +81,9 @@ class HuffmanCode:
             words[word + 1] |= pairs.astype(np.uint32)
         return words.astype(">u4").tobytes()[: -(-n_bits // 8)], np.concatenate(checkpoints)
 
-    def decode(self, bits: bytes, checkpoints: np.ndarray, block_ids: int, n_ids: int) -> np.ndarray:
+    def decode(
+        self, bits: bytes, checkpoints: np.ndarray, block_ids: int, n_ids: int
+    ) -> np.ndarray:
         """The first ``n_ids`` ids of the consecutive blocks that start at the checkpoints."""
         # A short last block is read on into these zeros, and what they decode to is cut off.
         padded = bytes(bits) + bytes(block_ids * self._longest // 8 + 8)

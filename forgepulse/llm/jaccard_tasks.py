@@ -13,6 +13,10 @@ from forgepulse.llm.shingles import Similarity, count_vector, groups_of, overlap
 
 SKETCH_SLICE = 4_096
 
+PROFILE_SCHEMA = (
+    "doc_id long, n_shingles long, fingerprint binary, counts binary, prefix array<long>"
+)
+
 # The hash groups of the vectors that are shuffled, and of those that are made beside the texts.
 _SHUFFLED_GROUPS = 256
 _LOCAL_GROUPS = 1_024

@@ -176,7 +176,7 @@ def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _quotas(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add each source's ``quota`` of words and its range of tickets, one for each block it gives."""
+    """Add each source's ``quota`` of words and its range of tickets, one for each block given."""
     quota, size = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     n_blocks = ceil_div("source_size", recipe.block_words)
     tickets = floor_div(quota, size) * n_blocks + ceil_div(quota % size, recipe.block_words)
@@ -204,7 +204,7 @@ def _shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _slots(counts: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """For each ``shard`` and ``slot``: the source, its ``epoch`` and ``block``, and the ``length``."""
+    """For each ``shard`` and ``slot``: its source, ``epoch``, ``block`` and ``length``."""
     counts = with_running_total(counts, "drawn", "count", ["rank"], ["shard"])
     draws = F.sequence(F.col("drawn") - F.col("count"), F.col("drawn") - 1)
     slots = counts.join(broadcast_if_small(sources), "rank").withColumn("draw", F.explode(draws))

@@ -54,7 +54,9 @@ class Search:
     seed: int = DEFAULT_SEED
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search = Search()) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, search: Search = Search()
+) -> DataFrame:
     """For each query, the nearest vectors found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have a ``vec_id`` and an ``embedding``. The score is the inner product of the
@@ -244,7 +246,8 @@ def _best_matches(
         found.append((np.full(len(best), query_id), rows[best], scores[best]))
     asked_by, rows, scores = map(np.concatenate, zip(*found))
     cells = entries["cell"].to_numpy()[rows]
-    return pa.record_batch({"query_id": asked_by, "vec_id": ids[rows], "score": scores, "cell": cells})
+    columns = {"query_id": asked_by, "vec_id": ids[rows], "score": scores, "cell": cells}
+    return pa.record_batch(columns)
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

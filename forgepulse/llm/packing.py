@@ -77,7 +77,7 @@ def pack_pieces(
         # The work is in the search, not in the bytes by which Spark would size these tasks.
         n_tasks = max(4 * spark.sparkContext.defaultParallelism, n_groups // _GROUPS_PER_TASK)
         groups = dealt.repartition(min(n_tasks, n_groups), "group").groupBy("group")
-        schema = StructType([dealt.schema["row"], *[StructField(name, LongType()) for name in _PLACE]])
+        schema = StructType([dealt.schema["row"], *[StructField(n, LongType()) for n in _PLACE]])
         return stage(groups.applyInArrow(pack_group, schema).select("row.*", *_PLACE))
 
 

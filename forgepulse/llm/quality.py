@@ -153,7 +153,8 @@ def _repeated_words(found: Column) -> Column:
     def repeated_starts(ordered: Column) -> Column:
         def with_next(label: Column, place: Column) -> Column:
             following = F.get(ordered, place + 1)
-            one, other = (F.substring_index(each, " ", _REPEAT_WIDTH) for each in (label, following))
+            one = F.substring_index(label, " ", _REPEAT_WIDTH)
+            other = F.substring_index(following, " ", _REPEAT_WIDTH)
             return F.when(one == other, F.array(start_of(label), start_of(following)))
 
         return F.flatten(F.array_compact(F.transform(ordered, with_next)))

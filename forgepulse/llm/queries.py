@@ -92,7 +92,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier passages of 20, and a digest of the rest."""
     cleaned = remove_repeated_words(corpus.documents(spark, data_dir).select("doc_id", "text"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 REPEATED_PASSAGES_SQL = r"""

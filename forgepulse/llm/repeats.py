@@ -94,7 +94,7 @@ def remove_repeats(docs: DataFrame, scheme: Scheme) -> DataFrame:
     others = [top_level(name) for name in docs.drop("text", *RESULT_COLUMNS).columns]
     rows = docs.select(doc_id(), text_or_empty(), F.struct(*others).alias("others"))
     schema = f"""others struct<{rows.select("others.*").schema.toNullable().toDDL()}>,
-        n_symbols long, n_removed long, removed array<struct<start: long, end: long>>, kept binary"""
+        n_symbols long, n_removed long, removed array<struct<start long, end long>>, kept binary"""
     cleaned = map_batches(beside_texts(rows, repeated, "left"), _remove, schema, scheme=scheme)
     return cleaned.select("others.*", *RESULT_COLUMNS)
 
@@ -123,7 +123,7 @@ def _shared_stretches(texts: DataFrame, scheme: Scheme, keep: Keep) -> DataFrame
 
 
 def _across_chunks(judged: DataFrame) -> DataFrame:
-    """The runs that a shard found repeated, and the chunks' first windows that are not the first."""
+    """The runs that shards found repeated, and the windows that another chunk has earlier."""
     place = F.struct("doc_id", "start")
     undecided = judged.where(F.col("digest").isNotNull())
     earliest = undecided.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
@@ -181,7 +181,7 @@ def _cut(batches: Batches, scheme: Scheme) -> Iterator[pa.RecordBatch]:
 
 
 def _judge(batches: Batches, scheme: Scheme) -> Iterator[pa.RecordBatch]:
-    """Runs of windows that start earlier too; and, with a digest, those that other chunks decide."""
+    """Runs of windows that also start earlier; and, with a digest, those left to other chunks."""
     for shard in whole_groups(batches, "key", "text", scheme.shard_bytes):
         # In this order, the window that lies earlier in the shard lies earlier in the corpus.
         shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])

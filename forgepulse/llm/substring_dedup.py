@@ -35,8 +35,8 @@ def remove_repeated_words(
 
     Earlier means in a document with a smaller id, or further up in the same one, and is judged on
     the input. ``text`` becomes the remaining words joined by spaces. ``n_words`` counts the words
-    before, ``n_removed`` those that went, and ``removed`` lists their maximal spans by ``start`` and
-    exclusive ``end``. Words are compared by 64-bit hashes of their exact bytes.
+    before, ``n_removed`` those that went, and ``removed`` lists their maximal spans by ``start``
+    and exclusive ``end``. Words are compared by 64-bit hashes of their exact bytes.
 
     A null text counts as empty, and one shorter than the window loses nothing. Ids are treated as
     ``one_per_id`` says. Other columns stay unless they are named like a result or like one of

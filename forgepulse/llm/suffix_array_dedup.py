@@ -45,7 +45,9 @@ def remove_repeated_bytes(
     return remove_repeats(docs, scheme).withColumn("n_bytes", F.col("n_symbols")).drop("n_symbols")
 
 
-def _find_later(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, window: int) -> np.ndarray:
+def _find_later(
+    data: np.ndarray, starts: np.ndarray, groups: np.ndarray, window: int
+) -> np.ndarray:
     ordered, tied = sort_suffixes(data, starts, window, groups)
     heads = np.flatnonzero(~tied)
     is_later = np.ones(len(data), bool)

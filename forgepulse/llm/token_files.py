@@ -5,7 +5,7 @@ the order of their documents. Each file is, with all numbers little-endian:
 
 - the 8 bytes ``TOKHUFF1``, then as 64-bit integers the number of ids in all earlier files, of
   documents, and of ids in a block;
-- as 64-bit integers each document's id, then each one's number of ids, then each block's bit offset;
+- as 64-bit integers the documents' ids, their numbers of token ids, and each block's bit offset;
 - the codes of all ids, highest bit first, padded to a whole byte;
 - the CRC-32 of everything before it.
 """
@@ -204,7 +204,8 @@ def _write_files(
         sizes = np.diff(bounds) // id_type.itemsize
         bits, checkpoints = code.encode(data.view(id_type), layout.block_ids)
         index = np.concatenate([rows["doc_id"].to_numpy(), sizes, checkpoints]).astype("<i8")
-        parts = [_HEADER.pack(_MAGIC, starts[0], len(rows), layout.block_ids), index.tobytes(), bits]
+        header = _HEADER.pack(_MAGIC, starts[0], len(rows), layout.block_ids)
+        parts = [header, index.tobytes(), bits]
         binary_files.write_file(address, f"{starts[0]:018d}{_SUFFIX}", [*parts, _checksum(parts)])
         yield pa.record_batch({"n_ids": [int(sizes.sum())]})
 

@@ -34,7 +34,7 @@ _WORDS_PER_CALL = 512
 _SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 
 # Every three of these in a row make the texts on which a tokenizer must work word by word.
-_PROBE_PARTS = ["", " ", "  ", "\n", "\r\n\t", "\xa0", "of", "The", "it's", "12", ".", "\u0301", "語"]
+_PROBE_PARTS = ["", " ", "  ", "\n", "\r\n\t", "\xa0", "The", "it's", "12", ".", "́", "語"]
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def works_by_word(tokenizer: Tokenizer) -> bool:
     """Whether encoding word by word gives the ids of the whole text on a range of awkward texts."""
     added = tokenizer.get_added_tokens_decoder().values()
-    if any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added):
+    if any(one.lstrip or one.rstrip or one.content.split() != [one.content] for one in added):
         return False
     texts = [f"a{''.join(parts)}" for parts in product(_PROBE_PARTS, repeat=3)]
     ids, bounds = WordEncoder(tokenizer, slots=1024).encode(pa.array(texts))

@@ -1,4 +1,4 @@
-"""Writing pages to Zstandard WARC archives, with repeated payloads stored once, and reading them."""
+"""Reading Zstandard WARC archives, and writing pages to them with repeated payloads stored once."""
 
 import re
 from collections.abc import Iterator
@@ -131,7 +131,7 @@ def _page_record(
         "WARC-Type": "response",
         "WARC-Record-ID": _RECORD_ID.format(page_id),
         "WARC-Date": date,
-        "WARC-Target-URI": _UNSAFE_IN_FIELD.sub(lambda found: quote(found[0]), url or "about:blank"),
+        "WARC-Target-URI": _UNSAFE_IN_FIELD.sub(lambda bad: quote(bad[0]), url or "about:blank"),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "Content-Type": "application/http; msgtype=response",
     }

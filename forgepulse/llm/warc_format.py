@@ -38,7 +38,7 @@ class WarcError(ForgepulseError, ValueError):
 
 
 class Record(NamedTuple):
-    """The frame at ``offset``: its header fields by lower-case name and its payload, or an error."""
+    """The frame at ``offset``: its fields by lower-case name and its payload, or an error."""
 
     offset: int
     length: int

@@ -46,7 +46,7 @@ def documents(spark: SparkSession, texts: dict[int, str | None] | list[tuple]) -
 
 
 def numbered(rng: random.Random, texts: list[str | None]) -> dict[int, str | None]:
-    """The texts under ids that are unrelated to their order; some are negative, some need 64 bits."""
+    """The texts under ids unrelated to their order; some are negative, and most need 64 bits."""
     return dict(zip(rng.sample(range(-(2**40), 2**41), len(texts)), texts))
 
 

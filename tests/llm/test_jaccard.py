@@ -60,7 +60,11 @@ def planted():
 
 @pytest.mark.parametrize(
     ("similarity", "tiling"),
-    [(Similarity(4, 85), Tiling()), (Similarity(), SMALL_CHUNKS), (Similarity(2, 50), SMALL_CHUNKS)],
+    [
+        (Similarity(4, 85), Tiling()),
+        (Similarity(), SMALL_CHUNKS),
+        (Similarity(2, 50), SMALL_CHUNKS),
+    ],
 )
 def test_classes_equal_those_of_all_pairs(spark, planted, similarity, tiling):
     found = near_duplicates(documents(spark, planted), similarity, tiling)

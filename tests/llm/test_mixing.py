@@ -49,7 +49,8 @@ def test_every_source_meets_its_target_within_the_limit(mix, rows):
         sizes[source] += len(words_of(text))
     targets, usage = plain_targets(sizes), records(mix.usage())
     assert 1 < sum(targets[name] == 2 * sizes[name] for name in sizes) < len(sizes)
-    assert {row["doc_id"]: row["size"] for row in usage} == {r[0]: len(words_of(r[1])) for r in rows}
+    own_sizes = {id: len(words_of(text)) for id, text, *_ in rows}
+    assert {row["doc_id"]: row["size"] for row in usage} == own_sizes
     for row in usage:
         assert row["source_size"] == sizes[row["source"]]
         assert row["target"] == pytest.approx(targets[row["source"]])

@@ -19,7 +19,8 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark):
         45: passage,
     }
     texts = clean | planted | dict(enumerate(ODD_TEXTS, 50))
-    rows = [(id, text, "en", ["a", "b", None][id % 3], len(text or "")) for id, text in texts.items()]
+    sources = ["a", "b", None]
+    rows = [(id, text, "en", sources[id % 3], len(text or "")) for id, text in texts.items()]
     docs = with_clashes(documents(spark, [*rows, rows[5]]), "kept", "removed", "size", "n_bytes")
 
     results, columns = [], docs.dtypes

@@ -47,7 +47,8 @@ def test_thresholds_follow_the_group_and_small_groups_borrow_them(spark):
     def code():
         return prose(rng, 80).replace(" ", "% ", 40)
 
-    usual = [(plain, "en", "news"), (plain, "en", None), (code, "en", "forum"), (plain, None, "news")]
+    usual = [(plain, "en", "news"), (plain, "en", None), (plain, None, "news")]
+    usual += [(code, "en", "forum")]
     usual += [(compounds, "de", "news"), (plain, "en", "books"), (plain, "en", "blogs")]
     probes = [
         (code, "en", "news", ["symbols"]),
@@ -65,7 +66,8 @@ def test_thresholds_follow_the_group_and_small_groups_borrow_them(spark):
 
 
 def test_labelled_junk_goes_and_clean_documents_stay(spark, sample_dir):
-    docs, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     judged = records(quality.judge(docs).join(labels, "doc_id").where("n_words >= 50"))
     assert {row["quality"] for row in judged} == {0, 1}
     assert all(row["kept"] == row["quality"] for row in judged)

@@ -59,7 +59,7 @@ def test_checksums_of_the_stored_ids(spark, sample_dir, texts, tokenizers):
     assert_rows(queries.stored_token_ids(spark, sample_dir), expected)
 
 
-def test_packing_needs_hardly_more_sequences_than_the_ids_fill(spark, sample_dir, texts, tokenizers):
+def test_packing_wastes_less_than_two_sequences(spark, sample_dir, texts, tokenizers):
     expected = [
         (id, piece, 2_048 * piece, len(part), zlib.crc32(part))
         for id, ids in ids_by_document(texts, tokenizers[queries.PACKING_TOKENIZER]).items()

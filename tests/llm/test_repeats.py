@@ -83,7 +83,8 @@ def test_odd_ids_clashing_columns_and_no_rows(spark, remove):
     rows = [(2, text, "en"), (2, text, "en"), (None, text), (3, text, "de")]
     cleaned = remove(with_clashes(documents(spark, rows), "n_removed", "notes", "others", "start"))
     first, second = records(cleaned.orderBy("doc_id"))
-    assert (first["n_removed"], first["lang"], first["notes"], first["a.b"]) == (0, "en", "mine", "mine")
+    assert (first["n_removed"], first["lang"]) == (0, "en")
+    assert first["notes"] == first["a.b"] == "mine"
     assert second["n_removed"] in (40, len(text.encode()))
     assert remove(documents(spark, [])).isEmpty()
 
@@ -123,6 +124,7 @@ def test_subtrees_fit_and_have_a_node_wherever_suffixes_part(data, depth, capaci
                 label = data[start : start + tree.depths[node]]
                 assert labels.setdefault(node, label) == label
                 node = tree.parents[node]
-        assert sorted(labels.values()) == sorted(key for key in following if len(following[key]) > 1)
+        parting = [label for label, ways in following.items() if len(ways) > 1]
+        assert sorted(labels.values()) == sorted(parting)
         seen += tree.leaves.tolist()
     assert sorted(seen) == list(range(len(data) - depth + 1))

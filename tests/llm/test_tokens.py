@@ -33,7 +33,8 @@ def test_cached_words_give_the_ids_of_the_whole_text(tokenizers, name, slots):
     encoder = WordEncoder(tokenizer, slots=slots)
     assert works_by_word(tokenizer)
     for _ in range(10):
-        texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(300)] + ["zq" * 900]
+        texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(300)]
+        texts.append("zq" * 900)
         ids, bounds = encoder.encode(pa.array(texts))
         expected = [each.ids for each in tokenizer.encode_batch(texts, add_special_tokens=False)]
         assert [row.tolist() for row in np.split(ids, bounds[1:-1])] == expected

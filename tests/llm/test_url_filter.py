@@ -63,7 +63,8 @@ def test_many_rules_through_a_leaky_first_filter_equal_brute_force(spark):
         expected[f"http://{name}{place}"] = max(fitting, default=(0, 0, BLOCK, None))[2:]
     listed = table(spark, "verdict string, host string, path string", rules)
     judged = judge_urls(pages_at(spark, expected), listed, default=BLOCK, first_hashes=1)
-    assert {url: (*rest,) for url, *rest in tuples(judged.select("url", "verdict", "rule"))} == expected
+    found = tuples(judged.select("url", "verdict", "rule"))
+    assert {url: (verdict, rule) for url, verdict, rule in found} == expected
 
 
 def test_cascade_is_exact_where_its_first_filter_is_not(spark):
@@ -80,6 +81,7 @@ def test_cascade_is_exact_where_its_first_filter_is_not(spark):
 def test_no_pages_no_rules_and_unsound_rules(spark):
     assert judge_urls(pages_at(spark, []), rule_table(spark, URL_RULES)).isEmpty()
     pages = pages_at(spark, ["http://a.net/"])
-    assert tuples(judge_urls(pages, rule_table(spark, [])).select("rule", "verdict")) == [(None, ALLOW)]
+    unruled = judge_urls(pages, rule_table(spark, []))
+    assert tuples(unruled.select("rule", "verdict")) == [(None, ALLOW)]
     with pytest.raises(ValueError, match="Not a URL rule"):
         judge_urls(pages, rule_table(spark, [Rule("maybe", "net")]))

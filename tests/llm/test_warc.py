@@ -27,7 +27,8 @@ def resource(number: int, content: bytes, **more: str) -> bytes:
 @pytest.fixture(scope="module")
 def contents():
     rng = random.Random(6)
-    return [prose(rng, 200).encode() for _ in range(200)] + [b"", bytes(10**6), rng.randbytes(10**6)]
+    usual = [prose(rng, 200).encode() for _ in range(200)]
+    return [*usual, b"", bytes(10**6), rng.randbytes(10**6)]
 
 
 @pytest.fixture(scope="module")
@@ -96,10 +97,12 @@ def test_pages_survive_a_round_trip(spark, tmp_path, monkeypatch, whole_file_byt
     urls = {4: None, 5: "http://a.example/b c\r\nWARC-Type: x"}
     rows = [(id, urls.get(id, f"http://a.example/{id}"), html) for id, html in htmls.items()]
     pages = table(spark, PAGE_SCHEMA, [*rows, rows[0], (None, None, "no id")])
-    assert warc.write_warc(with_clashes(pages, "digest", "payload", "original"), folder) == len(rows)
+    pages = with_clashes(pages, "digest", "payload", "original")
+    assert warc.write_warc(pages, folder) == len(rows)
 
     ids = {name: warc.page_id_of(name) for name in ("record_id", "refers_to")}
-    found = {row["record_id"]: row for row in records(warc.read_warc(spark, folder).withColumns(ids))}
+    read_back = warc.read_warc(spark, folder).withColumns(ids)
+    found = {row["record_id"]: row for row in records(read_back)}
     revisits = {1: -1} | dict.fromkeys(range(300, 450), 20)
     assert found.keys() == htmls.keys()
     for id, row in found.items():
