@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgepulse.operators.line_checks import check_lines
-from forgepulse.schema import EVENT_SCHEMA
 from forgepulse.sources import archive
 from forgepulse.sources.scratch import temporary_stages
 from forgepulse.sources.tables import Table

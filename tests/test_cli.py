@@ -54,6 +54,24 @@ def test_describing_and_ingesting_the_archive(run, folder, tmp_path):
     assert "0newfiles" in run("ingest", folder / "source", tmp_path / "events")
 
 
+def test_the_next_days_files_extend_prepared_tables(spark, run, tmp_path):
+    source = write_archive(tmp_path / "source", {"0.json": [push(1, size=2)]})
+    run("prepare", source, tmp_path)
+    write_archive(tmp_path / "source", {"1.json": [push(2, size=5)]})
+    assert "1newfiles" in run("ingest", source, tmp_path / "events")
+    with pytest.raises(SystemExit, match="lags"):
+        run("accuracy", "hourly", tmp_path / "hourly_commit_count")
+    assert "|hourly_commit_count|1|7.0|" in run("extend", source, tmp_path)
+    folders = run("locate", tmp_path / "events").split()
+    assert_rows(spark.read.parquet(*folders).select("id"), [(1,), (2,)])
+
+
+def test_a_report_is_defined_without_any_table(run):
+    assert "type='ForkEvent'" in run("define", "Repo popularity - fork counts")
+    with pytest.raises(SystemExit, match="No report is titled"):
+        run("define", "No such report")
+
+
 def test_merging_deliveries_that_lack_the_archives_extra_fields(spark, run, folder, tmp_path):
     pq.write_table(arrow_table([delivered(push(1, size=9), 6)], DELIVERY_SCHEMA), tmp_path / "new")
     run("merge", folder / "events", tmp_path / "new", tmp_path / "merged")
