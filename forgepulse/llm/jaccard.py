@@ -8,10 +8,12 @@ One tree over the corpus would fit no task, so the points are dealt into tiles t
 
 1. Documents with equal sets are represented by the first of them.
 2. Linked sets share a shingle among their rarest few. Every such shingle sends the sets that have
-   it to the block of the first of them, so near copies meet in a few blocks, not in one per shingle.
+   it to the block of the first of them, so near copies meet in a few blocks, not once per shingle.
 3. A large block is cut into chunks, and a tile is one chunk or two.
 
 Tiles are screened on the vectors alone, and only the members that may have a link fetch their text.
+Most documents resemble no other, and sieves of bounded size keep those out of the later shuffles.
+The tables of members grow with the corpus, so they are joined by a shuffle at every size.
 """
 
 from dataclasses import dataclass
@@ -26,6 +28,7 @@ from forgepulse.llm import jaccard_tasks as tasks
 from forgepulse.llm.corpus import ceil_div, doc_id, one_per_id, text_or_empty
 from forgepulse.llm.runtime import Keep, partitions_for, steps
 from forgepulse.llm.shingles import Similarity
+from forgepulse.llm.sieve import sift
 from forgepulse.operators.joins import look_up
 from forgepulse.sources.scratch import stage
 from forgepulse.tasks import map_batches
@@ -34,12 +37,15 @@ from forgepulse.tasks import map_batches
 _MEMBER_WEIGHT = 256
 _BYTES_PER_WEIGHT = 8
 
+# Smaller chunks mean more pairs of them, so they shrink by no more than this factor.
+_CHUNK_RANGE = 10
+
 
 @dataclass(frozen=True)
 class Tiling:
     """Sizes that change only the cost of the join, never its result.
 
-    A chunk weighs about ``chunk_shingles``. Frequent shingles are recognised in a sketch of
+    A chunk weighs up to ``chunk_shingles``. Frequent shingles are recognised in a sketch of
     ``sketch_slices`` times 4,096 counters, which is broadcast with one byte for each.
     """
 
@@ -106,11 +112,10 @@ class _Join:
 
     def __init__(self, docs: DataFrame, similarity: Similarity, tiling: Tiling, keep: Keep) -> None:
         self._spark, self._similarity, self._keep = docs.sparkSession, similarity, keep
-        self._chunk_weight = tiling.chunk_shingles
         self._texts = one_per_id(docs).select(doc_id(), text_or_empty())
 
         heat = self._spark.sparkContext.broadcast(self._heat(tiling.sketch_slices))
-        schema = "doc_id long, n_shingles long, fingerprint binary, counts binary, prefix array<long>"
+        schema = tasks.PROFILE_SCHEMA
         profiles = map_batches(self._texts, tasks.profile, schema, similarity=similarity, heat=heat)
         self._profiles = keep(profiles)
         heat.destroy()
@@ -119,7 +124,7 @@ class _Join:
                 F.min("doc_id").alias("representative"), F.count("*").alias("copies")
             )
         )
-        self.members = self._blocks()
+        self.members, self._chunk_weight = self._blocks(tiling.chunk_shingles)
 
     def single_chunks(self) -> DataFrame:
         """Tiles in which the members of one chunk all meet each other."""
@@ -159,19 +164,22 @@ class _Join:
     def screened(self, tiles: DataFrame) -> DataFrame:
         """The rows of the tiles whose count vector leaves a link possible."""
         tiles = tiles.select("tile", "side", "label", "weight", "doc_id")
-        points = tiles.join(self._profiles.select("doc_id", "counts"), "doc_id")
+        vectors, _ = sift(self._profiles.select("doc_id", "counts"), self.members, "doc_id")
+        points = tiles.join(vectors.hint("merge"), "doc_id")
         points = points.repartition("tile").sortWithinPartitions("tile")
         schema = "doc_id long, tile long, side long, label long, weight long"
         return self._keep(map_batches(points, tasks.screen, schema, similarity=self._similarity))
 
     def texts_of(self, rows: DataFrame) -> DataFrame:
-        """The texts of some documents, stored so that the corpus is shuffled at most once."""
-        return self._keep(self._texts.join(rows.select("doc_id").distinct(), "doc_id", "left_semi"))
+        """The texts of some documents, stored so that the corpus is read for them only once."""
+        texts, _ = sift(self._texts, rows, "doc_id")
+        return self._keep(texts.join(rows.select("doc_id").hint("merge"), "doc_id", "left_semi"))
 
     def links(self, tiles: DataFrame, texts: DataFrame, spanning: bool = True) -> DataFrame:
         """The verified links in screened tiles; with ``spanning``, just enough to connect them."""
         n_bytes = _BYTES_PER_WEIGHT * tiles.agg(or_zero(F.sum("weight"))).first()[0]
-        rows = tiles.join(texts, "doc_id").repartition(partitions_for(self._spark, n_bytes), "tile")
+        rows = tiles.join(texts.hint("merge"), "doc_id")
+        rows = rows.repartition(partitions_for(self._spark, n_bytes), "tile")
         return map_batches(
             rows.sortWithinPartitions("tile"),
             tasks.verify,
@@ -205,25 +213,36 @@ class _Join:
         excess = (counters.ravel() - usual) / (4 * np.sqrt(usual) + 4)
         return np.ceil(np.log2(np.maximum(excess, 1))).astype(np.uint8)
 
-    def _blocks(self) -> DataFrame:
-        """The ``doc_id`` and ``weight`` of each ``block``'s members, and its number of ``chunks``."""
+    def _blocks(self, heaviest: int) -> tuple[DataFrame, int]:
+        """Each ``block``'s members, their ``weight`` and its ``chunks``; and a chunk's weight."""
         with steps(self._spark) as keep_briefly:
-            firsts = self._sets.select(F.col("representative").alias("doc_id"))
             weight = (F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight")
-            prefixes = self._profiles.select("doc_id", weight, "prefix")
-            postings = keep_briefly(prefixes.join(firsts, "doc_id", "left_semi")).select(
-                "doc_id", "weight", F.explode("prefix").alias("shingle")
+            postings = self._distinct_profiles().select(
+                "doc_id", weight, F.explode("prefix").alias("shingle")
             )
             shingles = postings.groupBy("shingle").agg(
                 F.min("doc_id").alias("block"), F.count("*").alias("size")
             )
-            members = look_up(postings, keep_briefly(shingles.where("size > 1")), "shingle", "size")
+            shared = keep_briefly(shingles.where("size > 1"))
+            postings, _ = sift(postings, shared, "shingle")
+            members = look_up(postings.hint("merge"), shared, "shingle", "size")
             members = keep_briefly(members.select("block", "doc_id", "weight").distinct())
+
+            # A chunk should not be more than one partition's share of the work either.
+            partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+            share = members.agg(or_zero(F.sum("weight"))).first()[0] // partitions
+            chunk_weight = min(heaviest, max(share, heaviest // _CHUNK_RANGE, 1))
             blocks = members.groupBy("block").agg(
-                ceil_div(F.sum("weight"), self._chunk_weight).alias("chunks"),
-                F.count("*").alias("size"),
+                ceil_div(F.sum("weight"), chunk_weight).alias("chunks"), F.count("*").alias("size")
             )
-            return self._keep(look_up(members, keep_briefly(blocks), "block", "size").drop("size"))
+            members = look_up(members, keep_briefly(blocks), "block", "size")
+            return self._keep(members.drop("size")), chunk_weight
+
+    def _distinct_profiles(self) -> DataFrame:
+        copied = self._sets.where("copies > 1")
+        doubtful, unique = sift(self._profiles, copied, "fingerprint")
+        firsts = self._sets.select(F.col("representative").alias("doc_id"))
+        return unique.unionByName(doubtful.join(firsts.hint("merge"), "doc_id", "left_semi"))
 
 
 def _chunk_among(n_chunks: Column) -> Column:
