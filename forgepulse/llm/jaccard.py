@@ -28,7 +28,7 @@ from forgepulse.llm import jaccard_tasks as tasks
 from forgepulse.llm.corpus import ceil_div, doc_id, one_per_id, text_or_empty
 from forgepulse.llm.runtime import Keep, partitions_for, steps
 from forgepulse.llm.shingles import Similarity
-from forgepulse.llm.sieve import sift
+from forgepulse.llm.sieve import sift, without
 from forgepulse.operators.joins import look_up
 from forgepulse.sources.scratch import stage
 from forgepulse.tasks import map_batches
@@ -103,8 +103,8 @@ def drop_near_duplicates(
     """The row of the first document in each component, with all its columns."""
     classes = near_duplicates(docs, similarity, tiling)
     later = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    unique = one_per_id(docs)
-    return unique.join(later, unique["doc_id"] == later["doc_id"], "left_anti")
+    keyed = one_per_id(docs).select(doc_id(), F.struct("*").alias("row"))
+    return without(keyed, later).select("row.*")
 
 
 class _Join:

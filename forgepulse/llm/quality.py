@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.llm.corpus import WORD, let, text_or_empty, words
 from forgepulse.llm.runtime import Keep, steps
+from forgepulse.llm.sieve import without
 from forgepulse.operators.joins import broadcast_if_small, join_on
 from forgepulse.sources.scratch import stage
 
@@ -89,10 +90,9 @@ def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFram
     """The rows that ``judge`` keeps, with all their columns unchanged."""
     with steps(docs.sparkSession) as keep:
         failed = _verdicts(docs, rules, keep).where(~F.col("kept"))
-        rejected = stage(failed.select("doc_id", "_content").distinct())
+        rejected = stage(failed.select("_content", "doc_id").distinct())
     keyed = docs.select("doc_id", _content(), F.struct("*").alias("row"))
-    good = join_on(keyed, broadcast_if_small(rejected), rejected.columns, "left_anti")
-    return good.select("row.*")
+    return without(keyed, rejected).select("row.*")
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules, keep: Keep) -> DataFrame:

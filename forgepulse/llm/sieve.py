@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.operators.joins import join_on
+
 # The sieve is broadcast, so it never has more 64-bit words than this, however many keys there are.
 MAX_WORDS = 2**21
 
@@ -21,3 +23,12 @@ def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFra
     sieve = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
     passes = (F.col("_word") == word) & (F.getbit("_bits", bit) == 1)
     return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
+
+
+def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that match no stored ``unwanted`` row on its columns, null matching null.
+
+    Only the rows that a sieve on the first of those columns cannot clear are shuffled.
+    """
+    doubtful, cleared = sift(rows, unwanted, unwanted.columns[0])
+    return cleared.union(join_on(doubtful, unwanted.hint("merge"), unwanted.columns, "left_anti"))
