@@ -51,7 +51,7 @@ _IDS_PER_BATCH = 1_000_000
 
 
 class TokenFileError(ForgepulseError, ValueError):
-    """A token file is damaged."""
+    """A token file is damaged or missing."""
 
 
 @dataclass(frozen=True)
@@ -119,19 +119,22 @@ def write_tokens(
             id_type=vocabulary.id_type,
             layout=layout,
         )
-        n_ids = written.agg(or_zero(F.sum("n_ids"))).first()[0]
-    codebook = {"n_ids": n_ids, "end_id": vocabulary.end_id, "code_lengths": lengths.tolist()}
+        n_files, n_ids = written.agg(F.count("*"), or_zero(F.sum("n_ids"))).first()
+    codebook = {"n_files": n_files, "end_id": vocabulary.end_id, "code_lengths": lengths.tolist()}
     files.publish_text(spark, folder, CODEBOOK, json.dumps(codebook))
     return n_ids
 
 
 def read_code(spark: SparkSession, folder: str) -> HuffmanCode:
-    """The code of a folder that was written to the end."""
+    """The code of a folder that was written to the end and still has all its files."""
     location = files.child(folder, CODEBOOK)
     if not files.exists(spark, location):
         raise UnfinishedTableError(f"{folder} has no {CODEBOOK}")
-    lengths = json.loads(files.read_text(spark, location))["code_lengths"]
-    return HuffmanCode(np.array(lengths, np.uint8))
+    codebook = json.loads(files.read_text(spark, location))
+    system, pattern = files.resolve(spark, files.child(files.literal(folder), f"*{_SUFFIX}"))
+    if len(system.globStatus(pattern)) != codebook["n_files"]:
+        raise TokenFileError(f"{folder} should hold {codebook['n_files']} token files")
+    return HuffmanCode(np.array(codebook["code_lengths"], np.uint8))
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:

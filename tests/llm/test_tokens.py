@@ -110,6 +110,9 @@ def test_documents_survive_a_round_trip_in_order(spark, tmp_path, tokenizers, vo
     paths[0].write_bytes(paths[0].read_bytes()[:-9])
     with pytest.raises(PythonException, match="damaged"):
         token_files.read_tokens(spark, folder).collect()
+    paths[0].unlink()
+    with pytest.raises(token_files.TokenFileError, match="should hold"):
+        token_files.read_tokens(spark, folder)
 
 
 def test_an_empty_corpus_differs_from_an_unfinished_one(spark, tmp_path, vocabulary):
