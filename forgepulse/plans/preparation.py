@@ -39,14 +39,15 @@ class Warehouse(NamedTuple):
 
     def is_up_to_date(self, table: Table) -> bool:
         """Whether one of the tables is finished and reflects the events as they are now."""
-        return table.is_finished() and not _lags(table, self.events)
+        return table.is_finished() and (table == self.events or not _lags(table, self.events))
 
 
 def require_up_to_date(derived: Table) -> Table:
     """The table itself, unless the events that it was derived from have changed since."""
-    events = Table(derived.spark, derived.notes().get("events", derived.location), derived.format)
-    if events.is_finished() and _lags(derived, events):
-        raise StaleTableError(f"{derived.location} lags {events.location}; prepare it again")
+    if location := derived.notes().get("events"):
+        events = Table(derived.spark, location, derived.format)
+        if events.is_finished() and _lags(derived, events):
+            raise StaleTableError(f"{derived.location} lags {location}; prepare it again")
     return derived
 
 
@@ -126,8 +127,9 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def _lags(derived: Table, events: Table) -> bool:
-    """A table that notes no revision, such as one in Delta format, is taken to be current."""
-    return derived.notes().get("events_revision") not in (None, events.revision())
+    """A table that notes no revision is trusted only while the events have never changed."""
+    noted = derived.notes().get("events_revision")
+    return events.version() > 1 if noted is None else noted != events.revision()
 
 
 def _add_hourly_counts(table: Table, counts: DataFrame, notes: Notes) -> None:

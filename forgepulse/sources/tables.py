@@ -125,6 +125,10 @@ class Table:
         """The rows of some partitions, without even listing the files of the others."""
         return self._read_version(self._manifest().only(self._holds_one_of(values)))
 
+    def version(self) -> int:
+        """How many writes have been published; 0 also for a table that another tool wrote."""
+        return self._manifest().version
+
     def revision(self) -> str:
         """A name for the current version that no other version or table has."""
         return self._manifest().revision()

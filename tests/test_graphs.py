@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from forgepulse.graphs.components import connected_components
+from forgepulse.graphs.components import connected_components, least_connected
 from forgepulse.graphs.forks import fork_networks
 from forgepulse.graphs.influence import repo_influence
 from forgepulse.queries import networks
+from forgepulse.sources.scratch import temporary_stages
 from tests.builders import event, fork, frame
 from tests.compare import assert_rows, run_duckdb, tuples
 
@@ -52,6 +53,13 @@ def test_components_of_long_chains_hubs_and_random_links(spark):
     assert_true_components(spark, links, harmless_rows=20)
 
 
+def test_components_can_be_rooted_at_their_least_node(spark):
+    links = frame(spark, [(9, 1), (9, 5), (5, 7), (4, 3), (2, None)], "one long, other long")
+    with temporary_stages(spark) as keep:
+        found = least_connected(links, "one", "other", keep)
+        assert_rows(found, [(1, 1), (5, 1), (7, 1), (9, 1), (3, 3), (4, 3)])
+
+
 def test_components_of_every_graph_on_four_nodes_with_and_without_loops(spark):
     possible = list(combinations_with_replacement(range(4), 2))
     links = [

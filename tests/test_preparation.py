@@ -13,6 +13,7 @@ from forgepulse.plans.preparation import (
     extend_tables,
     prepare_tables,
     require_up_to_date,
+    store_commit_wordcounts,
 )
 from forgepulse.schema import EVENT_SCHEMA
 from forgepulse.sources import archive
@@ -181,6 +182,15 @@ def test_extending_reads_only_the_new_events_and_survives_a_stop(source, warehou
     assert file_states(tmp_path / "warehouse") == before
 
 
+def test_a_derived_table_of_unknown_origin_is_rebuilt_once_events_change(source, warehouse):
+    events = ingest.ingest_once(source, warehouse.events)
+    store_commit_wordcounts(events, warehouse.commit_wordcount)
+    assert not prepare_tables(source, warehouse)["commit_wordcount"]
+    warehouse.events.append(events)
+    assert prepare_tables(source, warehouse)["commit_wordcount"]
+    assert warehouse.commit_wordcount.read().count() == 6
+
+
 def test_every_line_is_either_accepted_or_quarantined_with_its_text(spark, table):
     lines = [(1, "f", json.dumps(push(10))), (2, "f", "oops"), (3, "g", " "), (4, "g", "{}")]
     ingest.ingest_with_quarantine(
