@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.llm import quantile_sketch
 from forgepulse.llm.corpus import WORD, let, text_or_empty, words
 from forgepulse.llm.runtime import Keep, steps
 from forgepulse.llm.sieve import without
@@ -60,8 +61,7 @@ class QualityRules:
     The base rule fails one with fewer than ``min_words`` words or more than ``max_repeat_percent``
     of them repeated. The others set the thresholds: ``reach`` interquartile ranges beyond the
     quartiles of each signal. A group of fewer than ``min_group`` of them takes the thresholds of
-    its language, and a language with that few those of the whole corpus. The sketches misplace a
-    quartile by at most one in ``accuracy`` documents.
+    its language, and a language with that few those of the whole corpus.
     """
 
     signals: tuple[Signal, ...] = SIGNALS
@@ -69,7 +69,6 @@ class QualityRules:
     max_repeat_percent: int = 50
     reach: float = 3.0
     min_group: int = 100
-    accuracy: int = 2_000
 
 
 def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -110,7 +109,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules, keep: Keep) -> DataFrame:
         for signal in rules.signals
     ]
     outliers = F.array_compact(F.array(*beyond)).cast("array<string>")
-    return join_on(counted, thresholds, GROUP).select(
+    return join_on(counted, thresholds, GROUP, "left").select(
         *counted.columns,
         outliers.alias("outliers"),
         (~F.col("base_failed") & (F.size(outliers) == 0)).alias("kept"),
@@ -167,34 +166,32 @@ def _repeated_words(found: Column) -> Column:
 
 def _thresholds(counted: DataFrame, rules: QualityRules, keep: Keep) -> DataFrame:
     """For each group, a column for each signal with its ``low`` and ``high`` threshold."""
-    eligible = ~F.col("base_failed")
-    sketches = [
-        F.percentile_approx(F.when(eligible, signal.value()), [0.25, 0.75], rules.accuracy)
-        for signal in rules.signals
-    ]
-    is_corpus = F.grouping(GROUP[0]) == 1
-    trusted = (F.count_if(eligible) >= rules.min_group) | is_corpus
-    levels = keep(
-        counted.rollup(*GROUP).agg(
-            F.bit_count(F.grouping_id()).alias("level"),
-            F.when(trusted, F.array(*sketches)).cast("array<array<double>>").alias("quartiles"),
-        )
+    values = counted.where(~F.col("base_failed")).select(
+        *GROUP, *[signal.value().alias(signal.name) for signal in rules.signals]
     )
-
-    groups = levels.where(F.col("level") == 0)
-    for level in range(1, len(GROUP) + 1):
-        keys = GROUP[:-level]
-        wider = levels.where(F.col("level") == level)
-        wider = wider.select(*keys, F.col("quartiles").alias("wider"))
+    values = values.unpivot(GROUP, None, "signal", "value")
+    sketches = keep(quantile_sketch.sketch(values, [*GROUP, "signal"], "value"))
+
+    def quartiles_by(keys: list[str]) -> DataFrame:
+        """A map from signal to quartiles for each group; null if the group is too small."""
+        by_signal = [*keys, "signal"]
+        merged = quantile_sketch.merge(sketches, by_signal)
+        found = quantile_sketch.quantiles(merged, by_signal, [0.25, 0.75])
+        quartiles = F.map_from_entries(F.collect_list(F.struct("signal", "quantiles")))
+        trusted = F.max("count") >= (rules.min_group if keys else 0)
+        return found.groupBy(*keys).agg(F.when(trusted, quartiles).alias("quartiles"))
+
+    groups = quartiles_by(GROUP)
+    for keys in GROUP[:1], []:
+        wider = quartiles_by(keys).withColumnRenamed("quartiles", "wider")
         groups = join_on(groups, wider, keys, "left").select(
             *GROUP, F.coalesce("quartiles", "wider").alias("quartiles")
         )
 
-    def fences(signal: Signal, quartiles: Column) -> Column:
+    def fences(signal: Signal) -> Column:
+        quartiles = F.col("quartiles")[signal.name]
         margin = rules.reach * F.greatest(quartiles[1] - quartiles[0], F.lit(signal.least_spread))
         low = quartiles[0] - margin if signal.may_be_too_low else F.lit(0.0)
         return F.struct(low.alias("low"), (quartiles[1] + margin).alias("high")).alias(signal.name)
 
-    return groups.select(
-        *GROUP, *[fences(signal, F.col("quartiles")[i]) for i, signal in enumerate(rules.signals)]
-    )
+    return groups.select(*GROUP, *map(fences, rules.signals))

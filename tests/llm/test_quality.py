@@ -2,9 +2,12 @@ import random
 import re
 from collections import Counter
 
-from forgepulse.llm import quality
+import numpy as np
+import pytest
+
+from forgepulse.llm import quality, quantile_sketch
 from tests.compare import records, tuples
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, words_of
+from tests.llm.corpora import ODD_TEXTS, documents, prose, table, with_clashes, words_of
 
 
 def plain_counts(text):
@@ -35,6 +38,16 @@ def test_counts_equal_those_of_plain_python(spark):
     assert sorted(found) == [(id, *plain_counts(text)) for id, text in enumerate(texts)]
 
 
+def test_merged_sketches_give_quantiles_within_their_error(spark):
+    values = np.append(np.zeros(900), np.random.default_rng(2).lognormal(0, 4, 4_101))
+    rows = table(spark, "part long, value double", [(n % 7, x) for n, x in enumerate(values)])
+    merged = quantile_sketch.merge(quantile_sketch.sketch(rows, ["part"], "value"), [])
+    shares = [0.1, 0.25, 0.5, 0.99, 1]
+    ((count, found),) = tuples(quantile_sketch.quantiles(merged, [], shares))
+    exact = np.quantile(values, shares, method="inverted_cdf")
+    assert count == len(values) and found == pytest.approx(exact, quantile_sketch.RELATIVE_ERROR)
+
+
 def test_thresholds_follow_the_group_and_small_groups_borrow_them(spark):
     rng = random.Random(2)
 
