@@ -26,7 +26,7 @@ def map_batches(
 
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library. One that runs from an archive came with the job."""
-    context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
+    context, package = spark.sparkContext, Path(__file__).resolve().parent
     if context in _contexts_with_library or not package.is_dir():
         return
     content = io.BytesIO()
