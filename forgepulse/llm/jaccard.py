@@ -40,6 +40,8 @@ _BYTES_PER_WEIGHT = 8
 # Smaller chunks mean more pairs of them, so they shrink by no more than this factor.
 _CHUNK_RANGE = 10
 
+_MEMBERS_PER_ENVOY = 10
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -59,8 +61,8 @@ def near_duplicates(
     """Each ``doc_id`` with its ``n_shingles``, ``component_id`` and ``representative``.
 
     The component is the least id that links lead to, and the representative the least id with the
-    very same set. Each chunk is first joined with itself. Only sets that this leaves in different
-    components then meet across chunks, so any number of near copies costs work in proportion.
+    very same set. Each chunk is first joined with itself, which connects any number of near copies
+    at a cost in proportion. Only sets that this leaves in different components meet across chunks.
 
     A similarity of exactly the threshold links. A text that is null or has no words has no
     shingles and is linked with nothing. Ids are treated as ``one_per_id`` says, other columns are
@@ -68,7 +70,7 @@ def near_duplicates(
     """
     with steps(docs.sparkSession) as keep:
         join = _Join(docs, similarity, tiling, keep)
-        within = join.screened(join.single_chunks())
+        within = join.screened(join.single_chunks(), join.members)
         crowded = join.members.where(F.col("chunks") > 1)
         texts = join.texts_of(within.select("doc_id").union(crowded.select("doc_id")))
         roots = least_connected(join.links(within, texts), "doc_id", "other_id", keep)
@@ -76,7 +78,9 @@ def near_duplicates(
         if not crowded.isEmpty():
             labelled = crowded.join(roots, F.col("doc_id") == F.col("node"), "left")
             labelled = keep(labelled.withColumn("label", F.coalesce("root", "doc_id")))
-            more = keep(join.links(join.screened(join.chunk_pairs(labelled)), texts))
+            across = join.screened(join.chunk_pairs(labelled), labelled)
+            texts, _ = sift(texts, across, "doc_id")
+            more = keep(join.links(across, texts))
             if not more.isEmpty():
                 links = roots.union(more.select("doc_id", "other_id"))
                 roots = least_connected(links, "node", "root", keep)
@@ -93,7 +97,8 @@ def similar_pairs(
     """
     with steps(docs.sparkSession) as keep:
         join = _Join(docs, similarity, tiling, keep)
-        tiles = join.screened(join.chunk_pairs(join.members.withColumn("label", F.col("doc_id"))))
+        labelled = join.members.withColumn("label", F.col("doc_id"))
+        tiles = join.screened(join.chunk_pairs(labelled), labelled)
         return stage(join.links(tiles, join.texts_of(tiles), spanning=False).distinct())
 
 
@@ -127,10 +132,17 @@ class _Join:
         self.members, self._chunk_weight = self._blocks(tiling.chunk_shingles)
 
     def single_chunks(self) -> DataFrame:
-        """Tiles in which the members of one chunk all meet each other."""
-        tile = F.xxhash64("block", _chunk_among(F.col("chunks")))
-        own = F.col("doc_id")
-        return self.members.withColumns({"tile": tile, "side": own, "label": own})
+        """Tiles in which the members of one chunk all meet each other.
+
+        A block's chunks form a binary tree, and some members of each also join its parent. A large
+        group of near copies is then connected across its chunks without pairing them.
+        """
+        own, chunk = F.col("doc_id"), _chunk_among(F.col("chunks"))
+        is_envoy = (chunk > 0) & (F.pmod(F.xxhash64(own), F.lit(_MEMBERS_PER_ENVOY)) == 0)
+        joined = F.when(is_envoy, F.array(chunk, F.shiftright(chunk, 1))).otherwise(F.array(chunk))
+        return self.members.withColumn("chunk", F.explode(joined)).withColumns(
+            {"tile": F.xxhash64("block", "chunk"), "side": own, "label": own}
+        )
 
     def chunk_pairs(self, labelled: DataFrame) -> DataFrame:
         """Tiles in which any two members of a block with a different ``label`` meet.
@@ -161,10 +173,10 @@ class _Join:
             }
         )
 
-    def screened(self, tiles: DataFrame) -> DataFrame:
-        """The rows of the tiles whose count vector leaves a link possible."""
+    def screened(self, tiles: DataFrame, members: DataFrame) -> DataFrame:
+        """The rows of some members' tiles whose count vector leaves a link possible."""
         tiles = tiles.select("tile", "side", "label", "weight", "doc_id")
-        vectors, _ = sift(self._profiles.select("doc_id", "counts"), self.members, "doc_id")
+        vectors, _ = sift(self._profiles.select("doc_id", "counts"), members, "doc_id")
         points = tiles.join(vectors.hint("merge"), "doc_id")
         points = points.repartition("tile").sortWithinPartitions("tile")
         schema = "doc_id long, tile long, side long, label long, weight long"

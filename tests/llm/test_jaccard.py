@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from forgepulse.llm import jaccard
 from forgepulse.llm.count_rtree import CountTree
 from forgepulse.llm.jaccard import Tiling, drop_near_duplicates, near_duplicates, similar_pairs
 from forgepulse.llm.shingles import Similarity
@@ -71,6 +72,20 @@ def test_classes_equal_those_of_all_pairs(spark, planted, similarity, tiling):
     assert sorted(tuples(found)) == plain_classes(planted, similarity)
 
 
+def test_near_copies_in_many_chunks_are_connected_without_pairing_the_chunks(spark, monkeypatch):
+    base, pairings, chunk_pairs = prose(random.Random(21), 200), [], jaccard._Join.chunk_pairs
+
+    def counted(join, labelled):
+        tiles = chunk_pairs(join, labelled)
+        pairings.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard._Join, "chunk_pairs", counted)
+    docs = documents(spark, {id: f"{base} {id}" for id in range(3_000)})
+    found = near_duplicates(docs, tiling=Tiling(chunk_shingles=60_000))
+    assert tuples(found.groupBy("component_id").count()) == [(0, 3_000)] and pairings == [0]
+
+
 def test_pairs_are_all_links_between_different_sets(spark, planted):
     firsts = {own: id for id, own in reversed(plain_sets(planted, 5).items())}
     distinct = dict(sorted((id, own) for own, id in firsts.items()))
