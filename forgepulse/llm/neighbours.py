@@ -5,8 +5,8 @@ entries, and those are reranked on their original values. How many are enough is
 guessed: a sample of the queries is answered by brute force, and the walk is made long enough to
 reach the wanted share of their true neighbours.
 
-The entries are stored in blocks of consecutive cells, a crowded cell taking several blocks, and
-the queries are dealt into lanes. A task meets one block with the queries of one lane that visit it.
+The entries are stored in blocks of consecutive cells, a crowded cell taking several blocks. The
+queries that visit a block are dealt into lanes, and a task meets one block with one of its lanes.
 """
 
 import logging
@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.draws import DEFAULT_SEED, ticket, uniform
 from forgepulse.llm.arrays import Batches, bounds_of, ranges
-from forgepulse.llm.corpus import one_per_id
+from forgepulse.llm.corpus import ceil_div, one_per_id
 from forgepulse.llm.multi_index import MultiIndex
-from forgepulse.llm.runtime import steps
+from forgepulse.llm.runtime import Keep, steps
 from forgepulse.llm.symbols import mix
+from forgepulse.operators.joins import broadcast_if_small
 from forgepulse.operators.ordering import ranking_order, top_per_group
 from forgepulse.sources.scratch import stage
 from forgepulse.tasks import map_batches
@@ -32,6 +33,7 @@ from forgepulse.tasks import map_batches
 _log = logging.getLogger(__name__)
 
 _MATCH_SCHEMA = "query_id long, vec_id long, score double, cell long"
+_LANES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -89,8 +91,12 @@ def nearest_neighbours(
         depth = max(_calibrate(entries, trial, index, sizes, search), search.k)
         _log.info("Each query visits cells until it has seen %d of %d entries", depth, n_vectors)
 
-        n_lanes = -(-n_queries // search.lane_queries)
-        matches = _probe(entries, queries, _Blocks(index, sizes, search), depth, n_lanes, search.k)
+        blocks = _Blocks(index, sizes, search)
+        n_tasks = max(spark.sparkContext.defaultParallelism, n_queries // search.lane_queries)
+        schema = "vec_id long, embedding array<double>, block long, cells array<int>"
+        walkers = queries.repartition(n_tasks, "vec_id")
+        visits = keep(map_batches(walkers, _walk, schema, blocks=blocks, depth=depth))
+        matches = _probe(entries, visits, blocks, search, keep)
         return stage(_ranked(matches, search.k).drop("cell"))
 
 
@@ -146,25 +152,24 @@ def _calibrate(
 
 
 def _probe(
-    entries: DataFrame, queries: DataFrame, blocks: _Blocks, depth: int, n_lanes: int, k: int
+    entries: DataFrame, visits: DataFrame, blocks: _Blocks, search: Search, keep: Keep
 ) -> DataFrame:
-    """The best ``k`` matches of each query in each block that it visits."""
-    cores = entries.sparkSession.sparkContext.defaultParallelism
+    """The best matches of each visit. A block is copied only as often as its visitors need."""
+    n_lanes = ceil_div(F.count("*"), search.lane_queries).alias("lanes")
+    lanes = broadcast_if_small(keep(visits.groupBy("block").agg(n_lanes)))
     schema = "vec_id long, embedding array<double>, cell long, block long"
-    stored = map_batches(entries, _with_blocks, schema, blocks=blocks)
-    stored = stored.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
-
-    schema = "vec_id long, embedding array<double>, block long, cells array<int>"
-    spread = queries.repartition(max(cores, n_lanes), "vec_id")
-    visits = map_batches(spread, _walk, schema, blocks=blocks, depth=depth)
-    visits = visits.withColumn("lane", F.pmod(F.xxhash64("vec_id"), F.lit(n_lanes)).cast("int"))
+    stored = map_batches(entries, _with_blocks, schema, blocks=blocks).join(lanes, "block")
+    stored = stored.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    visits = visits.join(lanes, "block").withColumn("lane", F.pmod(F.xxhash64("vec_id"), "lanes"))
 
     def rerank(in_block: pa.Table, visitors: pa.Table) -> pa.Table:
-        return pa.table(_rerank(in_block, visitors, k))
+        return pa.table(_rerank(in_block, visitors, search.k))
 
-    n_tasks = min(blocks.count * n_lanes, 16 * cores)
+    # The work is in the inner products, not in the bytes by which Spark would size these tasks.
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(2 * cores, lanes.agg(F.sum("lanes")).first()[0] // _LANES_PER_TASK)
     stored, visits = (
-        rows.repartition(n_tasks, "block", "lane").groupBy("block", "lane")
+        rows.drop("lanes").repartition(n_tasks, "block", "lane").groupBy("block", "lane")
         for rows in (stored, visits)
     )
     return stored.cogroup(visits).applyInArrow(rerank, _MATCH_SCHEMA)
