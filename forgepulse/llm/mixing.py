@@ -9,7 +9,8 @@ The counts of a shard are multinomial given the sources' totals: the slots draw
 holds one ticket for each block a source is due. Independent draws would miss the targets and
 could take a source beyond its limit of epochs.
 
-Everything runs in the JVM on ids and sizes alone, and all randomness is a hash of the seed.
+Everything runs in the JVM on ids and sizes alone, and all randomness is a hash of the seed. Only
+the sharing out of the budget, on one row for each source, happens in a single task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -28,6 +29,7 @@ from forgepulse.sources.scratch import stage
 
 _SHUFFLE_ROUNDS = 24
 _TICKETS_PER_ROW = 4_096
+_SLOTS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -129,7 +131,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
         laid_out = with_running_total(sizes, "end", "size", ["source"], ["doc_id"])
         about_source = sources.select("source", "rank", "source_size", "target")
         laid_out = stage(join_on(laid_out, broadcast_if_small(about_source), ["source"]))
-        slots = _slots(keep(_shard_counts(sources, recipe)), sources, recipe)
+        n_slots = sources.agg(or_zero(F.max("end_ticket"))).first()[0]
+        slots = _slots(keep(_shard_counts(sources, n_slots, recipe)), sources, n_slots, recipe)
         return Mix(docs, laid_out.drop("end", "rank"), stage(_spans(laid_out, slots, recipe)))
 
 
@@ -186,9 +189,8 @@ def _quotas(sources: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
+def _shard_counts(sources: DataFrame, n_slots: int, recipe: Recipe) -> DataFrame:
     """How many slots of each ``shard`` a source fills, once all tickets are shuffled into slots."""
-    n_slots = sources.agg(or_zero(F.max("end_ticket"))).first()[0]
     first, last = F.col("first_ticket"), F.col("end_ticket") - 1
     # Two steps with a shuffle between them spread the tickets of a large source over all tasks.
     bundles = sources.where(first <= last).select(
@@ -196,18 +198,19 @@ def _shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
         "end_ticket",
         F.explode(F.sequence(first, last, F.lit(_TICKETS_PER_ROW))).alias("first_ticket"),
     )
-    bundles = bundles.repartition(sources.sparkSession.sparkContext.defaultParallelism, first)
+    bundles = _spread(bundles, "first_ticket", n_slots)
     in_bundle = F.sequence(first, F.least(first + (_TICKETS_PER_ROW - 1), last))
     tickets = bundles.select("rank", F.explode(in_bundle).alias("ticket"))
     place = permuted(F.col("ticket"), F.lit(max(n_slots, 1)), ticket(recipe.seed))
     return tickets.groupBy("rank", floor_div(place, recipe.shard_blocks).alias("shard")).count()
 
 
-def _slots(counts: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
+def _slots(counts: DataFrame, sources: DataFrame, n_slots: int, recipe: Recipe) -> DataFrame:
     """For each ``shard`` and ``slot``: its source, ``epoch``, ``block`` and ``length``."""
     counts = with_running_total(counts, "drawn", "count", ["rank"], ["shard"])
     draws = F.sequence(F.col("drawn") - F.col("count"), F.col("drawn") - 1)
-    slots = counts.join(broadcast_if_small(sources), "rank").withColumn("draw", F.explode(draws))
+    counts = _spread(counts.join(broadcast_if_small(sources), "rank"), "shard", n_slots)
+    slots = counts.withColumn("draw", F.explode(draws))
 
     in_shard = Window.partitionBy("shard").orderBy(ticket(recipe.seed, "rank", "draw"), "rank")
     epoch, turn = floor_div("draw", F.col("n_blocks")), F.col("draw") % F.col("n_blocks")
@@ -245,5 +248,11 @@ def _spans(laid_out: DataFrame, slots: DataFrame, recipe: Recipe) -> DataFrame:
     return spans.where(F.col("n_words") > 0)
 
 
+def _spread(rows: DataFrame, key: str, n_slots: int) -> DataFrame:
+    """Size the tasks by the slots that the rows will turn into, which Spark cannot foresee."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, n_slots // _SLOTS_PER_TASK), key)
+
+
 def _words_of(found: Column, span: Column) -> Column:
     return F.slice(found, (span["first_word"] + 1).cast("int"), span["n_words"].cast("int"))
