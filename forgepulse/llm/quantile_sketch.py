@@ -9,7 +9,7 @@ one very large group is spread over many tasks.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import or_zero
@@ -33,12 +33,16 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
     """Each group's ``count`` of values, and the list of its ``quantiles`` at the given shares."""
-    group = Window.partitionBy(*keys)
-    so_far = F.sum("count").over(group.orderBy(F.asc_nulls_first("bucket")))
-    middle = or_zero(2 * F.pow(_GROWTH, "bucket") / (_GROWTH + 1))
-    found = [F.min(F.when(F.col("share") >= share, middle)) for share in shares]
-    return (
-        sketches.withColumn("share", so_far / F.sum("count").over(group))
-        .groupBy(*keys)
-        .agg(F.sum("count").alias("count"), F.array(*found).alias("quantiles"))
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("buckets")
+    groups = sketches.groupBy(*keys).agg(F.sum("count").alias("count"), in_order)
+
+    def quantile(share: float) -> Column:
+        def advance(reached: Column, following: Column) -> Column:
+            further = following.withField("count", reached["count"] + following["count"])
+            return F.when(reached["count"] < share * F.col("count"), further).otherwise(reached)
+
+        start = F.struct(F.lit(None), F.lit(0)).cast("struct<bucket: long, count: long>")
+        bucket = F.aggregate("buckets", start, advance)["bucket"]
+        return or_zero(2 * F.pow(_GROWTH, bucket) / (_GROWTH + 1))
+
+    return groups.select(*keys, "count", F.array(*map(quantile, shares)).alias("quantiles"))
