@@ -9,7 +9,7 @@ handing it whole texts. A tokenizer that does not work that way is noticed and g
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, product
+from itertools import product
 from pathlib import Path
 from uuid import uuid4
 
@@ -19,8 +19,16 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from forgepulse.llm.arrays import Batches, bounds_of, flat_bytes, ranges, small_batches
+from forgepulse.llm.arrays import (
+    Batches,
+    binary_column,
+    bounds_of,
+    flat_bytes,
+    ranges,
+    small_batches,
+)
 from forgepulse.llm.symbols import is_space, span_hashes
+from forgepulse.llm.word_runs import RunEncoder
 
 # How ids are handed on: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -28,7 +36,6 @@ ID_TYPE = np.dtype("<u4")
 _CACHE_SLOTS = 2**22
 _CACHED_IDS_PER_SLOT = 3
 _BATCH_BYTES = 512 * 1024
-_WORDS_PER_CALL = 512
 
 # The bytes with which a white-space character can start in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
@@ -84,9 +91,9 @@ def works_by_word(tokenizer: Tokenizer) -> bool:
     added = tokenizer.get_added_tokens_decoder().values()
     if any(one.lstrip or one.rstrip or one.content.split() != [one.content] for one in added):
         return False
-    texts = [f"a{''.join(parts)}" for parts in product(_PROBE_PARTS, repeat=3)]
-    ids, bounds = WordEncoder(tokenizer, slots=1024).encode(pa.array(texts))
-    expected, counts = _library_ids(tokenizer, texts, ids.dtype)
+    texts = pa.array([f"a{''.join(parts)}" for parts in product(_PROBE_PARTS, repeat=3)])
+    ids, bounds = WordEncoder(tokenizer, slots=1024).encode(texts)
+    expected, counts = RunEncoder(tokenizer, by_word=False).one_by_one(texts)
     return np.array_equal(ids, expected) and np.array_equal(np.diff(bounds), counts)
 
 
@@ -94,7 +101,7 @@ class WordEncoder:
     """A tokenizer behind a cache of fixed size, in which a word's 64-bit hash picks its slot."""
 
     def __init__(self, tokenizer: Tokenizer, by_word: bool = True, slots: int = _CACHE_SLOTS):
-        self._tokenizer = tokenizer
+        self._library = RunEncoder(tokenizer, by_word)
         # A text is not cut inside a run of white space, nor before a special token.
         special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._starts_word = np.full(256, by_word)
@@ -103,8 +110,7 @@ class WordEncoder:
         self._hashes = np.zeros(slots, np.uint64)
         self._places = np.zeros(slots, np.int32)
         self._counts = np.zeros(slots, np.uint8)
-        id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
-        self._ids = np.empty(slots * _CACHED_IDS_PER_SLOT, id_type)
+        self._ids = np.empty(slots * _CACHED_IDS_PER_SLOT, self._library.id_type)
         self._used = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -133,9 +139,10 @@ class WordEncoder:
 
         missing = np.flatnonzero(self._hashes[slots] != hashes)
         _, firsts, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
-        new, raw = missing[firsts], data.tobytes()
-        spans = zip(starts[new].tolist(), ends[new].tolist())
-        new_places, new_counts = self._add([raw[start:end].decode() for start, end in spans])
+        new = missing[firsts]
+        lengths = ends[new] - starts[new]
+        new_words = binary_column(data[ranges(starts[new], lengths)], bounds_of(lengths))
+        new_places, new_counts = self._add(new_words.cast(pa.string()))
         places[missing], counts[missing] = new_places[which], new_counts[which]
 
         short = new[new_counts <= np.iinfo(self._counts.dtype).max]
@@ -144,8 +151,8 @@ class WordEncoder:
             table[taken] = values[short[winners]]
         return places, counts
 
-    def _add(self, new_words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = _library_ids(self._tokenizer, new_words, self._ids.dtype)
+    def _add(self, new_words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = self._library.encode(new_words)
         first, self._used = self._used, self._used + len(ids)
         if self._used > len(self._ids):
             self._ids = np.resize(self._ids, self._used)
@@ -162,17 +169,3 @@ def _parse(definition: str) -> Tokenizer:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
-
-
-def _library_ids(
-    tokenizer: Tokenizer, texts: list[str], id_type: np.dtype
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of some texts in a row, straight from the library, and how many each text has."""
-    lists = [
-        encoding.ids
-        for first in range(0, len(texts), _WORDS_PER_CALL)
-        for encoding in tokenizer.encode_batch_fast(
-            texts[first : first + _WORDS_PER_CALL], add_special_tokens=False
-        )
-    ]
-    return np.fromiter(chain.from_iterable(lists), id_type), np.fromiter(map(len, lists), np.int64)

@@ -8,13 +8,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from forgepulse.errors import UnfinishedTableError
 from forgepulse.llm import token_files
 from forgepulse.llm.huffman import HuffmanCode, code_lengths
 from forgepulse.llm.queries import PACKING_TOKENIZER, STORAGE_TOKENIZER
 from forgepulse.llm.tokenizing import WordEncoder, load_vocabulary, tokenizer_file, works_by_word
+from forgepulse.llm.word_runs import RunEncoder
 from tests.compare import tuples
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, with_clashes
 
@@ -40,6 +41,27 @@ def test_cached_words_give_the_ids_of_the_whole_text(tokenizers, name, slots):
         assert [row.tolist() for row in np.split(ids, bounds[1:-1])] == expected
 
 
+@pytest.mark.parametrize("name", [STORAGE_TOKENIZER, PACKING_TOKENIZER])
+@pytest.mark.parametrize("n_words", [0, 1, 32, 33, 20_000])
+def test_words_get_the_same_ids_in_runs_as_alone(tokenizers, name, n_words):
+    rng, encoder = random.Random(n_words), RunEncoder(tokenizers[name], by_word=True)
+    parts = [*map(chr, range(0x20, 0x100)), *"İ\u212a\u0301\n", "'s", "</w>", "<|endoftext|>"]
+    words = [" " + "".join(rng.choices(parts, k=rng.randrange(6))) for _ in range(n_words)]
+    ids, counts = encoder.encode(pa.array(words, pa.string()))
+    expected = [each.ids for each in tokenizers[name].encode_batch(words, add_special_tokens=False)]
+    assert counts.tolist() == list(map(len, expected)) and encoder.joins_words
+    assert ids.tolist() == [id for own in expected for id in own]
+
+
+def test_a_tokenizer_that_respells_words_gets_them_one_by_one():
+    tokenizer = Tokenizer.from_file(tokenizer_file(STORAGE_TOKENIZER))
+    tokenizer.normalizer = normalizers.NFD()
+    encoder, words = RunEncoder(tokenizer, by_word=True), [" été", " in", " Köln"]
+    ids, counts = encoder.encode(pa.array(words))
+    assert ids.tolist() == tokenizer.encode("".join(words)).ids and not encoder.joins_words
+    assert counts.tolist() == [len(tokenizer.encode(word)) for word in words]
+
+
 def test_a_tokenizer_that_needs_whole_texts_is_noticed():
     tokenizer = Tokenizer.from_file(tokenizer_file(STORAGE_TOKENIZER))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
